@@ -23,11 +23,11 @@ BLOCKS_PER_TASK = 4
 
 
 def sample_cuts(rows: DataFrame, order: Sequence[str]) -> list[str]:
-    """The ``order`` columns of a few random rows per shuffle partition, as JSON objects."""
+    """The ``order`` columns of a few random rows per shuffle partition, as at least one JSON object."""
     draw = F.xxhash64(*order)
     lane = F.pmod(draw, F.lit(BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession)))
     winners = rows.groupBy(lane).agg(*(F.min_by(name, draw).alias(name) for name in order))
-    return [row[0] for row in winners.select(F.to_json(F.struct(*order))).collect()]
+    return [row[0] for row in winners.select(F.to_json(F.struct(*order))).collect()] or ["{}"]
 
 
 def with_block(rows: DataFrame, order: Sequence[str], cuts: Sequence[str]) -> DataFrame:

@@ -7,14 +7,17 @@ WITH items_added AS MATERIALIZED (
     SELECT member_id, email_address FROM {{application_outcomes}} WHERE outcome = 'accepted'
 ), loans_added AS MATERIALIZED (
     WITH members AS (SELECT * FROM members_added), catalogue AS (SELECT * FROM items_added)
-    SELECT loan_id, member_id FROM loans
+    SELECT loan_id, member_id, item_id, return_date FROM loans
     UNION ALL
-    SELECT loan_id, member_id FROM {{record_loans}} WHERE outcome = 'accepted'
+    SELECT loan_id, member_id, item_id, return_date FROM {{record_loans}} WHERE outcome = 'accepted'
 ), fines_added AS MATERIALIZED (
     WITH loans AS (SELECT * FROM loans_added)
     SELECT fine_id, loan_id FROM fine_repayments
     UNION ALL
     SELECT fine_id, loan_id FROM {{record_repayments}} WHERE outcome = 'accepted'
+), released AS MATERIALIZED (
+    WITH loans AS (SELECT * FROM loans_added)
+    SELECT item_id FROM {{release_returned_items}} WHERE new_status <> old_status
 ), archive_added AS MATERIALIZED (
     WITH members AS (SELECT * FROM members_added)
     SELECT member_id FROM archived_members UNION ALL SELECT archive_id FROM {{deleted_members}}
@@ -35,7 +38,7 @@ WITH items_added AS MATERIALIZED (
         EXCEPT SELECT member_id, last_name, telephone_number FROM members
     )
     UNION ALL SELECT 'loans', loan_id, true FROM {{record_returns}} WHERE return_date IS DISTINCT FROM old_return_date
-    UNION ALL SELECT 'catalogue', item_id, true FROM {{release_returned_items}} WHERE new_status <> old_status
+    UNION ALL SELECT 'catalogue', item_id, true FROM released
 )
 SELECT table_name,
        count(*) FILTER (is_old) AS rows_before,

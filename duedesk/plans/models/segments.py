@@ -34,10 +34,10 @@ def borrowing_habits(loans: DataFrame, today: date) -> DataFrame:
 
 
 def _standardised(habits: DataFrame) -> list[Column] | None:
-    """The three coordinates of a member, each with mean 0 and variance 1; None without members."""
+    """The three coordinates of a member, each with mean 0 and variance 1; None if no members differ."""
     measures = [F.log("loan_count"), F.col("late_share"), F.col("days_since_last")]
     means, deviations = habits.agg(F.array(*map(F.avg, measures)), F.array(*map(F.stddev_pop, measures))).first()
-    if means[0] is None:
+    if all((deviation or 0) <= _MIN_DEVIATION for deviation in deviations):
         return None
     return [
         (measure - mean) / deviation if deviation > _MIN_DEVIATION else F.lit(0.0)

@@ -23,7 +23,9 @@ def visit_fragments(checkouts: DataFrame, gap_minutes: int) -> DataFrame:
 
     This leaves a member at most one row per slot of the clock, however many checkouts they make.
     """
-    slot = F.floor(F.timestamp_diff("MINUTE", local_time(_SLOT_ORIGIN), F.col("entered_at")) / gap_minutes)
+    # Plain subtraction stays zoneless, whereas timestamp_diff would apply the session's summer time.
+    seconds = (F.col("entered_at") - local_time(_SLOT_ORIGIN)).cast("bigint")
+    slot = F.floor(seconds / (60 * gap_minutes))
     fragments = checkouts.groupBy("member_id", slot.alias("slot")).agg(
         F.min("entered_at").alias("visit_start"),
         F.max("entered_at").alias("visit_end"),

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import io
+import os
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from duedesk.plain_sql import plain_sql
 from duedesk.schemas import TABLES, Table
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "blob": "binary"}
+_FIRST_DELIVERY = 1_680_000_000
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -68,9 +74,62 @@ def to_arrow(table: Table, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), pa.schema([schema.field(name) for name in table.input_columns]))
 
 
-def write_export(folder: Path, tables: Mapping[Table, Iterable[Mapping]]) -> str:
-    """Write an export in which the tables and feeds that aren't given are empty."""
+def write_export(folder: Path, tables: Mapping[Table, Iterable[Mapping]], live: Sequence[Table] = ()) -> str:
+    """Write an export. Tables that aren't given are empty; ``live`` feeds are folders to ``deliver`` to."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in TABLES.values():
-        pq.write_table(to_arrow(table, tables.get(table, [])), folder / f"{table.name}.parquet")
+        if table in live:
+            (folder / f"{table.name}.parquet").mkdir()
+        else:
+            pq.write_table(to_arrow(table, tables.get(table, [])), folder / f"{table.name}.parquet")
     return str(folder)
+
+
+def deliver(data_dir: str, feed: Table, rows: Iterable[Mapping]) -> None:
+    """Add one more file to a feed that is a folder. Files get rising times, a second apart."""
+    folder = Path(data_dir, f"{feed.name}.parquet")
+    number = len(list(folder.iterdir()))
+    path = folder / f"delivery-{number}.parquet"
+    pq.write_table(to_arrow(feed, rows), path)
+    os.utime(path, (_FIRST_DELIVERY + number,) * 2)
+
+
+def in_parts(rows: Sequence[Mapping], count: int) -> list[Sequence[Mapping]]:
+    size = -(-len(rows) // count)
+    return [rows[start : start + size] for start in range(0, len(rows), size)]
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame, built through Arrow so that no Python worker has to start."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; after an action on the frame, the one that ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
+def run_selected(request: pytest.FixtureRequest, check: Callable[[str], object]) -> dict[str, Future]:
+    """Run ``check(name)`` for the selected tests of a module that have a ``name`` parameter.
+
+    Jobs on small data mostly wait for Spark's scheduling, so running a few at once saves minutes.
+    """
+    tests = (test for test in request.session.items if test.module is request.module and hasattr(test, "callspec"))
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests if "name" in test.callspec.params)
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, name) for name in names}
