@@ -16,7 +16,7 @@ from duedesk.plans.audits.integrity import (
     check_unique_email,
     integrity_report,
 )
-from duedesk.plans.audits.loan_records import loan_date_anomalies, overlapping_loans
+from duedesk.plans.audits.loan_records import double_entries, loan_date_anomalies, overlapping_loans
 from duedesk.plans.audits.reconciliation import fine_reconciliation, item_status_reconciliation
 from duedesk.plans.changes.catalogue import append_rows, merge_catalogue_updates, typed_load
 from duedesk.plans.changes.checkouts import assess_loans, record_loans
@@ -27,6 +27,7 @@ from duedesk.plans.changes.monthly_history import refresh_loan_history
 from duedesk.plans.changes.pending import apply_pending_changes
 from duedesk.plans.changes.postings import outstanding_balances, record_repayments
 from duedesk.plans.changes.purge import purge_impact_report, purge_settled_memberships
+from duedesk.plans.changes.quarantine import quarantine_orphans
 from duedesk.plans.changes.registration import hash_credentials, register_after_delete, register_members
 from duedesk.plans.changes.returns import close_open_loans, record_returns, release_returned_items
 from duedesk.plans.linking.accounts import linked_member_groups, rejoined_members
@@ -50,7 +51,14 @@ from duedesk.plans.reports.circulation import (
     top_authors,
     top_items,
 )
-from duedesk.plans.reports.due import due_soon_reminders, fine_owed, loans_due_soon, overdue_days, overdue_notices
+from duedesk.plans.reports.due import (
+    due_soon_reminder_pages,
+    due_soon_reminders,
+    fine_owed,
+    loans_due_soon,
+    overdue_days,
+    overdue_notices,
+)
 from duedesk.plans.reports.history import loan_history, member_loan_history
 from duedesk.plans.reports.requests import (
     find_members,
@@ -96,6 +104,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         outstanding_balances,
         purge_impact_report,
         purge_settled_memberships,
+        quarantine_orphans,
         register_members,
         register_after_delete,
         hash_credentials,
@@ -130,6 +139,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         overdue_days,
         fine_owed,
         due_soon_reminders,
+        due_soon_reminder_pages,
         overdue_notices,
         loan_history,
         member_loan_history,
@@ -158,6 +168,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         integrity_report,
         loan_date_anomalies,
         overlapping_loans,
+        double_entries,
         item_status_reconciliation,
         fine_reconciliation,
     ),

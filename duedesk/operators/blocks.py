@@ -19,20 +19,24 @@ from pyspark.sql.types import ArrayType
 from duedesk.session import shuffle_partitions
 
 BLOCK = "_block"
-BLOCKS_PER_TASK = 4
+BLOCKS_PER_TASK = 16
+
+# The cuts are collected and become part of the plan. This bound on their number holds at any scale.
+MAX_CUTS = 2**16 - 1
 
 
 def sample_cuts(rows: DataFrame, order: Sequence[str]) -> list[str]:
     """The ``order`` columns of a few random rows per shuffle partition, as at least one JSON object."""
     draw = F.xxhash64(*order)
-    lane = F.pmod(draw, F.lit(BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession)))
+    lane = F.pmod(draw, F.lit(min(BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession) - 1, MAX_CUTS)))
     winners = rows.groupBy(lane).agg(*(F.min_by(name, draw).alias(name) for name in order))
     return [row[0] for row in winners.select(F.to_json(F.struct(*order))).collect()] or ["{}"]
 
 
 def with_block(rows: DataFrame, order: Sequence[str], cuts: Sequence[str]) -> DataFrame:
     """Add ``BLOCK``: how many cuts sort at or before the row, found by binary search."""
-    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(rows.select(*order).schema)))
+    cut_type = rows.select(*order).schema
+    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(cut_type)))
     position, block = F.struct(*order), F.col(BLOCK)
     rows = rows.withColumn(BLOCK, F.lit(0))
     for power in reversed(range(len(cuts).bit_length())):

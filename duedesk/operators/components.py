@@ -37,7 +37,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     logarithmic number of steps. No neighbour list is ever gathered.
     """
     merges = []
-    edges = materialise(edges.select("a", "b"))
+    edges = materialise(_oriented(edges, "a", "b"))
     while not edges.isEmpty():
         leaders = _leaders(edges)
         merges.append(leaders)
@@ -50,17 +50,24 @@ def component_roots(edges: DataFrame) -> DataFrame:
     return roots
 
 
+def _oriented(edges: DataFrame, one: str, other: str) -> DataFrame:
+    """(a, b), where b is the foremost end."""
+    ends = F.array(one, other)
+    foremost = (F.xxhash64(other) < F.xxhash64(one)).cast("int")
+    return edges.select(ends[1 - foremost].alias("a"), ends[foremost].alias("b"))
+
+
 def _leaders(edges: DataFrame) -> DataFrame:
-    foremost_end = F.when(F.xxhash64("a") < F.xxhash64("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), foremost_end.alias("offer"))
-    return offers.groupBy("node").agg(_foremost("offer").alias("root"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), "b")
+    return offers.groupBy("node").agg(_foremost("b").alias("root"))
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
+    # Hubs are b ends and go first. Afterwards a hub's edges are all alike, and compress too well to
+    # be recognised as a hot key by their size.
+    for end in ("b", "a"):
         edges = join_summary(edges, leaders.toDF(end, f"new_{end}"), end, "inner")
-    apart = edges.where(F.col("new_a") != F.col("new_b"))
-    return apart.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
+    return _oriented(edges.where(F.col("new_a") != F.col("new_b")), "new_a", "new_b").distinct()
 
 
 def linked_groups(rows: DataFrame, key: str, links: Sequence[Column]) -> DataFrame:

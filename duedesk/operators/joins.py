@@ -26,6 +26,24 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def rows_named_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a table whose ``key`` occurs in a batch. Either side may have a hot key."""
+    return join_summary(table, batch.select(key).distinct(), key, "left_semi").select(table.columns)
+
+
+def look_up(batch: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Left join a batch to tables that may be far larger, each on its first column, which is its key.
+
+    A plain left join cannot broadcast its left side, so even a tiny batch would shuffle whole tables.
+    Each table is first narrowed to the batch's keys, which Spark broadcasts if they are few enough.
+    """
+    found = batch
+    for table in tables:
+        key = table.columns[0]
+        found = join_summary(found, table.join(batch.select(key).distinct(), key, "left_semi"), key)
+    return found
+
+
 def join_next(rows: DataFrame, events: DataFrame, group: str, time: str, tie_break: str) -> DataFrame:
     """As-of join: add ``next``, the group's first event at or after each row's time, as a struct.
 

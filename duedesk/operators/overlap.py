@@ -57,12 +57,13 @@ def _sizes_and_tails(ranked: DataFrame, memberships: DataFrame, min_shared: int)
 def _shared_in_heads(heads: DataFrame) -> DataFrame:
     """(a, b, in_heads): how many elements two heads share, where they share any."""
     strips = F.ceil(F.col("frequency") / TILE_SIDE)
-    placed = heads.select("element", "set_id", strips.alias("strips"), F.pmod(F.xxhash64("set_id"), strips).alias("strip"))
+    strip = F.pmod(F.xxhash64("set_id"), strips)
+    placed = heads.select("element", "set_id", strips.alias("strips"), strip.alias("strip"))
     tile = ["element", "row", "column"]
-    across = placed.withColumns({"row": F.col("strip")}).withColumn(
-        "column", F.explode(F.sequence("strip", F.col("strips") - 1))
-    )
-    down = placed.withColumns({"column": F.col("strip")}).withColumn("row", F.explode(F.sequence(F.lit(0), "strip")))
+    # The tiles of an element are the upper triangle of a grid of its strips.
+    across = placed.withColumnRenamed("strip", "row")
+    across = across.withColumn("column", F.explode(F.sequence("row", F.col("strips") - 1)))
+    down = placed.withColumnRenamed("strip", "column").withColumn("row", F.explode(F.sequence(F.lit(0), "column")))
     # A tile's input is tiny next to its output, so the tasks must not be merged by the size of their input.
     tasks = shuffle_partitions(heads.sparkSession)
     left = across.select(*tile, F.col("set_id").alias("left")).repartition(tasks, *tile)

@@ -67,7 +67,8 @@ def majority_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     to the lowest label. ``affinity`` is the winning label's share of the weight.
     """
     voters = labels.select(F.col("node").alias("neighbour"), "label")
-    votes = join_summary(edges, voters, "neighbour", "inner").groupBy("node", "label").agg(F.sum("weight").alias("votes"))
+    heard = join_summary(edges, voters, "neighbour", "inner")
+    votes = heard.groupBy("node", "label").agg(F.sum("weight").alias("votes"))
     return votes.groupBy("node").agg(
         F.min_by("label", F.struct(-F.col("votes"), "label")).alias("label"),
         (F.max("votes") / F.sum("votes")).alias("affinity"),

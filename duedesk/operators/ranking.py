@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duedesk.functions.columns import ColumnOrName
+from duedesk.operators.joins import rows_named_by, union_all
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
@@ -26,10 +27,12 @@ def first_claims(claims: DataFrame, holders: DataFrame, value: Column, claim_id:
     This settles a unique constraint for a whole batch as if its rows came one by one. The winners
     are named by id, so joining them back is even however many claims want the same value.
     """
-    wanted = claims.select(value.alias("_value"), claim_id, F.lit(False).alias("_held"))
-    held = holders.select(value.alias("_value"), F.lit(True).alias("_held"))
+    # Inside a struct, null equals null in a join.
+    boxed = F.struct(value).alias("_value")
+    wanted = claims.select(boxed, claim_id, F.lit(False).alias("_held"))
+    held = rows_named_by(holders.select(boxed, F.lit(True).alias("_held")), wanted, "_value")
     return (
-        wanted.unionByName(held, allowMissingColumns=True)
+        union_all([wanted, held])
         .groupBy("_value")
         .agg(F.min(claim_id).alias(claim_id), F.max("_held").alias("_held"))
         .where(~F.col("_held"))

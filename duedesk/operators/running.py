@@ -4,17 +4,14 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duedesk.functions.columns import ColumnOrName, as_column
-from duedesk.operators.blocks import BLOCK, sample_cuts, with_block
-
-# A group that is drawn this often in the sample holds about a task's worth of rows, or more.
-_HOT_DRAWS = 3
+from duedesk.operators.blocks import BLOCK, BLOCKS_PER_TASK, sample_cuts, with_block
 
 
 @dataclass(frozen=True)
@@ -27,8 +24,8 @@ class Running:
 
     def along(self, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
         """The accumulation of ``value`` as a window function."""
-        direction: Callable[[str], Column] = F.desc if self.backwards else F.asc
-        window: WindowSpec = Window.partitionBy(*partition).orderBy(*map(direction, order))
+        direction = F.desc if self.backwards else F.asc
+        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return (F.sum(value) if self.is_total else F.last(value, ignorenulls=True)).over(earlier)
 
@@ -91,14 +88,14 @@ def with_running(rows: DataFrame, group: str, order: Sequence[str], **columns: R
         name: spec.result(spec.along(spec.value, [group, BLOCK], order), F.col(f"_carried_{name}"))
         for name, spec in columns.items()
     }
-    # There are at most two carried rows per cut, and a few cuts per shuffle partition.
+    # There are at most two carried rows per cut, and the number of cuts is bounded.
     joined = blocked.join(F.broadcast(carried), [group, BLOCK], "left")
     return joined.select(*rows.columns, *(value.alias(name) for name, value in results.items()))
 
 
 def _hot_groups(rows: DataFrame, position: Sequence[str]) -> tuple[list, list[str]]:
-    """The groups that need cutting, and the sampled cuts that lie inside them."""
+    """The groups with about a task's worth of rows or more, and the sampled cuts that lie inside them."""
     cuts = sample_cuts(rows, position)
     groups = [json.loads(cut).get(position[0]) for cut in cuts]
-    hot = {group for group, draws in Counter(groups).items() if draws >= _HOT_DRAWS and group is not None}
+    hot = {group for group, draws in Counter(groups).items() if draws >= BLOCKS_PER_TASK and group is not None}
     return sorted(hot), [cut for cut, group in zip(cuts, groups) if group in hot]

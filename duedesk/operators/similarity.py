@@ -37,9 +37,11 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     def signed(side: str, overlap_share: Fraction, smallest_in_pair: Column) -> DataFrame:
         spare = F.size("tokens") - _share_of_size(overlap_share)
         signatures = F.concat(
-            _signatures(spare, length, smallest_in_pair <= LARGE_SET), _signatures(spare, 1, F.size("tokens") > LARGE_SET)
+            _signatures(spare, length, smallest_in_pair <= LARGE_SET),
+            _signatures(spare, 1, F.size("tokens") > LARGE_SET),
         )
-        return ordered.select(F.struct(F.size("tokens"), "set_id").alias(side), F.explode(signatures).alias("signature"))
+        by_size = F.struct(F.size("tokens"), "set_id")
+        return ordered.select(by_size.alias(side), F.explode(signatures).alias("signature"))
 
     smaller = signed("smaller", 2 * ratio / (1 + ratio), F.size("tokens"))
     larger = signed("larger", ratio, _share_of_size(ratio))

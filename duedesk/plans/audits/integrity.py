@@ -86,7 +86,8 @@ def _malformed_emails(frames: Frames, table: Table) -> DataFrame:
 
 def _orphans(frames: Frames, table: Table) -> DataFrame:
     orphans = union_all(
-        constraints.find_orphans(frames[table], table, column, frames[parent]) for column, parent in table.parents.items()
+        constraints.find_orphans(frames[table], table, column, frames[parent])
+        for column, parent in table.parents.items()
     )
     return _once_per_call(orphans, table)
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duedesk.functions.fines import is_open
+from duedesk.operators.joins import join_summary, union_all
 from duedesk.operators.running import total, with_running
-from duedesk.schemas import CATALOGUE, INT, LOANS, MEMBERS
+from duedesk.schemas import CATALOGUE, FINES, INT, LOANS, MEMBERS, Table
 from duedesk.sources.tables import read_table, read_tables
 
 # Each anomaly, with the two dates that should be in this order.
@@ -39,7 +40,8 @@ def overlaps(loans: DataFrame) -> DataFrame:
     """
     goes_out = (is_open() | (F.col("return_date") > F.col("loan_date"))).cast(INT)
     lending = F.struct(F.col("loan_date").alias("day"), F.lit(True).alias("is_lending"), goes_out.alias("change"))
-    returning = F.struct(F.col("return_date").alias("day"), F.lit(False).alias("is_lending"), (-goes_out).alias("change"))
+    comes_back = (-goes_out).alias("change")
+    returning = F.struct(F.col("return_date").alias("day"), F.lit(False).alias("is_lending"), comes_back)
     events = loans.select("loan_id", "item_id", F.inline(F.array(lending, returning))).where(F.isnotnull("day"))
     counted = with_running(events, "item_id", ["day", "is_lending", "loan_id"], out=total("change"))
     earlier = F.col("out") - F.col("change")
@@ -48,6 +50,18 @@ def overlaps(loans: DataFrame) -> DataFrame:
     )
 
 
+def later_copies(rows: DataFrame, table: Table) -> DataFrame:
+    """(table_name, row_key, first_key, copies) for each row that equals an earlier one but for its key."""
+    entries = rows.select(F.col(table.key).alias("row_key"), F.struct(*table.input_columns[1:]).alias("entry"))
+    repeated = (
+        entries.groupBy("entry")
+        .agg(F.min("row_key").alias("first_key"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    later = join_summary(entries, repeated, "entry", "inner").where(F.col("row_key") > F.col("first_key"))
+    return later.select(F.lit(table.name).alias("table_name"), "row_key", "first_key", "copies")
+
+
 def loan_date_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find loans whose dates break no constraint but can't be right."""
     return date_anomalies(*read_tables(spark, data_dir, LOANS, MEMBERS, CATALOGUE))
@@ -56,3 +70,9 @@ def loan_date_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find loans made while the same item was still out, which points to missed check-ins or double entries."""
     return overlaps(read_table(spark, data_dir, LOANS))
+
+
+def double_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find loans and fines that were keyed twice, which an automatic key hides from the primary key check."""
+    tables = (LOANS, FINES)
+    return union_all(map(later_copies, read_tables(spark, data_dir, *tables), tables))

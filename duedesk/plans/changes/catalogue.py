@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duedesk.operators.constraints import convert_text, exceeds_width, lacks_required
-from duedesk.operators.joins import union_all
+from duedesk.operators.joins import look_up, union_all
 from duedesk.plans.changes.ledger import ACCEPTED, Ledger, append_accepted, is_accepted
 from duedesk.schemas import CATALOGUE, INTAKE
 from duedesk.sources.scratch import materialise
@@ -50,16 +50,11 @@ def correct_items(store: Store, intake: DataFrame) -> None:
     if calls is None:
         return
     stored = store.read(CATALOGUE).select("item_id", F.struct(*CATALOGUE.columns).alias("stored"))
-    judged = materialise(
-        judge_intake(calls)
-        .join(stored, "item_id", "left")
-        .select(
-            *INTAKE.columns,
-            "typed",
-            F.when(is_accepted() & F.isnull("stored"), "unknown_item").otherwise(F.col("outcome")).alias("outcome"),
-            (~F.col("typed").eqNullSafe(F.col("stored"))).alias("differs"),
-        )
-    )
+    compared = {
+        "outcome": F.when(is_accepted() & F.isnull("stored"), "unknown_item").otherwise(F.col("outcome")),
+        "differs": F.col("typed") != F.col("stored"),
+    }
+    judged = materialise(look_up(judge_intake(calls), stored).withColumns(compared).drop("stored"))
     last_calls = judged.where(is_accepted()).groupBy("item_id").agg(F.max("intake_id").alias("intake_id"))
     decided = judged.join(last_calls.select("intake_id", F.lit(True).alias("is_last")), "intake_id", "left")
     decided = decided.withColumn("changed_item", F.isnotnull("is_last") & F.col("differs"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from duedesk.functions.fines import overdue_columns
 from duedesk.operators.constraints import lacks_required
+from duedesk.operators.joins import look_up
 from duedesk.plans.changes.ledger import ACCEPTED, Ledger, append_accepted, is_accepted
 from duedesk.policy import DEFAULT_POLICY, Policy
 from duedesk.schemas import CATALOGUE, CHECKOUTS, LOANS, MEMBERS
@@ -28,9 +29,10 @@ def judge_checkouts(checkouts: DataFrame, members: DataFrame, catalogue: DataFra
         .when(F.isnull("item_known"), "unknown_item")
         .otherwise(ACCEPTED)
     )
+    known_members = members.select("member_id", F.lit(True).alias("member_known"))
+    known_items = catalogue.select("item_id", F.lit(True).alias("item_known"))
     return (
-        checkouts.join(members.select("member_id", F.lit(True).alias("member_known")), "member_id", "left")
-        .join(catalogue.select("item_id", F.lit(True).alias("item_known")), "item_id", "left")
+        look_up(checkouts, known_members, known_items)
         .select(*checkouts.columns, outcome.alias("outcome"))
         .withColumns({name: F.when(is_accepted(), value) for name, value in overdue_columns(policy).items()})
     )

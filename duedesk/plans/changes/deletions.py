@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from duedesk.functions.columns import zero_if_null
 from duedesk.functions.text import folded
 from duedesk.operators.identity import assign_keys
-from duedesk.operators.joins import union_all
+from duedesk.operators.joins import look_up, rows_named_by, union_all
 from duedesk.operators.ranking import first_claims
 from duedesk.plans.changes.ledger import Ledger
 from duedesk.schemas import ARCHIVE, FINES, KEY, LOANS, MEMBER_CHANGES, MEMBERS, Table
@@ -48,14 +48,15 @@ def judge_deletions(
     delete, only if ``blocking_loans`` is given.
     """
     first_calls = calls.where(F.isnotnull("member_id")).groupBy("member_id").agg(F.min("change_id").alias("change_id"))
+    named = look_up(first_calls, members.select("member_id", *PERSONAL_COLUMNS, F.lit(True).alias("known")))
     if blocking_loans is None:
-        counted = first_calls.withColumn("loan_count", F.lit(None).cast(KEY))
+        counted = named.withColumn("loan_count", F.lit(None).cast(KEY))
     else:
-        counts = blocking_loans.groupBy("member_id").agg(F.count("*").alias("loan_count"))
-        counted = first_calls.join(counts, "member_id", "left").withColumns(zero_if_null("loan_count"))
-    stored = members.select("member_id", *PERSONAL_COLUMNS, F.lit(True).alias("known"))
+        their_loans = rows_named_by(blocking_loans, calls, "member_id")
+        counts = their_loans.groupBy("member_id").agg(F.count("*").alias("loan_count"))
+        counted = named.join(counts, "member_id", "left").withColumns(zero_if_null("loan_count"))
     obstacle = F.when(F.isnull("known"), "unknown").when(F.col("loan_count") > 0, "has_loans")
-    checked = counted.join(stored, "member_id", "left").select(
+    checked = counted.select(
         "change_id", "loan_count", *PERSONAL_COLUMNS, obstacle.alias("obstacle"), F.lit(True).alias("is_first")
     )
     winners = first_claims(checked.where(F.isnull("obstacle")), archive, folded("email_address"), "change_id")
@@ -107,10 +108,10 @@ def remove_archived_members(store: Store) -> None:
         store.remove(MEMBERS, member_keys)
 
 
-def remove_loans_and_fines(store: Store, member_keys: DataFrame) -> DataFrame:
+def remove_loans_and_fines(store: Store, member_keys: DataFrame) -> None:
     """Remove the members' loans and those loans' fines, open and unpaid ones included.
 
-    Returns, and adds to ``REMOVED_ROWS``, one row per member, loan and fine. Items keep their status.
+    Adds one row per member, loan and fine to ``REMOVED_ROWS``. Items keep their status.
     """
 
     def listed(table: Table, rows: DataFrame) -> DataFrame:
@@ -123,12 +124,10 @@ def remove_loans_and_fines(store: Store, member_keys: DataFrame) -> DataFrame:
     store.append(REMOVED_ROWS, removed)
     store.remove(LOANS, member_keys)
     store.remove(FINES, lost_loans.select("loan_id"))
-    return removed
 
 
-def delete_with_cascade(store: Store, changes: DataFrame) -> None:
-    """Archive and remove the members of the delete calls, with their loans and fines."""
-    archive_members(store, changes)
+def cascade_archived_members(store: Store) -> None:
+    """Remove the members that ``archive_members`` has archived, with their loans and fines."""
     remove_archived_members(store)
     if (member_keys := _archived_since(store, _CASCADED_THROUGH)) is not None:
         remove_loans_and_fines(store, member_keys)
@@ -153,7 +152,8 @@ def delete_members(spark: SparkSession, data_dir: str, store_dir: str | None = N
 def cascade_delete(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Delete members together with their loans and those loans' fines, and list the removed rows."""
     store = Store(spark, data_dir, store_dir)
-    delete_with_cascade(store, store.read(MEMBER_CHANGES))
+    archive_members(store, store.read(MEMBER_CHANGES))
+    cascade_archived_members(store)
     store.publish()
     return store.read(REMOVED_ROWS)
 

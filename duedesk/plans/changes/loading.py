@@ -58,11 +58,12 @@ def publish_tables(
 ) -> DataFrame:
     """Store the five tables under one namespace, and profile them as SQL users will read them.
 
-    Each table is written whole, so on a store that has taken changes this also merges their parts.
+    Each table is written whole. On a store that has taken many batches this also merges their small files.
     """
     store = Store(spark, data_dir, store_dir)
     for table, rows in zip(STORED_TABLES, store.read_all(*STORED_TABLES)):
         store.replace(table, rows)
+    store.compact()
     store.publish()
     register_namespace(store, namespace, STORED_TABLES)
     return union_all(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duedesk.functions.columns import zero_if_null
 from duedesk.operators.constraints import cut_to_widths
-from duedesk.operators.joins import union_all
+from duedesk.operators.joins import look_up, union_all
 from duedesk.operators.running import following, previous, total, with_running
 from duedesk.plans.changes.ledger import ACCEPTED, Ledger, is_accepted
 from duedesk.schemas import INT, MEMBER_CHANGES, MEMBERS
@@ -31,7 +31,7 @@ def judge_updates(updates: DataFrame, members: DataFrame) -> DataFrame:
         .when(F.isnull("known"), "unknown_member")
         .otherwise(ACCEPTED)
     )
-    return updates.join(known, "member_id", "left").select(*updates.columns, outcome.alias("outcome"))
+    return look_up(updates, known).select(*updates.columns, outcome.alias("outcome"))
 
 
 def last_updates(updates: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from duedesk.operators.joins import union_all
 from duedesk.plans.changes.catalogue import load_new_items
 from duedesk.plans.changes.checkouts import record_checkouts
-from duedesk.plans.changes.deletions import delete_with_cascade
+from duedesk.plans.changes.deletions import archive_members, cascade_archived_members
 from duedesk.plans.changes.member_updates import update_members
 from duedesk.plans.changes.postings import record_postings
 from duedesk.plans.changes.registration import register_applicants
-from duedesk.plans.changes.returns import record_return_calls, release_items
+from duedesk.plans.changes.returns import return_items
 from duedesk.policy import DEFAULT_POLICY, Policy
 from duedesk.schemas import (
     APPLICATIONS,
@@ -25,6 +25,7 @@ from duedesk.schemas import (
     STORED_TABLES,
     Table,
 )
+from duedesk.session import run_concurrently
 from duedesk.sources.store import Store
 
 
@@ -32,19 +33,24 @@ def stage_pending_calls(store: Store, policy: Policy) -> None:
     """Run every step on the tables as the step before left them.
 
     Parents come before their children, so that a new member can borrow a new item, and deletes come
-    last, so that the cascade also reaches the loans and fines that this run adds.
+    last, so that the cascade also reaches the loans and fines that this run adds. Steps run side by
+    side where neither changes a table that the other uses.
     """
     intake, applications, changes, checkouts, postings, returns = store.read_all(
         INTAKE, APPLICATIONS, MEMBER_CHANGES, CHECKOUTS, POSTINGS, RETURNS
     )
-    load_new_items(store, intake)
-    register_applicants(store, applications)
-    update_members(store, changes)
-    record_checkouts(store, checkouts, policy)
-    record_postings(store, postings, policy)
-    record_return_calls(store, returns)
-    release_items(store, policy)
-    delete_with_cascade(store, changes)
+
+    def maintain_members() -> None:
+        register_applicants(store, applications)
+        update_members(store, changes)
+
+    spark = store.spark
+    run_concurrently(spark, lambda: load_new_items(store, intake), maintain_members)
+    run_concurrently(spark, lambda: record_checkouts(store, checkouts, policy), lambda: archive_members(store, changes))
+    run_concurrently(
+        spark, lambda: record_postings(store, postings, policy), lambda: return_items(store, returns, policy)
+    )
+    cascade_archived_members(store)
 
 
 def count_differences(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from duedesk.functions.columns import local_time
 from duedesk.functions.fines import balance
 from duedesk.operators.constraints import exceeds_width, lacks_required
+from duedesk.operators.joins import look_up
 from duedesk.plans.changes.ledger import ACCEPTED, Ledger, append_accepted, is_accepted
 from duedesk.policy import DEFAULT_POLICY, Policy
 from duedesk.schemas import FINES, LOANS, POSTINGS
@@ -25,7 +26,7 @@ def judge_postings(postings: DataFrame, loans: DataFrame) -> DataFrame:
         .when(F.isnull("member_id"), "unknown_loan")
         .otherwise(ACCEPTED)
     )
-    return postings.join(loans.select("loan_id", "member_id"), "loan_id", "left").withColumn("outcome", outcome)
+    return look_up(postings, loans.select("loan_id", "member_id")).withColumn("outcome", outcome)
 
 
 def record_postings(store: Store, postings: DataFrame, policy: Policy) -> None:

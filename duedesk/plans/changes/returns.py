@@ -68,11 +68,21 @@ def releasing_calls(calls: DataFrame, touched: DataFrame, cutoff: date) -> DataF
         before=previous(F.struct("run", "return_date")),
     )
     new, old = F.col("return_date"), F.col("before.return_date")
-    follows_a_call = F.col("before.run") == F.col("run")
-    changes = F.when(follows_a_call, new != old).otherwise((new != F.col("earliest")) | (new != F.col("latest")))
-    closes = F.when(follows_a_call, old.isNull()).otherwise(F.col("any_open"))
+    follows_a_call = F.col("before.run").eqNullSafe(F.col("run"))
+    called = (
+        in_order.where(new > cutoff)
+        .groupBy("item_id", "run")
+        .agg(
+            F.max(F.when(~follows_a_call, new)).alias("first_date"),
+            F.bool_or(follows_a_call & (new != old)).alias("later_call_changes"),
+            F.bool_or(follows_a_call & old.isNull()).alias("later_call_closes"),
+        )
+    )
+    first = F.col("first_date")
+    changes = F.col("later_call_changes") | (first != F.col("earliest")) | (first != F.col("latest"))
+    closes = F.col("later_call_closes") | (first.isNotNull() & F.col("any_open"))
     return (
-        join_summary(in_order.where(new > cutoff), held, ["item_id", "run"], "inner")
+        called.join(held, ["item_id", "run"])
         .where(changes | closes)
         .groupBy("item_id")
         .agg((F.count_if(changes) > 0).alias("changed_a_date"))
@@ -113,6 +123,12 @@ def release_items(store: Store, policy: Policy) -> DataFrame:
     return releases
 
 
+def return_items(store: Store, returns: DataFrame, policy: Policy) -> None:
+    """Apply return calls to both the loans and the items."""
+    record_return_calls(store, returns)
+    release_items(store, policy)
+
+
 def closed_loans(loans: DataFrame, returns: DataFrame, policy: Policy) -> DataFrame:
     """The open loans, each closed by its item's earliest return on or after the loan date, and assessed.
 

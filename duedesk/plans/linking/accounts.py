@@ -27,7 +27,8 @@ def rejoined(archive: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs of an archive row and a member with the same email, or the same name and birth date."""
 
     def described(rows: DataFrame, side: str, *columns: Column | str) -> DataFrame:
-        return rows.select(*columns, folded("email_address").alias(f"{side}_email"), _identity().alias(f"{side}_identity"))
+        email, identity = folded("email_address").alias(f"{side}_email"), _identity().alias(f"{side}_identity")
+        return rows.select(*columns, email, identity)
 
     past = described(archive, "old", F.col("member_id").alias("archive_id"), "membership_end_date")
     present = described(members, "new", "member_id", "membership_start_date")

@@ -100,7 +100,8 @@ def _best_links(links: DataFrame, records: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         links = links.join(records.select(F.col("node").alias(end), F.struct(*EVIDENCE).alias(f"details_{end}")), end)
     score = 1 / (1 + F.pow(2.0, EVEN_ODDS - sum(map(_evidence, EVIDENCE))))
-    agreeing = F.concat_ws(",", *(F.when(F.col("details_a")[name] == F.col("details_b")[name], name) for name in EVIDENCE))
+    ours, theirs = F.col("details_a"), F.col("details_b")
+    agreeing = F.concat_ws(",", *(F.when(ours[name] == theirs[name], name) for name in EVIDENCE))
     both_ways = F.array(*(F.struct(F.col(one).alias("node"), F.col(two).alias("partner")) for one, two in ("ab", "ba")))
     return (
         links.select(score.alias("score"), agreeing.alias("agreeing"), F.inline(both_ways))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duedesk.operators.joins import join_summary
+from duedesk.sources.scratch import materialise
 from duedesk.sources.store import Store
 
 # A history counts as if it also held this many average cases, so that a short one says little.
@@ -62,8 +63,10 @@ def fit(cases: DataFrame, features: Mapping[str, Column]) -> LogisticRegressionM
     neutral = cases.sparkSession.range(2, numPartitions=1).select(
         (F.col("id") == 1).alias("label"), *(F.lit(0.0).alias(name) for name in features)
     )
-    cells = observed.unionByName(neutral).groupBy("label", *features).count().sortWithinPartitions("label", *features)
-    weighted = cells.select(F.col("label").cast("double"), "count", array_to_vector(F.array(*features)).alias("features"))
+    cells = observed.unionByName(neutral).groupBy("label", *features).count()
+    weighted = materialise(cells.sortWithinPartitions("label", *features)).select(
+        F.col("label").cast("double"), "count", array_to_vector(F.array(*features)).alias("features")
+    )
     return LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5, family="binomial").fit(weighted)
 
 

@@ -55,8 +55,8 @@ def with_segments(habits: DataFrame, segments: int) -> DataFrame:
     if point is None:
         return habits.withColumn("segment", F.lit(0))
     cell = F.array(*(F.round(axis * _GRID_STEPS) / _GRID_STEPS for axis in point))
-    cells = habits.groupBy(cell.alias("cell")).count().sortWithinPartitions("cell")
-    clustering = KMeans(k=segments, weightCol="count", maxIter=100, tol=5e-3, seed=1)
+    cells = materialise(habits.groupBy(cell.alias("cell")).count().sortWithinPartitions("cell"))
+    clustering = KMeans(k=min(segments, cells.count()), weightCol="count", maxIter=100, tol=5e-3, seed=1)
     model = clustering.fit(cells.select(array_to_vector(F.col("cell")).alias("features"), "count"))
 
     distances = [

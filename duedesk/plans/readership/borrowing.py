@@ -38,4 +38,5 @@ def items_borrowed_together(spark: SparkSession, data_dir: str, min_shared: int
 def item_influence_rank(spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Rank items by their reach across the readership, so that repeat and bulk borrowing weigh little."""
     borrowed = borrowings(read_table(spark, data_dir, LOANS))
-    return bipartite_rank(borrowed, "item_id", "member_id", iterations, damping).withColumnRenamed("degree", "borrowers")
+    ranked = bipartite_rank(borrowed, "item_id", "member_id", iterations, damping)
+    return ranked.withColumnRenamed("degree", "borrowers")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duedesk.operators.joins import join_summary, union_all
+from duedesk.operators.joins import join_summary
 from duedesk.operators.propagation import majority_labels
 from duedesk.plans.readership.borrowing import borrowings, item_neighbours
 from duedesk.schemas import CATALOGUE, LOANS
@@ -25,7 +25,8 @@ _WEIGHT_SCALE = 1_000_000
 def core_item_labels(borrowed: DataFrame, min_shared: int, passes: int) -> DataFrame:
     """(node, label, affinity) for the items that have a co-borrowed neighbour."""
     weight = F.ceil(F.col("similarity") * _WEIGHT_SCALE).alias("weight")
-    edges = materialise(item_neighbours(borrowed, min_shared).select(F.col("item_id").alias("node"), "neighbour", weight))
+    neighbours = item_neighbours(borrowed, min_shared)
+    edges = materialise(neighbours.select(F.col("item_id").alias("node"), "neighbour", weight))
     # An item votes for its own label as loudly as its closest neighbour, or two items would swap for ever.
     own_votes = edges.groupBy("node").agg(F.col("node").alias("neighbour"), F.max("weight").alias("weight"))
     votes = materialise(edges.unionByName(own_votes))
@@ -56,7 +57,9 @@ def find_communities(loans: DataFrame, catalogue: DataFrame, min_shared: int, pa
     items = core.unionByName(majority_labels(item_ties.join(core, "node", "left_anti"), members))
     titles = catalogue.select(F.col("item_id").alias("node"), "item_title")
     nodes = materialise(
-        union_all([placed("member", member_ties, members), placed("item", item_ties, items).join(titles, "node", "left")])
+        placed("item", item_ties, items)
+        .join(titles, "node", "left")
+        .unionByName(placed("member", member_ties, members), allowMissingColumns=True)
     )
 
     popularity = F.when(F.isnotnull("item_title"), F.struct(-F.col("degree"), "node"))

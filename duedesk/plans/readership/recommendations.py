@@ -16,7 +16,7 @@ from duedesk.operators.joins import union_all
 from duedesk.operators.ranking import top_per_group
 from duedesk.plans.readership.borrowing import borrowings, item_neighbours
 from duedesk.schemas import CATALOGUE, LOANS
-from duedesk.session import map_concurrently, shuffle_partitions
+from duedesk.session import run_concurrently, shuffle_partitions
 from duedesk.sources.scratch import materialise
 from duedesk.sources.store import Store
 
@@ -78,7 +78,7 @@ def count_hits(recommended: DataFrame, baseline: DataFrame, later_loans: DataFra
     per_member = (
         offers.join(taken, _PAIR, "left")
         .groupBy("member_id")
-        .agg(F.bool_or(F.col("taken") & F.col("ours")).alias("hit"), F.bool_or(F.col("taken") & ~F.col("ours")).alias("base"))
+        .agg(F.bool_or(F.expr("taken AND ours")).alias("hit"), F.bool_or(F.expr("taken AND NOT ours")).alias("base"))
     )
     return per_member.agg(
         F.count("*").alias("members"), F.count_if("hit").alias("hits"), F.count_if("base").alias("baseline_hits")
@@ -101,8 +101,10 @@ def item_recommendations(
     loans, catalogue = store.read_all(LOANS, CATALOGUE)
     is_earlier = F.col("loan_date") < learn_before
     borrowed = borrowings(loans.where(is_earlier))
-    personal, popular = map_concurrently(
-        spark, lambda picks: materialise(picks(borrowed, catalogue, count)), [neighbour_picks, popular_picks]
+    personal, popular = run_concurrently(
+        spark,
+        lambda: materialise(neighbour_picks(borrowed, catalogue, count)),
+        lambda: materialise(popular_picks(borrowed, catalogue, count)),
     )
     store.replace(RECOMMENDATIONS, _best(personal.unionByName(popular.join(personal, _PAIR, "left_anti")), count))
     store.publish()

@@ -93,7 +93,8 @@ def daily_takings(fines: DataFrame) -> DataFrame:
     """Repayments by day and method. A missing day or method is a group of its own."""
     per_day = (
         fines.where(F.isnotnull("amount_repaid"))
-        .groupBy(F.col("date_of_repayment").cast(DATE).alias("repayment_day"), folded("repayment_method").alias("method"))
+        .withColumn("repayment_day", F.col("date_of_repayment").cast(DATE))
+        .groupBy("repayment_day", folded("repayment_method").alias("method"))
         .agg(F.count("*").alias("payments"), money_sum("amount_repaid").alias("takings"))
     )
     month_so_far = Window.partitionBy("method", F.trunc("repayment_day", "month")).orderBy("repayment_day")

@@ -167,8 +167,9 @@ def loan_length_quantiles(loans: DataFrame, catalogue: DataFrame) -> DataFrame:
     cumulative = histogram.withColumns(
         {"up_to": F.sum("count").over(group.orderBy("days")), "returned_loans": F.sum("count").over(group)}
     )
+    percent_reached = F.col("up_to") * 100 / F.col("returned_loans")
     percentiles = (
-        F.min(F.when(F.col("up_to") * 100 >= F.col("returned_loans") * percent, F.col("days"))).alias(f"p{percent}_days")
+        F.min(F.when(percent_reached >= percent, F.col("days"))).alias(f"p{percent}_days")
         for percent in LENGTH_PERCENTILES
     )
     return cumulative.groupBy("loan_year", "item_type", "returned_loans").agg(*percentiles)

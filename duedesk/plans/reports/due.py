@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duedesk.functions.fines import days_past_due, fine_to_date, is_open, is_overdue, priced
+from duedesk.operators.running import total, with_running
 from duedesk.policy import DEFAULT_POLICY, Policy
 from duedesk.schemas import CATALOGUE, LOANS, MEMBERS
+from duedesk.sources.scratch import materialise
 from duedesk.sources.tables import read_table, read_tables
 
 TITLE_SEPARATOR = " | "
 
+_KEYS_PER_RUN = 2**16
+
 
 def due_soon(loans: DataFrame, policy: Policy, open_only: bool = False) -> DataFrame:
     """The loans whose due date, taken as midnight, lies strictly between the clock and some days later.
@@ -26,18 +30,51 @@ def due_soon(loans: DataFrame, policy: Policy, open_only: bool = False) -> DataF
     return falling_due.where(is_open()) if open_only else falling_due
 
 
-def reminders(loans: DataFrame, members: DataFrame, catalogue: DataFrame, policy: Policy) -> DataFrame:
-    """One row per member with open loans due soon, listing all their titles in order of due date."""
-    due = due_soon(loans, policy, open_only=True).join(catalogue, "item_id")
-    in_order = F.sort_array(F.collect_list(F.struct("due_date", "loan_id", "item_title")))
-    per_member = due.groupBy("member_id").agg(
-        F.count("*").alias("loans_due"),
+def _listing(*order: str) -> list[Column]:
+    """Aggregates that merge listings of loans, or single loans in the form of one, into a longer listing."""
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "titles")))
+    return [
+        F.sum("loans_due").alias("loans_due"),
         F.min("due_date").alias("first_due_date"),
-        F.array_join(in_order["item_title"], TITLE_SEPARATOR).alias("titles"),
+        F.array_join(in_order["titles"], TITLE_SEPARATOR).alias("titles"),
+    ]
+
+
+def _loans_to_remind_of(loans: DataFrame, catalogue: DataFrame, policy: Policy) -> DataFrame:
+    due = due_soon(loans, policy, open_only=True).join(catalogue, "item_id")
+    return due.select("member_id", "due_date", "loan_id", F.lit(1).alias("loans_due"), due.item_title.alias("titles"))
+
+
+def reminders(loans: DataFrame, members: DataFrame, catalogue: DataFrame, policy: Policy) -> DataFrame:
+    """One row per member with open loans due soon, listing all their titles in order of due date.
+
+    Titles are sorted and joined in runs of neighbouring loan keys, so a bulk borrower's last task only
+    strings finished runs together. The list is still one value; ``reminder_pages`` has no such limit.
+    """
+    run = F.floor(F.col("loan_id") / _KEYS_PER_RUN).alias("run")
+    per_member = (
+        _loans_to_remind_of(loans, catalogue, policy)
+        .groupBy("member_id", "due_date", run)
+        .agg(*_listing("loan_id"))
+        .groupBy("member_id")
+        .agg(*_listing("due_date", "run"))
     )
     return members.select("member_id", "email_address").join(per_member, "member_id")
 
 
+def reminder_pages(
+    loans: DataFrame, members: DataFrame, catalogue: DataFrame, policy: Policy, titles_per_page: int
+) -> DataFrame:
+    """The same reminders in numbered pages of a fixed size, which together list every title."""
+    due = materialise(_loans_to_remind_of(loans, catalogue, policy))
+    pages = (
+        with_running(due, "member_id", ["due_date", "loan_id"], position=total("loans_due"))
+        .groupBy("member_id", F.ceil(F.col("position") / titles_per_page).alias("page"))
+        .agg(*_listing("position"))
+    )
+    return members.select("member_id", "email_address").join(pages, "member_id")
+
+
 def notices(loans: DataFrame, members: DataFrame, catalogue: DataFrame, policy: Policy) -> DataFrame:
     """One row per member with overdue loans: how many, the fine so far and the longest overdue."""
     overdue = loans.where(is_overdue(policy.today)).withColumn("days", days_past_due(policy.today))
@@ -88,6 +125,13 @@ def due_soon_reminders(spark: SparkSession, data_dir: str, policy: Policy = DEFA
     return reminders(*read_tables(spark, data_dir, LOANS, MEMBERS, CATALOGUE), policy)
 
 
+def due_soon_reminder_pages(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, titles_per_page: int = 20
+) -> DataFrame:
+    """Split each member's reminder into messages of a readable size, for those who borrow in bulk."""
+    return reminder_pages(*read_tables(spark, data_dir, LOANS, MEMBERS, CATALOGUE), policy, titles_per_page)
+
+
 def overdue_notices(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One notice per member with overdue items: contact details, the fine so far and the oldest item."""
     return notices(*read_tables(spark, data_dir, LOANS, MEMBERS, CATALOGUE), policy)

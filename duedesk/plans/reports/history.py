@@ -35,7 +35,8 @@ def fined_loans(loans: DataFrame, catalogue: DataFrame, fines: DataFrame) -> Dat
 
 def history_report(loans: DataFrame, catalogue: DataFrame, fines: DataFrame) -> DataFrame:
     """The loan history in loan order. A loan appears once per fine, so not at all without one."""
-    return fined_loans(loans, catalogue, fines).select(*HISTORY_COLUMNS).orderBy("loan_id")
+    # With the fine's key in the order, the sort can split a loan that has very many fines.
+    return fined_loans(loans, catalogue, fines).orderBy("loan_id", "fine_id").select(*HISTORY_COLUMNS)
 
 
 def borrowing_histories(loans: DataFrame, members: DataFrame, catalogue: DataFrame, fines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duedesk.functions.columns import zero_if_null
 from duedesk.functions.credentials import as_hex
 from duedesk.functions.text import folded
-from duedesk.operators.joins import join_summary
+from duedesk.operators.joins import join_summary, rows_named_by
 from duedesk.schemas import CATALOGUE, DATE, LOANS, MEMBERS, REQUESTS
 from duedesk.sources.tables import read_table, read_tables
 
@@ -42,11 +42,6 @@ def requested_members(members: DataFrame, requests: DataFrame) -> DataFrame:
     return found.where(request_count > 0).select(*members.columns, request_count.alias("request_count"))
 
 
-def loans_of_items(loans: DataFrame, items: DataFrame) -> DataFrame:
-    """Every loan of the ``item_id`` values in ``items``, once."""
-    return join_summary(loans, items.select("item_id").distinct(), "item_id", "left_semi").select(loans.columns)
-
-
 def count_loans_on(loans: DataFrame, on_date: date | None) -> DataFrame:
     """One row with the ``total_loans`` made on a date; 0 for a null date."""
     return loans.where(F.col("loan_date") == F.lit(on_date).cast(DATE)).agg(F.count("*").alias("total_loans"))
@@ -75,7 +70,7 @@ def item_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every loan, open or returned, of the requested items."""
     requests, loans = read_tables(spark, data_dir, REQUESTS, LOANS)
-    return loans_of_items(loans, requests.where(F.col("request_kind") == "item"))
+    return rows_named_by(loans, requests.where(F.col("request_kind") == "item"), "item_id")
 
 
 def loan_count_on_date(spark: SparkSession, data_dir: str, on_date: date | None = date(2023, 3, 27)) -> DataFrame:

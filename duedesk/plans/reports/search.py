@@ -59,7 +59,8 @@ def match_patterns(patterns: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
     is_plain = F.col("pattern") == F.col("literal")
     matches = F.contains("title", "literal") & (is_plain | F.rlike("title", "regex"))
-    return titles.join(anchored, "anchor").where(matches).select("pattern", "item_id", "item_title", "year_of_publication")
+    found = titles.join(anchored, "anchor").where(matches)
+    return found.select("pattern", "item_id", "item_title", "year_of_publication")
 
 
 def answer_searches(searches: DataFrame, catalogue: DataFrame, shown: int) -> DataFrame:

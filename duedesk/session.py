@@ -58,3 +58,8 @@ def map_concurrently(
         # Wrapping per item gives each thread its own copy of the job group and other local properties.
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in running]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """``map_concurrently`` for actions that take no argument."""
+    return map_concurrently(spark, lambda action: action(), actions)

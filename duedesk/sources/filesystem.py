@@ -19,6 +19,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
 def last_name_in(spark: SparkSession, folder: str) -> str | None:
     """The name that sorts last in a folder; None if the folder is empty or absent."""
     filesystem, location = _locate(spark, folder)

@@ -60,6 +60,10 @@ def _file_name(number: int) -> str:
     return f"{number:010}.json"
 
 
+def has_version(spark: SparkSession, store_dir: str, number: int) -> bool:
+    return filesystem.exists(spark, f"{store_dir}/versions/{_file_name(number)}")
+
+
 def load_manifest(spark: SparkSession, store_dir: str, number: int | None = None) -> Manifest | None:
     """The given version, or else the latest. None if nothing has been published in the folder."""
     folder = f"{store_dir}/versions"

@@ -17,7 +17,7 @@ from duedesk.schemas import TABLES, Table
 from duedesk.session import map_concurrently
 from duedesk.sources import filesystem
 from duedesk.sources.exports import read_export
-from duedesk.sources.manifest import Manifest, StoredTable, commit_manifest, load_manifest
+from duedesk.sources.manifest import Manifest, StoredTable, commit_manifest, has_version, load_manifest
 from duedesk.sources.scratch import new_scratch_path
 
 
@@ -37,14 +37,22 @@ class Store:
         self.spark = spark
         self.data_dir = data_dir
         self.store_dir = store_dir or new_scratch_path(spark)
-        published = load_manifest(spark, self.store_dir) or Manifest(data_dir)
+        self._exports: dict[str, DataFrame] = {}
+        self._load()
+
+    def _load(self) -> None:
+        published = load_manifest(self.spark, self.store_dir) or Manifest(self.data_dir)
         self.version = published.number
         self.progress = dict(published.progress)
         self._last_keys = dict(published.last_keys)
         # A table is the files that stay as they are, plus the rows that publishing has to write.
         self._kept = dict(published.tables)
         self._unwritten: dict[str, DataFrame] = {}
-        self._exports: dict[str, DataFrame] = {}
+
+    def catch_up(self) -> None:
+        """Before staging anything, move on to the latest version if another job has published one."""
+        if has_version(self.spark, self.store_dir, self.version + 1):
+            self._load()
 
     def holds(self, table: Table | str) -> bool:
         """Whether the table is published or staged here, rather than only exported."""
@@ -118,6 +126,12 @@ class Store:
         self.remove(table, rows.select(key))
         self.append(table, rows)
 
+    def compact(self) -> None:
+        """Stage each published table that has grown to several parts as one part again."""
+        for name, kept in list(self._kept.items()):
+            if len(kept.paths) > 1:
+                self.replace(name, self.read(name), kept.partition_by)
+
     def publish(self) -> None:
         """Write the staged rows and make them the next version. Without any, nothing happens."""
         if not self._unwritten:

@@ -19,7 +19,8 @@ def net_changes(changes: DataFrame) -> DataFrame:
     """One row per changed member: their last valid ``update``, as a struct, and whether they are ``deleted``."""
     updates = last_updates(update_calls(changes).where(F.isnotnull("last_name")))
     deletes = delete_calls(changes).select("member_id").distinct().withColumn("deleted", F.lit(True))
-    return updates.select("member_id", F.struct("change_id", *DETAILS).alias("update")).join(deletes, "member_id", "full")
+    packed = updates.select("member_id", F.struct("change_id", *DETAILS).alias("update"))
+    return packed.join(deletes, "member_id", "full")
 
 
 def merge_changes(contacts: DataFrame, net: DataFrame) -> DataFrame:
@@ -37,9 +38,17 @@ def merge_changes(contacts: DataFrame, net: DataFrame) -> DataFrame:
     )
 
 
+def _contact_list(store: Store) -> DataFrame:
+    """The list, which starts as a copy of the members."""
+    if not store.holds(CONTACT_LIST):
+        unchanged = F.lit(None).cast(KEY).alias("last_change_id")
+        store.replace(CONTACT_LIST, store.read(MEMBERS).select("member_id", *DETAILS, "email_address", unchanged))
+    return store.read(CONTACT_LIST)
+
+
 def _merge_batch(store: Store, changes: DataFrame) -> None:
     net = materialise(net_changes(changes), store.spark)
-    merged = merge_changes(store.read(CONTACT_LIST), net)
+    merged = merge_changes(_contact_list(store), net)
     store.remove(CONTACT_LIST, net.select("member_id"))
     store.append(CONTACT_LIST, merged)
 
@@ -49,8 +58,5 @@ def stream_member_changes(
 ) -> DataFrame:
     """Keep a contact list of members current from a stream of updates and deletes."""
     store = Store(spark, data_dir, store_dir)
-    if not store.holds(CONTACT_LIST):
-        unchanged = F.lit(None).cast(KEY).alias("last_change_id")
-        store.replace(CONTACT_LIST, store.read(MEMBERS).select("member_id", *DETAILS, "email_address", unchanged))
     run_stream(store, CONTACT_LIST, feed_stream(store, MEMBER_CHANGES, pace), _merge_batch, pace)
-    return store.read(CONTACT_LIST)
+    return _contact_list(store)

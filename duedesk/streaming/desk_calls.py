@@ -17,7 +17,7 @@ from duedesk.plans.changes.checkouts import CHECKOUT_CALLS, record_checkouts
 from duedesk.plans.changes.deletions import DELETIONS, archive_members, archive_with_calls
 from duedesk.plans.changes.ledger import Ledger, is_accepted
 from duedesk.plans.changes.registration import REGISTRATIONS, register_applicants, registered_credentials
-from duedesk.plans.changes.returns import RETURN_CALLS, record_return_calls, release_items
+from duedesk.plans.changes.returns import RETURN_CALLS, return_items
 from duedesk.policy import DEFAULT_POLICY, Policy
 from duedesk.schemas import APPLICATIONS, CATALOGUE, CHECKOUTS, LOANS, MEMBER_CHANGES, RETURNS, Table
 from duedesk.sources.store import Store
@@ -71,13 +71,8 @@ def stream_item_returns(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep loans and item status current as return calls arrive; both change in the same version."""
-
-    def return_and_release(store: Store, calls: DataFrame) -> None:
-        record_return_calls(store, calls)
-        release_items(store, policy)
-
     store = Store(spark, data_dir, store_dir)
-    _follow(store, RETURNS, RETURN_CALLS, return_and_release, pace)
+    _follow(store, RETURNS, RETURN_CALLS, partial(return_items, policy=policy), pace)
 
     calls, loans, catalogue = store.read_all(RETURN_CALLS.outcomes, LOANS, CATALOGUE)
     called = calls.groupBy("item_id").agg(F.count("*").alias("calls"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duedesk.operators.joins import join_next, join_summary, union_all
+from duedesk.operators.joins import join_next, rows_named_by, union_all
 from duedesk.schemas import CHECKOUTS, RETURNS
 from duedesk.sources.scratch import materialise
 from duedesk.sources.store import Store
@@ -42,13 +42,9 @@ def _match_batch(store: Store, calls: DataFrame, within_days: int) -> None:
     """Match the new checkouts, and match again the earlier checkouts of items with a new return."""
     checkouts = calls.where(F.isnotnull("checkout_id")).select(*_CHECKOUT)
     returns = calls.where(F.isnotnull("return_id")).select(*_RETURN)
-
-    def of_items_in(table: str, new_calls: DataFrame) -> DataFrame:
-        return join_summary(store.read(table), new_calls.select("item_id").distinct(), "item_id", "left_semi")
-
     if store.holds(MATCHES):
-        reopened = materialise(of_items_in(MATCHES, returns).select(*_CHECKOUT))
-        earlier_returns = materialise(of_items_in(_RETURNS_SEEN, calls))
+        reopened = materialise(rows_named_by(store.read(MATCHES), returns, "item_id").select(*_CHECKOUT))
+        earlier_returns = materialise(rows_named_by(store.read(_RETURNS_SEEN), calls, "item_id"))
         matches = first_returns(union_all([checkouts, reopened]), union_all([returns, earlier_returns]), within_days)
         store.remove(MATCHES, reopened.select("checkout_id"))
     else:

@@ -44,6 +44,7 @@ def run_stream(store: Store, name: str, stream: DataFrame, step: Step, pace: Pac
     """
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
+        store.catch_up()
         step(store, batch)
         store.publish()
 
@@ -63,6 +64,7 @@ def run_stream_once_per_call(
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Even a skipped batch has to be read, exactly once, for the state store to take in its ids.
         calls = materialise(batch, store.spark)
+        store.catch_up()
         last_applied = store.progress.get(mark, -1)
         if batch_id < last_applied:
             raise RuntimeError(f"the checkpoint of {name} is older than its store, which has batch {last_applied}")

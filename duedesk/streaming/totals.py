@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duedesk.functions.fines import balance
-from duedesk.operators.joins import join_summary, union_all
+from duedesk.operators.joins import rows_named_by, union_all
 from duedesk.plans.changes.ledger import is_accepted
 from duedesk.plans.changes.postings import judge_postings
 from duedesk.schemas import CHECKOUTS, FINES, KEY, LOANS, POSTINGS
@@ -32,7 +32,7 @@ class _Totals:
             store.replace(self.name, self._summed(self._opening, amounts))
             return
         amounts = materialise(amounts)
-        touched = join_summary(store.read(self.name), amounts.select(self._key).distinct(), self._key, "left_semi")
+        touched = rows_named_by(store.read(self.name), amounts, self._key)
         store.upsert(self.name, materialise(self._summed(touched, amounts)), self._key)
 
     def read(self, store: Store) -> DataFrame:

@@ -39,7 +39,7 @@ SEARCHES = [
     *["the ", "THE", "", " ", "_%_", "[bc]lue", "[^a-m]he", "[z-a]", "[", "[]", "[[]", "[_]", "100[%]", "\\", "m.ll"],
     *["blue%mill", "caf_", "cafe", MOON, f"[{MOON}]", "f", "%" * 20 + "nothing", "]"],
 ]
-BOUNDARIES = [date(2023, 4, 5), date(2023, 3, 27), date(2023, 3, 6), date(2023, 1, 1), date(2022, 4, 5), date(2021, 4, 5)]
+BOUNDARIES = ["2023-04-05", "2023-03-27", "2023-03-06", "2023-01-01", "2022-04-05", "2021-04-05"]
 
 
 class _Maker:
@@ -52,7 +52,7 @@ class _Maker:
         return BASE_KEY + (0 if self.random.random() < 1 / 3 else self.random.randrange(count + 4))
 
     def day(self) -> date:
-        return self.pick(BOUNDARIES) + timedelta(days=self.random.randint(-2, 2))
+        return date.fromisoformat(self.pick(BOUNDARIES)) + timedelta(days=self.random.randint(-2, 2))
 
     def sometimes(self, value: object) -> object:
         return value if self.random.random() < 0.6 else None
@@ -81,7 +81,8 @@ class _Maker:
     def member(self) -> dict:
         password = self.pick(PASSWORDS)
         hashed = self.pick([password.encode(), (password + SALT).encode("utf-16-le"), self.random.randbytes(8)])
-        return {**self.person(NAMES), "password_hash": hashlib.sha512(hashed).digest(), "salt": self.sometimes(SALT.lower())}
+        credentials = {"password_hash": hashlib.sha512(hashed).digest()}
+        return {**self.person(NAMES), **credentials, "salt": self.sometimes(SALT.lower())}
 
     def item(self) -> dict:
         return {
@@ -154,7 +155,9 @@ class _Maker:
             values = {name: value for name, value in make().items() if self.random.random() > 0.03}
             # The first moment is in the hour that summer time skips in the tests' session zone.
             entered = datetime(2023, 3, 12, 2) + timedelta(
-                days=self.pick([-28, 0, 0, 1]), minutes=self.pick([0, 30, 45, 60, 90]), microseconds=self.pick([0, 0, 1])
+                days=self.pick([-28, 0, 0, 1]),
+                minutes=self.pick([0, 30, 45, 60, 90]),
+                microseconds=self.pick([0, 0, 1]),
             )
             rows.append({**values, table.key: BASE_KEY + 3 * number, "entered_at": entered, "received_at": entered})
             if self.random.random() < 0.1:

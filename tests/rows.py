@@ -38,7 +38,8 @@ def _call(key: str, call_id: int) -> dict:
 
 def member(member_id: int, **values: object) -> dict:
     account = {"username": f"user{member_id}", "password_hash": bytes(64), "salt": SALT}
-    return {"member_id": member_id, **_person(f"m{member_id}"), **account, "membership_start_date": date(2017, 1, 1), **values}
+    joined = {"membership_start_date": date(2017, 1, 1)}
+    return {"member_id": member_id, **_person(f"m{member_id}"), **account, **joined, **values}
 
 
 def archived(archive_id: int, **values: object) -> dict:
@@ -59,17 +60,24 @@ def item(item_id: int, **values: object) -> dict:
 
 
 def _terms(member_id: int, item_id: int, lent: str, due: str, back: str | None) -> dict:
-    return {"member_id": member_id, "item_id": item_id, "loan_date": day(lent), "due_date": day(due), "return_date": day(back)}
+    dates = {"loan_date": day(lent), "due_date": day(due), "return_date": day(back)}
+    return {"member_id": member_id, "item_id": item_id, **dates}
 
 
 def loan(
-    loan_id: int, member_id: int, item_id: int, lent: str = "2023-01-02", due: str = "2023-01-30", back: str | None = None
+    loan_id: int,
+    member_id: int,
+    item_id: int,
+    lent: str = "2023-01-02",
+    due: str = "2023-01-30",
+    back: str | None = None,
 ) -> dict:
     return {"loan_id": loan_id, **_terms(member_id, item_id, lent, due, back)}
 
 
 def fine(fine_id: int, loan_id: int, owed: str, repaid: str | None = None, **values: object) -> dict:
-    return {"fine_id": fine_id, "loan_id": loan_id, "fine_owed": _money(owed), "amount_repaid": _money(repaid), **values}
+    amounts = {"fine_owed": _money(owed), "amount_repaid": _money(repaid)}
+    return {"fine_id": fine_id, "loan_id": loan_id, **amounts, **values}
 
 
 def application(application_id: int, **values: object) -> dict:
@@ -99,7 +107,8 @@ def intake(intake_id: int, item_id: int | None = None, **values: object) -> dict
 
 
 def checkout(checkout_id: int, member_id: int, item_id: int, **values: object) -> dict:
-    return {**_call("checkout_id", checkout_id), **_terms(member_id, item_id, "2023-03-01", "2023-03-29", None), **values}
+    terms = _terms(member_id, item_id, "2023-03-01", "2023-03-29", None)
+    return {**_call("checkout_id", checkout_id), **terms, **values}
 
 
 def item_return(return_id: int, item_id: int, back: str | None, **values: object) -> dict:

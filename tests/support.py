@@ -102,7 +102,8 @@ def in_parts(rows: Sequence[Mapping], count: int) -> list[Sequence[Mapping]]:
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A small DataFrame, built through Arrow so that no Python worker has to start."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema))
+    records = [dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
 
 
 @contextmanager

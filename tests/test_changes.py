@@ -59,10 +59,17 @@ EXPECTED_TABLES = {
     "cascade_delete": {
         ARCHIVE: f"SELECT * EXCLUDE (is_new) FROM ({plain_sql('archive_deleted_members')})",
         **{
-            table: f"FROM {table.name} WHERE {table.key} NOT IN (SELECT row_key FROM result WHERE table_name = '{table.name}')"
+            table: f"""FROM {table.name}
+                       WHERE {table.key} NOT IN (SELECT row_key FROM result WHERE table_name = '{table.name}')"""
             for table in (MEMBERS, LOANS, FINES)
         },
     },
+    "quarantine_orphans": {
+        LOANS: "FROM loans SEMI JOIN members USING (member_id) SEMI JOIN catalogue USING (item_id)",
+        FINES: """FROM fine_repayments SEMI JOIN (
+                      FROM loans JOIN members USING (member_id) JOIN catalogue USING (item_id)
+                  ) USING (loan_id)""",
+    },
     "purge_settled_memberships": {
         MEMBERS: "FROM members ANTI JOIN result USING (member_id)",
         LOANS: "FROM loans ANTI JOIN result USING (member_id)",
@@ -177,5 +184,7 @@ def test_typed_load_stores_each_row_as_typed_or_as_rejected_text(spark, awkward_
     catalogue.typed_load(spark, awkward_export, str(tmp_path))
     typed, rejected = Store(spark, awkward_export, str(tmp_path)).read_all("typed_intake", "rejected_intake")
     converted = f"FROM ({plain_sql('converted_intake')}) WHERE failed_columns IS"
-    assert rows_of(typed, "intake_id", "added_date") == in_order(query(awkward_export, f"SELECT intake_id, typed_added {converted} NULL"))
-    assert rows_of(rejected, "intake_id", "added_date") == in_order(query(awkward_export, f"SELECT intake_id, added_date {converted} NOT NULL"))
+    good = query(awkward_export, f"SELECT intake_id, typed_added {converted} NULL")
+    bad = query(awkward_export, f"SELECT intake_id, added_date {converted} NOT NULL")
+    assert rows_of(typed, "intake_id", "added_date") == in_order(good)
+    assert rows_of(rejected, "intake_id", "added_date") == in_order(bad)

@@ -15,7 +15,8 @@ from tests.support import rows_of, write_export
 
 
 def test_options_reach_the_job_and_an_existing_output_is_kept(spark, tmp_path):
-    export, output = write_export(tmp_path / "export", {LOANS: [loan(1, 1, 1, due="2024-01-01")]}), str(tmp_path / "out")
+    export = write_export(tmp_path / "export", {LOANS: [loan(1, 1, 1, due="2024-01-01")]})
+    output = str(tmp_path / "out")
     options = ["--clock", "2024-01-11T09:00", "--daily-rate", "0.25", "--store-dir", str(tmp_path / "store")]
     command = build_parser().parse_args(["assess_loans", export, *options, "--output", output])
     run(spark, command)

@@ -27,7 +27,9 @@ def export(request):
 
 
 def salted(password, salt):
-    return None if None in (password, salt) else hashlib.sha512((password + salt.upper()).encode("utf-16-le")).hexdigest()
+    if password is None or salt is None:
+        return None
+    return hashlib.sha512((password + salt.upper()).encode("utf-16-le")).hexdigest()
 
 
 def unsalted(password):
@@ -48,7 +50,8 @@ def expected_registrations(export):
 
 
 def test_registration(spark, export):
-    assert rows_of(register_members(spark, export)) == in_order((*row[:5], row[6]) for row in expected_registrations(export))
+    expected = in_order((*row[:5], row[6]) for row in expected_registrations(export))
+    assert rows_of(register_members(spark, export)) == expected
 
 
 def test_streamed_registration_equals_the_batch(spark, tmp_path):
@@ -80,7 +83,8 @@ def test_the_old_scheme_stores_a_salt_without_using_it(spark):
 
 def test_verification(spark, export):
     pairs = """SELECT DISTINCT application_id, member_id, password, m.salt, lower(hex(password_hash))
-               FROM member_applications a JOIN members m ON lower(rtrim(a.username, ' ')) = lower(rtrim(m.username, ' '))"""
+               FROM member_applications a
+               JOIN members m ON lower(rtrim(a.username, ' ')) = lower(rtrim(m.username, ' '))"""
     expected = [
         (*keys, {unsalted(password): "unsalted", salted(password, salt): "salted"}.get(stored, "no_match"))
         for *keys, password, salt, stored in query(export, pairs)

@@ -8,10 +8,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from duedesk.plans.changes.inserts import InsertRefused, insert_all
 from duedesk.plans.changes.loading import assign_identity
 from duedesk.plans.changes.member_updates import update_members
 from duedesk.plans.changes.purge import DeleteRefused, delete_all, purge_impact_report
-from duedesk.plans.changes.registration import register_applicants
+from duedesk.plans.changes.registration import register_after_delete, register_applicants
 from duedesk.plans.changes.returns import RETURNED_LOANS, record_return_calls, release_items
 from duedesk.plans.reports.due import fine_owed, loans_due_soon, overdue_days
 from duedesk.plans.reports.history import loan_history
@@ -21,8 +22,8 @@ from duedesk.plans.reports.search import catalogue_search
 from duedesk.policy import DEFAULT_POLICY, Policy
 from duedesk.schemas import APPLICATIONS, ARCHIVE, CATALOGUE, FINES, LOANS, MEMBER_CHANGES, MEMBERS, RETURNS
 from duedesk.sources.store import Store
-from tests.rows import application, archived, fine, item, item_return, loan, member, update
-from tests.support import plan_of, rows_of, to_arrow, write_export
+from tests.rows import application, archived, deletion, fine, item, item_return, loan, member, update
+from tests.support import frame, plan_of, rows_of, to_arrow, write_export
 
 # The people and titles are made up for the test.
 ITEMS = [
@@ -64,8 +65,8 @@ def calls(spark, feed, *rows):
     return spark.createDataFrame(to_arrow(feed, rows))
 
 
-def column(frame, name):
-    return [row[name] for row in frame.collect()]
+def column(rows, name):
+    return [row[name] for row in rows.collect()]
 
 
 @pytest.mark.parametrize(
@@ -123,8 +124,10 @@ def test_sql_names_agree_with_the_jobs_and_can_be_replaced(spark, export):
     policy = Policy(clock=datetime(2023, 3, 30), daily_rate=Decimal("0.25"))
     sql_routines(spark, export, policy=policy)
     per_loan = "SELECT loan_id, due_date, {} FROM routines_loans"
-    assert rows_of(spark.sql(per_loan.format("overdue_days(loan_date, due_date)"))) == rows_of(overdue_days(spark, export, policy))
-    assert rows_of(spark.sql(per_loan.format("fine_owed(loan_date, due_date, 0.25)"))) == rows_of(fine_owed(spark, export, policy))
+    days = spark.sql(per_loan.format("overdue_days(loan_date, due_date)"))
+    fines = spark.sql(per_loan.format("fine_owed(loan_date, due_date, 0.25)"))
+    assert rows_of(days) == rows_of(overdue_days(spark, export, policy))
+    assert rows_of(fines) == rows_of(fine_owed(spark, export, policy))
     assert column(spark.sql("SELECT * FROM search_catalogue('[st]he')"), "item_id") == [2, 9, 3, 8]
     on_nulls = "SELECT loans_on_date(NULL), fine_owed(NULL, NULL, 1), fine_owed(NULL, DATE '2023-01-01', NULL)"
     assert rows_of(spark.sql(on_nulls)) == [(0, None, None)]
@@ -151,11 +154,13 @@ def test_when_a_return_releases_its_item(spark, export, item_id, returned, first
 def test_a_day_of_changes(spark, export):
     store = Store(spark, export)
     update_members(store, calls(spark, MEMBER_CHANGES, update(1, 3, "Rowan", "555-0199"), update(2, 99, "Nobody")))
-    assert rows_of(members_named(store.read(MEMBERS), last_name="ROWAN "), "member_id", "telephone_number") == [(3, "555-0199")]
+    renamed = members_named(store.read(MEMBERS), last_name="ROWAN ")
+    assert rows_of(renamed, "member_id", "telephone_number") == [(3, "555-0199")]
 
     record_return_calls(store, calls(spark, RETURNS, item_return(1, 4, "2023-04-05")))
     release_items(store, DEFAULT_POLICY)
-    assert rows_of(store.read(RETURNED_LOANS), "loan_id", "old_return_date", "return_date") == [(2, None, date(2023, 4, 5))]
+    images = rows_of(store.read(RETURNED_LOANS), "loan_id", "old_return_date", "return_date")
+    assert images == [(2, None, date(2023, 4, 5))]
 
     delete_all(store, store.read(MEMBERS).where(F.col("last_name").isin("Birch", "Elm")), cascade=True)
     store.publish()
@@ -180,3 +185,39 @@ def test_one_statement_deletes_everybody_or_nobody(spark, tmp_path):
         (2, 2, 2, 2, Decimal("1.40"), False),
         (3, 1, 1, 0, 0, True),
     ]
+
+
+def test_the_key_of_the_newest_member_is_not_reused(spark, tmp_path):
+    feeds = {MEMBER_CHANGES: [deletion(1, 5)], APPLICATIONS: [application(1, email_address="m5@example.org")]}
+    assert rows_of(register_after_delete(spark, write_export(tmp_path, LIBRARY | feeds))) == [(1, "accepted", 6)]
+
+
+def test_a_batch_of_text_is_typed_keyed_and_assessed(spark, export):
+    store = Store(spark, export)
+    schema = "line int, member_id string, item_id int, loan_date string, due_date string"
+    batch = frame(spark, schema, [(2, "1", 3, "2023-03-01", "2023-04-01"), (1, " 4", 9, "2023-04-01", "2023-04-29")])
+    insert_all(store, LOANS, batch, order=["line"])
+    store.publish()
+    assert rows_of(store.read(LOANS).where("loan_id > 6")) == [
+        (7, 4, 9, date(2023, 4, 1), date(2023, 4, 29), None, None, None),
+        (8, 1, 3, date(2023, 3, 1), date(2023, 4, 1), None, 4, Decimal("0.40")),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("table", "valid_row", "flaw", "problem"),
+    [
+        (CATALOGUE, item(0), {"year_of_publication": "c1998"}, "doesn't convert"),
+        (CATALOGUE, item(0), {"author": None}, "is missing"),
+        (FINES, fine(0, 1, "1"), {"repayment_method": "Voucher"}, "too long"),
+        (ARCHIVE, archived(0), {"email_address": "a@b"}, "malformed"),
+        (MEMBERS, member(0), {"email_address": "M1@example.org"}, "is taken"),
+        (LOANS, loan(0, 1, 1), {"item_id": 99}, "not in catalogue"),
+    ],
+)
+def test_a_broken_constraint_refuses_an_insert(spark, export, table, valid_row, flaw, problem):
+    store = Store(spark, export)
+    batch = calls(spark, table, valid_row).withColumnRenamed(table.key, "line")
+    with pytest.raises(InsertRefused, match=problem):
+        insert_all(store, table, batch.withColumns({name: F.lit(value) for name, value in flaw.items()}), ["line"])
+    assert not store.holds(table)

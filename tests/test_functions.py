@@ -56,7 +56,8 @@ def test_text_rules(spark, function, cases):
 @pytest.mark.parametrize(
     ("target", "good", "bad"),
     [
-        (INT, {" +007 ": 7, "-2147483648": -(2**31), "0" * 30 + "1": 1}, ["2147483648", "1.0", "1e3", "", "1\n", "\t1"]),
+        (INT, {" +007 ": 7, "0" * 30 + "1": 1}, ["1.0", "1e3", "", "1\n", "\t1"]),
+        (INT, {"-2147483648": -(2**31)}, ["2147483648"]),
         (DATE, {"0001-01-01": date.min, " 2020-02-29": date(2020, 2, 29)}, ["0000-01-01", "2021-02-29", "2020-1-1"]),
         (MONEY, {"0.10": Decimal("0.1"), "-3": Decimal(-3)}, ["1" + "0" * 15, "1,5"]),
         (TIME, {"2023-03-12 02:30:00": datetime(2023, 3, 12, 2, 30)}, ["2023-03-12 25:00:00", "2023-03-12 02:30:00Z"]),

@@ -26,12 +26,14 @@ def test_one_person_is_found_across_typos_moves_and_a_new_name(spark, tmp_path):
         member(6, first_name="Jan", last_name="Reed", email_address="none"),
     ]
     archive = [archived(1, **renamed, telephone_number="(555) 010-1234", email_address="m.a@example.org")]
-    applications = 2 * [application(1, first_name="marlo", last_name=None, date_of_birth=None, email_address="M.A@example.org")]
+    sparse = {"first_name": "marlo", "last_name": None, "date_of_birth": None, "email_address": "M.A@example.org"}
+    applications = 2 * [application(1, **sparse)]
     export = write_export(tmp_path, {MEMBERS: members, ARCHIVE: archive, APPLICATIONS: applications})
 
     found = {(row.source, row.record_id): row for row in fuzzy_member_matching(spark, export).collect()}
     assert found.keys() == {("members", 1), ("members", 2), ("archived_members", 1), ("member_applications", 1)}
-    assert {(row.person_source, row.person_id, row.person_records) for row in found.values()} == {("archived_members", 1, 4)}
+    people = {(row.person_source, row.person_id, row.person_records) for row in found.values()}
+    assert people == {("archived_members", 1, 4)}
     assert found["member_applications", 1].agreeing_details == "first,email"
     assert all(0.5 < row.match_score < 1 for row in found.values())
 
@@ -46,7 +48,12 @@ def test_planted_communities_are_found_despite_noise_and_a_bulk_borrower(spark,
     draw = random.Random(0)
     groups, size, institution, loner = 6, 20, 500, 600
     nodes = range(groups * size)
-    pairs = [(reader, book) for reader in nodes for book in nodes if draw.random() < (0.6 if reader // size == book // size else 0.03)]
+    pairs = [
+        (reader, book)
+        for reader in nodes
+        for book in nodes
+        if draw.random() < (0.6 if reader // size == book // size else 0.03)
+    ]
     pairs += [(institution, book) for book in nodes] + [(loner, loner), (0, 700)]
     loans = [loan(key, *pair) for key, pair in enumerate(pairs)]
     rows = reading_communities(spark, write_export(tmp_path, {LOANS: loans, CATALOGUE: map(item, nodes)})).collect()

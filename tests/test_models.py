@@ -73,19 +73,22 @@ def test_classifier(spark, medium_export, tmp_path, job):
 def test_the_forecast_beats_the_flat_baseline_without_seeing_the_future(spark, large_export, tmp_path):
     rows = rows_of(JOBS["loan_demand_forecast"](spark, large_export, str(tmp_path)))
     per_type = "SELECT lower(rtrim(item_type, ' ')), {} FROM loans JOIN catalogue USING (item_id) GROUP BY ALL"
-    flat = dict(query(large_export, per_type.format("count(*) FILTER (DATE '2023-03-08' - loan_date BETWEEN 1 AND 28) / 28")))
+    recent_mean = "count(*) FILTER (DATE '2023-03-08' - loan_date BETWEEN 1 AND 28) / 28"
+    flat = dict(query(large_export, per_type.format(recent_mean)))
     actual = {(kind, day): count for kind, day, count in query(large_export, per_type.format("loan_date, count(*)"))}
     assert len(rows) == 28 * len(flat) and all(row[2] == actual.get(row[:2], 0) and row[3] >= 0 for row in rows)
     ratio = sum((row[3] - row[2]) ** 2 for row in rows) / sum((flat[row[0]] - row[2]) ** 2 for row in rows)
     assert ratio <= 0.5
     assert published(spark, large_export, tmp_path, "loan_demand_quality").first().error_ratio == pytest.approx(ratio)
 
-    moved = altered_copy(large_export, tmp_path / "altered", {"loans": "least(loan_date, DATE '2023-03-08') AS loan_date"})
+    all_on_the_first_day = {"loans": "least(loan_date, DATE '2023-03-08') AS loan_date"}
+    moved = altered_copy(large_export, tmp_path / "altered", all_on_the_first_day)
     assert [row[3] for row in rows_of(JOBS["loan_demand_forecast"](spark, moved))] == [row[3] for row in rows]
 
 
 def test_segments_are_tight_and_members_are_nearest_to_their_own(spark, medium_export, tmp_path):
-    _, counts, late, idle, segments = map(np.array, zip(*rows_of(JOBS["member_segments"](spark, medium_export, str(tmp_path)))))
+    result = JOBS["member_segments"](spark, medium_export, str(tmp_path))
+    _, counts, late, idle, segments = map(np.array, zip(*rows_of(result)))
     points = np.column_stack([np.log(counts), late, idle])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     distances = np.column_stack([((points - points[segments == s].mean(axis=0)) ** 2).sum(axis=1) for s in range(5)])
@@ -120,7 +123,8 @@ def test_recommendations_are_new_to_the_member_and_beat_popularity(spark, medium
         assert places == tuple(range(1, 11)) and list(scores) == sorted(scores, reverse=True)
         assert len(set(items) & stocked - earlier[member_id]) == 10
         hits += bool(later[member_id] & set(items))
-        baseline_hits += bool(later[member_id] & set([key for key in by_popularity if key not in earlier[member_id]][:10]))
+        unborrowed = [key for key in by_popularity if key not in earlier[member_id]]
+        baseline_hits += bool(later[member_id] & set(unborrowed[:10]))
     assert hits > 3 * baseline_hits
     report = published(spark, medium_export, tmp_path, "item_recommendations_quality")
     assert rows_of(report) == [(len(earlier), hits, baseline_hits)]

@@ -66,7 +66,8 @@ def test_running_values(spark, hot_share):
     for group, position, value in rows:
         known = [(at, other) for same, at, other in rows if same == group and other is not None]
         before, after = [other for at, other in known if at < position], [other for at, other in known if at > position]
-        expected.append((group, position, value, sum(before) + (value or 0), *(before[-1:] or [None]), *(after[:1] or [None])))
+        nearest = (before[-1] if before else None, after[0] if after else None)
+        expected.append((group, position, value, sum(before) + (value or 0), *nearest))
     result = with_running(
         frame(spark, "member bigint, position int, value int", rows).repartition(4),
         "member",
@@ -82,9 +83,8 @@ def test_running_values(spark, hot_share):
 def test_as_of_join_finds_the_first_event_at_or_after(spark):
     draw = random.Random(2)
     rows, events = ([(draw.choice([1, 1, 1, 2, n]), draw.randrange(40), n) for n in range(size)] for size in (400, 60))
-    joined = join_next(
-        frame(spark, "item int, at int, id int", rows), frame(spark, "item int, at int, id int", events), "item", "at", "id"
-    )
+    schema = "item int, at int, id int"
+    joined = join_next(frame(spark, schema, rows), frame(spark, schema, events), "item", "at", "id")
     expected = [
         (row[2], min((event for event in events if event[0] == row[0] and event[1] >= row[1]), default=[None] * 3)[2])
         for row in rows
@@ -93,7 +93,8 @@ def test_as_of_join_finds_the_first_event_at_or_after(spark):
 
 
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
-    rows = materialise(spark.range(0, 200_000, 1, 8).select("id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")))
+    half_on_one_key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
+    rows = materialise(spark.range(0, 200_000, 1, 8).withColumn("key", half_on_one_key))
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -127,7 +128,8 @@ def test_overlapping_sets_are_exact_with_many_frequent_elements(spark, monkeypat
     draw = random.Random(4)
     sets = [{element for element in range(40) if draw.random() < (0.55 if element < 7 else 0.12)} for _ in range(120)]
     sets.append(set(range(40)))
-    memberships = frame(spark, "set_id int, element int", [(n, element) for n, held in enumerate(sets) for element in held])
+    listed = [(number, element) for number, held in enumerate(sets) for element in held]
+    memberships = frame(spark, "set_id int, element int", listed)
     expected = [
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in itertools.combinations(range(len(sets)), 2)
@@ -137,7 +139,8 @@ def test_overlapping_sets_are_exact_with_many_frequent_elements(spark, monkeypat
 
 
 def test_elements_that_are_in_every_set_are_never_paired_up(spark):
-    everywhere = spark.range(100_000).select(F.col("id").alias("set_id"), F.explode(F.lit([-1, -2, -3, -4])).alias("element"))
+    four_elements = F.explode(F.lit([-1, -2, -3, -4])).alias("element")
+    everywhere = spark.range(100_000).select(F.col("id").alias("set_id"), four_elements)
     twins = spark.range(100_000).select(F.col("id").alias("set_id"), F.floor(F.col("id") / 2).alias("element"))
     assert overlap.overlapping_sets(materialise(everywhere.union(twins)), 5).count() == 50_000
 

@@ -78,7 +78,8 @@ def test_the_second_of_two_writers_is_refused(spark, export, store_dir):
     first.publish()
     with pytest.raises(ConcurrentPublish):
         second.publish()
-    assert Store(spark, export, store_dir).read("numbers").count() == 1
+    second.catch_up()
+    assert second.read("numbers").count() == 1
 
 
 def test_only_files_with_a_changed_row_are_written_again(spark, export, store_dir):
@@ -91,6 +92,11 @@ def test_only_files_with_a_changed_row_are_written_again(spark, export, store_di
     assert len(before & set(store.read("numbers").inputFiles())) == 3
     assert rows_of(store.read("numbers")) == [(number, int(number in (15, 99))) for number in [*range(40), 99]]
 
+    before_compacting = rows_of(store.read("numbers"))
+    store.compact()
+    store.publish()
+    assert len(store.paths("numbers")) == 1 and rows_of(store.read("numbers")) == before_compacting
+
 
 def test_publishing_again_moves_the_names_and_keeps_the_last_key(spark, export, store_dir):
     first = rows_of(publish_tables(spark, export, store_dir, "branch"))
