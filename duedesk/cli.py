@@ -8,15 +8,19 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
+import sys
 import typing
 from collections.abc import Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from duedesk.jobs import JOBS, Job
 from duedesk.session import build_session
+from duedesk.sources.manifest import ConcurrentPublish
 from duedesk.sources.scratch import clear_scratch
 
 _FROM_TEXT = {
@@ -41,7 +45,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, hint: object, defaul
         return
     convert = next(convert for kind, convert in _FROM_TEXT.items() if kind in kinds)
     count = "+" if typing.get_origin(hint) is Sequence else None
-    parser.add_argument(flag, type=convert, nargs=count, default=default, help="default: %(default)s")
+    parser.add_argument(flag, type=convert, nargs=count, default=default, help="default: '%(default)s'")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -82,9 +86,15 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("duedesk").setLevel(logging.INFO)
     spark = build_session()
     try:
         run(spark, arguments)
+    except (AnalysisException, ConcurrentPublish, ValueError) as error:
+        sys.exit(f"duedesk: {error}")
+    except KeyboardInterrupt:
+        sys.exit("duedesk: stopped; run the same command to go on")
     finally:
         clear_scratch(spark)
         spark.stop()

@@ -37,10 +37,8 @@ def with_block(rows: DataFrame, order: Sequence[str], cuts: Sequence[str]) -> Da
     """Add ``BLOCK``: how many cuts sort at or before the row, found by binary search."""
     cut_type = rows.select(*order).schema
     sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(cut_type)))
-    position, block = F.struct(*order), F.col(BLOCK)
-    rows = rows.withColumn(BLOCK, F.lit(0))
+    rows = rows.withColumns({"_cuts": sorted_cuts, "_position": F.struct(*order), BLOCK: F.lit(0)})
     for power in reversed(range(len(cuts).bit_length())):
         step = 2**power
-        passed = position >= F.get(sorted_cuts, block + (step - 1))
-        rows = rows.withColumn(BLOCK, block + F.when(passed, step).otherwise(0))
-    return rows
+        rows = rows.withColumn(BLOCK, F.expr(f"{BLOCK} + if(_position >= get(_cuts, {BLOCK} + {step - 1}), {step}, 0)"))
+    return rows.drop("_cuts", "_position")

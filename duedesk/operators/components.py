@@ -20,13 +20,13 @@ def _foremost(node: str) -> Column:
 
 
 def star_edges(memberships: DataFrame, link: Sequence[str]) -> DataFrame:
-    """(*link, a, b): every ``node`` tied to one hub among the nodes that share its link.
+    """(a, b): every ``node`` tied to one hub among the nodes that share its link.
 
     A star connects the same nodes as all their pairs would, with one edge per node.
     """
     hubs = memberships.groupBy(*link).agg(_foremost("node").alias("b"), F.count("*").alias("_nodes"))
     spokes = join_summary(memberships, hubs.where(F.col("_nodes") > 1), list(link), "inner")
-    return spokes.select(*link, F.col("node").alias("a"), "b").where(F.col("a") != F.col("b"))
+    return spokes.select(F.col("node").alias("a"), "b").where(F.col("a") != F.col("b"))
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

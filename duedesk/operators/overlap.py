@@ -6,6 +6,9 @@ that (Chaudhuri, Ganti and Kaushik, ICDE 2006). Each set is split into a *tail*,
 most frequent elements, and a *head*, the rest. Two sets with ``min_shared`` common elements must
 share the rarest of them in both heads, so only heads propose pairs, and the most frequent elements,
 which are in no head, propose none. The short tails then complete the count of each proposed pair.
+
+Each set also has a small bitmap of its hashed elements. Two bitmaps bound the overlap from above, which
+rules out most chance meetings where they arise, before any shuffle, and never a true pair.
 """
 
 from __future__ import annotations
@@ -21,6 +24,9 @@ from duedesk.sources.scratch import materialise
 # An element in more sets than this proposes its pairs in separate tiles of this side length.
 TILE_SIDE = 1000
 
+# The 64-bit words of a set's bitmap.
+_WORDS = [f"word_{number}" for number in range(8)]
+
 
 def overlapping_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
     """(a, b, shared, similarity) with a < b, from distinct, materialised (set_id, element) rows.
@@ -31,11 +37,11 @@ def overlapping_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
         raise ValueError("min_shared must be at least 2, or every two sets of an element are a result")
     frequencies = memberships.groupBy("element").agg(F.count("*").alias("frequency"))
     ranked = join_summary(memberships, frequencies, "element", "inner")
-    sets = materialise(_sizes_and_tails(ranked, memberships, min_shared))
-    in_head = _rarity() < F.col("tail")[0]
-    heads = materialise(ranked.join(sets, "set_id").where(in_head).select("set_id", "element", "frequency"))
+    large_enough = _sizes_and_bitmaps(memberships).where(F.col("size") >= min_shared)
+    sets = materialise(large_enough.join(_tails(ranked, min_shared - 1), "set_id"))
+    heads = ranked.join(sets, "set_id").where(_rarity() < F.col("tail")[0])
     return (
-        _completed(_shared_in_heads(heads), sets, heads, min_shared)
+        _completed(_shared_in_heads(heads, min_shared), sets, memberships, min_shared)
         .where(F.col("shared") >= min_shared)
         .select("a", "b", "shared", (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity"))
     )
@@ -46,44 +52,56 @@ def _rarity() -> Column:
     return F.struct("frequency", "element")
 
 
-def _sizes_and_tails(ranked: DataFrame, memberships: DataFrame, min_shared: int) -> DataFrame:
-    """(set_id, size, tail) of the sets that are large enough; a tail is sorted by rarity."""
-    sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
-    most_frequent = top_per_group(ranked, ["set_id"], [F.desc("frequency"), F.desc("element")], min_shared - 1)
-    tails = most_frequent.groupBy("set_id").agg(F.sort_array(F.collect_list(_rarity())).alias("tail"))
-    return sizes.join(tails, "set_id")
+def _sizes_and_bitmaps(memberships: DataFrame) -> DataFrame:
+    """(set_id, size, collisions, *words), where ``collisions`` counts the elements that found their bit set."""
+    bit = F.pmod(F.hash("element"), F.lit(64 * len(_WORDS)))
+    words = (
+        F.expr(f"bit_or(if(bit div 64 = {number}, shiftleft(1L, bit % 64), 0L))").alias(word)
+        for number, word in enumerate(_WORDS)
+    )
+    sets = memberships.withColumn("bit", bit).groupBy("set_id").agg(F.count("*").alias("size"), *words)
+    return sets.withColumn("collisions", F.col("size") - sum(map(F.bit_count, _WORDS)))
+
+
+def _tails(ranked: DataFrame, length: int) -> DataFrame:
+    """(set_id, tail), a tail being sorted by rarity."""
+    most_frequent = top_per_group(ranked, ["set_id"], [F.desc("frequency"), F.desc("element")], length)
+    return most_frequent.groupBy("set_id").agg(F.sort_array(F.collect_list(_rarity())).alias("tail"))
 
 
-def _shared_in_heads(heads: DataFrame) -> DataFrame:
-    """(a, b, in_heads): how many elements two heads share, where they share any."""
+def _shared_in_heads(heads: DataFrame, min_shared: int) -> DataFrame:
+    """(a, b, in_heads): how many elements two heads share, where they share any and the bitmaps allow enough."""
     strips = F.ceil(F.col("frequency") / TILE_SIDE)
     strip = F.pmod(F.xxhash64("set_id"), strips)
-    placed = heads.select("element", "set_id", strips.alias("strips"), strip.alias("strip"))
+    # An element's sets are dealt into strips, and a tile is an unordered pair of strips.
     tile = ["element", "row", "column"]
-    # The tiles of an element are the upper triangle of a grid of its strips.
-    across = placed.withColumnRenamed("strip", "row")
-    across = across.withColumn("column", F.explode(F.sequence("row", F.col("strips") - 1)))
-    down = placed.withColumnRenamed("strip", "column").withColumn("row", F.explode(F.sequence(F.lit(0), "column")))
-    # A tile's input is tiny next to its output, so the tasks must not be merged by the size of their input.
-    tasks = shuffle_partitions(heads.sparkSession)
-    left = across.select(*tile, F.col("set_id").alias("left")).repartition(tasks, *tile)
-    right = down.select(*tile, F.col("set_id").alias("right")).repartition(tasks, *tile)
+    tiled = (
+        heads.withColumn("other", F.explode(F.sequence(F.lit(0), strips - 1)))
+        .withColumns({"row": F.least(strip, "other"), "column": F.greatest(strip, "other"), "strip": strip})
+        .select(*tile, "strip", "set_id", "collisions", *_WORDS)
+        # A tile's input is tiny next to its work, so the tasks must not be merged by the size of their input.
+        .repartition(shuffle_partitions(heads.sparkSession), *tile)
+    )
+    belongs_here = F.expr("x.set_id < y.set_id AND (row = column OR x.strip <> y.strip)")
+    common_bits = " + ".join(f"bit_count(x.{word} & y.{word})" for word in _WORDS)
+    most_shared = F.expr(f"{common_bits} + least(x.collisions, y.collisions)")
     return (
-        left.join(right.hint("merge"), tile)
-        .where((F.col("row") < F.col("column")) | (F.col("left") < F.col("right")))
-        .groupBy(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b"))
+        tiled.alias("x")
+        .join(tiled.alias("y").hint("merge"), tile)
+        .where(belongs_here & (most_shared >= min_shared))
+        .groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
         .agg(F.count("*").alias("in_heads"))
     )
 
 
-def _completed(proposed: DataFrame, sets: DataFrame, heads: DataFrame, min_shared: int) -> DataFrame:
+def _completed(proposed: DataFrame, sets: DataFrame, memberships: DataFrame, min_shared: int) -> DataFrame:
     """(a, b, sizes, shared) for the proposed pairs that can still reach ``min_shared``.
 
     Besides in both heads, a common element is in both tails, or in the tail that starts earlier and
     the other set's head. Only that last case needs a lookup.
     """
     for end in ("a", "b"):
-        proposed = proposed.join(sets.toDF(end, f"size_{end}", f"tail_{end}"), end)
+        proposed = proposed.join(sets.select("set_id", "size", "tail").toDF(end, f"size_{end}", f"tail_{end}"), end)
     a_is_early = F.col("tail_a")[0] < F.col("tail_b")[0]
     early_tail = F.when(a_is_early, F.col("tail_a")).otherwise(F.col("tail_b"))
     late_start = F.greatest(F.col("tail_a")[0], F.col("tail_b")[0])
@@ -101,8 +119,8 @@ def _completed(proposed: DataFrame, sets: DataFrame, heads: DataFrame, min_share
     return (
         pairs.where(F.col("known") + unsettled >= min_shared)
         .withColumn("element", F.explode_outer(F.slice("early_tail.element", 1, unsettled)))
-        .join(heads, ["set_id", "element"], "left")
-        .where(F.isnotnull("frequency") | (F.col("known") >= min_shared))
+        .join(memberships.withColumn("found", F.lit(True)), ["set_id", "element"], "left")
+        .where(F.isnotnull("found") | (F.col("known") >= min_shared))
         .groupBy("a", "b", "sizes", "known")
-        .agg((F.col("known") + F.count("frequency")).alias("shared"))
+        .agg((F.col("known") + F.count("found")).alias("shared"))
     )

@@ -11,6 +11,7 @@ from duedesk.session import shuffle_partitions
 from duedesk.sources.scratch import materialise
 
 _STEPS_BETWEEN_WRITES = 5
+_MIN_EDGES_PER_TASK = 25_000
 
 
 def bipartite_rank(edges: DataFrame, ranked: str, other: str, iterations: int, damping: float) -> DataFrame:
@@ -21,8 +22,9 @@ def bipartite_rank(edges: DataFrame, ranked: str, other: str, iterations: int, d
     just the side that leads to the result. Edges are partitioned once per direction and stay put.
     Those of a very connected node are dealt over several lanes, each of which gets a copy of its score.
     """
-    tasks = shuffle_partitions(edges.sparkSession)
-    lanes = F.ceil(F.col("degree") / max(edges.count() // (BLOCKS_PER_TASK * tasks), 1))
+    edge_count = edges.count()
+    tasks = min(shuffle_partitions(edges.sparkSession), 1 + edge_count // _MIN_EDGES_PER_TASK)
+    lanes = F.ceil(F.col("degree") / (1 + edge_count // (BLOCKS_PER_TASK * tasks)))
 
     def degrees(side: str) -> DataFrame:
         return edges.groupBy(side).agg(F.count("*").alias("degree"))

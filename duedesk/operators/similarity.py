@@ -25,33 +25,15 @@ LARGE_SET = 48
 
 
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """(a, b, similarity) with a < b, from (set_id, tokens) rows whose sets all differ."""
+    """(a, b, similarity) with a < b, from materialised (set_id, tokens) rows whose sets all differ."""
     ratio = Fraction(str(threshold))
     if not 0 < ratio < 1:
         raise ValueError("the threshold must lie strictly between 0 and 1")
     # Different sets have a token that only one holds, which takes this many common ones to outweigh.
     least_overlap = math.ceil(ratio / (1 - ratio))
-    length = min(SIGNATURE_TOKENS, least_overlap)
     ordered = materialise(_rarest_first(sets.where(F.size("tokens") >= least_overlap)))
 
-    def signed(side: str, overlap_share: Fraction, smallest_in_pair: Column) -> DataFrame:
-        spare = F.size("tokens") - _share_of_size(overlap_share)
-        signatures = F.concat(
-            _signatures(spare, length, smallest_in_pair <= LARGE_SET),
-            _signatures(spare, 1, F.size("tokens") > LARGE_SET),
-        )
-        by_size = F.struct(F.size("tokens"), "set_id")
-        return ordered.select(by_size.alias(side), F.explode(signatures).alias("signature"))
-
-    smaller = signed("smaller", 2 * ratio / (1 + ratio), F.size("tokens"))
-    larger = signed("larger", ratio, _share_of_size(ratio))
-    ids = ("smaller.set_id", "larger.set_id")
-    pairs = (
-        smaller.join(larger.hint("merge"), "signature")
-        .where(F.col("smaller") < F.col("larger"))
-        .select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"))
-        .distinct()
-    )
+    pairs = _candidates(ordered, ratio, min(SIGNATURE_TOKENS, least_overlap))
     for end in ("a", "b"):
         pairs = pairs.join(ordered.toDF(end, f"tokens_{end}"), end)
     common = F.size(F.array_intersect("tokens_a", "tokens_b")).cast("bigint")
@@ -67,23 +49,41 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     return counted.groupBy("set_id").agg(in_order["token"].alias("tokens"))
 
 
-def _share_of_size(share: Fraction) -> Column:
-    """The least whole number of tokens that make up the share of a set."""
-    return F.ceil(F.size("tokens").cast("bigint") * share.numerator / share.denominator).cast("int")
+def _candidates(ordered: DataFrame, ratio: Fraction, length: int) -> DataFrame:
+    """The pairs (a, b) with a common signature.
 
+    The smaller set of a similar pair shares more of its tokens than the larger, so in that role a set
+    has a shorter prefix. The smaller set's size also decides how long the pair's signatures are.
+    """
+    size = F.size("tokens")
 
-def _signatures(spare: Column, length: int, needed: Column) -> Column:
-    prefix = F.slice("tokens", 1, F.when(needed, spare + length).otherwise(0))
-    return _combinations(prefix, length)
+    def signed(role: str, least_shared: Column, smaller_size: Column) -> DataFrame:
+        among_small = _signatures(ordered.where(smaller_size <= LARGE_SET), size - least_shared, length)
+        among_large = _signatures(ordered.where(size > LARGE_SET), size - least_shared, 1)
+        return among_small.unionByName(among_large).withColumnRenamed("by_size", role)
 
+    smaller = signed("smaller", _share_of_size(2 * ratio / (1 + ratio)), size)
+    larger = signed("larger", _share_of_size(ratio), _share_of_size(ratio))
+    ids = ("smaller.set_id", "larger.set_id")
+    # Spark's size estimate ignores the fan-out into signatures, so it must not choose to broadcast them.
+    return (
+        smaller.join(larger.hint("merge"), "signature")
+        .where(F.col("smaller") < F.col("larger"))
+        .select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"))
+        .distinct()
+    )
 
-def _combinations(tokens: Column, length: int) -> Column:
-    """A hash of each choice of ``length`` tokens. A collision only adds a pair to be compared."""
-    if length == 1:
-        return F.transform(tokens, lambda token: F.xxhash64(token))
 
-    def starting_with(token: Column, index: Column) -> Column:
-        rest = _combinations(F.slice(tokens, index + 2, F.size(tokens)), length - 1)
-        return F.transform(rest, lambda others: F.xxhash64(token, others))
+def _share_of_size(share: Fraction) -> Column:
+    """The least whole number of tokens that make up the share of a set."""
+    return F.ceil(F.size("tokens").cast("bigint") * share.numerator / share.denominator).cast("int")
+
 
-    return F.flatten(F.transform(tokens, starting_with))
+def _signatures(sets: DataFrame, spare: Column, length: int) -> DataFrame:
+    """A hash of every ``length`` tokens that skip at most ``spare`` others. A collision only adds a candidate."""
+    chosen, skipped = [], F.lit(0)
+    for place in range(length):
+        sets = sets.withColumn(f"_skipped_{place}", F.explode(F.sequence(skipped, spare)))
+        skipped = F.col(f"_skipped_{place}")
+        chosen.append(F.get("tokens", skipped + place))
+    return sets.select(F.struct(F.size("tokens"), "set_id").alias("by_size"), F.xxhash64(*chosen).alias("signature"))

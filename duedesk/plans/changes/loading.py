@@ -54,12 +54,14 @@ def assign_identity(
 
 
 def publish_tables(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, namespace: str = "circulation"
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Store the five tables under one namespace, and profile them as SQL users will read them.
 
     Each table is written whole. On a store that has taken many batches this also merges their small files.
+    The namespace is ``circulation`` by default, but ``circulation_trial`` for a run without a store.
     """
+    namespace = namespace or ("circulation" if store_dir else "circulation_trial")
     store = Store(spark, data_dir, store_dir)
     for table, rows in zip(STORED_TABLES, store.read_all(*STORED_TABLES)):
         store.replace(table, rows)

@@ -40,20 +40,23 @@ def with_archive_conflicts(chosen: DataFrame, archive: DataFrame) -> DataFrame:
 
 def purge_impact(chosen: DataFrame, loans: DataFrame, fines: DataFrame, archive: DataFrame) -> DataFrame:
     """Per chosen member, what a cascade would erase and whether the member would make it fail."""
-    their_loans = loans.join(chosen, "member_id", "left_semi")
-    loan_totals = their_loans.groupBy("member_id").agg(
-        F.count("*").alias("loans_lost"), F.count_if(is_open()).alias("open_loans_lost")
-    )
-    fine_totals = (
-        fines.join(their_loans, "loan_id")
+    debt = F.when(balance() > 0, balance())
+    per_loan = fines.groupBy("loan_id").agg(F.count("*").alias("fines"), F.sum(debt).alias("debt"))
+    losses = (
+        loans.join(chosen, "member_id", "left_semi")
+        .join(per_loan, "loan_id", "left")
         .groupBy("member_id")
-        .agg(F.count("*").alias("fines_lost"), money_sum(F.greatest(balance(), F.lit(0))).alias("debt_lost"))
+        .agg(
+            F.count("*").alias("loans_lost"),
+            F.count_if(is_open()).alias("open_loans_lost"),
+            F.sum("fines").alias("fines_lost"),
+            money_sum("debt").alias("debt_lost"),
+        )
     )
     totals = ["loans_lost", "open_loans_lost", "fines_lost", "debt_lost"]
     return (
         with_archive_conflicts(chosen, archive)
-        .join(loan_totals, "member_id", "left")
-        .join(fine_totals, "member_id", "left")
+        .join(losses, "member_id", "left")
         .withColumns(zero_if_null(*totals))
         .select("member_id", *totals, "blocks_delete")
     )

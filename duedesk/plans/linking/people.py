@@ -8,6 +8,8 @@ to one of them connects the same people, however many records share the key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,6 @@ from duedesk.functions.text import malformed_email, phone_key
 from duedesk.operators.components import component_roots, star_edges
 from duedesk.operators.joins import join_summary, union_all
 from duedesk.schemas import APPLICATIONS, ARCHIVE, MEMBERS, TEXT, Table
-from duedesk.session import shuffle_partitions
 from duedesk.sources.scratch import materialise
 from duedesk.sources.tables import read_tables
 
@@ -66,24 +67,31 @@ def person_records(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _match_keys(records: DataFrame) -> DataFrame:
-    """(node, kind, value) for every match key that a record has all the details for."""
+def _spellings(records: DataFrame, details: Sequence[str], name: str) -> DataFrame:
+    """Each record that shares its ``details`` with another, once per ``spelling`` of its name.
+
+    Two names one slip apart (a letter added, dropped, changed or swapped) become equal when at most
+    one letter is dropped from each.
+    """
+    shared = records.groupBy(*details).count().where(F.col("count") > 1)
+    length = F.length(name)
+    # The position after the last letter drops nothing.
+    positions = F.sequence(F.when(length >= _MIN_LENGTH_FOR_TYPO, 1).otherwise(length + 1), length + 1)
+    return (
+        join_summary(records, shared, list(details), "left_semi")
+        .withColumn("dropped", F.explode(positions))
+        .withColumn("spelling", F.overlay(name, F.lit(""), "dropped", 1))
+    )
 
-    def value(*parts: Column | str) -> Column:
-        return F.concat(*(piece for part in parts for piece in (part, F.lit("\n"))))
 
+def _match_keys(records: DataFrame) -> DataFrame:
+    """(node, kind, value) for every match key that a record has all the details for."""
     keys = []
     for kind, (details, name) in enumerate(MATCH_KEYS):
-        rows, parts = records, list(details)
-        if name:
-            # Two spellings one slip apart (a letter added, dropped, changed or swapped) become equal
-            # when at most one letter is dropped from each. Position length + 1 drops nothing.
-            length = F.length(name)
-            positions = F.sequence(F.when(length >= _MIN_LENGTH_FOR_TYPO, 1).otherwise(length + 1), length + 1)
-            rows = records.withColumn("dropped", F.explode(positions))
-            parts.append(F.overlay(name, F.lit(""), "dropped", 1))
-        keys.append(rows.select("node", F.lit(kind).alias("kind"), value(*parts).alias("value")))
-    return union_all(keys).where(F.isnotnull("value"))
+        rows, parts = (_spellings(records, details, name), [*details, "spelling"]) if name else (records, details)
+        value = F.concat_ws("\n", *parts).alias("value")
+        keys.append(rows.dropna(subset=parts).select("node", F.lit(kind).alias("kind"), value))
+    return union_all(keys)
 
 
 def _evidence(detail: str) -> Column:
@@ -119,8 +127,8 @@ def match_people(records: DataFrame) -> DataFrame:
     is, and ``agreeing_details`` what the two have in common.
     """
     records = materialise(records)
-    spread = records.repartition(shuffle_partitions(records.sparkSession), "node")
-    links = materialise(star_edges(_match_keys(spread), ["kind", "value"]).select("a", "b").distinct())
+    keys = materialise(_match_keys(records))
+    links = materialise(star_edges(keys, ["kind", "value"]).distinct())
     roots = materialise(component_roots(links))
     people = roots.groupBy("root").agg(F.min("node").alias("person"), F.count("*").alias("person_records"))
     return (

@@ -10,6 +10,7 @@ from duedesk.operators.components import linked_groups
 from duedesk.operators.joins import join_summary
 from duedesk.operators.similarity import similar_sets
 from duedesk.schemas import CATALOGUE, LOANS
+from duedesk.sources.scratch import materialise
 from duedesk.sources.tables import read_table, read_tables
 
 
@@ -35,7 +36,7 @@ def near_duplicate_titles(catalogue: DataFrame, threshold: float) -> DataFrame:
     Items with the same set of words are one title, for which their lowest key stands.
     """
     titles = catalogue.groupBy(word_set("item_title").alias("tokens")).agg(F.min("item_id").alias("set_id"))
-    return similar_sets(titles, threshold).toDF("item_a", "item_b", "similarity")
+    return similar_sets(materialise(titles), threshold).toDF("item_a", "item_b", "similarity")
 
 
 def catalogue_work_groups(spark: SparkSession, data_dir: str) -> DataFrame:

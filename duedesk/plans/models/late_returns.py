@@ -12,6 +12,7 @@ from duedesk.plans.models.classifier import publish_predictions, with_history_od
 from duedesk.plans.reports.circulation import item_types
 from duedesk.policy import DEFAULT_POLICY, Policy
 from duedesk.schemas import CATALOGUE, LOANS
+from duedesk.sources.scratch import materialise
 from duedesk.sources.store import Store
 
 
@@ -29,7 +30,7 @@ def late_return_cases(loans: DataFrame, catalogue: DataFrame, learn_before: date
             (F.col("loan_date") < learn_before).alias("is_training"),
         )
     )
-    return with_history_odds(cases, {"member_odds": "member_id", "type_odds": "item_type"})
+    return with_history_odds(materialise(cases), {"member_odds": "member_id", "type_odds": "item_type"})
 
 
 def late_return_features() -> dict[str, Column]:

@@ -3,7 +3,7 @@
 Most single loans say little: everybody borrows something outside their interests, and an institution
 borrows everything. So the communities are found among the items that several members borrowed
 together, by label propagation (Raghavan, Albert and Kumara, 2007). Members then join the community
-that most of their items are in, and the remaining items that of most of their borrowers.
+that most of their items are in, and finally every item that of most of its borrowers.
 """
 
 from __future__ import annotations
@@ -23,16 +23,15 @@ _WEIGHT_SCALE = 1_000_000
 
 
 def core_item_labels(borrowed: DataFrame, min_shared: int, passes: int) -> DataFrame:
-    """(node, label, affinity) for the items that have a co-borrowed neighbour."""
+    """(node, label) for the items that have a co-borrowed neighbour."""
     weight = F.ceil(F.col("similarity") * _WEIGHT_SCALE).alias("weight")
     neighbours = item_neighbours(borrowed, min_shared)
     edges = materialise(neighbours.select(F.col("item_id").alias("node"), "neighbour", weight))
-    # An item votes for its own label as loudly as its closest neighbour, or two items would swap for ever.
-    own_votes = edges.groupBy("node").agg(F.col("node").alias("neighbour"), F.max("weight").alias("weight"))
-    votes = materialise(edges.unionByName(own_votes))
-    labels = votes.where(F.col("node") == F.col("neighbour")).select("node", F.col("node").alias("label"))
+    # Two items that are each other's closest start with one label, or they would swap labels for ever.
+    closest = F.max_by("neighbour", F.struct("weight", "neighbour"))
+    labels = edges.groupBy("node").agg(F.least("node", closest).alias("label"))
     for _ in range(passes):
-        labels = majority_labels(votes, labels)
+        labels = majority_labels(edges, labels)
     return labels
 
 
@@ -52,9 +51,8 @@ def find_communities(loans: DataFrame, catalogue: DataFrame, min_shared: int, pa
         return nodes.join(labels, "node", "left")
 
     member_ties, item_ties = ties("member_id", "item_id"), ties("item_id", "member_id")
-    core = materialise(core_item_labels(borrowed, min_shared, passes))
-    members = majority_labels(member_ties, core)
-    items = core.unionByName(majority_labels(item_ties.join(core, "node", "left_anti"), members))
+    members = materialise(majority_labels(member_ties, core_item_labels(borrowed, min_shared, passes)))
+    items = majority_labels(item_ties, members)
     titles = catalogue.select(F.col("item_id").alias("node"), "item_title")
     nodes = materialise(
         placed("item", item_ties, items)
@@ -79,6 +77,6 @@ def find_communities(loans: DataFrame, catalogue: DataFrame, min_shared: int, pa
     )
 
 
-def reading_communities(spark: SparkSession, data_dir: str, min_shared: int = 4, passes: int = 5) -> DataFrame:
+def reading_communities(spark: SparkSession, data_dir: str, min_shared: int = 4, passes: int = 3) -> DataFrame:
     """Find communities of members and items with shared reading interests, since the catalogue has no subjects."""
     return find_communities(*read_tables(spark, data_dir, LOANS, CATALOGUE), min_shared, passes)

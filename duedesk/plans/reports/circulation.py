@@ -66,16 +66,16 @@ def _daily_movements(loans: DataFrame) -> DataFrame:
         names = ("lent", "returned", "out_change", "overdue_change")
         return F.struct(day.alias("on_date"), *(changes.get(name, F.lit(None)).alias(name) for name in names))
 
-    lent_on, back_on, alike = F.col("loan_date"), F.col("return_date"), F.col("count")
+    lent_on, back_on, one = F.col("loan_date"), F.col("return_date"), F.lit(1)
     overdue_from = F.greatest(lent_on, F.date_add("due_date", 1))
-    out = F.when(is_open() | (back_on > lent_on), alike)
-    overdue = F.when(is_open() | (back_on > overdue_from), alike)
+    out = F.when(is_open() | (back_on > lent_on), one)
+    overdue = F.when(is_open() | (back_on > overdue_from), one)
     movements = F.array(
-        movement(lent_on, lent=alike, out_change=out),
+        movement(lent_on, lent=one, out_change=out),
         movement(overdue_from, overdue_change=overdue),
-        movement(back_on, returned=alike, out_change=-out, overdue_change=-overdue),
+        movement(back_on, returned=one, out_change=-out, overdue_change=-overdue),
     )
-    return _sum_by_day(loans.groupBy("loan_date", "due_date", "return_date").count().select(F.inline(movements)))
+    return _sum_by_day(loans.select(F.inline(movements)))
 
 
 def _sum_by_day(movements: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ leaves the last version as it was. Nothing is ever overwritten or deleted.
 from __future__ import annotations
 
 import dataclasses
+import logging
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from duedesk.sources.exports import read_export
 from duedesk.sources.manifest import Manifest, StoredTable, commit_manifest, has_version, load_manifest
 from duedesk.sources.scratch import new_scratch_path
 
+logger = logging.getLogger(__name__)
+
 
 def _name(table: Table | str) -> str:
     return table if isinstance(table, str) else table.name
@@ -151,6 +154,7 @@ class Store:
         manifest = Manifest(data_dir, self.version + 1, tables, self._last_keys, self.progress)
         commit_manifest(self.spark, self.store_dir, manifest)
         self.version, self._kept, self._unwritten = manifest.number, tables, {}
+        logger.info("published version %d of %s, changing %s", self.version, self.store_dir, ", ".join(sorted(parts)))
 
     def _take_over(self, name: str) -> None:
         """The first change to an exported table brings all of it into the store."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -84,6 +85,9 @@ def _run(store: Store, name: str, stream: DataFrame, apply: Callable[[DataFrame,
         writer = writer.trigger(availableNow=True)
     query = writer.start()
     try:
+        # Waiting in Python rather than in the JVM lets an interrupt stop a polling stream cleanly.
+        while pace.poll_seconds and query.isActive:
+            time.sleep(1)
         query.awaitTermination()
     finally:
         query.stop()

@@ -14,7 +14,13 @@ from duedesk.plans.changes.member_updates import update_members
 from duedesk.plans.changes.purge import DeleteRefused, delete_all, purge_impact_report
 from duedesk.plans.changes.registration import register_after_delete, register_applicants
 from duedesk.plans.changes.returns import RETURNED_LOANS, record_return_calls, release_items
-from duedesk.plans.reports.due import fine_owed, loans_due_soon, overdue_days
+from duedesk.plans.reports.due import (
+    due_soon_reminder_pages,
+    due_soon_reminders,
+    fine_owed,
+    loans_due_soon,
+    overdue_days,
+)
 from duedesk.plans.reports.history import loan_history
 from duedesk.plans.reports.requests import loan_count_on_date, members_named
 from duedesk.plans.reports.routines import sql_routines
@@ -113,6 +119,15 @@ def test_history_is_in_loan_order_and_leaves_out_loans_without_a_fine(spark, exp
     assert spark.sql("SELECT sum(outstanding_balance) FROM loan_history").first()[0] == Decimal("1.50")
 
 
+def test_a_bulk_borrower_is_reminded_of_every_title_in_order(spark, tmp_path):
+    loans = [loan(30_000 * (key - 20), 1, key, due=f"2023-04-0{9 - key % 2}") for key in range(45)]
+    export = write_export(tmp_path, {MEMBERS: [member(1)], CATALOGUE: map(item, range(45)), LOANS: loans})
+    titles = [f"Title {key}" for key in [*range(1, 45, 2), *range(0, 45, 2)]]
+    assert rows_of(due_soon_reminders(spark, export), "loans_due", "titles") == [(45, " | ".join(titles))]
+    pages = rows_of(due_soon_reminder_pages(spark, export), "page", "titles")
+    assert pages == [(1, " | ".join(titles[:20])), (2, " | ".join(titles[20:40])), (3, " | ".join(titles[40:]))]
+
+
 def test_keys_follow_the_given_order_and_last_key(spark, export):
     keyed = assign_identity(spark, export, order=["member_id"], last_key=100)
     assert rows_of(keyed, "new_loan_id", "loan_id") == list(enumerate([5, 1, 3, 2, 6, 4], 101))
