@@ -17,28 +17,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from duedesk.session import shuffle_partitions
+from duedesk.sources.scratch import materialise
 
 BLOCK = "_block"
 BLOCKS_PER_TASK = 16
 
-# The cuts are collected and become part of the plan. This bound on their number holds at any scale.
+# The cuts are collected and sent to every task. This bound on their number holds at any scale.
 MAX_CUTS = 2**16 - 1
 
+# A small input gets few cuts, however many partitions the session has.
+_MIN_CUTS = 63
+_MIN_BLOCK_ROWS = 5_000
+
+_MAX_LITERAL_CUTS = 255
+
 
 def sample_cuts(rows: DataFrame, order: Sequence[str]) -> list[str]:
     """The ``order`` columns of a few random rows per shuffle partition, as at least one JSON object."""
     draw = F.xxhash64(*order)
-    lane = F.pmod(draw, F.lit(min(BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession) - 1, MAX_CUTS)))
-    winners = rows.groupBy(lane).agg(*(F.min_by(name, draw).alias(name) for name in order))
-    return [row[0] for row in winners.select(F.to_json(F.struct(*order))).collect()] or ["{}"]
+    lanes = min(BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession) - 1, MAX_CUTS)
+    winner = F.struct(*(F.min_by(name, draw).alias(name) for name in order))
+    drawn = sorted(rows.groupBy(F.pmod(draw, F.lit(lanes))).agg(F.count("*"), F.to_json(winner)).collect())
+    wanted = max(sum(size for _, size, _ in drawn) // _MIN_BLOCK_ROWS, _MIN_CUTS)
+    return [cut for _, _, cut in drawn[:wanted]] or ["{}"]
 
 
 def with_block(rows: DataFrame, order: Sequence[str], cuts: Sequence[str]) -> DataFrame:
     """Add ``BLOCK``: how many cuts sort at or before the row, found by binary search."""
     cut_type = rows.select(*order).schema
     sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(cut_type)))
-    rows = rows.withColumns({"_cuts": sorted_cuts, "_position": F.struct(*order), BLOCK: F.lit(0)})
+    if len(cuts) > _MAX_LITERAL_CUTS:
+        # Each task would rebuild a long literal object by object. A subquery's result arrives as plain bytes.
+        one_row = rows.sparkSession.range(1, numPartitions=1)
+        sorted_cuts = materialise(one_row.select(sorted_cuts.alias("cuts"))).scalar()
+
+    position, block = F.struct(*order), F.col(BLOCK)
+    rows = rows.withColumn(BLOCK, F.lit(0))
     for power in reversed(range(len(cuts).bit_length())):
         step = 2**power
-        rows = rows.withColumn(BLOCK, F.expr(f"{BLOCK} + if(_position >= get(_cuts, {BLOCK} + {step - 1}), {step}, 0)"))
-    return rows.drop("_cuts", "_position")
+        passed = position >= F.get(sorted_cuts, block + (step - 1))
+        rows = rows.withColumn(BLOCK, block + F.when(passed, step).otherwise(0))
+    return rows

@@ -52,9 +52,9 @@ class Audit:
         return self.findings(dict(zip(tables, read_tables(spark, data_dir, *tables))))
 
 
-def _once_per_call(findings: DataFrame, table: Table) -> DataFrame:
-    """Count a repeated delivery once. Doing so after the check shuffles findings, not the feed."""
-    return findings.distinct() if table in CHANGE_FEEDS else findings
+def _once_per_call(rows: DataFrame, table: Table) -> DataFrame:
+    """Count a repeated delivery once. Doing so after a check shuffles its findings, not the feed."""
+    return rows.distinct() if table in CHANGE_FEEDS else rows
 
 
 def _nulls(frames: Frames, table: Table) -> DataFrame:
@@ -85,11 +85,11 @@ def _malformed_emails(frames: Frames, table: Table) -> DataFrame:
 
 
 def _orphans(frames: Frames, table: Table) -> DataFrame:
-    orphans = union_all(
-        constraints.find_orphans(frames[table], table, column, frames[parent])
-        for column, parent in table.parents.items()
+    # Here repeats go first: a distinct that reused the joins' partitioning would stop them splitting a hot key.
+    rows = _once_per_call(frames[table].select(table.key, *table.parents), table)
+    return union_all(
+        constraints.find_orphans(rows, table, column, frames[parent]) for column, parent in table.parents.items()
     )
-    return _once_per_call(orphans, table)
 
 
 NOT_NULL = Audit("check_not_null", _nulls, (APPLICATIONS, INTAKE, CHECKOUTS, POSTINGS))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from duedesk.functions.columns import zero_if_null
 from duedesk.functions.text import folded
 from duedesk.operators.identity import assign_keys
-from duedesk.operators.joins import look_up, rows_named_by, union_all
+from duedesk.operators.joins import look_up, union_all
 from duedesk.operators.ranking import first_claims
 from duedesk.plans.changes.ledger import Ledger
 from duedesk.schemas import ARCHIVE, FINES, KEY, LOANS, MEMBER_CHANGES, MEMBERS, Table
@@ -26,8 +26,9 @@ REMOVED_ROWS = "removed_rows"
 
 PERSONAL_COLUMNS = ARCHIVE.columns[1:]
 
-# The last archive key whose member has been removed, and the last whose loans and fines have been.
+# How far along the archive keys each kind of removal has come.
 _REMOVED_THROUGH = "members_removed_through"
+_REMOVED_IF_LOANLESS_THROUGH = "members_without_loans_removed_through"
 _CASCADED_THROUGH = "members_cascaded_through"
 
 
@@ -52,8 +53,7 @@ def judge_deletions(
     if blocking_loans is None:
         counted = named.withColumn("loan_count", F.lit(None).cast(KEY))
     else:
-        their_loans = rows_named_by(blocking_loans, calls, "member_id")
-        counts = their_loans.groupBy("member_id").agg(F.count("*").alias("loan_count"))
+        counts = blocking_loans.groupBy("member_id").agg(F.count("*").alias("loan_count"))
         counted = named.join(counts, "member_id", "left").withColumns(zero_if_null("loan_count"))
     obstacle = F.when(F.isnull("known"), "unknown").when(F.col("loan_count") > 0, "has_loans")
     checked = counted.select(
@@ -93,19 +93,25 @@ def archive_members(store: Store, changes: DataFrame, loans_block: bool = False)
 
 
 def _archived_since(store: Store, mark: str) -> DataFrame | None:
-    """The keys of the members archived since the mark, which then moves up; None if there are none."""
+    """The outcomes of the members archived since the mark, which then moves up; None if there are none."""
     done, last = store.progress.get(mark), store.last_key(ARCHIVE)
     if done == last:
         return None
     store.progress[mark] = last
     archived = store.read(DELETIONS.outcomes).where(_is_deleted())
-    return (archived if done is None else archived.where(F.col("archive_id") > done)).select("member_id")
+    return archived if done is None else archived.where(F.col("archive_id") > done)
 
 
 def remove_archived_members(store: Store) -> None:
     """Take the members that ``archive_members`` has archived out of the members table."""
-    if (member_keys := _archived_since(store, _REMOVED_THROUGH)) is not None:
-        store.remove(MEMBERS, member_keys)
+    if (archived := _archived_since(store, _REMOVED_THROUGH)) is not None:
+        store.remove(MEMBERS, archived.select("member_id"))
+
+
+def remove_archived_members_without_loans(store: Store) -> None:
+    """The same, but a member whom another job archived without counting their loans waits for a cascade."""
+    if (archived := _archived_since(store, _REMOVED_IF_LOANLESS_THROUGH)) is not None:
+        store.remove(MEMBERS, archived.where(F.col("loan_count") == 0).select("member_id"))
 
 
 def remove_loans_and_fines(store: Store, member_keys: DataFrame) -> None:
@@ -129,8 +135,8 @@ def remove_loans_and_fines(store: Store, member_keys: DataFrame) -> None:
 def cascade_archived_members(store: Store) -> None:
     """Remove the members that ``archive_members`` has archived, with their loans and fines."""
     remove_archived_members(store)
-    if (member_keys := _archived_since(store, _CASCADED_THROUGH)) is not None:
-        remove_loans_and_fines(store, member_keys)
+    if (archived := _archived_since(store, _CASCADED_THROUGH)) is not None:
+        remove_loans_and_fines(store, archived.select("member_id"))
 
 
 def archive_with_calls(store: Store) -> DataFrame:
@@ -144,7 +150,7 @@ def delete_members(spark: SparkSession, data_dir: str, store_dir: str | None = N
     """Delete members without cascading: refuse anyone who has a loan, and archive the rest."""
     store = Store(spark, data_dir, store_dir)
     archive_members(store, store.read(MEMBER_CHANGES), loans_block=True)
-    remove_archived_members(store)
+    remove_archived_members_without_loans(store)
     store.publish()
     return store.read(DELETIONS.outcomes).where(~F.col("outcome").isin("missing", "repeated")).drop("archive_id")
 

@@ -43,10 +43,11 @@ _FINED_LOANS_OF_SEARCH = """
            overdue_days(loan_date, due_date) AS overdue_days,
            fine_owed(loan_date, due_date, :daily_rate) AS fine_today
     FROM (
-        SELECT loan_id, item_title, loan_date, due_date, count(*) AS history_rows
-        FROM loan_history LEFT SEMI JOIN search_catalogue(:search_text) USING (item_id)
+        SELECT loan_id, item_title, loan_date, due_date, min(item_id) AS item_id, count(*) AS history_rows
+        FROM loan_history
         GROUP BY ALL
     )
+    LEFT SEMI JOIN search_catalogue(:search_text) USING (item_id)
 """
 
 

@@ -78,6 +78,8 @@ def last_borrowers_of_lost_items(catalogue: DataFrame, loans: DataFrame, members
     last_loans = (
         loans.join(lost, "item_id")
         .where(F.col("loan_date") <= F.coalesce("lost_or_removed_date", F.lit(today)))
+        # If the aggregation reused the join's partitioning, the join could not split a hot item.
+        .hint("rebalance")
         .groupBy("item_id")
         .agg(F.max(F.struct("loan_date", "loan_id", "member_id", is_open().alias("never_returned"))).alias("last"))
         .select("item_id", "last.*")

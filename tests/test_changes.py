@@ -180,6 +180,12 @@ def test_a_job_finishes_what_its_first_half_began(spark, awkward_export, tmp_pat
     assert_matches_sql(JOBS[second](spark, awkward_export, str(tmp_path)), second, awkward_export)
 
 
+def test_a_plain_delete_orphans_no_loan_of_a_member_who_was_only_archived(spark, awkward_export, tmp_path):
+    deletions.archive_deleted_members(spark, awkward_export, str(tmp_path))
+    deletions.delete_members(spark, awkward_export, str(tmp_path))
+    assert_matches_sql(JOBS["check_foreign_keys"](spark, str(tmp_path)), "check_foreign_keys", awkward_export)
+
+
 def test_typed_load_stores_each_row_as_typed_or_as_rejected_text(spark, awkward_export, tmp_path):
     catalogue.typed_load(spark, awkward_export, str(tmp_path))
     typed, rejected = Store(spark, awkward_export, str(tmp_path)).read_all("typed_intake", "rejected_intake")

@@ -138,7 +138,7 @@ def test_sql_names_agree_with_the_jobs_and_can_be_replaced(spark, export):
     sql_routines(spark, export)
     policy = Policy(clock=datetime(2023, 3, 30), daily_rate=Decimal("0.25"))
     sql_routines(spark, export, policy=policy)
-    per_loan = "SELECT loan_id, due_date, {} FROM routines_loans"
+    per_loan = f"SELECT loan_id, due_date, {{}} FROM parquet.`{export}/loans.parquet`"
     days = spark.sql(per_loan.format("overdue_days(loan_date, due_date)"))
     fines = spark.sql(per_loan.format("fine_owed(loan_date, due_date, 0.25)"))
     assert rows_of(days) == rows_of(overdue_days(spark, export, policy))

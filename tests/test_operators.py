@@ -13,7 +13,7 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from duedesk.operators import overlap, similarity
+from duedesk.operators import blocks, overlap, similarity
 from duedesk.operators.blocks import BLOCK, sample_cuts, with_block
 from duedesk.operators.components import component_roots
 from duedesk.operators.identity import assign_keys
@@ -39,7 +39,8 @@ def test_only_chosen_rows_get_keys(spark):
     assert keyed.last_key == 110
 
 
-def test_keys_with_as_many_partitions_as_a_large_cluster_has(spark):
+def test_keys_with_as_many_partitions_as_a_large_cluster_has(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "_MIN_BLOCK_ROWS", 1)
     with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
         keyed = assign_keys(spark.range(0, 300_000, 3, 2), "key", ["id"])
         assert keyed.rows.where(F.col("key") != F.col("id") / 3 + 1).collect() == []
@@ -80,6 +81,14 @@ def test_running_values(spark, hot_share):
     assert (BLOCK in plan_of(result)) == bool(hot_share)
 
 
+def test_running_totals_across_hundreds_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "_MIN_BLOCK_ROWS", 1)
+    rows = spark.range(10_000).withColumn("member", F.col("id") % 2)
+    with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        counted = rows_of(with_running(rows, "member", ["id"], so_far=total(F.lit(1)), after=following("id")))
+    assert counted == [(n, n % 2, n // 2 + 1, n + 2 if n < 9998 else None) for n in range(10_000)]
+
+
 def test_as_of_join_finds_the_first_event_at_or_after(spark):
     draw = random.Random(2)
     rows, events = ([(draw.choice([1, 1, 1, 2, n]), draw.randrange(40), n) for n in range(size)] for size in (400, 60))
