@@ -54,21 +54,33 @@ def with_loan_counts(dates: DataFrame, loans: DataFrame) -> DataFrame:
     return counted.select(*dates.columns, "total_loans")
 
 
-def find_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the members with any of the requested first or last names."""
-    found = requested_members(*read_tables(spark, data_dir, MEMBERS, REQUESTS))
+def find_members(
+    spark: SparkSession, data_dir: str, first_name: str | None = None, last_name: str | None = None
+) -> DataFrame:
+    """Find the members with any of the requested first or last names.
+
+    Given a name, look for that instead of those in the table of requests.
+    """
+    if first_name is None and last_name is None:
+        found = requested_members(*read_tables(spark, data_dir, MEMBERS, REQUESTS))
+    else:
+        found = members_named(read_table(spark, data_dir, MEMBERS), first_name, last_name)
     return found.withColumn("password_hash", as_hex("password_hash"))
 
 
-def item_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the catalogue row, with its status, for each requested item key."""
+def item_lookup(spark: SparkSession, data_dir: str, item_id: int | None = None) -> DataFrame:
+    """Return the catalogue row, with its status, for each requested item key, or for just the one given."""
+    if item_id is not None:
+        return read_table(spark, data_dir, CATALOGUE).where(F.col("item_id") == item_id)
     requests, catalogue = read_tables(spark, data_dir, REQUESTS, CATALOGUE)
     found = requests_of_kind(requests, "item", "item_id").join(catalogue, "item_id")
     return found.select("request_id", *CATALOGUE.columns)
 
 
-def item_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every loan, open or returned, of the requested items."""
+def item_loans(spark: SparkSession, data_dir: str, item_id: int | None = None) -> DataFrame:
+    """List every loan, open or returned, of the requested items, or of just the one given."""
+    if item_id is not None:
+        return read_table(spark, data_dir, LOANS).where(F.col("item_id") == item_id)
     requests, loans = read_tables(spark, data_dir, REQUESTS, LOANS)
     return rows_named_by(loans, requests.where(F.col("request_kind") == "item"), "item_id")
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duedesk.schemas import Table
+from duedesk.session import map_concurrently
+
+# Of a table with more files than this, the first, the last and an even spread between them are checked.
+CHECKED_FILES = 8
 
 
 class SchemaMismatch(ValueError):
@@ -13,18 +18,21 @@ class SchemaMismatch(ValueError):
 
 
 def read_export(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table or feed with its declared schema. Derived columns that the export leaves out are null."""
-    path = f"{data_dir}/{table.name}.parquet"
-    _check_schema(spark, path, table)
-    return spark.read.schema(table.schema).parquet(path)
-
-
-def read_feed_stream(
-    spark: SparkSession, data_dir: str, feed: Table, files_per_batch: int | None = None
-) -> DataFrame:
-    """A feed as a stream with its declared schema, oldest file first."""
-    _check_schema(spark, f"{data_dir}/{feed.name}.parquet", feed)
-    reader = spark.readStream.schema(feed.schema)
+    """A table or feed with its declared schema. Derived columns that the export leaves out are null.
+
+    Raises SchemaMismatch if a checked file doesn't match. In any other file, an incompatible type
+    fails the scan and a missing column reads as nulls.
+    """
+    rows = spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
+    files = sorted(rows.inputFiles())
+    spread = {(len(files) - 1) * step // (CHECKED_FILES - 1) for step in range(CHECKED_FILES) if files}
+    map_concurrently(spark, lambda index: _check_schema(spark, unquote(files[index]), table), spread)
+    return rows
+
+
+def read_feed_stream(spark: SparkSession, data_dir: str, feed: Table, files_per_batch: int | None = None) -> DataFrame:
+    """A feed as a stream with its declared schema, oldest file first. The files already there are checked."""
+    reader = spark.readStream.schema(read_export(spark, data_dir, feed).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips files a week older than the newest; a late delivery must still count.
@@ -33,21 +41,16 @@ def read_feed_stream(
     return reader.parquet(f"{data_dir}/{{{feed.name}.parquet}}")
 
 
-def _check_schema(spark: SparkSession, path: str, table: Table) -> None:
-    """Refuse a mismatch. Left alone, Spark would read a missing column as nulls."""
-    try:
-        found = {field.name: field.dataType for field in spark.read.parquet(path).schema}
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return  # a folder that holds no file yet
-        raise
+def _check_schema(spark: SparkSession, file: str, table: Table) -> None:
+    found = {field.name: field.dataType for field in spark.read.parquet(file).schema}
     problems = []
     for field in table.fields:
         if field.name not in found:
-            if not field.derived:
+            # A partition column is in the name of a folder rather than in the file.
+            if not field.derived and f"/{field.name}=" not in file:
                 problems.append(f"{field.name} is missing")
         elif found[field.name] != field.type:
             actual, declared = found[field.name].simpleString(), field.type.simpleString()
             problems.append(f"{field.name} is {actual}, not {declared}")
     if problems:
-        raise SchemaMismatch(f"{path} does not match the schema of {table.name}: {'; '.join(problems)}")
+        raise SchemaMismatch(f"{file} does not match the schema of {table.name}: {'; '.join(problems)}")

@@ -159,7 +159,7 @@ class Store:
     def _take_over(self, name: str) -> None:
         """The first change to an exported table brings all of it into the store."""
         if name in TABLES and not self.holds(name):
-            self.replace(name, self.exported(name))
+            self.replace(TABLES[name], self.exported(name))
 
     def _stage(self, name: str, rows: DataFrame) -> None:
         rows = rows.select([field["name"] for field in self._kept[name].schema["fields"]])

@@ -22,7 +22,7 @@ from duedesk.plans.reports.due import (
     overdue_days,
 )
 from duedesk.plans.reports.history import loan_history
-from duedesk.plans.reports.requests import loan_count_on_date, members_named
+from duedesk.plans.reports.requests import find_members, item_loans, item_lookup, loan_count_on_date, members_named
 from duedesk.plans.reports.routines import sql_routines
 from duedesk.plans.reports.search import catalogue_search
 from duedesk.policy import DEFAULT_POLICY, Policy
@@ -114,6 +114,18 @@ def test_loans_on_a_date(spark, export, on_date, count):
     assert rows_of(loan_count_on_date(spark, export, on_date)) == [(count,)]
 
 
+def test_single_lookups_reach_the_scan(spark, export):
+    assert column(find_members(spark, export, last_name="BIRCH "), "member_id") == [2]
+    found, lent = item_lookup(spark, export, item_id=6), item_loans(spark, export, item_id=6)
+    assert (column(found, "current_status"), column(lent, "loan_id")) == (["On Loan"], [3])
+    assert all("EqualTo(item_id,6)" in plan_of(rows) for rows in (found, lent))
+
+
+def test_history_reads_only_the_columns_it_shows(spark, export):
+    plan = plan_of(loan_history(spark, export))
+    assert "item_title" in plan and not any(unused in plan for unused in ("author", "member_id", "return_date"))
+
+
 def test_history_is_in_loan_order_and_leaves_out_loans_without_a_fine(spark, export):
     assert column(loan_history(spark, export), "loan_id") == [1, 3, 5, 5]
     assert spark.sql("SELECT sum(outstanding_balance) FROM loan_history").first()[0] == Decimal("1.50")

@@ -45,6 +45,24 @@ def test_a_missing_or_mistyped_column_is_refused(spark, tmp_path):
         table_scan(spark, str(tmp_path), "checkouts")
 
 
+def test_one_bad_file_among_several_is_refused(spark, tmp_path):
+    folder, fines = tmp_path / "fine_repayments.parquet", to_arrow(FINES, [fine(1, 1, "0.5")])
+    folder.mkdir()
+    for number in range(5):
+        pq.write_table(fines.drop_columns(["amount_repaid"] if number == 3 else []), folder / f"{number}.parquet")
+    with pytest.raises(SchemaMismatch, match="3.parquet .* amount_repaid is missing"):
+        table_scan(spark, str(tmp_path))
+
+
+def test_an_export_may_be_partitioned_and_have_any_name(spark, tmp_path):
+    export = tmp_path / "50% + the rest"
+    items = to_arrow(CATALOGUE, [item(1), item(2, item_type="Music CD")])
+    pq.write_to_dataset(items, export / "catalogue.parquet", partition_cols=["item_type"])
+    scanned = table_scan(spark, str(export), "catalogue")
+    assert scanned.schema == CATALOGUE.schema
+    assert rows_of(scanned, "item_id", "item_type") == [(1, "Book"), (2, "Music CD")]
+
+
 def test_readers_see_whole_versions_and_can_go_back(spark, export, store_dir):
     store = Store(spark, export, store_dir)
     store.remove(CATALOGUE, keys(spark, "item_id", 1))
