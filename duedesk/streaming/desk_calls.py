@@ -48,7 +48,10 @@ def stream_checkout_intake(
     policy: Policy = DEFAULT_POLICY,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Validate checkouts as they arrive and append each to the loans exactly once."""
+    """Validate checkouts as they arrive and append each to the loans exactly once.
+
+    The policy's clock stands still while the stream runs; ``assess_loans`` brings the overdue columns up to date.
+    """
     store = Store(spark, data_dir, store_dir)
     _follow(store, CHECKOUTS, CHECKOUT_CALLS, partial(record_checkouts, policy=policy), pace)
     return store.read(CHECKOUT_CALLS.outcomes).where(is_accepted()).drop("outcome")

@@ -128,6 +128,13 @@ def test_publishing_again_moves_the_names_and_keeps_the_last_key(spark, export,
     assert spark.sql("SHOW TBLPROPERTIES branch.catalogue ('last_key')").first().value == "9"
 
 
+def test_a_trial_run_has_its_own_namespace_and_outlasts_the_clearing_of_an_earlier_one(spark, export):
+    first = rows_of(publish_tables(spark, export))
+    clear_scratch(spark)
+    assert rows_of(publish_tables(spark, export)) == first
+    assert not spark.catalog.databaseExists("circulation")
+
+
 def test_scratch_lies_in_the_shared_folder_and_only_its_own_part_is_cleared(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     (shared / "of-another-application").touch()
