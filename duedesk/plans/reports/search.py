@@ -29,21 +29,14 @@ def search_titles(catalogue: DataFrame, search_text: str | None) -> DataFrame:
 
 
 def _anchor(literal: Column) -> Column:
-    """The start of a literal, under which titles are looked up: three characters, one, or none."""
-    return F.left(literal, F.when(F.length(literal) >= _GRAM_LENGTH, _GRAM_LENGTH).otherwise(1))
+    """The piece of a literal under which titles are looked up: three characters, one, or none."""
+    return F.right(literal, F.when(F.length(literal) >= _GRAM_LENGTH, _GRAM_LENGTH).otherwise(1))
 
 
-def _with_anchors(titles: DataFrame) -> DataFrame:
-    """One row per title, ``position`` in it and ``anchor`` that starts there."""
-    position = F.col("position")
-    lengths = F.when(position == 1, F.lit([0, 1, _GRAM_LENGTH])).otherwise(F.lit([1, _GRAM_LENGTH]))
-    return (
-        titles.withColumn("characters", F.length("title"))
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.greatest("characters", F.lit(1)))))
-        .withColumn("length", F.explode(lengths))
-        .where(position + F.col("length") - 1 <= F.col("characters"))
-        .withColumn("anchor", F.substring("title", position, F.col("length")))
-    )
+def _anchors_in(title: str) -> Column:
+    """Every different anchor that a title contains."""
+    grams = F.regexp_extract_all(title, F.lit(f"(?s)(?=(.{{{_GRAM_LENGTH}}}))."), 1)
+    return F.array_distinct(F.concat(grams, F.split(title, ""), F.array(F.lit(""))))
 
 
 def match_patterns(patterns: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -60,16 +53,12 @@ def match_patterns(patterns: DataFrame, catalogue: DataFrame) -> DataFrame:
         # A title fans out into dozens of anchors, so the scan's own split would be too coarse.
         .repartition(shuffle_partitions(catalogue.sparkSession), "item_id")
         .withColumn("title", F.lower("item_title"))
+        .withColumn("anchor", F.explode(_anchors_in("title")))
     )
-    # A title is paired with a pattern just once: where the literal first occurs in it.
-    first_occurrence = F.position("literal", "title") == F.col("position")
     is_plain = F.col("pattern") == F.col("literal")
-    return (
-        _with_anchors(titles)
-        .join(anchored, "anchor")
-        .where(first_occurrence & (is_plain | F.rlike("title", "regex")))
-        .select("pattern", "item_id", "item_title", "year_of_publication")
-    )
+    matches = F.contains("title", "literal") & (is_plain | F.rlike("title", "regex"))
+    found = titles.join(anchored, "anchor").where(matches)
+    return found.select("pattern", "item_id", "item_title", "year_of_publication")
 
 
 def answer_searches(searches: DataFrame, catalogue: DataFrame, shown: int) -> DataFrame:
