@@ -14,6 +14,8 @@ from duedesk.operators.blocks import BLOCK, sample_cuts, with_block
 
 
 class Keyed(NamedTuple):
+    """The rows with their new keys, and the last key that was issued."""
+
     rows: DataFrame
     last_key: int
 
@@ -32,6 +34,7 @@ def assign_keys(
     counted = F.lit(1) if where is None else F.when(where, 1)
     cuts = sample_cuts(rows, order)
     blocked = with_block(rows, order, cuts)
+    # One count per block is collected, and the number of blocks is bounded.
     sizes = dict(blocked.groupBy(BLOCK).agg(F.count(counted)).collect())
     starts = list(accumulate((sizes.get(block, 0) for block in range(len(cuts) + 1)), initial=last_key))
 

@@ -37,6 +37,7 @@ def _is_deleted() -> Column:
 
 
 def delete_calls(changes: DataFrame) -> DataFrame:
+    """(change_id, member_id) of the changes whose kind is exactly 'delete'."""
     return changes.where(F.col("change_kind") == "delete").select("change_id", "member_id")
 
 

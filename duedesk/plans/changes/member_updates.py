@@ -20,6 +20,7 @@ DETAILS = ("last_name", "telephone_number")
 
 
 def update_calls(changes: DataFrame) -> DataFrame:
+    """The changes whose kind is exactly 'update'."""
     return changes.where(F.col("change_kind") == "update")
 
 

@@ -22,6 +22,7 @@ class DeleteRefused(RuntimeError):
 
 
 def membership_ended(policy: Policy) -> Column:
+    """Whether a membership ended before today. One without an end date hasn't."""
     return F.col("membership_end_date") < policy.today
 
 

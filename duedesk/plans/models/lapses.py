@@ -47,6 +47,7 @@ def lapse_cases(loans: DataFrame, members: DataFrame, today: date) -> DataFrame:
 
 
 def lapse_features() -> dict[str, Column]:
+    """How much and how often a member borrowed, how long ago, and how long they have been a member."""
     return {
         "recent_loans": F.log1p("recent_loans"),
         "recent_visits": F.log1p("recent_visits"),

@@ -34,6 +34,7 @@ def late_return_cases(loans: DataFrame, catalogue: DataFrame, learn_before: date
 
 
 def late_return_features() -> dict[str, Column]:
+    """Earlier punctuality of the member and the item type, and the time that the loan allows."""
     return {
         "member_odds": F.col("member_odds"),
         "type_odds": F.col("type_odds"),

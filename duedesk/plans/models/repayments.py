@@ -27,6 +27,7 @@ def repayment_cases(fines: DataFrame, loans: DataFrame, learn_before: date) -> D
 
 
 def repayment_features() -> dict[str, Column]:
+    """How reliably the member paid earlier fines, and the size of this one."""
     return {
         "member_odds": F.col("member_odds"),
         "size": F.log1p(F.greatest("fine_owed", F.lit(0))),

@@ -18,6 +18,9 @@ from duedesk.schemas import CATALOGUE, LOANS
 from duedesk.sources.scratch import materialise
 from duedesk.sources.tables import read_tables
 
+# A catch-all item shares borrowers with everything, but too few of its own to show a common interest.
+MIN_SIMILARITY = 0.05
+
 # Similarities become whole-number weights of this resolution.
 _WEIGHT_SCALE = 1_000_000
 
@@ -25,7 +28,7 @@ _WEIGHT_SCALE = 1_000_000
 def core_item_labels(borrowed: DataFrame, min_shared: int, passes: int) -> DataFrame:
     """(node, label) for the items that have a co-borrowed neighbour."""
     weight = F.ceil(F.col("similarity") * _WEIGHT_SCALE).alias("weight")
-    neighbours = item_neighbours(borrowed, min_shared)
+    neighbours = item_neighbours(borrowed, min_shared).where(F.col("similarity") >= MIN_SIMILARITY)
     edges = materialise(neighbours.select(F.col("item_id").alias("node"), "neighbour", weight))
     # Two items that are each other's closest start with one label, or they would swap labels for ever.
     closest = F.max_by("neighbour", F.struct("weight", "neighbour"))

@@ -34,6 +34,7 @@ Step = Callable[[Store, DataFrame], None]
 
 
 def feed_stream(store: Store, feed: Table, pace: Pace) -> DataFrame:
+    """A feed of the store's export, as a stream."""
     return read_feed_stream(store.spark, store.data_dir, feed, pace.files_per_batch)
 
 

@@ -68,3 +68,10 @@ def test_planted_communities_are_found_despite_noise_and_a_bulk_borrower(spark,
     assert community["item", 700] == community["member", 0]
     assert community["member", loner] is None and community["item", loner] is None
     assert all(row.leading_title and row.community_items >= size for row in rows if row.community_id is not None)
+
+
+def test_an_item_that_everybody_borrows_founds_no_community(spark, tmp_path):
+    pairs = [(reader, book) for reader in range(300) for book in (0, 1 + reader // 5)]
+    loans = [loan(key, *pair) for key, pair in enumerate(pairs)]
+    rows = reading_communities(spark, write_export(tmp_path, {LOANS: loans})).collect()
+    assert len(rows) == 361 and {row.community_id for row in rows} == {None}
