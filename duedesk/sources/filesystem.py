@@ -41,13 +41,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_whole(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def create_whole(spark: SparkSession, folder: str, name: str, content: str | bytes) -> None:
     """Create a file that appears complete or not at all. Raises FileExistsError if the name is taken."""
     filesystem, target = _locate(spark, f"{folder}/{name}")
     _, unfinished = _locate(spark, f"{folder}/.{uuid4().hex}.tmp")
     stream = filesystem.create(unfinished, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
     if filesystem.exists(target) or not filesystem.rename(unfinished, target):

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import atexit
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from threading import Lock
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -18,6 +20,8 @@ from duedesk.sources.filesystem import OwnedFolder
 
 _run_folders: WeakKeyDictionary[SparkContext, OwnedFolder] = WeakKeyDictionary()
 _run_folders_lock = Lock()
+# A local property follows its thread into the actions that it starts side by side, and no further.
+_SCOPE = "duedesk.scratch.scope"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,12 +40,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_scratch_path(spark: SparkSession) -> str:
     """An unused path inside this application's own part of the shared folder."""
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE):
+        return f"{scope}/{uuid4().hex}"
     with _run_folders_lock:
         if spark.sparkContext not in _run_folders:
             _run_folders[spark.sparkContext] = OwnedFolder(spark, shared_folder(spark))
         return f"{_run_folders[spark.sparkContext].path}/{uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, whatever the calling thread wrote to scratch inside it."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    folder = OwnedFolder(spark, shared_folder(spark))
+    context.setLocalProperty(_SCOPE, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        folder.remove()
+
+
 def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, write them and read them back, into another session if one is given.
 
