@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import pairwise
@@ -67,7 +68,7 @@ class PieceCodec:
         added = " " if self._model.adds_space else ""
         return [[text.removeprefix(added) for text in as_strings(split_at(data, offsets[bounds]))]]
 
-    def _ids_of(self, words: list[str]) -> Iterator[list[int]]:
+    def _ids_of(self, words: list[str]) -> Iterator[bytes]:
         piece_ids, byte_ids = self._ids_by_kind
         for word in words:
             ids = []
@@ -78,7 +79,7 @@ class PieceCodec:
                     ids.extend(byte_ids[f"<0x{byte:02X}>"] for byte in piece.encode())
                 elif ids[-1:] != [self._unknown_id]:
                     ids.append(self._unknown_id)
-            yield ids
+            yield array("i", ids).tobytes()
 
     @cached_property
     def _normaliser(self) -> SentencePieceProcessor:
@@ -99,10 +100,12 @@ class PieceCodec:
     def _words(self) -> WordCache:
         """Every path passes through a joint that no piece spans, so the search may start afresh there."""
         piece_ids, byte_ids = self._ids_by_kind
-        spanned = {after for piece in piece_ids for before, after in pairwise(piece) if before > " "}
+        joints = np.zeros((256, 256), bool)
         # A run of unknown characters is one unknown piece, which a cut would make two.
-        free = [space for space in " \n" if space not in spanned and (byte_ids or space in piece_ids)]
-        return WordCache(self._ids_of, np.int32, "".join(free).encode())
+        joints[:, [code for code in range(128) if byte_ids or chr(code) in piece_ids]] = True
+        for before, after in {pair for piece in piece_ids for pair in pairwise(piece.encode())}:
+            joints[before, after] = False
+        return WordCache(self._ids_of, np.int32, joints)
 
     @cached_property
     def _surfaces(self) -> pa.Array:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator, Sequence
+from string import ascii_letters, whitespace
+from struct import Struct
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +42,14 @@ _TOKEN = regex.compile(
     r"\d+(?:[.,:/]\d+)*|[\p{Han}\p{Hiragana}\p{Katakana}$€£¥%°]|[[\p{L}\p{M}]--[\p{Han}\p{Hiragana}\p{Katakana}]]+",
     regex.VERSION1,
 )
-_RECORD = np.dtype([("value", np.uint64), ("kind", np.uint8)])
+_RECORD = np.dtype([("value", "<u8"), ("kind", "u1")])
+_PACK_RECORD = Struct("<QB").pack
 
 
 def tokens(text: str) -> list[tuple[str, int]]:
     """The case-folded value and the kind of each token. Punctuation and white space are dropped."""
-    found = []
-    for token in _TOKEN.findall(unicodedata.normalize("NFKC", text)):
+    found, bare = [], text.strip()
+    for token in [bare] if bare.isascii() and bare.isalpha() else _TOKEN.findall(unicodedata.normalize("NFKC", text)):
         value = token.casefold()
         if token[0].isdigit() or value in NUMBER_WORDS:
             kind = NUMBER
@@ -91,7 +94,7 @@ class TemplateWindows:
         widths are only used for a text that is exactly as long.
         """
         self._widths, self._min_words, self._wanted = widths, min_words, wanted
-        self._tokens = WordCache(_token_records, _RECORD, b" \n")
+        self._tokens = WordCache(_token_records, _RECORD, _token_joints())
 
     def __call__(self, texts: pa.Array) -> list:
         records, bounds = self._tokens(texts)
@@ -116,5 +119,14 @@ class TemplateWindows:
         return zip(*(column[usable].tolist() for column in columns), map(tuple, filled[usable].tolist()))
 
 
-def _token_records(words: list[str]) -> Iterator[list[tuple[int, int]]]:
-    return ([(xxh3_64_intdigest(value), kind) for value, kind in tokens(word)] for word in words)
+def _token_joints() -> np.ndarray:
+    """No token holds white space, or a punctuation mark after anything but a digit."""
+    joints = np.zeros((256, 256), bool)
+    joints[:, list(whitespace.encode())] = True
+    joints[np.ix_(list(ascii_letters.encode()), list(b"!,.:;?"))] = True
+    return joints
+
+
+def _token_records(words: list[str]) -> Iterator[bytes]:
+    for word in words:
+        yield b"".join([_PACK_RECORD(xxh3_64_intdigest(value), kind) for value, kind in tokens(word)])

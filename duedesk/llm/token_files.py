@@ -15,9 +15,8 @@ last, names only those that succeeded. A lost executor can thus leave stray file
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Iterable, Iterator
-from functools import cached_property, partial
+from functools import partial
 from itertools import accumulate, chain
 from pathlib import Path
 from typing import NamedTuple
@@ -29,11 +28,10 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from duedesk.llm.arrays import chunks, flatten, split_at
 from duedesk.llm.tasks import mounted_path, ship_package, utf8
-from duedesk.llm.words import WordCache
+from duedesk.llm.token_encoder import DocumentEncoder
 from duedesk.sources.filesystem import absolute, create_whole, exists, read_text
 
 MANIFEST = "manifest.json"
@@ -58,7 +56,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | Path,
     if exists(spark, f"{folder}/{MANIFEST}"):
         raise FileExistsError(f"{folder}/{MANIFEST}")
     ship_package(spark)
-    encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
+    encoder = DocumentEncoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
     # The checksum orders rows that share an id, and lets a range boundary fall among them.
     order = ["doc_id", F.crc32("text")]
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
@@ -81,50 +79,12 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     ship_package(spark)
     manifest = json.loads(read_text(spark, f"{folder}/{MANIFEST}"))
     shards = [Shard(**shard) for shard in manifest["shards"]]
-    read = partial(_read_shards, absolute(spark, folder), spark.sparkContext.broadcast(shards), manifest["dtype"], packed)
+    listed = spark.sparkContext.broadcast(shards)
+    read = partial(_read_shards, absolute(spark, folder), listed, manifest["dtype"], packed)
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<long>'}"
     return spark.range(0, len(shards), numPartitions=max(len(shards), 1)).mapInArrow(read, schema)
 
 
-class _Encoder:
-    def __init__(self, definition: str, end_id: int) -> None:
-        self._definition, self._end_id = definition, end_id
-        largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        self.dtype = "<u2" if largest < 1 << 16 else "<u4"
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the texts end to end, and where each text's stop."""
-        ids, bounds = self._words(texts)
-        return np.insert(ids, bounds[1:], self._end_id), bounds[1:] + np.arange(1, len(bounds))
-
-    @cached_property
-    def _words(self) -> WordCache:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(words: list[str]) -> list[list[int]]:
-            return [encoding.ids for encoding in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-        return WordCache(encode, self.dtype, b" \n" if _encodes_words_apart(json.loads(self._definition)) else b"")
-
-
-def _encodes_words_apart(definition: dict) -> bool:
-    """Whether it is certain that no token joins a visible character to the white space after it."""
-    splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens") or []
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space", True)
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and not any(token.get("rstrip") or any(map(str.isspace, token["content"])) for token in added)
-    )
-
-
 def _locate(folder: str) -> tuple[FileSystem, str]:
     """Files that the operating system can reach are memory-mapped; others are read by range."""
     path = mounted_path(folder)
@@ -153,7 +113,8 @@ def _write_shard(folder: str, encoder: Broadcast, batches: Iterator[pa.RecordBat
                 tokens.write(ids)
                 offsets.write((n_tokens + stops).astype("<u8"))
                 n_tokens += len(ids)
-    yield pa.record_batch({"partition": [partition], "name": [name], "n_documents": [n_documents], "n_tokens": [n_tokens]})
+    summary = {"partition": partition, "name": name, "n_documents": n_documents, "n_tokens": n_tokens}
+    yield pa.RecordBatch.from_pylist([summary])
 
 
 def _read_shards(
@@ -179,4 +140,5 @@ def _read_shards(
                 else:
                     ids = pa.ListArray.from_arrays(bounds, values.astype(np.int64))
                 start = shard.base + offsets[rows]
-                yield pa.record_batch({"doc_id": doc_ids[rows], "start": start, "n_tokens": np.diff(bounds), "ids": ids})
+                columns = {"doc_id": doc_ids[rows], "start": start, "n_tokens": np.diff(bounds), "ids": ids}
+                yield pa.record_batch(columns)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
 from duedesk.llm.arrays import as_bytes, flatten, split_at
 
-_CACHE_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 140
-_WORDS_PER_CALL = 10_000
+# A full cache of ordinary words takes about 170 MB.
+_MAX_WORDS = 1_250_000
+_MAX_WORD_BYTES = 32
 
 # The last but one byte of each white-space character outside ASCII.
 _IN_WIDE_SPACE = np.zeros(256, bool)
@@ -19,17 +20,16 @@ _IN_WIDE_SPACE[[chr(code).encode()[-2] for code in range(0x80, 0x3001) if chr(co
 
 
 class WordCache:
-    """Maps texts to sequences of numbers, for a conversion that never looks across the end of a word.
+    """Maps texts to sequences of numbers, for a conversion that never looks across certain joints.
 
-    A text is cut before each of the ``separators`` that follows a visible character, so a word keeps
-    the white space before it. Without separators, every text is one word. ``convert`` takes a list
-    of words and returns the numbers of each.
+    A text is cut into *words* between any two bytes a and b for which ``joints[a, b]`` is true, except
+    after a white-space character outside ASCII. ``convert`` takes a list of words and returns the
+    numbers of each, as the bytes of an array of ``dtype``.
     """
 
-    def __init__(self, convert: Callable[[list[str]], Iterable[Sequence]], dtype: np.dtype, separators: bytes) -> None:
-        self._convert, self._dtype, self._separators = convert, np.dtype(dtype), separators
+    def __init__(self, convert: Callable[[list[str]], Iterable[bytes]], dtype: np.dtype, joints: np.ndarray) -> None:
+        self._convert, self._dtype, self._joints = convert, np.dtype(dtype), joints.T.ravel()
         self._known: dict[bytes, bytes] = {}
-        self._size = 0
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all texts end to end, and the offsets that bound each text's."""
@@ -42,22 +42,22 @@ class WordCache:
 
     def _word_edges(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         cuts = np.zeros(len(data) + 1, bool)
-        for separator in self._separators:
-            cuts[1:-1] |= data[1:] == separator
-        cuts[1:] &= data > 0x20
+        if len(data) > 1:
+            cuts[1:-1] = self._joints[np.ndarray(len(data) - 1, "<u2", data, strides=1)]
         after_wide = np.flatnonzero(cuts[1:] & (data >= 0x80))
         cuts[after_wide + 1] = ~_IN_WIDE_SPACE[data[after_wide - 1]]
         cuts[bounds] = True
         return np.flatnonzero(cuts)
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self._size > _CACHE_BYTES:
-            self._known, self._size = {}, 0
+        # The words that were met first are mostly the common ones, so room is made at the other end.
+        if len(self._known) > _MAX_WORDS:
+            self._known = dict(islice(self._known.items(), _MAX_WORDS // 2))
         found = list(map(self._known.get, words))
         missing = [at for at, packed in enumerate(found) if packed is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            some = missing[start : start + _WORDS_PER_CALL]
-            for at, numbers in zip(some, self._convert([words[at].decode(errors="replace") for at in some])):
-                found[at] = self._known[words[at]] = np.array(numbers, self._dtype).tobytes()
-                self._size += _BYTES_PER_ENTRY + len(words[at]) + len(found[at])
+        converted = self._convert([words[at].decode(errors="replace") for at in missing])
+        for at, packed in zip(missing, converted, strict=True):
+            found[at] = packed
+            if len(words[at]) <= _MAX_WORD_BYTES:
+                self._known[words[at]] = packed
         return found
