@@ -72,7 +72,8 @@ def _matched_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching)
         return per_chunk(docs.sparkSession, cutter, cutter.schema, utf8("text")).alias("cut")
 
     every_width = range(matching.window, matching.min_words - 1, -1)
-    cut = benchmark.select("item_id", "text").distinct().select("*", windows(TemplateWindows(every_width, matching.min_words)))
+    distinct = benchmark.select("item_id", "text").distinct()
+    cut = distinct.select("*", windows(TemplateWindows(every_width, matching.min_words)))
     item = F.struct("item_id", "cut.n_tokens", F.xxhash64("text").alias("wording")).alias("item")
     items = materialise(cut.select(item, F.inline("cut.windows")).toDF("item", "item_at", "template", "item_slots"))
 

@@ -64,7 +64,7 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     page_key = F.unhex(F.md5(F.concat_ws("/", url_host("url"), "html")))
     subtrees = per_chunk(spark, _subtree_hashes, "digests array<long>", *source)["digests"]
     hosted = pages.where(url_host("url") != "")
-    hashed = materialise(hosted.select(url_host("url").alias("host"), page_key.alias("page"), subtrees.alias("digests")))
+    hashed = materialise(hosted.select(url_host("url"), page_key, subtrees).toDF("host", "page", "digests"))
     templates = settled(spark, lambda: _templates(hashed, recurrence))
 
     if templates.count() <= recurrence.max_broadcast:
@@ -130,7 +130,9 @@ def _main_text(page: Page, templates: Mapping[int, bool]) -> tuple[str, int]:
     return "\n".join(filter(None, blocks)), len(deleted)
 
 
-def _template_subtrees(page: Page, templates: Mapping[int, bool], article: list[Element], marked: bool) -> list[Element]:
+def _template_subtrees(
+    page: Page, templates: Mapping[int, bool], article: list[Element], marked: bool
+) -> list[Element]:
     """The outermost recurring subtrees that may go."""
     inside, around = _with_descendants(page, article), _with_ancestors(article)
     half = sum(element.n_chars for element in article) / 2

@@ -18,7 +18,9 @@ BLOCKS = frozenset(
 # Elements without content or end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content a reader doesn't see as text.
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # Elements, roles, and words in classes and ids, by which a page itself declares what isn't its article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(

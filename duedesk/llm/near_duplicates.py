@@ -158,13 +158,15 @@ def _prefix_candidates(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     apart = (F.col("other.root") == F.col("other.main")) | (F.col("one.root") < F.col("other.root"))
     possible = resemblance.reached(F.least("one.left", "other.left"), F.col("one.size") + F.col("other.size"))
     pairs = one.join(other, "shingle").where(apart & possible)
-    return pairs.select("one.node", "other.node", "one.root", "other.root").toDF("a", "b", "root_a", "root_b").distinct()
+    ends = pairs.select("one.node", "other.node", "one.root", "other.root")
+    return ends.toDF("a", "b", "root_a", "root_b").distinct()
 
 
 def _prefixes(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     """(shingle, node, root, size, left) for the shared shingles at which a set has enough left for any link."""
     hashed = partial(_shingle_lists, resemblance.shingle_words)
-    sets = materialise(with_fields(nodes, per_chunk(nodes.sparkSession, hashed, "all array<long>", utf8("text"))).drop("text"))
+    shingles = per_chunk(nodes.sparkSession, hashed, "all array<long>", utf8("text"))
+    sets = materialise(with_fields(nodes, shingles).drop("text"))
     uses = sets.select("node", "root", F.size("all").cast("long").alias("size"), F.explode("all").alias("shingle"))
     shared = join_summary(uses, uses.groupBy("shingle").count().where(F.col("count") > 1), "shingle", "inner")
     # Counting from the commonest gives what is left; the shingles of one set alone would come last.

@@ -173,15 +173,18 @@ def _by_list(rows: DataFrame, quantiser: Quantiser, nearest_only: bool) -> DataF
     return visits.repartitionByRange("list", "vec_id").sortWithinPartitions("list", "vec_id")
 
 
-def _assign_lists(quantiser: Broadcast, nearest_only: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assign_lists(
+    quantiser: Broadcast, nearest_only: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     centroids, probes = quantiser.value.centroids, quantiser.value.probes
     for batch in batches:
-        order = _closest(_matrix(batch["embedding"], centroids.shape[1]), centroids, 1 if nearest_only else len(centroids))
+        points, radii = _matrix(batch["embedding"], centroids.shape[1]), batch["radius"].to_numpy()
+        order = _closest(points, centroids, 1 if nearest_only else len(centroids))
         if nearest_only:
             lists = list(order)
         else:
             # A query that its own list left without a radius visits all others, so it never comes up short.
-            lists = [own[1 : probes if radius < inf else None] for own, radius in zip(order, batch["radius"].to_numpy())]
+            lists = [own[1 : probes if radius < inf else None] for own, radius in zip(order, radii)]
         yield batch.append_column("lists", pa.array(lists, pa.list_(pa.int64())))
 
 
@@ -226,7 +229,8 @@ def _search_tiles(shared: Broadcast, dtype: str, k: int, batches: Iterable[pa.Re
     scan = shared.value
     for tile in (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch))):
         ids, query_ids = (np.frombuffer(tile[name], np.int64) for name in ("ids", "query_ids"))
-        vectors, queries = (np.frombuffer(tile[name], dtype).reshape(-1, len(scan.rotation)) for name in ("vectors", "queries"))
+        vectors = np.frombuffer(tile["vectors"], dtype).reshape(len(ids), -1)
+        queries = np.frombuffer(tile["queries"], dtype).reshape(len(query_ids), -1)
         block, radii = scan.block(ids, vectors, tile["rotated"]), np.frombuffer(tile["radii"])
         step = max(1, _VALUES_AT_ONCE // vectors.size)
         for some in (slice(start, start + step) for start in range(0, len(queries), step)):

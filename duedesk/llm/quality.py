@@ -76,7 +76,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> QualityModel:
-    """Learn from (doc_id, text) and at most ``max_examples`` of the labels (doc_id, quality), 1 for good and 0 for junk.
+    """Learn from (doc_id, text) and at most ``max_examples`` labels (doc_id, quality), 1 for good and 0 for junk.
 
     Null labels are ignored, and a doc_id counts once, as junk if any of its labels says so. Unless
     both classes have two examples, the model gives every text the smoothed share of good examples:
