@@ -5,10 +5,14 @@ length, its *anchor*, by its content alone, so equal windows have equal anchors.
 that pick the same occurrence form a *segment*. Segments are sharded by anchor, and so the suffix
 array of a shard sees all occurrences of its windows. Nothing is sampled.
 
-Three things keep the shards small and even. A segment whose anchor occurs nowhere else cannot hold a
-repeat, and is never shipped. Equal segments, known by two independent 64-bit hashes, enter their
-shard once, with their count. And the segments of an anchor that is crowded even then are cut again
-with longer anchors, if need be until each window is its own.
+The shards are kept small and even in four ways, which rely on 64-bit hashes not colliding:
+
+* A segment whose anchor occurs nowhere else cannot hold a repeat, and is never shipped.
+* Equal segments are counted and enter their shard once. If all segments of an anchor have copies,
+  all their windows repeat, and there is nothing left to sort.
+* Every window of a segment holds the whole anchor, so in a shard the anchor is written as its hash.
+* The segments of an anchor that is crowded even then are cut again with longer anchors, if need be
+  until each window is its own.
 """
 
 from __future__ import annotations
@@ -35,7 +39,7 @@ from duedesk.sources.filesystem import OwnedFolder, absolute
 from duedesk.sources.scratch import materialise, new_scratch_path
 
 _SEGMENT = ["anchor", "content"]
-_GRAM_BYTES = 8
+_GRAM_BYTES = _HASH_BYTES = 8
 _WINDOWS_AT_ONCE = 1 << 16
 
 
@@ -125,39 +129,60 @@ def _covered_ranges(texts: DataFrame, window: int, choices: int, sharding: Shard
     """
     spark = texts.sparkSession
     occurrences = settled(spark, lambda: _segments_with_shared_anchors(texts, window, choices))
-    segments = materialise(_distinct_segments(occurrences, texts))
-    crowded = materialise(segments.groupBy("anchor").count().where(F.col("count") > sharding.crowd).select("anchor"))
-
-    folder = sharding.spill_dir or mounted_path(absolute(spark, OwnedFolder(spark, new_scratch_path(spark)).path))
-    search = partial(_search_shards, window, sharding.shard_bytes, Workspace(folder, sharding.memory_bytes))
-    sharded = segments.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-    found = sharded.mapInArrow(search, "anchor long, content long, first int, last int")
-    if not crowded.isEmpty():
-        # Each crowded segment becomes a text of its own, twice if it has copies.
-        copies = F.explode(F.array_repeat("bytes", F.least("copies", F.lit(2)).cast("int")))
-        crowd = segments.join(crowded, "anchor", "left_semi").select(*_SEGMENT, copies).toDF(*KEY, "bytes")
-        found = found.union(_covered_ranges(crowd, window, max(1, choices // 8), sharding))
+    segments = materialise(_distinct_segments(occurrences))
+    undecided = settled(spark, lambda: _with_bytes(_undecided(segments, sharding.crowd), texts, window - choices + 1))
+    last = (F.col("length") - window).alias("last")
+    copied = segments.where(F.col("copies") > 1).select(*_SEGMENT, F.lit(0).alias("first"), last)
+    found = copied.union(_repeated_windows(undecided, choices, sharding))
     start = F.col("start")
     return occurrences.join(materialise(found), _SEGMENT).select(
         *KEY, (start + F.col("first")).alias("start"), (start + F.col("last") + window).alias("stop")
     )
 
 
+def _repeated_windows(segments: DataFrame, choices: int, sharding: Sharding) -> DataFrame:
+    """(anchor, content, first, last) for each run of repeated windows, by where they start in their segment."""
+    spark, window = segments.sparkSession, choices - 1 + _HASH_BYTES
+    folder = sharding.spill_dir or mounted_path(absolute(spark, OwnedFolder(spark, new_scratch_path(spark)).path))
+    search = partial(_search_shards, window, sharding.shard_bytes, Workspace(folder, sharding.memory_bytes))
+    sharded = segments.where(~F.col("crowded")).repartition("anchor").sortWithinPartitions("anchor")
+    found = sharded.mapInArrow(search, "anchor long, content long, first int, last int")
+    if segments.where("crowded").isEmpty():
+        return found
+    # Each crowded segment becomes a text of its own, twice if it has copies.
+    copies = F.explode(F.array_repeat("bytes", F.least("copies", F.lit(2)).cast("int")))
+    crowd = segments.where("crowded").select(*_SEGMENT, copies).toDF(*KEY, "bytes")
+    ranges = _covered_ranges(crowd, window, max(1, choices // 16), sharding)
+    return found.union(ranges.withColumn("stop", F.col("stop") - window))
+
+
 def _segments_with_shared_anchors(texts: DataFrame, window: int, choices: int) -> DataFrame:
-    schema = "key long, checksum long, start int, length int, anchor long, content long"
+    schema = "key long, checksum long, start int, length int, lead int, anchor long, content long"
     occurrences = materialise(texts.mapInArrow(partial(_cut_into_segments, window, choices), schema))
     shared = occurrences.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
     return join_summary(occurrences, shared, "anchor", "left_semi")
 
 
-def _distinct_segments(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
-    """(anchor, content, copies, bytes), with the bytes fetched from one occurrence."""
-    # All four come from the same row, because none of them is ever null.
-    place = [F.first(name).alias(name) for name in (*KEY, "start", "length")]
-    counted = occurrences.groupBy(*_SEGMENT).agg(F.count("*").alias("copies"), *place)
-    wanted = counted.groupBy(*KEY).agg(F.collect_list(F.struct(*_SEGMENT, "copies", "start", "length")).alias("all"))
+def _distinct_segments(occurrences: DataFrame) -> DataFrame:
+    """One occurrence of each segment, with the number of its ``copies``."""
+    # All values come from the same row, because none of them is ever null.
+    place = [F.first(name).alias(name) for name in (*KEY, "start", "length", "lead")]
+    return occurrences.groupBy(*_SEGMENT).agg(F.count("*").alias("copies"), *place)
+
+
+def _undecided(segments: DataFrame, crowd: int) -> DataFrame:
+    """The segments of the anchors that have one without copies, and whether their anchor is ``crowded``."""
+    anchors = segments.groupBy("anchor").agg(F.min("copies").alias("fewest"), (F.count("*") > crowd).alias("crowded"))
+    return join_summary(segments, anchors.where(F.col("fewest") == 1).drop("fewest"), "anchor", "inner")
+
+
+def _with_bytes(segments: DataFrame, texts: DataFrame, anchor_bytes: int) -> DataFrame:
+    """(anchor, content, copies, crowded, bytes), where the anchor, after ``lead`` bytes, is written as its hash."""
+    wanted = segments.groupBy(*KEY).agg(F.collect_list(F.struct(*segments.drop(*KEY).columns)).alias("all"))
+    whole = F.substring("bytes", F.col("start") + 1, "length")
+    short = F.overlay(whole, F.unhex(F.lpad(F.hex("anchor"), 2 * _HASH_BYTES, "0")), F.col("lead") + 1, anchor_bytes)
     fetched = texts.join(wanted, KEY).select("bytes", F.inline("all"))
-    return fetched.select(*_SEGMENT, "copies", F.substring("bytes", F.col("start") + 1, "length").alias("bytes"))
+    return fetched.select(*_SEGMENT, "copies", "crowded", short.alias("bytes"))
 
 
 def _cut_into_segments(window: int, choices: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,6 +203,7 @@ def _cut_into_segments(window: int, choices: int, batches: Iterable[pa.RecordBat
                     **{name: batch[name].take(rows) for name in KEY},
                     "start": (starts + offset - bounds[rows]).astype(np.int32),
                     "length": (stops - starts).astype(np.int32),
+                    "lead": (anchors[starts] - starts).astype(np.int32),
                     "anchor": _hashes(slab, anchors[starts], anchors[starts] + window - choices + 1, seed=0),
                     "content": _hashes(slab, starts, stops, seed=1),
                 }
@@ -227,7 +253,7 @@ def _numbered_by_shard(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> I
 
 
 def _search_shard(batches: Iterable[pa.RecordBatch], window: int, workspace: Workspace) -> Iterator[pa.RecordBatch]:
-    """(anchor, content, first, last) for each run of repeated windows, by where they start in their segment."""
+    """Stream one shard's segments to disk, sort their suffixes, and report the runs of repeated windows."""
     with workspace.file() as text, workspace.file() as tallies, workspace.file() as directory:
         n_batches = 0
         for n_batches, batch in enumerate(batches, 1):
