@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,17 @@ class Recurrence:
     max_broadcast: int = MAX_BROADCAST_KEYS
 
 
+class Template(NamedTuple):
+    """On how many pages of its host a recurring subtree is, and whether that makes it sitewide."""
+
+    pages: int
+    sitewide: bool
+
+
+Templates = Mapping[int, Template]
+_OWN = Template(1, False)
+
+
 def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
     """Add to (url, html) the article's ``text`` and ``n_template_subtrees``, the number deleted as recurring.
 
@@ -69,11 +81,11 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
 
     if templates.count() <= recurrence.max_broadcast:
         table = templates.toArrow().sort_by("digest")
-        extract = partial(_extract_by_table, table["digest"].to_numpy(), table["sitewide"].to_numpy())
+        extract = partial(_extract_by_table, [column.to_numpy() for column in table.columns])
         return with_fields(pages, per_chunk(spark, extract, _RESULT, *source))
 
     held = join_summary(hashed.select("page", F.explode("digests").alias("digest")), templates, "digest", "inner")
-    lists = held.groupBy("page").agg(F.collect_set(F.struct("digest", "sitewide")).alias("templates"))
+    lists = held.groupBy("page").agg(F.collect_set(F.struct(*templates.columns)).alias("templates"))
     joined = join_summary(pages.select(page_key.alias("page"), F.struct("*").alias("row")), lists, "page")
     source = utf8("row.html"), utf8(url_host("row.url")), F.coalesce("templates", F.array())
     result = per_chunk(spark, _extract_by_lists, _RESULT, *source)
@@ -82,13 +94,13 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
 
 
 def _templates(hashed: DataFrame, recurrence: Recurrence) -> DataFrame:
-    """(digest, sitewide) for the recurring subtrees. Both counts are summed in each task before the shuffle."""
+    """(digest, pages, sitewide) of the recurring subtrees. Counts are summed in each task before the shuffle."""
     hosts = hashed.groupBy("host").agg(F.count("*").alias("pages"))
     counts = hashed.select("host", F.explode("digests").alias("digest")).groupBy("host", "digest").count()
     recurring = join_summary(counts.where(F.col("count") >= recurrence.min_pages), hosts, "host", "inner")
     share = F.col("count") / F.col("pages")
     sitewide = (share >= recurrence.sitewide_share).alias("sitewide")
-    return recurring.where(share >= recurrence.min_share).select("digest", sitewide)
+    return recurring.where(share >= recurrence.min_share).select("digest", F.col("count").alias("pages"), sitewide)
 
 
 def _parsed(htmls: pa.Array, hosts: pa.Array) -> Iterator[Page]:
@@ -103,23 +115,23 @@ def _subtree_hashes(htmls: pa.Array, hosts: pa.Array) -> list[list[list[int]]]:
     return [list(map(_digests, _parsed(htmls, hosts)))]
 
 
-def _extract_by_table(digests: np.ndarray, sitewide: np.ndarray, htmls: pa.Array, hosts: pa.Array) -> list[tuple]:
-    def templates_of(page: Page) -> dict[int, bool]:
+def _extract_by_table(table: list[np.ndarray], htmls: pa.Array, hosts: pa.Array) -> list[tuple]:
+    def templates_of(page: Page) -> Templates:
         own = np.array(_digests(page), np.int64)
-        places = digests.searchsorted(own)
-        places = places[places < digests.searchsorted(own, side="right")]
-        return dict(zip(digests[places].tolist(), sitewide[places].tolist()))
+        places = table[0].searchsorted(own)
+        places = places[places < table[0].searchsorted(own, side="right")]
+        return {digest: Template(*rest) for digest, *rest in zip(*(column[places].tolist() for column in table))}
 
     return list(zip(*(_main_text(page, templates_of(page)) for page in _parsed(htmls, hosts))))
 
 
 def _extract_by_lists(htmls: pa.Array, hosts: pa.Array, lists: pa.Array) -> list[tuple]:
-    templates = ({one["digest"]: one["sitewide"] for one in listed} for listed in lists.to_pylist())
+    templates = ({one.pop("digest"): Template(**one) for one in listed} for listed in lists.to_pylist())
     return list(zip(*map(_main_text, _parsed(htmls, hosts), templates)))
 
 
-def _main_text(page: Page, templates: Mapping[int, bool]) -> tuple[str, int]:
-    """The article, and how many subtrees went as template. ``templates`` says of each whether it is sitewide."""
+def _main_text(page: Page, templates: Templates) -> tuple[str, int]:
+    """The article, and how many subtrees went as template."""
     furniture = _with_descendants(page, _declared_furniture(page))
     marked = _marked_article(page, furniture)
     deleted = _template_subtrees(page, templates, marked or _likely_article(page, furniture, templates), bool(marked))
@@ -130,23 +142,24 @@ def _main_text(page: Page, templates: Mapping[int, bool]) -> tuple[str, int]:
     return "\n".join(filter(None, blocks)), len(deleted)
 
 
-def _template_subtrees(
-    page: Page, templates: Mapping[int, bool], article: list[Element], marked: bool
-) -> list[Element]:
+def _template_subtrees(page: Page, templates: Templates, article: list[Element], marked: bool) -> list[Element]:
     """The outermost recurring subtrees that may go."""
     inside, around = _with_descendants(page, article), _with_ancestors(article)
     half = sum(element.n_chars for element in article) / 2
-    # An article that recurs whole was published several times, and then its parts prove nothing.
-    copied = _with_descendants(page, [element for element in article if element.digest in templates])
+    # An article may be published several times, and that its parts recur as often proves nothing.
+    copies = max((templates.get(element.digest, _OWN).pages for element in article), default=1)
+
+    def is_insert(element: Element) -> bool:
+        pages, sitewide = templates[element.digest]
+        return sitewide and pages > copies and element.n_chars < half and not (marked and element.tag in _PROSE)
+
     deleted, gone = [], set()
     for element in page.elements:
         if element.parent in gone:
             gone.add(element)
-        elif element.digest in templates and element not in around and element not in copied:
-            is_insert = templates[element.digest] and element.n_chars < half and not (marked and element.tag in _PROSE)
-            if element not in inside or is_insert:
-                deleted.append(element)
-                gone.add(element)
+        elif element.digest in templates and element not in around and (element not in inside or is_insert(element)):
+            deleted.append(element)
+            gone.add(element)
     return deleted
 
 
@@ -170,9 +183,9 @@ def _marked_article(page: Page, furniture: set[Element]) -> list[Element]:
     return [one for one in visible if one.tag == "article"] or [one for one in visible if one.tag == "main"]
 
 
-def _likely_article(page: Page, furniture: set[Element], templates: Mapping[int, bool]) -> list[Element]:
-    """The box with the most running text that is the page's own; if none is, with the most running text."""
-    own, everything = Counter(), Counter()
+def _likely_article(page: Page, furniture: set[Element], templates: Templates) -> list[Element]:
+    """The box with the most running text, where text that n pages share counts for an nth."""
+    weights = Counter()
     boxes, blocks = {}, {}
     for element in page.elements:
         is_block = element.tag in BLOCKS or not element.parent
@@ -180,13 +193,12 @@ def _likely_article(page: Page, furniture: set[Element], templates: Mapping[int,
         boxes[element] = element if is_block and element.tag not in _PROSE else boxes[element.parent]
     for element, text in filter(None, page.flow):
         if element not in furniture and element.tag != "a":
-            everything[boxes[element]] += len(text.strip())
-            own[boxes[element]] += 0 if blocks[element].digest in templates else len(text.strip())
-    return [box for box, _ in (+own or +everything).most_common(1)]
+            weights[boxes[element]] += len(text.strip()) / templates.get(blocks[element].digest, _OWN).pages
+    return [box for box, _ in (+weights).most_common(1)]
 
 
 def _menus(page: Page) -> Iterator[Element]:
-    """Boxes that are nearly all links and aren't the bulk of a page that has other text."""
+    """Boxes of links with no more than separators between them."""
     for element in page.elements:
         if element.tag in BLOCKS and element.tag not in _PROSE and element.n_link_chars:
             plain = element.n_chars - element.n_link_chars
