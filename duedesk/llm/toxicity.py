@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from math import fsum
 
 import numpy as np
 import pyarrow as pa
@@ -24,41 +25,49 @@ from duedesk.llm.tasks import per_chunk, utf8
 from duedesk.sources.scratch import materialise
 
 _WORD = re.compile(r"\w+")
+_STEM_LENGTH = 5
+_TERMS_OF_A_SHORT_TEXT = 300
 
 
 @dataclass(frozen=True)
 class Training:
     """The model is fitted on at most ``max_confirmed`` toxic and ``max_unlabelled`` other documents.
 
-    It has a weight for at most ``max_words`` words: those most over-represented in the toxic ones,
+    It has a weight for at most ``max_terms`` terms: those most over-represented in the toxic ones,
     by a log-likelihood ratio of ``min_evidence`` at least. ``penalty`` pulls the weights to zero.
     """
 
     max_confirmed: int = 10_000
     max_unlabelled: int = 30_000
-    max_words: int = 1_000
-    min_evidence: float = 6.0
+    max_terms: int = 1_000
+    min_evidence: float = 3.0
     penalty: float = 0.02
-    steps: int = 600
-    step_size: float = 0.1
+    steps: int = 300
+    step_size: float = 0.2
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-odds of toxicity: the bias, plus the weight of each different word that the text holds."""
+    """Log-odds of toxicity: the bias, plus the weights of a text's different terms, damped for a long text.
+
+    The terms are the words and their stems, which carry over to forms that no example had.
+    """
 
     weights: dict[str, float]
     bias: float
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
-        known = (sorted(words & self.weights.keys()) for words in map(_words, as_strings(texts)))
-        return [logistic(self.bias + np.array([sum(map(self.weights.get, words)) for words in known]))]
+        evidence = [
+            _damping(len(terms)) * fsum(map(self.weights.get, self.weights.keys() & terms))
+            for terms in map(_terms, as_strings(texts))
+        ]
+        return [logistic(self.bias + np.array(evidence))]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, for each row's whole ``text``. It replaces a column of that name.
 
-    A null or empty text scores as one without any known word. Every row is scored on its own, so
+    A null or empty text scores as one without any known term. Every row is scored on its own, so
     repeated rows and nulls in other columns pass through, and an empty table stays empty.
     """
     return with_fields(docs, per_chunk(docs.sparkSession, model, "score double", utf8("text")))
@@ -75,18 +84,14 @@ def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, training:
         raise ValueError("the prior must lie strictly between 0 and 1")
     examples = materialise(_examples(docs, confirmed, training))
     n_toxic, n_unlabelled = examples.agg(F.count_if("toxic"), F.count_if("unlabelled")).first()
-    words = _telling_words(examples, n_toxic, n_unlabelled, training) if n_toxic and n_unlabelled else []
-    if not words:
+    terms = _telling_terms(examples, n_toxic, n_unlabelled, training) if n_toxic and n_unlabelled else []
+    if not terms:
         return ToxicityModel({}, float(np.log(prior / (1 - prior))))
 
-    # At most max_confirmed + max_unlabelled rows of at most max_words words reach the application.
-    known = F.array_intersect("words", F.split(F.lit(" ".join(words)), " ")).alias("words")
-    sample = examples.select("doc_id", "toxic", "unlabelled", known).toArrow().sort_by("doc_id")
-    held = sample["words"].combine_chunks()
-    cells = held.value_parent_indices().to_numpy(), pc.index_in(held.flatten(), pa.array(words)).to_numpy()
-    roles = sample["toxic"].to_numpy(), sample["unlabelled"].to_numpy()
-    *weights, bias = _minimise_risk(*cells, len(words), *roles, prior, training).tolist()
-    return ToxicityModel({word: weight for word, weight in zip(words, weights) if weight}, bias)
+    # At most max_confirmed + max_unlabelled rows of at most max_terms terms reach the application.
+    known = F.filter("terms", lambda term: term.isin(terms)).alias("terms")
+    sample = examples.select("doc_id", "toxic", "unlabelled", F.size("terms").alias("n_terms"), known)
+    return _minimise_risk(sample.toArrow().sort_by("doc_id"), terms, prior, training)
 
 
 def risk_slopes(log_odds: np.ndarray, toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
@@ -99,12 +104,18 @@ def risk_slopes(log_odds: np.ndarray, toxic: np.ndarray, unlabelled: np.ndarray,
     return weights * scores * (1 - scores)
 
 
-def _words(text: str) -> set[str]:
-    return set(_WORD.findall(text.casefold()))
+def _terms(text: str) -> set[str]:
+    words = set(_WORD.findall(text.casefold()))
+    return words | {f"{word[:_STEM_LENGTH]}-" for word in words if len(word) > _STEM_LENGTH}
+
+
+def _damping(n_terms: int | np.ndarray) -> float | np.ndarray:
+    """A long text holds more telling terms by chance."""
+    return (1 + n_terms / _TERMS_OF_A_SHORT_TEXT) ** -0.5
 
 
-def _word_lists(texts: pa.Array) -> list[list[list[str]]]:
-    return [[sorted(_words(text)) for text in as_strings(texts)]]
+def _term_lists(texts: pa.Array) -> list[list[list[str]]]:
+    return [[list(_terms(text)) for text in as_strings(texts)]]
 
 
 def _examples(docs: DataFrame, confirmed: DataFrame, training: Training) -> DataFrame:
@@ -116,40 +127,40 @@ def _examples(docs: DataFrame, confirmed: DataFrame, training: Training) -> Data
     both = drawn(confirmed, training.max_confirmed, True).union(drawn(docs, training.max_unlabelled, False))
     roles = both.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"), (~F.bool_and("toxic")).alias("unlabelled"))
     texts = docs.select("doc_id", "text").join(F.broadcast(roles), "doc_id").dropDuplicates(["doc_id"])
-    return with_fields(texts, per_chunk(docs.sparkSession, _word_lists, "words array<string>", utf8("text"))).drop("text")
+    terms = per_chunk(docs.sparkSession, _term_lists, "terms array<string>", utf8("text"))
+    return with_fields(texts, terms).drop("text")
 
 
-def _telling_words(examples: DataFrame, n_toxic: int, n_unlabelled: int, training: Training) -> list[str]:
-    uses = examples.select("toxic", "unlabelled", F.explode("words").alias("word"))
-    counts = uses.groupBy("word").agg(F.count_if("toxic").alias("seen"), F.count_if("unlabelled").alias("usual"))
+def _telling_terms(examples: DataFrame, n_toxic: int, n_unlabelled: int, training: Training) -> list[str]:
+    uses = examples.select("toxic", "unlabelled", F.explode("terms").alias("term"))
+    counts = uses.groupBy("term").agg(F.count_if("toxic").alias("seen"), F.count_if("unlabelled").alias("usual"))
     seen, usual = F.col("seen"), F.col("usual") + 1
     rate = (seen + usual) / (n_toxic + n_unlabelled)
     evidence = seen * F.log(seen / (n_toxic * rate)) + usual * F.log(usual / (n_unlabelled * rate))
-    telling = counts.where((seen > n_toxic * rate) & (evidence >= training.min_evidence))
-    return [row.word for row in telling.orderBy(evidence.desc(), "word").limit(training.max_words).collect()]
-
-
-def _minimise_risk(
-    rows: np.ndarray,
-    words: np.ndarray,
-    n_words: int,
-    toxic: np.ndarray,
-    unlabelled: np.ndarray,
-    prior: float,
-    training: Training,
-) -> np.ndarray:
-    """The word weights and then the bias, by Adam. Example ``rows[i]`` holds word ``words[i]``."""
-    parameters = np.append(np.zeros(n_words), np.log(prior / (1 - prior)))
-    momentum, scale = np.zeros(n_words + 1), 0.0
+    telling = counts.where((seen > F.greatest(n_toxic * rate, F.lit(1))) & (evidence >= training.min_evidence))
+    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(training.max_terms).collect()]
+
+
+def _minimise_risk(sample: pa.Table, terms: list[str], prior: float, training: Training) -> ToxicityModel:
+    """Full-batch Adam on (toxic, unlabelled, n_terms, terms), with a step that shrinks to nothing."""
+    toxic, unlabelled = sample["toxic"].to_numpy(), sample["unlabelled"].to_numpy()
+    held = sample["terms"].combine_chunks()
+    rows, columns = held.value_parent_indices().to_numpy(), pc.index_in(held.flatten(), pa.array(terms)).to_numpy()
+    damping = _damping(sample["n_terms"].to_numpy())
+
+    parameters = np.append(np.zeros(len(terms)), np.log(prior / (1 - prior)))
+    weights = parameters[:-1]
+    mean, square = np.zeros((2, len(parameters)))
     for step in range(1, training.steps + 1):
-        log_odds = np.bincount(rows, parameters[words], len(toxic)) + parameters[-1]
-        slopes = risk_slopes(log_odds, toxic, unlabelled, prior)
-        pull = training.penalty * prior / toxic.sum()
-        gradient = np.append(np.bincount(words, slopes[rows], n_words) + pull, slopes.sum())
-        momentum = 0.9 * momentum + 0.1 * gradient
-        # One scale for all weights lets the words with the most evidence grow first and explain the rest away.
-        scale = max(0.95 * scale, np.abs(gradient).max(), 1e-12)
-        parameters -= training.step_size * momentum / (1 - 0.9**step) / scale
-        # No word may make a text look less toxic, or padding an insult with that word would hide it.
-        np.maximum(parameters[:-1], 0, out=parameters[:-1])
-    return parameters
+        log_odds = parameters[-1] + damping * np.bincount(rows, weights[columns], len(toxic))
+        # The risk is counted in confirmed examples, so that the penalty matters less the more there are.
+        slopes = risk_slopes(log_odds, toxic, unlabelled, prior) * toxic.sum() / prior
+        by_weight = np.bincount(columns, (slopes * damping)[rows], len(terms)) + training.penalty * weights
+        gradient = np.append(by_weight, slopes.sum())
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        parameters -= training.step_size * (1 - (step - 1) / training.steps) * direction
+        # No term may make a text look less toxic, or padding an insult with that term would hide it.
+        np.maximum(weights, 0, out=weights)
+    learnt = {term: weight for term, weight in zip(terms, weights.tolist()) if weight}
+    return ToxicityModel(learnt, float(parameters[-1]))
