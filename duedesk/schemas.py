@@ -1,4 +1,4 @@
-"""The declared shape of the five stored tables and the seven desk feeds.
+"""The declared shape of the five stored tables, the seven desk feeds and the four tables of direct inserts.
 
 Parquet enforces neither widths, required columns nor keys. They are declared here once, and the
 readers, loaders and audits all work from these declarations.
@@ -17,6 +17,7 @@ DATE = T.DateType()
 TIME = T.TimestampNTZType()
 MONEY = T.DecimalType(19, 4)
 BYTES = T.BinaryType()
+FLAG = T.BooleanType()
 
 
 @dataclass(frozen=True)
@@ -82,6 +83,13 @@ def _feed(name: str, call_id: str, *fields: Field) -> Table:
     return Table(name, (*header, *fields))
 
 
+def _inserts(name: str, target: Table, *extra: Field, as_text: tuple[T.DataType, ...] = ()) -> Table:
+    """Rows for a stored table, without its key. Those with one ``statement_id`` go in together or not at all."""
+    given = (field for field in target.fields[1:] if not field.derived)
+    values = (Field(field.name, TEXT if field.type in as_text else field.type) for field in given)
+    return Table(name, (Field("insert_id", KEY), Field("statement_id", KEY), *extra, *values))
+
+
 _NAME_AND_ADDRESS = (
     Field("first_name", TEXT, required=True, width=50),
     Field("last_name", TEXT, required=True, width=50),
@@ -200,6 +208,12 @@ REQUESTS = _feed(
     Field("on_date", DATE),
 )
 
+PERSON_INSERTS = _inserts("person_inserts", MEMBERS, Field("to_archive", FLAG), as_text=(DATE,))
+CATALOGUE_INSERTS = _inserts("catalogue_inserts", CATALOGUE, as_text=(DATE, INT))
+LOAN_INSERTS = _inserts("loan_inserts", LOANS)
+FINE_INSERTS = _inserts("fine_inserts", FINES)
+
 STORED_TABLES = (MEMBERS, CATALOGUE, LOANS, FINES, ARCHIVE)
 CHANGE_FEEDS = (APPLICATIONS, MEMBER_CHANGES, INTAKE, CHECKOUTS, RETURNS, POSTINGS)
-TABLES = {table.name: table for table in (*STORED_TABLES, *CHANGE_FEEDS, REQUESTS)}
+DIRECT_INSERTS = (PERSON_INSERTS, CATALOGUE_INSERTS, LOAN_INSERTS, FINE_INSERTS)
+TABLES = {table.name: table for table in (*STORED_TABLES, *CHANGE_FEEDS, REQUESTS, *DIRECT_INSERTS)}

@@ -4,13 +4,24 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from duedesk.schemas import Table
-from duedesk.session import map_concurrently
+from duedesk.functions.columns import any_of
+from duedesk.schemas import BYTES, DATE, FLAG, INT, KEY, MONEY, TEXT, TIME, Table
 
-# Of a table with more files than this, the first, the last and an even spread between them are checked.
-CHECKED_FILES = 8
+# For each type, a value at the far end of its range, which stands in for a column that a file lacks.
+_STAND_INS = {
+    KEY: "-9223372036854775807L",
+    INT: "-2147483647",
+    TEXT: "'\U0010ffff'",
+    BYTES: "''",
+    DATE: "DATE '9999-12-29'",
+    TIME: "TIMESTAMP_NTZ '9999-12-29 00:00:00'",
+    MONEY: "-899999999999999.9998BD",
+}
 
 
 class SchemaMismatch(ValueError):
@@ -20,13 +31,19 @@ class SchemaMismatch(ValueError):
 def read_export(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table or feed with its declared schema. Derived columns that the export leaves out are null.
 
-    Raises SchemaMismatch if a checked file doesn't match. In any other file, an incompatible type
-    fails the scan and a missing column reads as nulls.
+    Raises SchemaMismatch if any file doesn't match. Many files are checked on the executors.
     """
-    rows = spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
-    files = sorted(rows.inputFiles())
-    spread = {(len(files) - 1) * step // (CHECKED_FILES - 1) for step in range(CHECKED_FILES) if files}
-    map_concurrently(spark, lambda index: _check_schema(spark, unquote(files[index]), table), spread)
+    path = f"{data_dir}/{table.name}.parquet"
+    rows = spark.read.schema(table.schema).parquet(path)
+    # The list of files stays in the JVM.
+    files = rows._jdf.inputFiles()
+    if len(files) > 0:
+        _check_file(spark, files[0], table)
+    if len(files) > 1:
+        in_files = Table(table.name, tuple(field for field in table.fields if f"/{field.name}=" not in files[0]))
+        _check_all_types(spark, path, in_files)
+        for suspect in _files_that_may_lack_a_column(spark, path, in_files).collect():
+            _check_file(spark, suspect.file, table)
     return rows
 
 
@@ -41,16 +58,58 @@ def read_feed_stream(spark: SparkSession, data_dir: str, feed: Table, files_per_
     return reader.parquet(f"{data_dir}/{{{feed.name}.parquet}}")
 
 
-def _check_schema(spark: SparkSession, file: str, table: Table) -> None:
-    found = {field.name: field.dataType for field in spark.read.parquet(file).schema}
+def _check_file(spark: SparkSession, uri: str, table: Table) -> None:
+    _check_schema(spark.read.parquet(unquote(uri)).schema, unquote(uri), table)
+
+
+def _check_all_types(spark: SparkSession, path: str, table: Table) -> None:
+    """Merging the schemas reads every footer, and fails if two files give a column different types."""
+    try:
+        merged = spark.read.parquet(path, mergeSchema=True).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaMismatch(f"the files in {path} give a column of {table.name} different types") from error
+    _check_schema(merged, path, table)
+
+
+def _files_that_may_lack_a_column(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Every ``file`` with rows that lacks an input column, and hardly ever another.
+
+    A merged schema hides such a file. But Spark fills a column that a file lacks with the column's
+    default, so a search for the stand-ins finds it. Sound files are ruled out by the statistics in
+    their footers, and their rows aren't read.
+    """
+
+    def holding(defaults: dict) -> DataFrame:
+        fields = [field for field in table.fields if not field.derived and field.type in defaults]
+        # Spark cannot fill in a binary default, but it can read bytes as text.
+        schema = [
+            StructField(one.name, TEXT if one.type == BYTES else one.type, True, {"EXISTS_DEFAULT": defaults[one.type]})
+            for one in fields
+        ]
+        defaulted = any_of(F.col(field.name) == F.expr(defaults[field.type]) for field in fields)
+        rows = spark.read.schema(StructType(schema)).parquet(path).where(defaulted)
+        return rows.select(F.col("_metadata.file_path").alias("file"))
+
+    suspects = holding(_STAND_INS)
+    if any(field.type == FLAG for field in table.fields):
+        # A flag has no value to spare, but only a missing one follows its default both ways.
+        filled = [holding({FLAG: value}).groupBy("file").count() for value in ("true", "false")]
+        suspects = suspects.union(DataFrame.intersect(*filled).select("file"))
+    return suspects.distinct()
+
+
+def _check_schema(schema: StructType, path: str, table: Table) -> None:
+    found = {field.name: field.dataType for field in schema}
     problems = []
     for field in table.fields:
         if field.name not in found:
             # A partition column is in the name of a folder rather than in the file.
-            if not field.derived and f"/{field.name}=" not in file:
+            if not field.derived and f"/{field.name}=" not in path:
                 problems.append(f"{field.name} is missing")
         elif found[field.name] != field.type:
             actual, declared = found[field.name].simpleString(), field.type.simpleString()
             problems.append(f"{field.name} is {actual}, not {declared}")
     if problems:
-        raise SchemaMismatch(f"{file} does not match the schema of {table.name}: {'; '.join(problems)}")
+        raise SchemaMismatch(f"{path} does not match the schema of {table.name}: {'; '.join(problems)}")
