@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from duedesk.operators.identity import assign_keys
 from duedesk.operators.joins import union_all
+from duedesk.plans.reports.routines import publish_routines
+from duedesk.policy import DEFAULT_POLICY, Policy
 from duedesk.schemas import FINES, KEY, LOANS, STORED_TABLES, Table
-from duedesk.sources.namespace import quoted, register_namespace
+from duedesk.session import map_concurrently
+from duedesk.sources.namespace import quoted
 from duedesk.sources.store import Store
 from duedesk.sources.tables import read_table
 
@@ -54,20 +57,24 @@ def assign_identity(
 
 
 def publish_tables(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, namespace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    namespace: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Store the five tables under one namespace, and profile them as SQL users will read them.
 
-    Each table is written whole. On a store that has taken many batches this also merges their small files.
+    The namespace also gets the loan history and the four functions, and all ten names follow every
+    later job on the store. On a store that has taken many batches, each table is merged into one part.
     The namespace is ``circulation`` by default, but ``circulation_trial`` for a run without a store.
     """
-    namespace = namespace or ("circulation" if store_dir else "circulation_trial")
     store = Store(spark, data_dir, store_dir)
-    for table, rows in zip(STORED_TABLES, store.read_all(*STORED_TABLES)):
-        store.replace(table, rows)
+    namespace = store.namespace = namespace or store.namespace or ("circulation" if store_dir else "circulation_trial")
+    map_concurrently(spark, store.take_over, STORED_TABLES)
     store.compact()
     store.publish()
-    register_namespace(store, namespace, STORED_TABLES)
+    publish_routines(spark, namespace, policy.today)
     return union_all(
         column_profile(spark.table(f"{quoted(namespace)}.{table.name}"), table) for table in STORED_TABLES
     )

@@ -22,15 +22,28 @@ from duedesk.functions.patterns import search_regex_sql
 from duedesk.plans.reports.history import HISTORY_VIEW, history_report
 from duedesk.policy import DEFAULT_POLICY, Policy
 from duedesk.schemas import CATALOGUE, FINES, LOANS
+from duedesk.session import map_concurrently
+from duedesk.sources.namespace import quoted
 from duedesk.sources.tables import read_tables
 
+_HISTORY = """
+    SELECT loan_id, item_id, item_type, item_title, loan_date, due_date,
+           fine_owed, amount_repaid, date_of_repayment, repayment_method,
+           CAST(fine_owed - coalesce(amount_repaid, 0) AS DECIMAL(19, 4)) AS outstanding_balance
+    FROM {prefix}fine_repayments JOIN {prefix}loans USING (loan_id) JOIN {prefix}catalogue USING (item_id)
+    ORDER BY loan_id, fine_id
+"""
+
 _FUNCTIONS = (
     """search_catalogue(search_text STRING) RETURNS TABLE RETURN
-       SELECT * FROM routines_catalogue
+       SELECT * FROM {prefix}catalogue
        WHERE rlike(lower(item_title), {search_regex})
        ORDER BY year_of_publication DESC, item_id""",
+    # The calendar bounds the daily counts, and broadcasting them keeps a busy day's callers out of one task.
     """loans_on_date(on_date DATE) RETURNS BIGINT RETURN
-       SELECT count(*) FROM routines_loans WHERE loan_date = on_date""",
+       SELECT /*+ BROADCAST(daily) */ coalesce(sum(loans), 0)
+       FROM (SELECT loan_date, count(*) AS loans FROM {prefix}loans GROUP BY loan_date) AS daily
+       WHERE loan_date = on_date""",
     """overdue_days(loan_date DATE, due_date DATE) RETURNS INT RETURN
        datediff(DATE '{today}', due_date)""",
     """fine_owed(loan_date DATE, due_date DATE, daily_rate DECIMAL(19, 4)) RETURNS DECIMAL(19, 4) RETURN
@@ -56,11 +69,28 @@ def register_routines(loans: DataFrame, catalogue: DataFrame, fines: DataFrame,
     loans.createOrReplaceTempView("routines_loans")
     catalogue.createOrReplaceTempView("routines_catalogue")
     history_report(loans, catalogue, fines).createOrReplaceTempView(HISTORY_VIEW)
-    for function in _FUNCTIONS:
-        definition = function.format(search_regex=search_regex_sql("search_text"), today=today.isoformat())
+    for definition in _definitions("routines_", today):
         loans.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 
+def publish_routines(spark: SparkSession, namespace: str, today: date) -> None:
+    """Store the view and the four functions in a namespace that has the tables, for every session to use.
+
+    They refer to the tables by name, and so follow them. The functions' today is fixed until the next call.
+    Spark finds a table function only in the current database, so the search needs ``USE <namespace>``.
+    """
+    prefix = f"{quoted(namespace)}."
+    statements = [f"VIEW {prefix}{HISTORY_VIEW} AS {_HISTORY.format(prefix=prefix)}"]
+    statements += [f"FUNCTION {prefix}{definition}" for definition in _definitions(prefix, today)]
+    map_concurrently(spark, lambda statement: spark.sql(f"CREATE OR REPLACE {statement}"), statements)
+
+
+def _definitions(prefix: str, today: date) -> list[str]:
+    """The functions, over the tables whose names start with ``prefix``."""
+    values = {"prefix": prefix, "search_regex": search_regex_sql("search_text"), "today": today.isoformat()}
+    return [function.format(**values) for function in _FUNCTIONS]
+
+
 def sql_routines(
     spark: SparkSession, data_dir: str, search_text: str = "the ", policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

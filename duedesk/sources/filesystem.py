@@ -24,12 +24,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def last_name_in(spark: SparkSession, folder: str) -> str | None:
-    """The name that sorts last in a folder; None if the folder is empty or absent."""
-    filesystem, location = _locate(spark, folder)
-    if not filesystem.exists(location):
-        return None
-    return max((entry.getPath().getName() for entry in filesystem.listStatus(location)), default=None)
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,4 +1,4 @@
-"""The small JSON file that says which Parquet files make up one version of a store.
+"""The small JSON file that says which Parquet folders make up one version of a store.
 
 ::
 
@@ -9,8 +9,9 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,19 +25,37 @@ class ConcurrentPublish(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's schema, and its folders and files relative to the store."""
+    """A table's schema and its parts, oldest first, as folders relative to the store.
+
+    Attributes:
+        removals: the parts that hold no rows, but keys that remove rows of earlier parts, with their columns.
+        revision: how often the table was changed in any other way than by appending to it.
+    """
 
     schema: dict
     paths: list[str] = field(default_factory=list)
     partition_by: str | None = None
-
-    def read(self, spark: SparkSession, store_dir: str) -> DataFrame:
-        reader = spark.read.schema(StructType.fromJson(self.schema))
-        paths = [f"{store_dir}/{path}" for path in self.paths]
-        if self.partition_by and paths:
+    removals: dict[str, list[str]] = field(default_factory=dict)
+    revision: int = 0
+
+    def layers(self) -> list[tuple[list[str] | None, list[str]]]:
+        """Consecutive parts that can be read together: their key columns if they remove rows, and their paths."""
+        return [(keys, list(paths)) for keys, paths in groupby(self.paths, self.removals.get)]
+
+    def read(self, spark: SparkSession, store_dir: str) -> DataFrame | None:
+        """The rows; None only if no part holds rows, which never happens to a published table."""
+        schema, rows = StructType.fromJson(self.schema), None
+        for keys, paths in self.layers():
+            paths = [f"{store_dir}/{path}" for path in paths]
+            if keys:
+                removed = spark.read.schema(StructType([schema[key] for key in keys])).parquet(*paths)
+                rows = rows and without(rows, removed)
+                continue
             # Spark discovers partition folders under one root at a time.
-            return reduce(DataFrame.unionByName, map(reader.parquet, paths))
-        return reader.parquet(*paths)
+            for roots in zip(paths) if self.partition_by else [paths]:
+                added = spark.read.schema(schema).parquet(*roots)
+                rows = rows.unionByName(added) if rows else added
+        return rows
 
 
 @dataclass(frozen=True)
@@ -47,6 +66,7 @@ class Manifest:
         data_dir: the export that supplies the feeds and the tables that the store doesn't hold.
         last_keys: the last key issued for each table. It outlives the row, so no key is reused.
         progress: how far each incremental job has come, such as a stream's last batch.
+        namespace: the database under which SQL users find the tables, if any.
     """
 
     data_dir: str
@@ -54,6 +74,12 @@ class Manifest:
     tables: dict[str, StoredTable] = field(default_factory=dict)
     last_keys: dict[str, int] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
+    namespace: str | None = None
+
+
+def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal no row of ``keys`` in its columns."""
+    return rows.join(keys, keys.columns, "left_anti").select(rows.columns)
 
 
 def _file_name(number: int) -> str:
@@ -64,13 +90,20 @@ def has_version(spark: SparkSession, store_dir: str, number: int) -> bool:
     return filesystem.exists(spark, f"{store_dir}/versions/{_file_name(number)}")
 
 
+def latest_version(spark: SparkSession, store_dir: str) -> int:
+    """Versions count from 1 without gaps, so the last is found by bisection rather than by listing them all."""
+    beyond = 1
+    while has_version(spark, store_dir, beyond):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=lambda number: not has_version(spark, store_dir, number))
+
+
 def load_manifest(spark: SparkSession, store_dir: str, number: int | None = None) -> Manifest | None:
     """The given version, or else the latest. None if nothing has been published in the folder."""
-    folder = f"{store_dir}/versions"
-    name = filesystem.last_name_in(spark, folder) if number is None else _file_name(number)
-    if name is None or name.startswith("."):
+    number = number or latest_version(spark, store_dir)
+    if not number:
         return None
-    content = json.loads(filesystem.read_text(spark, f"{folder}/{name}"))
+    content = json.loads(filesystem.read_text(spark, f"{store_dir}/versions/{_file_name(number)}"))
     content["tables"] = {table: StoredTable(**entry) for table, entry in content["tables"].items()}
     return Manifest(**content)
 

@@ -1,12 +1,17 @@
-"""Naming published tables in Spark's catalog, so that SQL users can query them."""
+"""Naming published tables in Spark's catalog, so that SQL users can query them.
+
+Each name is a permanent view of the parts that make up the table. Unlike a table, whose files a
+session caches, a view is looked up by every query, so no reader ever has to refresh anything.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from pyspark.sql import SparkSession
 
-from duedesk.schemas import Table
+from duedesk.schemas import STORED_TABLES, Table
+from duedesk.session import map_concurrently
 from duedesk.sources import filesystem
-from duedesk.sources.store import Store
+from duedesk.sources.manifest import Manifest, StoredTable
 
 
 def quoted(identifier: str) -> str:
@@ -17,20 +22,35 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def register_namespace(store: Store, namespace: str, tables: Iterable[Table]) -> None:
-    """Point ``<namespace>.<table>`` at each table that the store has just written whole.
+def point_names(spark: SparkSession, store_dir: str, manifest: Manifest) -> None:
+    """Make ``<namespace>.<table>`` show a published version, for each of the five tables that is behind.
 
-    The tables are external, so dropping a name deletes no data. A name moves from one complete folder
-    to the next in a single catalog change. The property ``last_key`` holds the last issued key.
+    A name moves from one complete state to the next in a single catalog change, and dropping it
+    deletes no data. The property ``last_key`` holds the last issued key.
     """
-    spark = store.spark
-    home = _literal(filesystem.absolute(spark, f"{store.store_dir}/namespace"))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION {home}")
-    for table in tables:
-        (folder,) = store.paths(table)
-        name = f"{quoted(namespace)}.{table.name}"
-        location = _literal(filesystem.absolute(spark, folder))
-        columns = table.schema.toDDL()
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('last_key' = '{store.last_key(table)}')")
+    store_dir, namespace = filesystem.absolute(spark, store_dir), quoted(manifest.namespace)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_literal(f'{store_dir}/namespace')}")
+
+    def point(table: Table) -> None:
+        name, stored = f"{namespace}.{table.name}", manifest.tables[table.name]
+        state = {"last_key": str(manifest.last_keys[table.name]), "last_part": stored.paths[-1]}
+        if spark.catalog.tableExists(name) and state.items() <= set(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()):
+            return
+        properties = ", ".join(f"'{key}' = '{value}'" for key, value in state.items())
+        rows = _as_sql(stored, f"{store_dir}/tables/{table.name}", table)
+        spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({properties}) AS {rows}")
+
+    map_concurrently(spark, point, STORED_TABLES)
+
+
+def _as_sql(stored: StoredTable, folder: str, table: Table) -> str:
+    """What ``StoredTable.read`` gives."""
+    select, sql = f"SELECT {', '.join(table.columns)} FROM", ""
+    for keys, paths in stored.layers():
+        parts = ",".join(path.rpartition("/")[2] for path in paths)
+        files = "parquet." + quoted(f"{folder}/{{{parts}}}")
+        if keys:
+            sql = f"{select} ({sql}) LEFT ANTI JOIN {files} USING ({', '.join(keys)})"
+        else:
+            sql = f"{sql} UNION ALL {select} {files}" if sql else f"{select} {files}"
+    return sql

@@ -3,12 +3,17 @@
 A job opens the store, stages its changes as DataFrames and publishes. Publishing writes new folders
 and then one manifest, so readers see all of a job's changes or none, and a job that stops early
 leaves the last version as it was. Nothing is ever overwritten or deleted.
+
+A change costs what it changes: it is written as the keys that go and the rows that come, and readers
+apply those to the older parts.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import logging
+from collections import defaultdict
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +23,18 @@ from duedesk.schemas import TABLES, Table
 from duedesk.session import map_concurrently
 from duedesk.sources import filesystem
 from duedesk.sources.exports import read_export
-from duedesk.sources.manifest import Manifest, StoredTable, commit_manifest, has_version, load_manifest
+from duedesk.sources.manifest import Manifest, StoredTable, commit_manifest, has_version, load_manifest, without
+from duedesk.sources.namespace import point_names
 from duedesk.sources.scratch import new_scratch_path
 
 logger = logging.getLogger(__name__)
 
+# A table with more parts or removals than this has its changes merged, which leaves its first part alone.
+MAX_PARTS = 64
+MAX_REMOVALS = 6
+# A table is written anew before its removed keys outgrow what Spark broadcasts, so no reader shuffles it.
+MAX_REMOVED_BYTES = 8 << 20
+
 
 def _name(table: Table | str) -> str:
     return table if isinstance(table, str) else table.name
@@ -41,21 +53,23 @@ class Store:
         self.data_dir = data_dir
         self.store_dir = store_dir or new_scratch_path(spark)
         self._exports: dict[str, DataFrame] = {}
-        self._load()
+        self._start_from(load_manifest(spark, self.store_dir) or Manifest(data_dir))
 
-    def _load(self) -> None:
-        published = load_manifest(self.spark, self.store_dir) or Manifest(self.data_dir)
+    def _start_from(self, published: Manifest) -> None:
+        self._published = published
         self.version = published.number
+        self.namespace = published.namespace
         self.progress = dict(published.progress)
         self._last_keys = dict(published.last_keys)
-        # A table is the files that stay as they are, plus the rows that publishing has to write.
+        # A table is its published parts, less the keys to be removed from them, plus the rows to be written.
         self._kept = dict(published.tables)
+        self._removed: dict[str, list[DataFrame]] = {}
         self._unwritten: dict[str, DataFrame] = {}
 
     def catch_up(self) -> None:
         """Before staging anything, move on to the latest version if another job has published one."""
         if has_version(self.spark, self.store_dir, self.version + 1):
-            self._load()
+            self._start_from(load_manifest(self.spark, self.store_dir))
 
     def holds(self, table: Table | str) -> bool:
         """Whether the table is published or staged here, rather than only exported."""
@@ -71,9 +85,10 @@ class Store:
         if not self.holds(name):
             return self.exported(name)
         kept, unwritten = self._kept[name], self._unwritten.get(name)
-        if unwritten is None:
-            return kept.read(self.spark, self.store_dir)
-        return kept.read(self.spark, self.store_dir).unionByName(unwritten) if kept.paths else unwritten
+        if not kept.paths:
+            return unwritten
+        rows = reduce(without, self._removed.get(name, []), kept.read(self.spark, self.store_dir))
+        return rows.unionByName(unwritten) if unwritten else rows
 
     def read_all(self, *tables: Table | str) -> list[DataFrame]:
         """Several tables, listed and checked side by side."""
@@ -94,93 +109,110 @@ class Store:
             self._last_keys[table.name] = self.exported(table).agg(F.max(table.key)).first()[0] or 0
         return self._last_keys[table.name]
 
-    def replace(self, table: Table | str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Stage new contents for a whole table."""
+    def revision(self, table: Table) -> int:
+        """A number that rises whenever rows of the table are removed or changed, but not when they are added."""
+        return self._kept[table.name].revision if self.holds(table) else 0
+
+    def replace(
+        self, table: Table | str, rows: DataFrame, partition_by: str | None = None, last_key: int | None = None
+    ) -> None:
+        """Stage new contents for a whole table. ``last_key`` is given if its keys were issued anew."""
+        name = _name(table)
+        revision = self._kept[name].revision if self.holds(name) else 0
         rows = rows.select(table.columns) if isinstance(table, Table) else rows
-        self._kept[_name(table)] = StoredTable(rows.schema.jsonValue(), partition_by=partition_by)
-        self._unwritten[_name(table)] = rows
+        self._restart(name, rows, revision + 1, partition_by)
+        if last_key is not None:
+            self._last_keys[name] = last_key
 
     def append(self, table: Table | str, rows: DataFrame, last_key: int | None = None) -> None:
         """Stage more rows. ``last_key`` is the last of the keys that were issued to them."""
         name = _name(table)
-        self._take_over(name)
+        self.take_over(name)
         if self.holds(name):
-            self._stage(name, rows)
+            rows = rows.select([field["name"] for field in self._kept[name].schema["fields"]])
+            self._unwritten[name] = self._unwritten[name].unionByName(rows) if name in self._unwritten else rows
         else:
-            self.replace(name, rows)
+            self._restart(name, rows)
         if last_key is not None:
             self._last_keys[name] = last_key
 
     def remove(self, table: Table | str, keys: DataFrame) -> None:
-        """Stage the removal of the rows that equal a row of ``keys`` in its columns.
-
-        Only the files that hold such a row are written again. ``keys`` is read twice.
-        """
+        """Stage the removal of the rows that equal a row of ``keys`` in its columns. Only the keys are written."""
         name = _name(table)
-        self._take_over(name)
-        if self._kept[name].paths:
-            self._reopen_files(name, keys)
+        self.take_over(name)
+        if not self.holds(name):
+            return
+        kept = self._kept[name]
+        self._kept[name] = dataclasses.replace(kept, revision=kept.revision + 1)
+        if kept.paths:
+            self._removed.setdefault(name, []).append(keys)
         if name in self._unwritten:
-            rows = self._unwritten[name]
-            self._unwritten[name] = rows.join(keys, keys.columns, "left_anti").select(rows.columns)
+            self._unwritten[name] = without(self._unwritten[name], keys)
 
     def upsert(self, table: Table | str, rows: DataFrame, key: str) -> None:
-        """Stage rows in the place of those with the same key. ``rows`` is read three times."""
+        """Stage rows in the place of those with the same key. ``rows`` is read twice."""
         self.remove(table, rows.select(key))
         self.append(table, rows)
 
+    def take_over(self, table: Table | str) -> None:
+        """Bring all of an exported table into the store, as its first change does."""
+        name = _name(table)
+        if name in TABLES and not self.holds(name):
+            self._restart(name, self.exported(name).select(TABLES[name].columns))
+
     def compact(self) -> None:
         """Stage each published table that has grown to several parts as one part again."""
         for name, kept in list(self._kept.items()):
             if len(kept.paths) > 1:
-                self.replace(name, self.read(name), kept.partition_by)
+                self._restart(name, self.read(name), kept.revision, kept.partition_by)
 
     def publish(self) -> None:
-        """Write the staged rows and make them the next version. Without any, nothing happens."""
-        if not self._unwritten:
-            return
-        parts = {name: f"tables/{name}/{uuid4().hex}" for name in self._unwritten}
-
-        def write(name: str) -> StoredTable:
-            kept = self._kept[name]
-            path = f"{self.store_dir}/{parts[name]}"
-            self._unwritten[name].write.parquet(path, partitionBy=kept.partition_by)
-            if name in TABLES:
-                self.last_key(TABLES[name])
-            return dataclasses.replace(kept, paths=[*kept.paths, parts[name]])
-
-        tables = self._kept | dict(zip(parts, map_concurrently(self.spark, write, parts)))
-        data_dir = filesystem.absolute(self.spark, self.data_dir)
-        manifest = Manifest(data_dir, self.version + 1, tables, self._last_keys, self.progress)
-        commit_manifest(self.spark, self.store_dir, manifest)
-        self.version, self._kept, self._unwritten = manifest.number, tables, {}
-        logger.info("published version %d of %s, changing %s", self.version, self.store_dir, ", ".join(sorted(parts)))
-
-    def _take_over(self, name: str) -> None:
-        """The first change to an exported table brings all of it into the store."""
-        if name in TABLES and not self.holds(name):
-            self.replace(TABLES[name], self.exported(name))
-
-    def _stage(self, name: str, rows: DataFrame) -> None:
-        rows = rows.select([field["name"] for field in self._kept[name].schema["fields"]])
-        self._unwritten[name] = self._unwritten[name].unionByName(rows) if name in self._unwritten else rows
-
-    def _reopen_files(self, name: str, keys: DataFrame) -> None:
-        """Move the files that hold one of the keys from the kept to the unwritten part of a table."""
-        kept = self._kept[name]
-        if kept.partition_by:
-            raise ValueError(f"{name} is partitioned, so it can only be appended to or replaced")
-        rows = kept.read(self.spark, self.store_dir)
-        # A file is named by its part folder and its own name. At most one name per file is collected.
-        files = {"/".join(path.split("/")[-2:]) for path in rows.inputFiles()}
-        located = rows.select(*keys.columns, F.substring_index("_metadata.file_path", "/", -2).alias("_file"))
-        hits = located.join(keys, keys.columns, "left_semi").select("_file").distinct()
-        touched = {row["_file"] for row in hits.collect()}
-        if not touched:
-            return
-
-        def only(chosen: set[str]) -> StoredTable:
-            return dataclasses.replace(kept, paths=[f"tables/{name}/{file}" for file in sorted(chosen)])
-
-        self._kept[name] = only(files - touched)
-        self._stage(name, only(touched).read(self.spark, self.store_dir))
+        """Write what is staged, if anything, and make it the next version. The SQL names then follow."""
+        changed = sorted({*self._unwritten, *self._removed})
+        if changed or self.namespace != self._published.namespace:
+            tables = self._kept | dict(zip(changed, map_concurrently(self.spark, self._write_changes, changed)))
+            data_dir = filesystem.absolute(self.spark, self.data_dir)
+            manifest = Manifest(data_dir, self.version + 1, tables, self._last_keys, self.progress, self.namespace)
+            commit_manifest(self.spark, self.store_dir, manifest)
+            self._start_from(manifest)
+            logger.info("published version %d of %s, changing %s", self.version, self.store_dir, ", ".join(changed))
+        # Even without a change, this mends names that a stop right after the commit left behind.
+        if self.namespace:
+            point_names(self.spark, self.store_dir, self._published)
+
+    def _restart(self, name: str, rows: DataFrame, revision: int = 0, partition_by: str | None = None) -> None:
+        self._kept[name] = StoredTable(rows.schema.jsonValue(), partition_by=partition_by, revision=revision)
+        self._unwritten[name] = rows
+        self._removed.pop(name, None)
+
+    def _write_changes(self, name: str) -> StoredTable:
+        if name in TABLES:
+            self.last_key(TABLES[name])
+        table = self._extended(name, self._kept[name], self._removed.get(name, []), self._unwritten.get(name))
+        if sum(filesystem.size(self.spark, f"{self.store_dir}/{path}") for path in table.removals) > MAX_REMOVED_BYTES:
+            emptied = dataclasses.replace(table, paths=[], removals={})
+            return self._extended(name, emptied, [], table.read(self.spark, self.store_dir))
+        if len(table.removals) > MAX_REMOVALS or len(table.paths) > MAX_PARTS:
+            return self._with_changes_merged(name, table)
+        return table
+
+    def _with_changes_merged(self, name: str, table: StoredTable) -> StoredTable:
+        """The same rows as the first part, one removal per kind of key, and one part of later rows."""
+        by_kind = defaultdict(list)
+        for path, columns in table.removals.items():
+            by_kind[tuple(columns)].append(f"{self.store_dir}/{path}")
+        removed = [self.spark.read.parquet(*paths).distinct() for paths in by_kind.values()]
+        later = dataclasses.replace(table, paths=table.paths[1:]).read(self.spark, self.store_dir)
+        first = dataclasses.replace(table, paths=table.paths[:1], removals={})
+        return self._extended(name, first, removed, later and later.hint("rebalance"))
+
+    def _extended(self, name: str, table: StoredTable, removed: list[DataFrame], rows: DataFrame | None) -> StoredTable:
+        """Write some removals and then some rows as the table's next parts."""
+        paths, removals = list(table.paths), dict(table.removals)
+        for part in filter(None, [*removed, rows]):
+            paths.append(f"tables/{name}/{uuid4().hex}")
+            partition_by = table.partition_by if part is rows else None
+            part.write.parquet(f"{self.store_dir}/{paths[-1]}", partitionBy=partition_by)
+            if part is not rows:
+                removals[paths[-1]] = part.columns
+        return dataclasses.replace(table, paths=paths, removals=removals)
