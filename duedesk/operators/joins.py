@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duedesk.functions.columns import local_time
 from duedesk.operators.running import following, with_running
+from duedesk.session import shuffle_partitions
+from duedesk.sources.scratch import materialise
+
+_LANES_PER_TASK = 8
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -26,6 +32,51 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def join_in_lanes(rows: DataFrame, summary: DataFrame, key: str, size: str, row_id: str) -> DataFrame:
+    """Join rows to their group's summary, whose column ``size`` counts the group's rows.
+
+    Adaptive execution knows a hot key by its compressed bytes, and misses one whose rows are much
+    alike. Here the summary shows which groups are large, and their rows are dealt over lanes.
+    """
+    summary = materialise(summary)
+    all_lanes = _LANES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    (total,) = summary.agg(F.sum(size)).first()
+    lanes = F.ceil(F.col(size) / ((total or 0) // all_lanes + 1))
+    # Fewer than ``all_lanes`` groups can need more than one lane.
+    large = F.broadcast(summary.where(lanes > 1).select(key, lanes.alias("_lanes")))
+    lane = F.pmod(F.xxhash64(row_id), F.coalesce("_lanes", F.lit(1)))
+    dealt = rows.join(large, key, "left").withColumn("_lane", lane)
+    copies = summary.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copies, [key, "_lane"]).drop("_lane", "_lanes")
+
+
+def time_slot(time: Column, length: timedelta) -> Column:
+    """The number of the slot that a zoneless time falls in."""
+    # Plain subtraction stays zoneless, whereas timestamp_diff would apply the session's summer time.
+    return F.floor((time - local_time(datetime.min)).cast("bigint") / max(length.total_seconds(), 1))
+
+
+def rows_reached_by(
+    table: DataFrame, events: DataFrame, key: str, span: tuple[str, str], before: timedelta, after: timedelta
+) -> DataFrame:
+    """The distinct rows with an event of their ``key`` from ``before`` their span starts to ``after`` it ends.
+
+    ``events`` has the key and a time. Their overall range is pushed into the scan, and rows meet them
+    slot by slot, so the work follows the events and not the length of a busy key's history.
+    """
+    start, end, time = F.col(span[0]), F.col(span[1]), F.col(events.columns[1])
+    earliest, latest = events.agg(F.min(time), F.max(time)).first()
+    if earliest is None:
+        return table.limit(0)
+    near = table.where((end >= local_time(earliest) - after) & (start <= local_time(latest) + before))
+    opens, closes, length = start - before, end + after, before + after
+    slotted = near.withColumn("_slot", F.explode(F.sequence(time_slot(opens, length), time_slot(closes, length))))
+    # No row's reach is shorter than a slot, so it holds an event exactly if it overlaps the slot's first to last.
+    slots = events.groupBy(key, time_slot(time, length).alias("_slot"))
+    met = join_summary(slotted, slots.agg(F.min(time).alias("_first"), F.max(time).alias("_last")), [key, "_slot"])
+    return met.where((opens <= F.col("_last")) & (F.col("_first") <= closes)).select(table.columns).distinct()
+
+
 def rows_named_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a table whose ``key`` occurs in a batch. Either side may have a hot key."""
     return join_summary(table, batch.select(key).distinct(), key, "left_semi").select(table.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duedesk.functions.text import folded, phone_key
 from duedesk.operators.components import linked_groups
-from duedesk.operators.joins import join_summary
+from duedesk.operators.joins import join_in_lanes
 from duedesk.schemas import ARCHIVE, MEMBERS
 from duedesk.sources.tables import read_table, read_tables
 
@@ -20,7 +20,7 @@ def member_groups(members: DataFrame) -> DataFrame:
     """Every member with the lowest key and the size of their group of linked accounts."""
     grouped = linked_groups(members, "member_id", [F.to_json(_identity()), phone_key("telephone_number")])
     groups = grouped.groupBy("root").agg(F.min("member_id").alias("group_id"), F.count("*").alias("group_size"))
-    return join_summary(grouped, groups, "root").drop("root")
+    return join_in_lanes(grouped, groups, "root", "group_size", "member_id").drop("root")
 
 
 def rejoined(archive: DataFrame, members: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duedesk.functions.text import folded, isbn_key, word_set
 from duedesk.operators.components import linked_groups
-from duedesk.operators.joins import join_summary
+from duedesk.operators.joins import join_in_lanes
 from duedesk.operators.similarity import similar_sets
 from duedesk.schemas import CATALOGUE, LOANS
 from duedesk.sources.scratch import materialise
@@ -27,7 +27,7 @@ def work_groups(catalogue: DataFrame, loans: DataFrame) -> DataFrame:
             F.coalesce(F.sum("count"), F.lit(0)).alias("work_loans"),
         )
     )
-    return join_summary(grouped, works, "root").drop("root")
+    return join_in_lanes(grouped, works, "root", "work_items", "item_id").drop("root")
 
 
 def near_duplicate_titles(catalogue: DataFrame, threshold: float) -> DataFrame:

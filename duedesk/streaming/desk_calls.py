@@ -1,8 +1,9 @@
 """The batch steps for desk calls, run on each batch of a stream.
 
 The steps keep a ledger of answered calls in the store, which makes repeated calls and repeated
-batches harmless, and lets streams and batch jobs take turns on one store. Calls apply in id order
-within a batch, and batches in the order in which their files arrived.
+batches harmless, and lets streams and batch jobs take turns on one store. New keys follow the call
+ids within a batch, and batches the order in which their files arrived. Return calls count in id
+order across batches too.
 """
 
 from __future__ import annotations

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duedesk.operators.joins import join_next, rows_named_by, union_all
+from duedesk.operators.joins import join_next, rows_reached_by, union_all
 from duedesk.schemas import CHECKOUTS, RETURNS
 from duedesk.sources.scratch import materialise
 from duedesk.sources.store import Store
@@ -38,14 +40,21 @@ def _as_one_feed(checkouts: DataFrame, returns: DataFrame) -> DataFrame:
     return union_all([lent, returned]).where(F.isnotnull("item_id"))
 
 
+def _entered_near(rows: DataFrame, calls: DataFrame, days_before: int = 0, days_after: int = 0) -> DataFrame:
+    reach = timedelta(days=days_before), timedelta(days=days_after)
+    times = calls.select("item_id", "entered_at")
+    return materialise(rows_reached_by(rows, times, "item_id", ("entered_at", "entered_at"), *reach))
+
+
 def _match_batch(store: Store, calls: DataFrame, within_days: int) -> None:
-    """Match the new checkouts, and match again the earlier checkouts of items with a new return."""
+    """Match the new checkouts, and match again the earlier ones that a new return is in time for."""
     checkouts = calls.where(F.isnotnull("checkout_id")).select(*_CHECKOUT)
     returns = calls.where(F.isnotnull("return_id")).select(*_RETURN)
     if store.holds(MATCHES):
-        reopened = materialise(rows_named_by(store.read(MATCHES), returns, "item_id").select(*_CHECKOUT))
-        earlier_returns = materialise(rows_named_by(store.read(_RETURNS_SEEN), calls, "item_id"))
-        matches = first_returns(union_all([checkouts, reopened]), union_all([returns, earlier_returns]), within_days)
+        reopened = _entered_near(store.read(MATCHES).select(*_CHECKOUT), returns, days_after=within_days)
+        checkouts = union_all([checkouts, reopened])
+        earlier_returns = _entered_near(store.read(_RETURNS_SEEN), checkouts, days_before=within_days)
+        matches = first_returns(checkouts, union_all([returns, earlier_returns]), within_days)
         store.remove(MATCHES, reopened.select("checkout_id"))
     else:
         matches = first_returns(checkouts, returns, within_days)
@@ -59,7 +68,7 @@ def stream_checkout_return_match(
     """Pair two live feeds: each checkout with the first return call for its item within four weeks.
 
     A stream-to-stream range join would pair every checkout of a busy item with every return, and its
-    watermark would drop late calls. Each batch runs an as-of join over the items it names instead.
+    watermark would drop late calls. Each batch runs an as-of join over the rows within its reach instead.
     """
     store = Store(spark, data_dir, store_dir)
 

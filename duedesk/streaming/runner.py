@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from duedesk.schemas import Table
 from duedesk.sources.exports import read_feed_stream
-from duedesk.sources.scratch import materialise
+from duedesk.sources.scratch import materialise, scratch_scope
 from duedesk.sources.store import Store
 
 
@@ -79,7 +79,12 @@ def run_stream_once_per_call(
 
 
 def _run(store: Store, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], None], pace: Pace) -> None:
-    writer = stream.writeStream.option("checkpointLocation", f"{store.store_dir}/streams/{name}").foreachBatch(apply)
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(store.spark):
+            apply(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(apply_and_tidy)
+    writer = writer.option("checkpointLocation", f"{store.store_dir}/streams/{name}")
     if pace.poll_seconds:
         writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
     else:

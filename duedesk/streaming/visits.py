@@ -2,30 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duedesk.functions.columns import local_time
-from duedesk.operators.joins import union_all
+from duedesk.operators.joins import rows_reached_by, time_slot, union_all
 from duedesk.schemas import CHECKOUTS
+from duedesk.sources.scratch import materialise
 from duedesk.sources.store import Store
 from duedesk.streaming.runner import CATCH_UP, Pace, feed_stream, run_stream_once_per_call
 
 DESK_VISITS = "desk_visits"
 
-_SLOT_ORIGIN = datetime(1, 1, 1)
-
 
 def visit_fragments(checkouts: DataFrame, gap_minutes: int) -> DataFrame:
     """The checkouts of each member and time slot of one gap's length, which must share a visit.
 
     This leaves a member at most one row per slot of the clock, however many checkouts they make.
     """
-    # Plain subtraction stays zoneless, whereas timestamp_diff would apply the session's summer time.
-    seconds = (F.col("entered_at") - local_time(_SLOT_ORIGIN)).cast("bigint")
-    slot = F.floor(seconds / (60 * gap_minutes))
+    slot = time_slot(F.col("entered_at"), timedelta(minutes=gap_minutes))
     fragments = checkouts.groupBy("member_id", slot.alias("slot")).agg(
         F.min("entered_at").alias("visit_start"),
         F.max("entered_at").alias("visit_end"),
@@ -62,9 +58,11 @@ def stream_desk_visits(
     def extend(store: Store, checkouts: DataFrame) -> None:
         parts = [visit_fragments(checkouts, gap_minutes)]
         if store.holds(DESK_VISITS):
-            visitors = checkouts.select("member_id").distinct()
-            parts.append(store.read(DESK_VISITS).join(visitors, "member_id", "left_semi"))
-            store.remove(DESK_VISITS, visitors)
+            gap, times = timedelta(minutes=gap_minutes), checkouts.select("member_id", "entered_at")
+            span = "visit_start", "visit_end"
+            reached = rows_reached_by(store.read(DESK_VISITS), times, "member_id", span, gap, gap)
+            parts.append(materialise(reached))
+            store.remove(DESK_VISITS, parts[-1].select("member_id", "visit_start"))
         store.append(DESK_VISITS, unite_visits(union_all(parts), gap_minutes))
 
     run_stream_once_per_call(store, DESK_VISITS, stream, ["checkout_id"], extend, pace)
