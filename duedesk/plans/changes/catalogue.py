@@ -45,21 +45,20 @@ def load_new_items(store: Store, intake: DataFrame) -> None:
 
 
 def correct_items(store: Store, intake: DataFrame) -> None:
-    """Let each stored item's last valid correction replace all its details, nulls included."""
+    """Let each item's valid correction of the highest id, whenever it arrived, replace all its details."""
     calls = CORRECTIONS.new_calls(store, intake.where(F.isnotnull("item_id")))
     if calls is None:
         return
     stored = store.read(CATALOGUE).select("item_id", F.struct(*CATALOGUE.columns).alias("stored"))
-    compared = {
-        "outcome": F.when(is_accepted() & F.isnull("stored"), "unknown_item").otherwise(F.col("outcome")),
-        "differs": F.col("typed") != F.col("stored"),
-    }
-    judged = materialise(look_up(judge_intake(calls), stored).withColumns(compared).drop("stored"))
+    outcome = F.when(is_accepted() & F.isnull("stored"), "unknown_item").otherwise(F.col("outcome"))
+    judged = materialise(look_up(judge_intake(calls), stored).withColumn("outcome", outcome))
     last_calls = judged.where(is_accepted()).groupBy("item_id").agg(F.max("intake_id").alias("intake_id"))
-    decided = judged.join(last_calls.select("intake_id", F.lit(True).alias("is_last")), "intake_id", "left")
-    decided = decided.withColumn("changed_item", F.isnotnull("is_last") & F.col("differs"))
-    store.upsert(CATALOGUE, decided.where("changed_item").select("typed.*"), "item_id")
-    CORRECTIONS.record(store, decided.select("intake_id", "outcome", "item_id", "changed_item"))
+    deciding = CORRECTIONS.not_overtaken(store, last_calls, "item_id", is_accepted())
+    decided = judged.join(deciding.select("intake_id", F.lit(True).alias("decides")), "intake_id", "left")
+    changes_item = F.col("decides") & (F.col("typed") != F.col("stored"))
+    store.upsert(CATALOGUE, decided.where(changes_item).select("typed.*"), "item_id")
+    replaced = F.when(changes_item, F.col("stored")).alias("replaced")
+    CORRECTIONS.record(store, decided.select("intake_id", "outcome", "item_id", replaced))
     CORRECTIONS.refuse(store, judged.where(~is_accepted()), INTAKE.columns)
 
 
@@ -98,8 +97,11 @@ def merge_catalogue_updates(spark: SparkSession, data_dir: str, store_dir: str |
     store.publish()
 
     inserted = store.read(NEW_ITEMS.outcomes).where(is_accepted()).select("item_id", F.lit(True).alias("is_new"))
-    updated = store.read(CORRECTIONS.outcomes).where("changed_item").select("item_id", F.lit(False).alias("is_new"))
-    touched = union_all([inserted, updated]).groupBy("item_id").agg(F.max("is_new").alias("is_new"))
-    action = F.when(F.isnull("is_new"), "unchanged").when(F.col("is_new"), "inserted").otherwise("updated")
+    corrected = store.read(CORRECTIONS.outcomes).where(F.isnotnull("replaced"))
+    touched = union_all([inserted, corrected]).groupBy("item_id").agg(
+        F.max("is_new").alias("is_new"), F.min_by("replaced", "intake_id").alias("original")
+    )
+    differs = F.col("original") != F.struct(*CATALOGUE.columns)
+    action = F.when(F.col("is_new"), "inserted").when(differs, "updated").otherwise("unchanged")
     merged = store.read(CATALOGUE).join(touched, "item_id", "left")
     return merged.select(*CATALOGUE.columns, action.alias("merge_action"))

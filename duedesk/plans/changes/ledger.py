@@ -49,6 +49,16 @@ class Ledger:
                 return None
         return calls.dropDuplicates([self.call_id])
 
+    def not_overtaken(self, store: Store, last_calls: DataFrame, key: str, counts: Column | bool = True) -> DataFrame:
+        """Of one new call per ``key``, those that aren't older than a recorded call for that key which ``counts``."""
+        if not store.holds(self.outcomes):
+            return last_calls
+        lowest = last_calls.agg(F.min(self.call_id)).first()[0]
+        later = store.read(self.outcomes).where((F.col(self.call_id) > lowest) & counts)
+        newest = later.groupBy(key).agg(F.max(self.call_id).alias("_newest"))
+        compared = last_calls.join(newest, key, "left")
+        return compared.where(F.isnull("_newest") | (F.col(self.call_id) > F.col("_newest"))).select(last_calls.columns)
+
     def record(self, store: Store, outcomes: DataFrame) -> None:
         store.append(self.outcomes, outcomes)
 

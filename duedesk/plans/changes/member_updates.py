@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duedesk.functions.columns import zero_if_null
 from duedesk.operators.constraints import cut_to_widths
-from duedesk.operators.joins import look_up, union_all
+from duedesk.operators.joins import look_up, rows_named_by, union_all
 from duedesk.operators.running import following, previous, total, with_running
 from duedesk.plans.changes.ledger import ACCEPTED, Ledger, is_accepted
 from duedesk.schemas import INT, MEMBER_CHANGES, MEMBERS
@@ -16,6 +16,10 @@ from duedesk.sources.store import Store
 
 UPDATES = Ledger("member_update", "change_id")
 
+DETAIL_HISTORY = "member_detail_history"
+# Every valid update that the history has seen. One that changed nothing may matter once a late one arrives.
+_UPDATES_IN_HISTORY = Ledger("member_detail", "change_id")
+
 DETAILS = ("last_name", "telephone_number")
 
 
@@ -42,29 +46,23 @@ def last_updates(updates: DataFrame) -> DataFrame:
 
 
 def update_members(store: Store, changes: DataFrame) -> None:
-    """Overwrite both details of every member who has a valid update."""
+    """Overwrite both details of every member with their valid update of the highest id, whenever it arrived."""
     calls = UPDATES.new_calls(store, update_calls(changes))
     if calls is None:
         return
     members = store.read(MEMBERS)
     judged = materialise(judge_updates(calls, members))
-    updated = members.drop(*DETAILS).join(last_updates(judged.where(is_accepted())), "member_id")
+    deciding = UPDATES.not_overtaken(store, last_updates(judged.where(is_accepted())), "member_id", is_accepted())
+    updated = members.drop(*DETAILS).join(deciding, "member_id")
     store.upsert(MEMBERS, materialise(updated), "member_id")
     UPDATES.record(store, judged.select("change_id", "outcome", "member_id"))
     UPDATES.refuse(store, judged.where(~is_accepted()), MEMBER_CHANGES.columns)
 
 
-def detail_versions(members: DataFrame, changes: DataFrame) -> DataFrame:
+def detail_versions(members: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per member and version of their details. An update that changes nothing starts none."""
-    updates = update_calls(changes).where(F.isnotnull("last_name")).join(members, "member_id", "left_semi")
-    updates = cut_to_widths(updates.dropDuplicates(["change_id"]), MEMBER_CHANGES)
-    # The stored details have a null change_id, which sorts before every update.
-    states = union_all(
-        [
-            members.select("member_id", *DETAILS),
-            updates.select("member_id", *DETAILS, "change_id", F.col("received_at").alias("valid_from")),
-        ]
-    )
+    # The first details have a null change_id, which sorts before every update.
+    states = union_all([members.select("member_id", *DETAILS), updates])
     details = F.struct(*DETAILS)
     compared = with_running(materialise(states), "member_id", ["change_id"], before=previous(details))
     versions = materialise(compared.where(~details.eqNullSafe(F.col("before"))).drop("before"))
@@ -76,6 +74,29 @@ def detail_versions(members: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def extend_detail_history(store: Store, members: DataFrame, changes: DataFrame) -> None:
+    """Start the history of members it lacks, and work out anew that of members with an update it hasn't seen."""
+
+    def valid(updates: DataFrame, known: DataFrame) -> DataFrame:
+        updates = cut_to_widths(updates.join(known, "member_id", "left_semi"), MEMBER_CHANGES)
+        return materialise(updates.select("member_id", *DETAILS, "change_id", F.col("received_at").alias("valid_from")))
+
+    calls = _UPDATES_IN_HISTORY.new_calls(store, update_calls(changes).where(F.isnotnull("last_name")))
+    if store.holds(_UPDATES_IN_HISTORY.outcomes):
+        known = store.read(DETAIL_HISTORY).where(F.col("version_number") == 1)
+        newcomers = members.join(known, "member_id", "left_anti")
+        updates = valid(calls or changes.limit(0), union_all([known, members]))
+        earlier = rows_named_by(store.read(_UPDATES_IN_HISTORY.outcomes), updates, "member_id")
+        starts = union_all([rows_named_by(known, updates, "member_id"), newcomers])
+        versions = detail_versions(starts, union_all([earlier, updates]))
+        store.remove(DETAIL_HISTORY, updates.select("member_id").distinct())
+        store.append(DETAIL_HISTORY, versions)
+    else:
+        updates = valid(calls, members)
+        store.replace(DETAIL_HISTORY, detail_versions(members, updates))
+    _UPDATES_IN_HISTORY.record(store, updates)
+
+
 def update_member_details(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Overwrite members' last names and phone numbers from the feed of updates."""
     store = Store(spark, data_dir, store_dir)
@@ -94,10 +115,10 @@ def update_member_details(spark: SparkSession, data_dir: str, store_dir: str | N
 def member_detail_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep the versions of each member's last name and phone that updates would overwrite.
 
-    The history starts from the exported members, so it is the same whether or not the store has
-    applied the updates. It is published whole, as ``member_detail_history``.
+    A member's history starts from the first export that has them, so it is the same whether or not the
+    store has applied the updates. Later exports and late updates add to it.
     """
     store = Store(spark, data_dir, store_dir)
-    store.replace("member_detail_history", detail_versions(store.exported(MEMBERS), store.read(MEMBER_CHANGES)))
+    extend_detail_history(store, store.exported(MEMBERS), store.read(MEMBER_CHANGES))
     store.publish()
-    return store.read("member_detail_history")
+    return store.read(DETAIL_HISTORY)

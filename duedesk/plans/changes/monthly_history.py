@@ -5,42 +5,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duedesk.functions.columns import any_of
 from duedesk.functions.fines import money_sum
 from duedesk.plans.changes.postings import record_postings
 from duedesk.plans.reports.history import HISTORY_COLUMNS, fined_loans
 from duedesk.policy import DEFAULT_POLICY, Policy
-from duedesk.schemas import CATALOGUE, FINES, LOANS, POSTINGS
+from duedesk.schemas import CATALOGUE, FINES, LOANS, POSTINGS, Table
+from duedesk.sources.scratch import materialise
 from duedesk.sources.store import Store
 
 MONTHLY_HISTORY = "loan_history_by_month"
 
-# The last fine key of the first build, and the last that the history holds now.
+_SOURCES = (LOANS, CATALOGUE, FINES)
+# The last fine key of the first build, and the sum of the sources' revisions at the last refresh.
 _BUILT_THROUGH = "history_built_through"
-_REFRESHED_THROUGH = "history_refreshed_through"
+_REVISIONS_SEEN = "history_revisions_seen"
 
 
 def update_monthly_history(store: Store) -> None:
-    """Add the fines that the history lacks to their months, building it first if need be.
+    """Make the history equal to a rebuild, writing only what differs.
 
-    Fine keys only grow, so the missing fines are those above the last key it holds. They are written
-    as further files of their months; no existing file is touched.
+    If the three tables have only grown, the missing rows are those with a key above the last that the
+    history has seen, and they become further files of their months. If rows were changed or removed,
+    each month's checksum is compared with that of the tables, and the months that differ are replaced.
     """
-    held, last_key = store.progress.get(_REFRESHED_THROUGH), store.last_key(FINES)
-    if held == last_key:
+    seen = {table: store.progress.get(_last_key_seen(table)) for table in _SOURCES}
+    state = {_last_key_seen(table): store.last_key(table) for table in _SOURCES}
+    state[_REVISIONS_SEEN] = sum(map(store.revision, _SOURCES))
+    if state.items() <= store.progress.items():
         return
-    loans, catalogue, fines = store.read_all(LOANS, CATALOGUE, FINES)
-    missing = fines if held is None else fines.where(F.col("fine_id") > held)
-    rows = fined_loans(loans, catalogue, missing).select(
-        *HISTORY_COLUMNS, "fine_id", F.trunc("loan_date", "month").alias("loan_month")
-    )
-    # Rebalancing gives a small month one file and still spreads a very large one over many tasks.
-    rows = rows.hint("rebalance", "loan_month")
-    if held is None:
-        store.replace(MONTHLY_HISTORY, rows, partition_by="loan_month")
-        store.progress[_BUILT_THROUGH] = last_key
+    month = F.trunc("loan_date", "month").alias("loan_month")
+    rows = fined_loans(*store.read_all(*_SOURCES)).select(*HISTORY_COLUMNS, "fine_id", month)
+
+    if not store.holds(MONTHLY_HISTORY):
+        store.replace(MONTHLY_HISTORY, _by_month(rows), partition_by="loan_month")
+        store.progress[_BUILT_THROUGH] = store.last_key(FINES)
+    elif state[_REVISIONS_SEEN] == store.progress.get(_REVISIONS_SEEN):
+        grown = (table for table in _SOURCES if store.last_key(table) > seen[table])
+        store.append(MONTHLY_HISTORY, _by_month(rows.where(any_of(F.col(table.key) > seen[table] for table in grown))))
     else:
-        store.append(MONTHLY_HISTORY, rows)
-    store.progress[_REFRESHED_THROUGH] = last_key
+        stale = materialise(_months_that_differ(store.read(MONTHLY_HISTORY), rows))
+        store.remove(MONTHLY_HISTORY, stale)
+        store.append(MONTHLY_HISTORY, _by_month(rows.join(stale, "loan_month", "left_semi")))
+    store.progress |= state
+
+
+def _last_key_seen(table: Table) -> str:
+    return f"history_{table.name}_seen_through"
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Rebalancing gives a small month one file and still spreads a very large one over many tasks."""
+    return rows.hint("rebalance", "loan_month")
+
+
+def _months_that_differ(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """Rows that are on both sides cancel out. Hashing them as JSON keeps a null apart from its neighbours."""
+    checksum = F.bit_xor(F.xxhash64(F.to_json(F.struct(*current.columns)))).alias("checksum")
+    months = stored.unionByName(current).groupBy("loan_month").agg(checksum)
+    return months.where(F.col("checksum") != 0).select("loan_month")
 
 
 def refresh_loan_history(

@@ -2,6 +2,10 @@
 
 A return call names an item, not a loan, and sets its date on every loan of that item. To check items
 in without rewriting earlier loans, use ``close_open_loans`` instead.
+
+Calls count in the order of their ids, whenever they arrive. One that comes after a higher id of its
+item changes no date. It takes its place among the calls already made, and their releases are judged
+again, which may also take one back.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 
 from duedesk.functions.fines import is_open, overdue_columns
 from duedesk.functions.status import AVAILABLE, ON_LOAN, OVERDUE, has_status
-from duedesk.operators.joins import join_next, join_summary
+from duedesk.operators.joins import join_next, rows_named_by
 from duedesk.operators.running import previous, with_running
 from duedesk.plans.changes.ledger import Ledger
 from duedesk.policy import DEFAULT_POLICY, Policy
@@ -25,10 +29,14 @@ RETURN_CALLS = Ledger("return", "return_id")
 
 # Each loan that a run of calls touched, as it was afterwards and with its old_return_date.
 RETURNED_LOANS = "returned_loans"
+# The ``releasing_calls`` of all runs, and the items that they made available, with their old_status.
+RELEASES = "item_releases"
+RELEASED_ITEMS = "released_items"
 
 # Runs of calls are numbered. These count the runs applied to the loans, and those applied to the items.
 _RUNS_RECORDED = "return_runs_recorded"
 _RUNS_RELEASED = "return_runs_released"
+_ITEM_RUN = ["item_id", "run"]
 
 
 def deciding_calls(calls: DataFrame) -> DataFrame:
@@ -48,7 +56,7 @@ def touched_loans(loans: DataFrame, deciding: DataFrame) -> DataFrame:
 
 
 def releasing_calls(calls: DataFrame, touched: DataFrame, cutoff: date) -> DataFrame:
-    """(item_id, changed_a_date) for items whose loans a call gave a new date after the cutoff.
+    """(item_id, run, changed_a_date) for items whose loans a call of the run gave a new date after the cutoff.
 
     ``changed_a_date`` is false if such calls only ever dated open loans. Both inputs carry a ``run``.
 
@@ -64,7 +72,7 @@ def releasing_calls(calls: DataFrame, touched: DataFrame, cutoff: date) -> DataF
     in_order = with_running(
         calls.where(F.isnotnull("item_id")),
         "item_id",
-        ["run", "return_id"],
+        ["return_id"],
         before=previous(F.struct("run", "return_date")),
     )
     new, old = F.col("return_date"), F.col("before.return_date")
@@ -84,43 +92,74 @@ def releasing_calls(calls: DataFrame, touched: DataFrame, cutoff: date) -> DataF
     return (
         called.join(held, ["item_id", "run"])
         .where(changes | closes)
-        .groupBy("item_id")
-        .agg((F.count_if(changes) > 0).alias("changed_a_date"))
+        .select("item_id", "run", changes.eqNullSafe(True).alias("changed_a_date"))
     )
 
 
-def _released_status(released: Column) -> Column:
-    return F.when(released & has_status(ON_LOAN, OVERDUE), AVAILABLE).otherwise(F.col("current_status"))
-
-
 def record_return_calls(store: Store, returns: DataFrame) -> None:
     """Set the return dates of the called items' loans, and keep those loans' before and after images."""
     calls = RETURN_CALLS.new_calls(store, returns.select("return_id", "item_id", "return_date"))
     if calls is None:
         return
+    calls = materialise(calls, store.spark)
     run = store.progress[_RUNS_RECORDED] = store.progress.get(_RUNS_RECORDED, 0) + 1
-    deciding = materialise(deciding_calls(calls))
+    deciding = materialise(RETURN_CALLS.not_overtaken(store, deciding_calls(calls), "item_id"))
     touched = materialise(touched_loans(store.read(LOANS), deciding))
     store.remove(LOANS, deciding.select("item_id"))
     store.append(LOANS, touched)
     store.append(RETURNED_LOANS, touched.withColumn("run", F.lit(run)))
-    RETURN_CALLS.record(store, calls.withColumn("run", F.lit(run)))
-
-
-def release_items(store: Store, policy: Policy) -> DataFrame:
-    """Make items available for the recorded calls not yet acted on; return their ``releasing_calls``."""
-    released, recorded = store.progress.get(_RUNS_RELEASED, 0), store.progress[_RUNS_RECORDED]
-    pending = F.col("run") > released
-    calls, touched = (rows.where(pending) for rows in store.read_all(RETURN_CALLS.outcomes, RETURNED_LOANS))
-    releases = releasing_calls(calls, touched, policy.release_cutoff)
-    if released == recorded:
-        return releases
-    releases = materialise(releases)
-    effective = releases if policy.release_on_first_return else releases.where("changed_a_date")
-    items = store.read(CATALOGUE).where(has_status(ON_LOAN, OVERDUE)).join(effective, "item_id", "left_semi")
+    RETURN_CALLS.record(store, _with_runs(store, calls, run))
+
+
+def _with_runs(store: Store, calls: DataFrame, run: int) -> DataFrame:
+    """Add the run that a call ``arrived`` in, and the ``run`` it belongs to: that of its item's next recorded call."""
+    calls = calls.withColumns({"arrived": F.lit(run), "run": F.lit(run)})
+    if not store.holds(RETURN_CALLS.outcomes):
+        return calls
+    lowest = calls.agg(F.min("return_id")).first()[0]
+    later = rows_named_by(store.read(RETURN_CALLS.outcomes).where(F.col("return_id") > lowest), calls, "item_id")
+    later = materialise(later)
+    if later.isEmpty():
+        return calls
+    placed = join_next(calls.where(F.isnotnull("item_id")), later, "item_id", "return_id", "run")
+    placed = placed.withColumn("run", F.coalesce("next.run", "run")).drop("next")
+    return placed.unionByName(calls.where(F.isnull("item_id")))
+
+
+def release_items(store: Store, policy: Policy) -> None:
+    """Act on the recorded calls that haven't been yet, judging again just the runs of an item that they belong to."""
+    done, recorded = store.progress.get(_RUNS_RELEASED, 0), store.progress[_RUNS_RECORDED]
+    if done == recorded:
+        return
+    calls, touched, catalogue = store.read_all(RETURN_CALLS.outcomes, RETURNED_LOANS, CATALOGUE)
+    counts = F.col("changed_a_date") | policy.release_on_first_return
+    if done:
+        reopened = materialise(calls.where(F.col("arrived") > done).select(*_ITEM_RUN).distinct())
+        recent = F.col("run") >= reopened.agg(F.min("run")).first()[0]
+        calls, touched = (rows.where(recent).join(reopened, _ITEM_RUN, "left_semi") for rows in (calls, touched))
+        acted_on = store.read(RELEASES).where(recent & counts)
+        store.remove(RELEASES, reopened)
+    releases = materialise(releasing_calls(calls, touched, policy.release_cutoff))
+    store.append(RELEASES, releases)
+
+    new = releases.join(acted_on, _ITEM_RUN, "left_anti") if done else releases
+    items = materialise(catalogue.where(has_status(ON_LOAN, OVERDUE)).join(new.where(counts), "item_id", "left_semi"))
+    if done:
+        _take_back_releases(store, acted_on.join(reopened, _ITEM_RUN, "left_semi"), store.read(RELEASES).where(counts))
     store.upsert(CATALOGUE, items.withColumn("current_status", F.lit(AVAILABLE)), "item_id")
+    store.upsert(RELEASED_ITEMS, items.select("item_id", F.col("current_status").alias("old_status")), "item_id")
     store.progress[_RUNS_RELEASED] = recorded
-    return releases
+
+
+def _take_back_releases(store: Store, doubted: DataFrame, standing: DataFrame) -> None:
+    """Give the doubted items without a standing release their old status back, unless it has changed since."""
+    mistaken = materialise(doubted.select("item_id").join(standing, "item_id", "left_anti"))
+    if mistaken.isEmpty():
+        return
+    statuses = store.read(RELEASED_ITEMS).join(mistaken, "item_id", "left_semi")
+    items = store.read(CATALOGUE).where(F.col("current_status") == AVAILABLE).join(statuses, "item_id")
+    store.upsert(CATALOGUE, materialise(items.withColumn("current_status", F.col("old_status"))), "item_id")
+    store.remove(RELEASED_ITEMS, mistaken)
 
 
 def return_items(store: Store, returns: DataFrame, policy: Policy) -> None:
@@ -149,20 +188,16 @@ def closed_loans(loans: DataFrame, returns: DataFrame, policy: Policy) -> DataFr
 
 
 def record_returns(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Apply return calls to the loans, and show every loan's return date before and after this run."""
+    """Apply return calls to the loans, and show every loan's return date before any call and now."""
     store = Store(spark, data_dir, store_dir)
-    returns, before = store.read_all(RETURNS, LOANS)
-    earlier_runs = store.progress.get(_RUNS_RECORDED, 0)
-    record_return_calls(store, returns)
+    record_return_calls(store, store.read(RETURNS))
     store.publish()
-    deciding = deciding_calls(store.read(RETURN_CALLS.outcomes).where(F.col("run") > earlier_runs))
-    return join_summary(before, deciding, "item_id").select(
-        "loan_id",
-        "item_id",
-        F.col("return_date").alias("old_return_date"),
-        F.when(F.isnull("return_id"), F.col("return_date")).otherwise(F.col("new_date")).alias("return_date"),
-        "return_id",
+    called = store.read(RETURNED_LOANS).groupBy("loan_id").agg(
+        F.min_by("old_return_date", "run").alias("first_date"), F.max("return_id").alias("return_id")
     )
+    old_date = F.when(F.isnull("return_id"), F.col("return_date")).otherwise(F.col("first_date"))
+    loans = store.read(LOANS).join(called, "loan_id", "left")
+    return loans.select("loan_id", "item_id", old_date.alias("old_return_date"), "return_date", "return_id")
 
 
 def release_returned_items(
@@ -174,15 +209,19 @@ def release_returned_items(
     which of the two is stored.
     """
     store = Store(spark, data_dir, store_dir)
-    returns, before = store.read_all(RETURNS, CATALOGUE)
-    record_return_calls(store, returns)
-    releases = release_items(store, policy)
+    return_items(store, store.read(RETURNS), policy)
     store.publish()
-    return before.join(releases, "item_id", "left").select(
+
+    def status_if(released: Column) -> Column:
+        return F.when(released & has_status(ON_LOAN, OVERDUE), AVAILABLE).otherwise(F.col("current_status"))
+
+    releases = store.read(RELEASES).groupBy("item_id").agg(F.bool_or("changed_a_date").alias("changed_a_date"))
+    items = store.read(CATALOGUE).join(store.read(RELEASED_ITEMS), "item_id", "left").join(releases, "item_id", "left")
+    return items.withColumn("current_status", F.coalesce("old_status", "current_status")).select(
         "item_id",
         F.col("current_status").alias("old_status"),
-        _released_status(F.col("changed_a_date")).alias("new_status"),
-        _released_status(F.isnotnull("changed_a_date")).alias("status_with_first_returns"),
+        status_if(F.col("changed_a_date")).alias("new_status"),
+        status_if(F.isnotnull("changed_a_date")).alias("status_with_first_returns"),
     )
 
 
