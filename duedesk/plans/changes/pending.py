@@ -9,17 +9,21 @@ from duedesk.operators.joins import union_all
 from duedesk.plans.changes.catalogue import load_new_items
 from duedesk.plans.changes.checkouts import record_checkouts
 from duedesk.plans.changes.deletions import archive_members, cascade_archived_members
-from duedesk.plans.changes.member_updates import update_members
+from duedesk.plans.changes.ledger import is_accepted
+from duedesk.plans.changes.member_updates import UPDATES, update_members
 from duedesk.plans.changes.postings import record_postings
 from duedesk.plans.changes.registration import register_applicants
-from duedesk.plans.changes.returns import return_items
+from duedesk.plans.changes.returns import RELEASED_ITEMS, RETURNED_LOANS, return_items
 from duedesk.policy import DEFAULT_POLICY, Policy
 from duedesk.schemas import (
     APPLICATIONS,
+    CATALOGUE,
     CHECKOUTS,
     INTAKE,
     KEY,
+    LOANS,
     MEMBER_CHANGES,
+    MEMBERS,
     POSTINGS,
     RETURNS,
     STORED_TABLES,
@@ -34,7 +38,7 @@ def stage_pending_calls(store: Store, policy: Policy) -> None:
 
     Parents come before their children, so that a new member can borrow a new item, and deletes come
     last, so that the cascade also reaches the loans and fines that this run adds. Steps run side by
-    side where neither changes a table that the other uses.
+    side only where neither changes a table that the other uses, so all that use the loans take turns.
     """
     intake, applications, changes, checkouts, postings, returns = store.read_all(
         INTAKE, APPLICATIONS, MEMBER_CHANGES, CHECKOUTS, POSTINGS, RETURNS
@@ -44,29 +48,43 @@ def stage_pending_calls(store: Store, policy: Policy) -> None:
         register_applicants(store, applications)
         update_members(store, changes)
 
+    def circulate() -> None:
+        record_checkouts(store, checkouts, policy)
+        record_postings(store, postings, policy)
+        return_items(store, returns, policy)
+
     spark = store.spark
     run_concurrently(spark, lambda: load_new_items(store, intake), maintain_members)
-    run_concurrently(spark, lambda: record_checkouts(store, checkouts, policy), lambda: archive_members(store, changes))
-    run_concurrently(
-        spark, lambda: record_postings(store, postings, policy), lambda: return_items(store, returns, policy)
-    )
+    run_concurrently(spark, circulate, lambda: archive_members(store, changes))
     cascade_archived_members(store)
 
 
-def count_differences(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
-    """One row that compares two states of a table by key. Derived columns don't count as a change."""
-    values = F.struct(*table.input_columns[1:])
-    old, new = F.col("old"), F.col("new")
-    paired = before.select(table.key, values.alias("old")).join(
-        after.select(table.key, values.alias("new")), table.key, "full"
-    )
-    return paired.agg(
+def updated_keys(store: Store) -> dict[Table, DataFrame]:
+    """For the tables that the steps update in place, a frame with the key of every row that one has touched."""
+    updates, loans, items = store.read_all(UPDATES.outcomes, RETURNED_LOANS, RELEASED_ITEMS)
+    return {MEMBERS: updates.where(is_accepted()), LOANS: loans, CATALOGUE: items}
+
+
+def count_differences(before: DataFrame, after: DataFrame, table: Table, touched: DataFrame | None) -> DataFrame:
+    """One row that compares two states of a table, without joining them whole.
+
+    New keys lie above all old ones, which gives the added rows and from them the removed ones. Only
+    the ``touched`` keys are compared, and derived columns don't count as a change.
+    """
+    old = before.agg(F.struct(F.count("*").alias("rows"), F.max(table.key).alias("last_key"))).scalar()
+    changed = F.lit(0).cast(KEY)
+    if touched:
+        values = F.struct(*table.input_columns[1:]).alias("values")
+        was, now = (rows.join(touched, table.key, "left_semi").select(table.key, values) for rows in (before, after))
+        changed = was.join(now, table.key).agg(F.count_if(was["values"] != now["values"])).scalar()
+    surviving = F.count_if(F.col(table.key) <= old["last_key"])
+    return after.agg(F.count("*").alias("rows_after"), surviving.alias("surviving")).select(
         F.lit(table.name).alias("table_name"),
-        F.count(old).alias("rows_before"),
-        F.count_if(old.isNull()).alias("rows_added"),
-        F.count_if(new.isNull()).alias("rows_removed"),
-        F.count_if(old != new).alias("rows_changed"),
-        F.count(new).alias("rows_after"),
+        old["rows"].alias("rows_before"),
+        (F.col("rows_after") - F.col("surviving")).alias("rows_added"),
+        (old["rows"] - F.col("surviving")).alias("rows_removed"),
+        changed.alias("rows_changed"),
+        "rows_after",
     )
 
 
@@ -81,8 +99,9 @@ def apply_pending_changes(
     store = Store(spark, data_dir, store_dir)
     stage_pending_calls(store, policy)
     store.publish()
+    touched = updated_keys(store)
     return union_all(
-        count_differences(store.exported(table), store.read(table), table).withColumn(
+        count_differences(store.exported(table), store.read(table), table, touched.get(table)).withColumn(
             "last_key", F.lit(store.last_key(table)).cast(KEY)
         )
         for table in STORED_TABLES
