@@ -18,17 +18,22 @@ from duedesk.plans.audits.integrity import (
 )
 from duedesk.plans.audits.loan_records import double_entries, loan_date_anomalies, overlapping_loans
 from duedesk.plans.audits.reconciliation import fine_reconciliation, item_status_reconciliation
+from duedesk.plans.changes.billing import bill_overdue_fines
 from duedesk.plans.changes.catalogue import append_rows, merge_catalogue_updates, typed_load
 from duedesk.plans.changes.checkouts import assess_loans, record_loans
 from duedesk.plans.changes.deletions import archive_deleted_members, cascade_delete, delete_members
+from duedesk.plans.changes.inserts import insert_all
+from duedesk.plans.changes.live_names import live_namespace
 from duedesk.plans.changes.loading import assign_identity, publish_tables, table_scan
 from duedesk.plans.changes.member_updates import member_detail_history, update_member_details
+from duedesk.plans.changes.migration import migrate_database
 from duedesk.plans.changes.monthly_history import refresh_loan_history
 from duedesk.plans.changes.pending import apply_pending_changes
 from duedesk.plans.changes.postings import outstanding_balances, record_repayments
-from duedesk.plans.changes.purge import purge_impact_report, purge_settled_memberships
+from duedesk.plans.changes.purge import delete_members_where, purge_impact_report, purge_settled_memberships
 from duedesk.plans.changes.quarantine import quarantine_orphans
 from duedesk.plans.changes.registration import hash_credentials, register_after_delete, register_members
+from duedesk.plans.changes.rehashing import rehash_unsalted_credentials
 from duedesk.plans.changes.returns import close_open_loans, record_returns, release_returned_items
 from duedesk.plans.linking.accounts import linked_member_groups, rejoined_members
 from duedesk.plans.linking.people import fuzzy_member_matching
@@ -111,6 +116,12 @@ AREAS: dict[str, tuple[Job, ...]] = {
         record_returns,
         release_returned_items,
         close_open_loans,
+        insert_all,
+        delete_members_where,
+        live_namespace,
+        migrate_database,
+        bill_overdue_fines,
+        rehash_unsalted_credentials,
     ),
     "streaming": (
         stream_member_changes,

@@ -115,10 +115,10 @@ def remove_archived_members_without_loans(store: Store) -> None:
         store.remove(MEMBERS, archived.where(F.col("loan_count") == 0).select("member_id"))
 
 
-def remove_loans_and_fines(store: Store, member_keys: DataFrame) -> None:
+def remove_loans_and_fines(store: Store, member_keys: DataFrame) -> DataFrame:
     """Remove the members' loans and those loans' fines, open and unpaid ones included.
 
-    Adds one row per member, loan and fine to ``REMOVED_ROWS``. Items keep their status.
+    Returns one row per member, loan and fine, and adds them to ``REMOVED_ROWS``. Items keep their status.
     """
 
     def listed(table: Table, rows: DataFrame) -> DataFrame:
@@ -131,6 +131,7 @@ def remove_loans_and_fines(store: Store, member_keys: DataFrame) -> None:
     store.append(REMOVED_ROWS, removed)
     store.remove(LOANS, member_keys)
     store.remove(FINES, lost_loans.select("loan_id"))
+    return removed
 
 
 def cascade_archived_members(store: Store) -> None:

@@ -1,63 +1,178 @@
-"""Inserting a batch straight into any stored table, as one statement that succeeds or fails as a whole.
+"""Inserting rows straight into any stored table, in statements that each succeed or fail as a whole.
 
 This is how a library is first filled. Unlike a desk call, a row is neither cut to fit nor refused on
-its own: one row that breaks a constraint stops all of them.
+its own: one row that breaks a constraint stops all rows of its statement.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duedesk.functions.columns import any_of
 from duedesk.functions.fines import balance, overdue_columns
-from duedesk.operators import constraints
+from duedesk.functions.text import folded, malformed_email
+from duedesk.operators.constraints import convert_text, exceeds_width
 from duedesk.operators.identity import assign_keys
-from duedesk.operators.joins import union_all
+from duedesk.operators.joins import join_summary, look_up, rows_named_by, union_all
+from duedesk.plans.changes.ledger import Ledger
 from duedesk.policy import DEFAULT_POLICY, Policy
-from duedesk.schemas import FINES, LOANS, Table
+from duedesk.schemas import ARCHIVE, CATALOGUE, DIRECT_INSERTS, FINES, KEY, LOANS, MEMBERS, STORED_TABLES, Table
+from duedesk.session import map_concurrently
 from duedesk.sources.scratch import materialise
 from duedesk.sources.store import Store
 
+# Up to this many claims on contested emails are settled in the application, one statement after the other.
+MAX_LOCAL_CLAIMS = 50_000
+
+_FAULTS = {
+    "missing": "a required value is missing",
+    "bad_value": "a value doesn't convert",
+    "too_long": "a text is too long",
+    "bad_email": "an email is malformed",
+    "email_taken": "an email is taken",
+    "unknown_parent": "a key is not in its parent table",
+}
+
 
 class InsertRefused(ValueError):
     """One of the rows breaks a constraint, so none is inserted."""
 
 
-def _violations(store: Store, table: Table, rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """Each of the table's constraints, with the new rows that break it."""
-    yield "a value doesn't convert", rows.where(F.isnotnull("failed_columns")).select(table.key, "failed_columns")
-    yield "a required value is missing", constraints.find_nulls(rows, table)
-    if table.widths:
-        yield "a text is too long", constraints.find_overlong(rows, table)
+def inserts_into(table: Table) -> Ledger:
+    return Ledger(f"{table.name}_insert", "insert_id")
+
+
+def judge_statements(store: Store, table: Table, rows: DataFrame) -> DataFrame:
+    """Add each row's first ``fault``, whether its statement is ``accepted``, and its values as the struct ``typed``.
+
+    The rows have a ``statement_id`` and the table's columns without the key, typed or as text; one
+    that is left out is null. Each statement sees the table with all accepted statements before it.
+    """
+    fields = [field for field in table.fields[1:] if not field.derived]
+    rows = rows.withColumns({one.name: F.lit(None).cast(one.type) for one in fields if one.name not in rows.columns})
+    checked = convert_text(rows, Table(table.name, tuple(fields)))
+    fault = (
+        F.when(any_of(F.isnull(field.name) for field in fields if field.required), "missing")
+        .when(F.isnotnull("failed_columns"), "bad_value")
+        .when(exceeds_width(table), "too_long")
+    )
     if "email_address" in table.columns:
-        yield "an email is malformed", constraints.find_malformed_emails(rows, table)
-        together = union_all([store.read(table), rows.withColumn("is_new", F.lit(True))])
-        repeated = constraints.find_repeated_emails(together, F.count("is_new").alias("new_rows"))
-        yield "an email is taken", repeated.where(F.col("new_rows") > 0)
+        fault = fault.when(malformed_email("email_address"), "bad_email")
     for column, parent in table.parents.items():
-        yield f"a key is not in {parent.name}", constraints.find_orphans(rows, table, column, store.read(parent))
+        known = store.read(parent).select(F.col(parent.key).alias(f"_{column}"), F.lit(True).alias(f"_has_{column}"))
+        checked = look_up(checked.withColumn(f"_{column}", F.col("typed")[column]), known)
+        fault = fault.when(F.isnull(f"_has_{column}"), "unknown_parent")
+    checked = materialise(checked.select(*rows.columns, "typed", fault.alias("fault")))
+    if "email_address" in table.columns:
+        checked = materialise(_with_email_faults(checked, store.read(table)))
+    verdicts = checked.groupBy("statement_id").agg((F.count("fault") == 0).alias("accepted"))
+    return join_summary(checked, verdicts, "statement_id")
 
 
-def insert_all(
-    store: Store, table: Table, batch: DataFrame, order: Sequence[str], policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Type, key and stage the batch, and return its rows as they will be stored.
+def _with_email_faults(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    # Inside a struct, null equals null in a join.
+    email = F.struct(folded("email_address").alias("key")).alias("_email")
+    claimed = rows.select("*", email)
+    held = rows_named_by(stored.select(email), claimed, "_email").distinct().withColumn("_held", F.lit(True))
+    counts = F.count("*").alias("_rows"), F.count("fault").alias("_faults")
+    claims = claimed.groupBy("statement_id", "_email").agg(*counts)
+    claims = join_summary(claims, held, "_email").withColumn("_taken", F.isnotnull("_held") | (F.col("_rows") > 1))
+    claims = materialise(claims)
+
+    failed = claims.where(F.col("_taken") | (F.col("_faults") > 0)).select("statement_id").distinct()
+    hopeful = join_summary(claims, failed, "statement_id", "left_anti").select("statement_id", "_email")
+    owners = _winning_claims(hopeful).toDF("_owner", "_email")
+    taken = join_summary(claims, owners, "_email").where(F.col("_taken") | (F.col("_owner") < F.col("statement_id")))
+    faults = taken.select("statement_id", "_email", F.lit("email_taken").alias("_fault"))
+    judged = join_summary(claimed, faults, ["statement_id", "_email"])
+    return judged.withColumn("fault", F.coalesce("fault", "_fault")).select(rows.columns)
+
 
-    The batch has the table's columns without the key, typed or as text; one that is left out is null.
-    Keys are issued by the batch's ``order`` columns. Raises InsertRefused, staging nothing, if a row
-    breaks a constraint.
+def _winning_claims(claims: DataFrame) -> DataFrame:
+    """Of (statement_id, _email), the claims of the statements that no earlier winner shares an email with.
+
+    A statement that loses frees its other emails for later ones, so verdicts depend on each other in
+    chains. In each pass the statements that come first for all their emails win, and their rivals lose.
     """
-    absent = {field.name: F.lit(None).cast(field.type) for field in table.fields if field.name not in batch.columns}
-    typed = constraints.convert_text(batch.withColumns(absent), table)
-    only_for_order = (name for name in order if name not in table.columns)
-    typed = materialise(typed.select("typed.*", "failed_columns", *only_for_order))
+    won = []
+    while True:
+        firsts = claims.groupBy("_email").agg(F.min("statement_id").alias("first"), F.count("*").alias("rivals"))
+        contested = materialise(join_summary(claims, firsts.where(F.col("rivals") > 1), "_email", "inner"))
+        if contested.count() <= MAX_LOCAL_CLAIMS:
+            return union_all([*won, claims.join(_losers_in_order(contested), "statement_id", "left_anti")])
+        waiting = contested.where(F.col("first") < F.col("statement_id")).select("statement_id").distinct()
+        won.append(materialise(join_summary(claims, waiting, "statement_id", "left_anti")))
+        decided = rows_named_by(claims, won[-1], "_email").select("statement_id").distinct()
+        claims = materialise(join_summary(claims, decided, "statement_id", "left_anti"))
+
+
+def _losers_in_order(contested: DataFrame) -> DataFrame:
+    taken, losers = set(), []
+    claims = sorted(contested.select("statement_id", "_email").collect(), key=itemgetter(0))
+    for statement_id, own in groupby(claims, itemgetter(0)):
+        emails = {email for _, email in own}
+        if emails & taken:
+            losers.append(statement_id)
+        else:
+            taken |= emails
+    listed = F.from_json(F.lit(str(losers)), "array<bigint>")
+    return contested.sparkSession.range(1).select(F.explode(listed).alias("statement_id"))
+
+
+def _append_accepted(store: Store, table: Table, judged: DataFrame, order: Sequence[str], policy: Policy) -> DataFrame:
+    """Key and stage the rows of the accepted statements. Returns all rows, with a null key if refused."""
     derived = {LOANS: overdue_columns(policy), FINES: {"outstanding_balance": balance()}}.get(table, {})
-    keyed = assign_keys(typed.withColumns(derived), table.key, order, store.last_key(table))
+    typed = judged.select("typed.*", "fault", "accepted", *(name for name in order if name not in table.columns))
+    keyed = assign_keys(typed.withColumns(derived), table.key, order, store.last_key(table), F.col("accepted"))
     rows = materialise(keyed.rows)
-    for problem, findings in _violations(store, table, rows):
-        if finding := findings.first():
-            raise InsertRefused(f"cannot insert into {table.name}, as {problem}: {finding.asDict()}")
-    store.append(table, rows, keyed.last_key)
-    return rows.select(table.columns)
+    store.append(table, rows.where("accepted"), keyed.last_key)
+    return rows
+
+
+def insert_statements(store: Store, table: Table, rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> None:
+    """Stage the faultless statements among rows that the store hasn't seen, keyed by statement_id and insert_id."""
+    ledger = inserts_into(table)
+    if (calls := ledger.new_calls(store, rows)) is None:
+        return
+    judged = materialise(judge_statements(store, table, calls))
+    keyed = _append_accepted(store, table, judged, ["statement_id", "insert_id"], policy)
+    new_key = F.col(table.key).alias("new_key")
+    ledger.record(store, keyed.select("insert_id", "statement_id", "fault", "accepted", new_key))
+    refused = judged.where(~F.col("accepted")).withColumn("outcome", F.coalesce("fault", F.lit("statement_refused")))
+    ledger.refuse(store, refused, [name for name in rows.columns if name not in ("password_hash", "salt")])
+
+
+def insert_batch(
+    store: Store, table: Table, batch: DataFrame, order: Sequence[str], policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Stage a batch as one statement, keyed by its ``order`` columns, and return its rows as they will be stored.
+
+    Raises InsertRefused, staging nothing, if a row breaks a constraint.
+    """
+    judged = materialise(judge_statements(store, table, batch.withColumn("statement_id", F.lit(1).cast(KEY))))
+    if faulty := judged.where(F.isnotnull("fault")).select("fault", *order).first():
+        raise InsertRefused(f"cannot insert into {table.name}, as {_FAULTS[faulty.fault]}: {faulty.asDict()}")
+    return _append_accepted(store, table, judged, order, policy).select(table.columns)
+
+
+def insert_all(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Run the direct insert statements for all five tables; one broken constraint refuses a statement whole."""
+    store = Store(spark, data_dir, store_dir)
+    people, items, loans, fines = store.read_all(*DIRECT_INSERTS)
+    former = people.where("to_archive").select("insert_id", "statement_id", *ARCHIVE.columns[1:])
+    parents = {MEMBERS: people.where(~F.col("to_archive")).drop("to_archive"), ARCHIVE: former, CATALOGUE: items}
+    # Parents go first, so that a row can name one that this run inserts.
+    for tables in (parents, {LOANS: loans}, {FINES: fines}):
+        map_concurrently(spark, lambda target: insert_statements(store, *target, policy), tables.items())
+    store.publish()
+    return union_all(
+        store.read(inserts_into(table).outcomes).select(F.lit(table.name).alias("table_name"), "*")
+        for table in STORED_TABLES
+    )

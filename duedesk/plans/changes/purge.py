@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duedesk.functions.columns import zero_if_null
 from duedesk.functions.fines import balance, is_open, money_sum
 from duedesk.functions.text import folded
-from duedesk.operators.joins import union_all
+from duedesk.operators.joins import join_summary, union_all
 from duedesk.plans.changes.deletions import PERSONAL_COLUMNS, append_to_archive, remove_loans_and_fines
 from duedesk.policy import DEFAULT_POLICY, Policy
-from duedesk.schemas import ARCHIVE, FINES, LOANS, MEMBERS
+from duedesk.schemas import ARCHIVE, FINES, KEY, LOANS, MEMBERS
 from duedesk.sources.scratch import materialise
 from duedesk.sources.store import Store
 from duedesk.sources.tables import read_tables
 
+# One row per statement of ``delete_members_where`` and member that it matched, with the ``script`` it is part of.
+STATEMENT_OUTCOMES = "delete_statement_outcomes"
+
+# A namesake's accounts, then all ended memberships, then those of them whose email the archive can take.
+CLEAR_OUT = (
+    "lower(rtrim(last_name)) = 'quonorva'",
+    "membership_end_date < today",
+    "membership_end_date < today AND email_address IS NOT NULL AND NOT email_archived",
+)
+
 
 class DeleteRefused(RuntimeError):
     """One of the members cannot be deleted, so none is."""
@@ -82,6 +95,65 @@ def delete_all(store: Store, chosen: DataFrame, cascade: bool) -> DataFrame:
     return append_to_archive(store, chosen, "member_id").select("member_id", "archive_id")
 
 
+def members_where(members: DataFrame, archive: DataFrame, condition: Column | str, policy: Policy) -> DataFrame:
+    """The members who meet a condition on their columns, on ``today`` and on whether their ``email_archived`` is."""
+    emails = archive.select(folded("email_address").alias("_email"), F.lit(True).alias("_archived")).distinct()
+    joined = join_summary(members.withColumn("_email", folded("email_address")), emails, "_email")
+    described = joined.withColumns({"today": F.lit(policy.today), "email_archived": F.isnotnull("_archived")})
+    return described.where(condition).select(members.columns)
+
+
+def delete_where(store: Store, condition: Column | str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Stage a cascading delete of ``members_where``, whatever they hold or owe, unless one can't be archived.
+
+    Returns (member_id, outcome, loans_removed, fines_removed, archive_id) for each of them. Either all
+    are 'deleted', or some have an 'archive_conflict' and the others are 'rolled_back'.
+    """
+    members, archive = store.read_all(MEMBERS, ARCHIVE)
+    chosen = materialise(members_where(members, archive, condition, policy).select("member_id", *PERSONAL_COLUMNS))
+    judged = materialise(with_archive_conflicts(chosen, archive))
+    counts = {"loans_removed": LOANS, "fines_removed": FINES}
+    (is_blocked,) = judged.agg(F.bool_or("blocks_delete")).first()
+    # Null means that nobody matched.
+    if is_blocked is not False:
+        outcome = F.when(F.col("blocks_delete"), "archive_conflict").otherwise("rolled_back").alias("outcome")
+        nothing = (F.lit(0).cast(KEY).alias(name) for name in counts)
+        return judged.select("member_id", outcome, *nothing, F.lit(None).cast(KEY).alias("archive_id"))
+
+    removed = remove_loans_and_fines(store, chosen.select("member_id")).groupBy("member_id").agg(
+        F.lit("deleted").alias("outcome"),
+        *(F.count_if(F.col("table_name") == table.name).alias(name) for name, table in counts.items()),
+    )
+    store.remove(MEMBERS, chosen.select("member_id"))
+    return removed.join(append_to_archive(store, chosen, "member_id").select("member_id", "archive_id"), "member_id")
+
+
+def delete_members_where(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    conditions: Sequence[str] = CLEAR_OUT,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """For each SQL condition in turn, delete all members who meet it, with their loans and fines, or none.
+
+    Each statement is published on its own. A run with the same conditions on the same day resumes
+    after the last that was.
+    """
+    if not conditions:
+        raise ValueError("give at least one condition")
+    store = Store(spark, data_dir, store_dir)
+    script = sha256(repr((policy.today, *conditions)).encode()).hexdigest()[:16]
+    mark = f"delete_script_{script}"
+    for number in range(store.progress.get(mark, 0) + 1, len(conditions) + 1):
+        outcomes = delete_where(store, conditions[number - 1], policy)
+        place = F.lit(script).alias("script"), F.lit(number).alias("statement_number")
+        store.append(STATEMENT_OUTCOMES, outcomes.select(*place, "*"))
+        store.progress[mark] = number
+        store.publish()
+    return store.read(STATEMENT_OUTCOMES).where(F.col("script") == script).drop("script")
+
+
 def purge_impact_report(
     spark: SparkSession, data_dir: str, condition: Column | str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

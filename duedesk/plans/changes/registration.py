@@ -9,7 +9,7 @@ from duedesk.functions.credentials import as_hex, new_salt, salted_hash, unsalte
 from duedesk.functions.text import folded, malformed_email
 from duedesk.operators.constraints import cut_to_widths, lacks_required
 from duedesk.operators.ranking import first_claims
-from duedesk.plans.changes.deletions import archive_members, remove_archived_members
+from duedesk.plans.changes.deletions import archive_members, cascade_archived_members
 from duedesk.plans.changes.ledger import ACCEPTED, Ledger, append_accepted, is_accepted
 from duedesk.schemas import APPLICATIONS, MEMBER_CHANGES, MEMBERS
 from duedesk.sources.scratch import materialise
@@ -76,12 +76,11 @@ def register_members(spark: SparkSession, data_dir: str, store_dir: str | None =
 def register_after_delete(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Register applicants in a later run than the deletions, without reusing a deleted member's key.
 
-    A deleted member's email is free again. Their loans and fines stay until ``cascade_delete`` runs
-    on the same store.
+    The deletions cascade to loans and fines, and a deleted member's email is free again.
     """
     deleting = Store(spark, data_dir, store_dir)
     archive_members(deleting, deleting.read(MEMBER_CHANGES))
-    remove_archived_members(deleting)
+    cascade_archived_members(deleting)
     deleting.publish()
 
     registering = Store(spark, data_dir, deleting.store_dir)
