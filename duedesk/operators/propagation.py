@@ -1,4 +1,4 @@
-"""Passing scores and labels along the edges of a graph."""
+"""Passing scores along the edges of a graph."""
 
 from __future__ import annotations
 
@@ -60,18 +60,3 @@ def _spread(scores: DataFrame, route: DataFrame, source: str, target: str, lanes
         .groupBy(target)
         .agg(F.count("*").alias("degree"), (1 - damping + damping * F.sum("share")).alias("score"))
     )
-
-
-def majority_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """(node, label, affinity): the label with the most weight among each node's labelled neighbours.
-
-    ``edges`` is (node, neighbour, weight), with whole-number weights so that ties are exact; they go
-    to the lowest label. ``affinity`` is the winning label's share of the weight.
-    """
-    voters = labels.select(F.col("node").alias("neighbour"), "label")
-    heard = join_summary(edges, voters, "neighbour", "inner")
-    votes = heard.groupBy("node", "label").agg(F.sum("weight").alias("votes"))
-    return votes.groupBy("node").agg(
-        F.min_by("label", F.struct(-F.col("votes"), "label")).alias("label"),
-        (F.max("votes") / F.sum("votes")).alias("affinity"),
-    )

@@ -23,13 +23,6 @@ def co_borrowed(borrowed: DataFrame, min_shared: int) -> DataFrame:
     return overlapping_sets(borrowers, min_shared).toDF("item_a", "item_b", "shared_borrowers", "similarity")
 
 
-def item_neighbours(borrowed: DataFrame, min_shared: int) -> DataFrame:
-    """(item_id, neighbour, shared_borrowers, similarity): each co-borrowed pair, seen from both items."""
-    ends = (("item_a", "item_b"), ("item_b", "item_a"))
-    both_ways = F.array(*(F.struct(F.col(one).alias("item_id"), F.col(two).alias("neighbour")) for one, two in ends))
-    return co_borrowed(borrowed, min_shared).select(F.inline(both_ways), "shared_borrowers", "similarity")
-
-
 def items_borrowed_together(spark: SparkSession, data_dir: str, min_shared: int = 5) -> DataFrame:
     """Members who borrowed this also borrowed that: the item pairs with several borrowers in common."""
     return co_borrowed(borrowings(read_table(spark, data_dir, LOANS)), min_shared)

@@ -1,9 +1,8 @@
 """Communities of items and members with shared reading interests.
 
-Most single loans say little: everybody borrows something outside their interests, and an institution
-borrows everything. So the communities are found among the items that several members borrowed
-together, by label propagation (Raghavan, Albert and Kumara, 2007). Members then join the community
-that most of their items are in, and finally every item that of most of its borrowers.
+Most single loans say little: everybody borrows something outside their interests, an institution
+borrows everything, and some items are borrowed by all. So a community is a set of members and items
+with more loans among them than their numbers of loans would give by chance.
 """
 
 from __future__ import annotations
@@ -11,75 +10,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duedesk.operators.joins import join_summary
-from duedesk.operators.propagation import majority_labels
-from duedesk.plans.readership.borrowing import borrowings, item_neighbours
+from duedesk.operators.joins import join_in_lanes, union_all
+from duedesk.operators.modularity import bipartite_communities
+from duedesk.plans.readership.borrowing import borrowings
 from duedesk.schemas import CATALOGUE, LOANS
 from duedesk.sources.scratch import materialise
 from duedesk.sources.tables import read_tables
 
-# A catch-all item shares borrowers with everything, but too few of its own to show a common interest.
-MIN_SIMILARITY = 0.05
 
-# Similarities become whole-number weights of this resolution.
-_WEIGHT_SCALE = 1_000_000
-
-
-def core_item_labels(borrowed: DataFrame, min_shared: int, passes: int) -> DataFrame:
-    """(node, label) for the items that have a co-borrowed neighbour."""
-    weight = F.ceil(F.col("similarity") * _WEIGHT_SCALE).alias("weight")
-    neighbours = item_neighbours(borrowed, min_shared).where(F.col("similarity") >= MIN_SIMILARITY)
-    edges = materialise(neighbours.select(F.col("item_id").alias("node"), "neighbour", weight))
-    # Two items that are each other's closest start with one label, or they would swap labels for ever.
-    closest = F.max_by("neighbour", F.struct("weight", "neighbour"))
-    labels = edges.groupBy("node").agg(F.least("node", closest).alias("label"))
-    for _ in range(passes):
-        labels = majority_labels(edges, labels)
-    return labels
-
-
-def find_communities(loans: DataFrame, catalogue: DataFrame, min_shared: int, passes: int) -> DataFrame:
-    """One row per member and item that has a loan.
+def find_communities(loans: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """One row per member and item that has a loan, each in exactly one community.
 
     ``affinity`` is the share of its ties that lead into its community, and ``leading_title`` is the
-    community's most widely borrowed title. The community is null where nothing ties a node to one.
+    community's most widely borrowed title.
     """
-    borrowed = borrowings(loans)
-
-    def ties(node: str, neighbour: str) -> DataFrame:
-        return borrowed.select(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"), F.lit(1).alias("weight"))
-
-    def placed(kind: str, edges: DataFrame, labels: DataFrame) -> DataFrame:
-        nodes = edges.groupBy("node").agg(F.lit(kind).alias("node_kind"), F.count("*").alias("degree"))
-        return nodes.join(labels, "node", "left")
-
-    member_ties, item_ties = ties("member_id", "item_id"), ties("item_id", "member_id")
-    members = materialise(majority_labels(member_ties, core_item_labels(borrowed, min_shared, passes)))
-    items = majority_labels(item_ties, members)
-    titles = catalogue.select(F.col("item_id").alias("node"), "item_title")
+    members, items = bipartite_communities(borrowings(loans), "member_id", "item_id")
+    sides = {"member": members, "item": items.join(catalogue.select("item_id", "item_title"), "item_id", "left")}
     nodes = materialise(
-        placed("item", item_ties, items)
-        .join(titles, "node", "left")
-        .unionByName(placed("member", member_ties, members), allowMissingColumns=True)
+        union_all(
+            side.withColumnRenamed(f"{kind}_id", "node_id").withColumn("node_kind", F.lit(kind))
+            for kind, side in sides.items()
+        )
     )
-
-    popularity = F.when(F.isnotnull("item_title"), F.struct(-F.col("degree"), "node"))
+    popularity = F.when(F.isnotnull("item_title"), F.struct(-F.col("degree"), "node_id"))
     communities = nodes.groupBy("label").agg(
+        F.count("*").alias("nodes"),
         F.count_if(F.col("node_kind") == "member").alias("community_members"),
         F.count_if(F.col("node_kind") == "item").alias("community_items"),
         F.min_by("item_title", popularity).alias("leading_title"),
     )
-    return join_summary(nodes, communities, "label").select(
+    return join_in_lanes(nodes, communities, "label", "nodes", "node_id").select(
         "node_kind",
-        F.col("node").alias("node_id"),
+        "node_id",
         F.col("label").alias("community_id"),
-        "affinity",
+        (F.col("ties") / F.col("degree")).alias("affinity"),
         "community_members",
         "community_items",
         "leading_title",
     )
 
 
-def reading_communities(spark: SparkSession, data_dir: str, min_shared: int = 4, passes: int = 3) -> DataFrame:
+def reading_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find communities of members and items with shared reading interests, since the catalogue has no subjects."""
-    return find_communities(*read_tables(spark, data_dir, LOANS, CATALOGUE), min_shared, passes)
+    return find_communities(*read_tables(spark, data_dir, LOANS, CATALOGUE))

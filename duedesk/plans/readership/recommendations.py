@@ -1,7 +1,8 @@
-"""Item-based recommendations (Deshpande and Karypis, 2004), filled up with the most borrowed items.
+"""Recommendations from a member's reading community, filled up with the most borrowed items.
 
-A member is offered the items most often borrowed together with theirs. The work is linear in the
-loans, whereas scoring a factor model would multiply every member with every item.
+A member is offered what most others in their community have borrowed. The work is linear in the
+loans, whereas item neighbourhoods need pairs of items, and scoring a factor model would multiply
+every member with every item.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 
 from duedesk.operators.identity import assign_keys
 from duedesk.operators.joins import union_all
+from duedesk.operators.modularity import bipartite_communities
 from duedesk.operators.ranking import top_per_group
-from duedesk.plans.readership.borrowing import borrowings, item_neighbours
+from duedesk.operators.running import total, with_running
+from duedesk.plans.readership.borrowing import borrowings
 from duedesk.schemas import CATALOGUE, LOANS
 from duedesk.session import run_concurrently, shuffle_partitions
 from duedesk.sources.scratch import materialise
@@ -23,10 +26,6 @@ from duedesk.sources.store import Store
 RECOMMENDATIONS = "item_recommendations"
 QUALITY = "item_recommendations_quality"
 
-# The model: each item's closest neighbours among the items with enough borrowers in common.
-MIN_SHARED_BORROWERS = 4
-NEIGHBOURS = 20
-
 _PAIR = ["member_id", "item_id"]
 _RANKS_PER_ROW = 1000
 
@@ -37,37 +36,37 @@ def _best(offers: DataFrame, count: int) -> DataFrame:
     )
 
 
-def neighbour_picks(borrowed: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
-    """Each member's best unborrowed items, scored by the borrowers they share with the member's own."""
-    stocked = catalogue.select(F.col("item_id").alias("neighbour"))
-    neighbours = item_neighbours(borrowed, MIN_SHARED_BORROWERS).join(stocked, "neighbour", "left_semi")
-    model = materialise(top_per_group(neighbours, ["item_id"], [F.desc("shared_borrowers"), "neighbour"], NEIGHBOURS))
-    offers = (
-        borrowed.join(model, "item_id")
-        .groupBy("member_id", F.col("neighbour").alias("item_id"))
-        .agg(F.sum("shared_borrowers").cast("double").alias("score"))
+def _ranks_to_try(members: DataFrame, count: int) -> DataFrame:
+    """Each member, who has a ``degree``, once per ``rank`` of a list that could be among their picks.
+
+    A member who has borrowed n items finds ``count`` others among the first n + ``count``. The ranks
+    are listed in short runs, which spreads a bulk borrower's over tasks.
+    """
+    first, last = F.col("first_rank"), F.col("degree") + count
+    return (
+        members.withColumn("first_rank", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
+        .repartition(shuffle_partitions(members.sparkSession), "member_id", "first_rank")
+        .withColumn("rank", F.explode(F.sequence(first, F.least(first + (_RANKS_PER_ROW - 1), last))))
     )
-    return _best(offers.join(borrowed, _PAIR, "left_anti"), count)
 
 
-def popular_picks(borrowed: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
-    """Each member's unborrowed items with the most borrowers, with scores of at most 1.
+def community_picks(borrowed: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
+    """Each member's unborrowed items with the most borrowers in their community; the score is that number plus 1."""
+    members, _ = bipartite_communities(borrowed, "member_id", "item_id")
+    stocked = borrowed.join(catalogue, "item_id", "left_semi").join(members, "member_id")
+    demand = materialise(stocked.groupBy("label", "item_id").agg((-F.count("*")).alias("fewer_borrowers")))
+    rankings = with_running(demand, "label", ["fewer_borrowers", "item_id"], rank=total(F.lit(1)))
+    offers = _ranks_to_try(members, count).join(rankings.hint("merge"), ["label", "rank"])
+    return _best(offers.withColumn("score", 1.0 - F.col("fewer_borrowers")).join(borrowed, _PAIR, "left_anti"), count)
 
-    A member who has borrowed n items finds ``count`` others among the first n + ``count``, so only
-    those ranks are tried. They are listed in short runs, which spreads a bulk borrower's over tasks.
-    """
+
+def popular_picks(borrowed: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
+    """Each member's unborrowed items with the most borrowers, with scores of at most 1."""
     demand = catalogue.select("item_id").join(borrowed.groupBy("item_id").count(), "item_id", "left")
     demand = materialise(demand.select("item_id", (-F.coalesce("count", F.lit(0))).alias("fewer_borrowers")))
     ranking = assign_keys(demand, "rank", ["fewer_borrowers", "item_id"]).rows
-    first, last = F.col("first_rank"), F.col("last_rank")
-    ranks_to_try = (
-        borrowed.groupBy("member_id")
-        .agg((F.count("*") + count).alias("last_rank"))
-        .withColumn("first_rank", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
-        .repartition(shuffle_partitions(borrowed.sparkSession), "member_id", "first_rank")
-        .select("member_id", F.explode(F.sequence(first, F.least(first + (_RANKS_PER_ROW - 1), last))).alias("rank"))
-    )
-    offers = ranks_to_try.join(ranking.hint("merge"), "rank").withColumn("score", 1 / F.col("rank"))
+    members = borrowed.groupBy("member_id").agg(F.count("*").alias("degree"))
+    offers = _ranks_to_try(members, count).join(ranking.hint("merge"), "rank").withColumn("score", 1 / F.col("rank"))
     return _best(offers.join(borrowed, _PAIR, "left_anti"), count)
 
 
@@ -103,7 +102,7 @@ def item_recommendations(
     borrowed = borrowings(loans.where(is_earlier))
     personal, popular = run_concurrently(
         spark,
-        lambda: materialise(neighbour_picks(borrowed, catalogue, count)),
+        lambda: materialise(community_picks(borrowed, catalogue, count)),
         lambda: materialise(popular_picks(borrowed, catalogue, count)),
     )
     store.replace(RECOMMENDATIONS, _best(personal.unionByName(popular.join(personal, _PAIR, "left_anti")), count))
