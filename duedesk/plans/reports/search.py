@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duedesk.functions.columns import zero_if_null
-from duedesk.functions.patterns import longest_literal, search_pattern, search_regex
+from duedesk.functions.patterns import PATTERN_LENGTH, longest_literal, search_pattern, search_regex
 from duedesk.operators.joins import join_summary
 from duedesk.operators.ranking import top_per_group
 from duedesk.plans.reports.requests import requests_of_kind
@@ -39,38 +39,77 @@ def _anchors_in(title: str) -> Column:
     return F.array_distinct(F.concat(grams, F.split(title, ""), F.array(F.lit(""))))
 
 
-def match_patterns(patterns: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """One row per pattern and matching item. ``patterns`` has one row per ``pattern`` with its ``regex``.
+def _lanes(spark: SparkSession) -> Column:
+    """Most titles hold a given letter, so the patterns under a short anchor are copied into several lanes."""
+    return F.when(F.length("anchor") < _GRAM_LENGTH, shuffle_partitions(spark)).otherwise(1)
+
+
+def anchored_patterns(patterns: DataFrame) -> DataFrame:
+    """Add to (pattern, regex) its longest ``literal`` and the ``anchor`` under which it meets titles."""
+    with_literal = patterns.withColumn("literal", longest_literal(F.col("pattern")))
+    return with_literal.withColumn("anchor", _anchor(F.col("literal")))
+
+
+def match_patterns(anchored: DataFrame, catalogue: DataFrame, only_if: Column | bool = True) -> DataFrame:
+    """(pattern, item_id, year_of_publication) for each of the ``anchored_patterns`` and each matching item.
 
     Patterns meet titles in an equi-join on a piece of text that every match must contain, so a title
-    is tested only against the patterns that share a piece with it. Only a pattern made of nothing
-    but wildcards has to see every title.
+    is tested only against the patterns that share a piece with it. Only a pattern without a literal
+    character has to see every title.
     """
-    anchored = patterns.withColumn("literal", longest_literal(F.col("pattern")))
-    anchored = materialise(anchored.withColumn("anchor", _anchor(F.col("literal"))))
+    spark = catalogue.sparkSession
+    asking = anchored.withColumn("lane", F.explode(F.sequence(F.lit(0), _lanes(spark) - 1)))
     titles = (
-        catalogue.select("item_id", "item_title", "year_of_publication")
+        catalogue.select("item_id", F.lower("item_title").alias("title"), "year_of_publication")
         # A title fans out into dozens of anchors, so the scan's own split would be too coarse.
-        .repartition(shuffle_partitions(catalogue.sparkSession), "item_id")
-        .withColumn("title", F.lower("item_title"))
+        .repartition(shuffle_partitions(spark), "item_id")
         .withColumn("anchor", F.explode(_anchors_in("title")))
+        .withColumn("lane", F.pmod(F.hash("item_id"), _lanes(spark)))
     )
     is_plain = F.col("pattern") == F.col("literal")
-    matches = F.contains("title", "literal") & (is_plain | F.rlike("title", "regex"))
-    found = titles.join(anchored, "anchor").where(matches)
-    return found.select("pattern", "item_id", "item_title", "year_of_publication")
+    matches = F.lit(only_if) & F.contains("title", "literal") & (is_plain | F.rlike("title", "regex"))
+    return titles.join(asking, ["anchor", "lane"]).where(matches).select("pattern", "item_id", "year_of_publication")
+
+
+def _answers_by_text(patterns: DataFrame, catalogue: DataFrame, shown: int) -> DataFrame:
+    """One pass counts matches by year; the next ranks only those of the years that the newest reach back to.
+
+    Both shrink the matches in the task that finds them, so the matches are never written or shuffled.
+    """
+    anchored, year = materialise(anchored_patterns(patterns)), F.col("year_of_publication")
+    yearly = match_patterns(anchored, catalogue).groupBy("pattern", year).count()
+    newer = F.sum("count").over(Window.partitionBy("pattern").orderBy(year.desc())) - F.col("count")
+    counts = yearly.withColumn("reached", F.when(newer < shown, year)).groupBy("pattern")
+    counts = materialise(counts.agg(F.sum("count").alias("match_count"), F.min("reached").alias("since")))
+    recent = match_patterns(materialise(anchored.join(counts, "pattern")), catalogue, year >= F.col("since"))
+    return top_per_group(recent, ["pattern"], _newest_first(), shown).join(counts.drop("since"), "pattern")
+
+
+def _answers_by_length(patterns: DataFrame, catalogue: DataFrame, shown: int) -> DataFrame:
+    """A pattern of nothing but ``%`` and ``_`` matches every title with a character for each ``_``."""
+    length = F.least(F.length(F.lower("item_title")), F.lit(PATTERN_LENGTH)).alias("length")
+    titles = catalogue.select("item_id", "year_of_publication", length)
+    satisfied = F.explode(F.sequence(F.lit(0), "length")).alias("needs")
+    counts = titles.groupBy("length").count().select("count", satisfied).groupBy("needs").agg(F.sum("count"))
+    newest = top_per_group(titles, ["length"], _newest_first(), shown)
+    offered = newest.select("item_id", "year_of_publication", satisfied)
+    ranked = top_per_group(offered, ["needs"], _newest_first(), shown)
+    answers = ranked.join(counts.toDF("needs", "match_count"), "needs")
+    asked = patterns.select("pattern", F.length(F.translate("pattern", "%", "")).alias("needs"))
+    return join_summary(asked, answers, "needs", "inner").drop("needs")
 
 
 def answer_searches(searches: DataFrame, catalogue: DataFrame, shown: int) -> DataFrame:
     """The match count and newest matches of each different ``search_text``; place 0 if there are none."""
     texts = searches.select("search_text").dropna().distinct().withColumn("pattern", search_pattern("search_text"))
     patterns = texts.select("pattern", search_regex("search_text").alias("regex")).distinct()
-    matches = materialise(match_patterns(patterns, catalogue))
-    # Both summaries shrink the matches in the task that reads them, so the matches are never shuffled.
-    counts = matches.groupBy("pattern").agg(F.count("*").alias("match_count"))
-    answers = top_per_group(matches, ["pattern"], _newest_first(), shown).join(counts, "pattern")
+    only_wildcards = F.translate("pattern", "%_", "") == ""
+    answers = _answers_by_text(patterns.where(~only_wildcards), catalogue, shown).unionByName(
+        _answers_by_length(patterns.where(only_wildcards), catalogue, shown)
+    )
+    titled = materialise(answers).join(catalogue.select("item_id", "item_title"), "item_id")
     return (
-        join_summary(texts, answers, "pattern")
+        join_summary(texts, titled, "pattern")
         .withColumns(zero_if_null("place", "match_count"))
         .select("search_text", "place", "match_count", "item_id", "item_title", "year_of_publication")
     )
