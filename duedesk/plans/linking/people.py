@@ -1,9 +1,8 @@
 """Recognising one person across members, the archive and applications, despite typos and changes.
 
-Two records match if they agree on one of the match keys below. Each key holds enough to tell the
-people of one household apart, and each leaves out what may have changed or been mistyped. Since equal
-keys *are* the definition of a match, the records of a key need not be compared in pairs: tying each
-to one of them connects the same people, however many records share the key.
+Records that agree on one of the match keys below are candidates. Each key leaves out what may have
+changed or been mistyped, and ties its records to one of them instead of pairing them all. Every
+candidate link is then scored on all details, and only those whose score passes make a person.
 """
 
 from __future__ import annotations
@@ -20,10 +19,14 @@ from duedesk.schemas import APPLICATIONS, ARCHIVE, MEMBERS, TEXT, Table
 from duedesk.sources.scratch import materialise
 from duedesk.sources.tables import read_tables
 
-# Each match key: the details that must be equal, and the name, if any, that may have a typo.
+# Each match key: the details that must be equal, and the detail, if any, that may have a typo.
 MATCH_KEYS = (
     (("first", "born"), "last"),
     (("last", "born"), "first"),
+    (("first", "last", "phone"), "born"),
+    (("first", "last", "address"), "born"),
+    (("first", "last", "phone", "born_either_way"), None),
+    (("first", "last", "address", "born_either_way"), None),
     (("first", "born", "phone"), None),
     (("first", "born", "address"), None),
     (("email", "born"), None),
@@ -35,18 +38,19 @@ MATCH_KEYS = (
 EVIDENCE = {
     "first": (7.0, -6.0),
     "last": (8.0, -3.0),
-    "born": (13.0, -7.0),
+    "born": (13.0, -10.0),
     "email": (16.0, -1.0),
     "phone": (6.0, -1.0),
     "address": (6.0, -1.0),
 }
+# The evidence of a detail that differs by a slip. Many first names are a slip apart, like Maria and Mario.
+SLIP_EVIDENCE = {"first": -1.5, "last": 5.5, "born": 6.0}
 # The evidence at which one person is as likely as two.
 EVEN_ODDS = 18.0
 
 # A shorter name must be spelt alike: Jon and Jan are different people.
 _MIN_LENGTH_FOR_TYPO = 4
 _MAX_TYPO_EDITS = 2
-_TYPO_DISCOUNT = 0.7
 
 
 def _bare(text: Column | str) -> Column:
@@ -54,6 +58,12 @@ def _bare(text: Column | str) -> Column:
     return F.nullif(F.regexp_replace(F.lower(text), r"[^\p{L}\p{Nd}]+", ""), F.lit(""))
 
 
+def _either_way(day: str) -> Column:
+    """The digits of a date in a form that doesn't change when its day and month are swapped."""
+    parts = F.month(day), F.dayofmonth(day)
+    return (F.year(day) * 10_000 + F.least(*parts) * 100 + F.greatest(*parts)).cast(TEXT)
+
+
 def person_records(rows: DataFrame, table: Table) -> DataFrame:
     """The comparable details of each row, under a ``node`` that names its table and key."""
     return rows.select(
@@ -61,6 +71,7 @@ def person_records(rows: DataFrame, table: Table) -> DataFrame:
         _bare("first_name").alias("first"),
         _bare("last_name").alias("last"),
         F.col("date_of_birth").cast(TEXT).alias("born"),
+        _either_way("date_of_birth").alias("born_either_way"),
         F.when(~malformed_email("email_address"), F.lower(F.trim("email_address"))).alias("email"),
         phone_key("telephone_number").alias("phone"),
         _bare(F.concat("address_line1", "postcode")).alias("address"),
@@ -98,42 +109,51 @@ def _evidence(detail: str) -> Column:
     agreeing, differing = EVIDENCE[detail]
     ours, theirs = F.col("details_a")[detail], F.col("details_b")[detail]
     evidence = F.when(ours.isNull() | theirs.isNull(), 0.0).when(ours == theirs, agreeing)
-    if detail in ("first", "last"):
-        evidence = evidence.when(F.levenshtein(ours, theirs, _MAX_TYPO_EDITS) > 0, agreeing * _TYPO_DISCOUNT)
+    if detail == "born":
+        swapped = F.col("details_a.born_either_way") == F.col("details_b.born_either_way")
+        evidence = evidence.when(swapped | (F.levenshtein(ours, theirs, 1) > 0), SLIP_EVIDENCE[detail])
+    elif detail in SLIP_EVIDENCE:
+        evidence = evidence.when(F.levenshtein(ours, theirs, _MAX_TYPO_EDITS) > 0, SLIP_EVIDENCE[detail])
     return evidence.otherwise(differing)
 
 
-def _best_links(links: DataFrame, records: DataFrame) -> DataFrame:
-    """(node, score, partner, agreeing) of each linked record's most convincing link."""
+def _scored(links: DataFrame, records: DataFrame) -> DataFrame:
+    """(a, b, score, agreeing) for each link."""
+    details = F.struct(*EVIDENCE, "born_either_way")
     for end in ("a", "b"):
-        links = links.join(records.select(F.col("node").alias(end), F.struct(*EVIDENCE).alias(f"details_{end}")), end)
+        links = links.join(records.select(F.col("node").alias(end), details.alias(f"details_{end}")), end)
     score = 1 / (1 + F.pow(2.0, EVEN_ODDS - sum(map(_evidence, EVIDENCE))))
     ours, theirs = F.col("details_a"), F.col("details_b")
     agreeing = F.concat_ws(",", *(F.when(ours[name] == theirs[name], name) for name in EVIDENCE))
+    return links.select("a", "b", score.alias("score"), agreeing.alias("agreeing"))
+
+
+def _best_links(links: DataFrame) -> DataFrame:
+    """(node, score, partner, agreeing) of each linked record's most convincing link."""
     both_ways = F.array(*(F.struct(F.col(one).alias("node"), F.col(two).alias("partner")) for one, two in ("ab", "ba")))
     return (
-        links.select(score.alias("score"), agreeing.alias("agreeing"), F.inline(both_ways))
+        links.select("score", "agreeing", F.inline(both_ways))
         .groupBy("node")
         .agg(F.max(F.struct("score", "partner", "agreeing")).alias("best"))
         .select("node", "best.*")
     )
 
 
-def match_people(records: DataFrame) -> DataFrame:
+def match_people(records: DataFrame, min_score: float) -> DataFrame:
     """One row per record that matches another, from ``person_records`` of one or more tables.
 
     ``person_source`` and ``person_id`` name the first record of the person, and ``person_records``
-    counts theirs. ``match_score``, from 0 to 1, says how convincing the link to the matched record
-    is, and ``agreeing_details`` what the two have in common.
+    counts theirs. ``match_score``, above ``min_score`` and below 1, says how convincing the link to
+    the matched record is, and ``agreeing_details`` what the two have in common.
     """
     records = materialise(records)
-    keys = materialise(_match_keys(records))
-    links = materialise(star_edges(keys, ["kind", "value"]).distinct())
+    candidates = materialise(star_edges(materialise(_match_keys(records)), ["kind", "value"]).distinct())
+    links = materialise(_scored(candidates, records).where(F.col("score") > min_score))
     roots = materialise(component_roots(links))
     people = roots.groupBy("root").agg(F.min("node").alias("person"), F.count("*").alias("person_records"))
     return (
         join_summary(roots, people, "root")
-        .join(_best_links(links, records), "node")
+        .join(_best_links(links), "node")
         .select(
             "node.source",
             "node.record_id",
@@ -148,8 +168,9 @@ def match_people(records: DataFrame) -> DataFrame:
     )
 
 
-def fuzzy_member_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuzzy_member_matching(spark: SparkSession, data_dir: str, min_score: float = 0.5) -> DataFrame:
     """Score which current, archived and applying people are the same despite typos, changed names and moves."""
     members, archive, applications = read_tables(spark, data_dir, MEMBERS, ARCHIVE, APPLICATIONS)
     applicants = person_records(applications, APPLICATIONS).distinct()
-    return match_people(union_all([person_records(members, MEMBERS), person_records(archive, ARCHIVE), applicants]))
+    records = union_all([person_records(members, MEMBERS), person_records(archive, ARCHIVE), applicants])
+    return match_people(records, min_score)
