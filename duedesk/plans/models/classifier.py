@@ -7,6 +7,7 @@ held-out cases are used only to report quality.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -21,8 +22,18 @@ from duedesk.sources.store import Store
 # A history counts as if it also held this many average cases, so that a short one says little.
 PRIOR_CASES = 5
 
-_FEATURE_DECIMALS = 1
-_ROC_BINS = 10_000
+
+@dataclass(frozen=True)
+class Resolution:
+    """Every case counts, but cases are told apart only this finely.
+
+    Attributes:
+        feature_decimals: the decimals to which features are rounded for fitting; scoring uses them unrounded.
+        roc_bins: the number of equal ranges of probability over which the area under the ROC curve is taken.
+    """
+
+    feature_decimals: int = 1
+    roc_bins: int = 10_000
 
 
 def base_rate(cases: DataFrame) -> float:
@@ -51,13 +62,13 @@ def with_history_odds(cases: DataFrame, groups: Mapping[str, str]) -> DataFrame:
     return featured
 
 
-def fit(cases: DataFrame, features: Mapping[str, Column]) -> LogisticRegressionModel:
+def fit(cases: DataFrame, features: Mapping[str, Column], decimals: int) -> LogisticRegressionModel:
     """Fit a logistic regression to the training cases.
 
     Cases with nearly equal features are counted together in one pass. The optimiser then iterates
     over those weighted cells, whose number doesn't grow with the data.
     """
-    coarse = (F.round(value.cast("double"), _FEATURE_DECIMALS).alias(name) for name, value in features.items())
+    coarse = (F.round(value.cast("double"), decimals).alias(name) for name, value in features.items())
     observed = cases.where("is_training").select("label", *coarse)
     # One neutral case of each label keeps the fit defined when a label is missing from the history.
     neutral = cases.sparkSession.range(2, numPartitions=1).select(
@@ -77,10 +88,10 @@ def score(cases: DataFrame, features: Mapping[str, Column], model_path: str) ->
     return scored.select(*cases.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
-def quality(scored: DataFrame, label: str, probability: str) -> DataFrame:
+def quality(scored: DataFrame, label: str, probability: str, roc_bins: int = Resolution.roc_bins) -> DataFrame:
     """One row: the cases, their true share, the mean probability, the Brier score and the area under the ROC curve."""
     error = F.col(probability) - F.col(label).cast("int")
-    bins = scored.groupBy(F.floor(F.col(probability) * _ROC_BINS).alias("bin")).agg(
+    bins = scored.groupBy(F.floor(F.col(probability) * roc_bins).alias("bin")).agg(
         F.count_if(label).cast("double").alias("true"),
         F.count_if(~F.col(label)).cast("double").alias("false"),
         F.sum(probability).alias("expected"),
@@ -105,7 +116,12 @@ def quality(scored: DataFrame, label: str, probability: str) -> DataFrame:
 
 
 def publish_predictions(
-    store: Store, name: str, cases: DataFrame, features: Mapping[str, Column], columns: tuple[str, str, str]
+    store: Store,
+    name: str,
+    cases: DataFrame,
+    features: Mapping[str, Column],
+    columns: tuple[str, str, str],
+    resolution: Resolution,
 ) -> DataFrame:
     """Fit and save a model, and score the held-out cases with the reloaded copy.
 
@@ -114,11 +130,11 @@ def publish_predictions(
     """
     key, label, probability = columns
     model_path = f"{store.store_dir}/models/{name}/{uuid4().hex}"
-    fit(cases, features).save(model_path)
+    fit(cases, features, resolution.feature_decimals).save(model_path)
     scored = score(cases.where(~F.col("is_training")), features, model_path)
     store.replace(name, scored.select(key, "label", "probability").toDF(*columns))
     store.publish()
-    report = quality(store.read(name), label, probability)
+    report = quality(store.read(name), label, probability, resolution.roc_bins)
     store.replace(f"{name}_quality", report.withColumn("model_path", F.lit(model_path)))
     store.publish()
     return store.read(name)

@@ -4,46 +4,55 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duedesk.plans.models.classifier import publish_predictions
-from duedesk.policy import DEFAULT_POLICY, Policy, years_before
+from duedesk.plans.models.classifier import Resolution, publish_predictions
+from duedesk.policy import DEFAULT_POLICY, Policy
 from duedesk.schemas import LOANS, MEMBERS
+from duedesk.sources.scratch import materialise
 from duedesk.sources.store import Store
 
 _DAYS_PER_YEAR = 365
 
 
-def members_before_year(loans: DataFrame, members: DataFrame, year_end: date) -> DataFrame:
-    """The members who were active when the year before ``year_end`` began, as they looked then.
+def yearly_activity(loans: DataFrame, today: date) -> DataFrame:
+    """One row per member and year in which they borrowed. Years end on today's date, and ``age`` 0 is the last."""
+    calendar_years = today.year - F.year("loan_date")
+    age = calendar_years - (F.col("loan_date") >= _years_back(today, calendar_years)).cast("int")
+    visits = loans.where(F.col("loan_date") < today).groupBy("member_id", "loan_date").count()
+    return visits.groupBy("member_id", age.alias("age")).agg(
+        F.sum("count").alias("recent_loans"),
+        F.count("*").alias("recent_visits"),
+        F.max("loan_date").alias("last_visit"),
+    )
+
 
-    Active means a loan in the twelve months before. ``label`` says whether they then had none all year.
+def lapse_cases(loans: DataFrame, members: DataFrame, today: date) -> DataFrame:
+    """Each member as they looked at the end of each year in which they borrowed, and whether they then stayed away.
+
+    The cases whose outcome is the last year are held out, and all earlier years are for training. Only
+    the oldest year, which the records cover just in part, is mere background if there is another.
     """
-    start, one_before, two_before = (years_before(year_end, years) for years in (1, 2, 3))
-    lent_on = F.col("loan_date")
-    recent = (lent_on >= one_before) & (lent_on < start)
-    activity = (
-        loans.where((lent_on >= two_before) & (lent_on < year_end))
-        .groupBy("member_id", "loan_date")
-        .count()
-        .groupBy("member_id")
-        .agg(
-            F.sum(F.when(recent, F.col("count"))).alias("recent_loans"),
-            F.count_if(recent).alias("recent_visits"),
-            F.count_if(lent_on < one_before).alias("older_visits"),
-            F.datediff(F.lit(start), F.max(F.when(recent, lent_on))).alias("days_absent"),
-            (F.max(lent_on) < start).alias("label"),
-        )
+    activity, age = materialise(yearly_activity(loans, today)), F.col("age")
+    (oldest,) = activity.agg(F.max(age)).first()
+    # A member has one row per year, however much they borrow.
+    by_age = Window.partitionBy("member_id").orderBy(age)
+    year_end = _years_back(today, age)
+    described = activity.join(members.select("member_id", "membership_start_date"), "member_id").withColumns(
+        {
+            "label": F.count("*").over(by_age.rangeBetween(-1, -1)) == 0,
+            "older_visits": F.coalesce(F.sum("recent_visits").over(by_age.rangeBetween(1, 1)), F.lit(0)),
+            "days_absent": F.datediff(year_end, "last_visit"),
+            "days_a_member": F.datediff(year_end, "membership_start_date"),
+            "is_training": age > 1,
+        }
     )
-    tenure = members.select("member_id", F.datediff(F.lit(start), "membership_start_date").alias("days_a_member"))
-    return activity.where(F.col("recent_visits") > 0).join(tenure, "member_id")
+    return described.where(age.between(1, max((oldest or 0) - 1, 2)))
 
 
-def lapse_cases(loans: DataFrame, members: DataFrame, today: date) -> DataFrame:
-    """The last year is held out. The year before it, which had ended by then, is for training."""
-    training = members_before_year(loans, members, years_before(today, 1)).withColumn("is_training", F.lit(True))
-    return training.unionByName(members_before_year(loans, members, today).withColumn("is_training", F.lit(False)))
+def _years_back(today: date, years: Column) -> Column:
+    return F.add_months(F.lit(today), -12 * years)
 
 
 def lapse_features() -> dict[str, Column]:
@@ -58,10 +67,14 @@ def lapse_features() -> dict[str, Column]:
 
 
 def member_lapse_model(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    resolution: Resolution = Resolution(),
 ) -> DataFrame:
     """Predict which active members will stop borrowing, as seen a year before the clock, and compare."""
     store = Store(spark, data_dir, store_dir)
     cases = lapse_cases(*store.read_all(LOANS, MEMBERS), policy.today)
     columns = ("member_id", "lapsed", "lapse_probability")
-    return publish_predictions(store, "member_lapses", cases, lapse_features(), columns)
+    return publish_predictions(store, "member_lapses", cases, lapse_features(), columns, resolution)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duedesk.functions.fines import is_open
-from duedesk.plans.models.classifier import publish_predictions, with_history_odds
+from duedesk.plans.models.classifier import Resolution, publish_predictions, with_history_odds
 from duedesk.plans.reports.circulation import item_types
 from duedesk.policy import DEFAULT_POLICY, Policy
 from duedesk.schemas import CATALOGUE, LOANS
@@ -49,6 +49,7 @@ def late_return_model(
     store_dir: str | None = None,
     learn_before: date = date(2022, 7, 1),
     policy: Policy = DEFAULT_POLICY,
+    resolution: Resolution = Resolution(),
 ) -> DataFrame:
     """Predict at checkout which loans will come back late, to aim reminders.
 
@@ -57,4 +58,4 @@ def late_return_model(
     store = Store(spark, data_dir, store_dir)
     cases = late_return_cases(*store.read_all(LOANS, CATALOGUE), learn_before, policy.today)
     columns = ("loan_id", "was_late", "late_probability")
-    return publish_predictions(store, "late_returns", cases, late_return_features(), columns)
+    return publish_predictions(store, "late_returns", cases, late_return_features(), columns, resolution)

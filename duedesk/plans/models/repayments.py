@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duedesk.functions.fines import balance
-from duedesk.plans.models.classifier import publish_predictions, with_history_odds
+from duedesk.plans.models.classifier import Resolution, publish_predictions, with_history_odds
 from duedesk.schemas import FINES, LOANS
 from duedesk.sources.scratch import materialise
 from duedesk.sources.store import Store
@@ -36,7 +36,11 @@ def repayment_features() -> dict[str, Column]:
 
 
 def fine_repayment_model(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, learn_before: date = date(2022, 7, 1)
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    learn_before: date = date(2022, 7, 1),
+    resolution: Resolution = Resolution(),
 ) -> DataFrame:
     """Predict which fines will be repaid in full, to aim debt collection.
 
@@ -45,4 +49,4 @@ def fine_repayment_model(
     store = Store(spark, data_dir, store_dir)
     cases = repayment_cases(*store.read_all(FINES, LOANS), learn_before)
     columns = ("fine_id", "was_settled", "settle_probability")
-    return publish_predictions(store, "fine_settlements", cases, repayment_features(), columns)
+    return publish_predictions(store, "fine_settlements", cases, repayment_features(), columns, resolution)

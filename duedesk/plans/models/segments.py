@@ -17,9 +17,6 @@ from duedesk.sources.store import Store
 
 CENTRES = "member_segment_centres"
 
-# Members are counted together on a grid of this many steps per standard deviation.
-_GRID_STEPS = 20
-
 # A measure that varies less than this is constant but for floating-point noise.
 _MIN_DEVIATION = 1e-9
 
@@ -45,7 +42,7 @@ def _standardised(habits: DataFrame) -> list[Column] | None:
     ]
 
 
-def with_segments(habits: DataFrame, segments: int) -> DataFrame:
+def with_segments(habits: DataFrame, segments: int, grid_steps: int) -> DataFrame:
     """Add each member's ``segment``, numbered from 0 by rising loan count.
 
     K-means iterates over the occupied cells of a fine grid, weighted by their members, so its cost
@@ -54,7 +51,7 @@ def with_segments(habits: DataFrame, segments: int) -> DataFrame:
     point = _standardised(habits)
     if point is None:
         return habits.withColumn("segment", F.lit(0))
-    cell = F.array(*(F.round(axis * _GRID_STEPS) / _GRID_STEPS for axis in point))
+    cell = F.array(*(F.round(axis * grid_steps) / grid_steps for axis in point))
     cells = materialise(habits.groupBy(cell.alias("cell")).count().sortWithinPartitions("cell"))
     clustering = KMeans(k=min(segments, cells.count()), weightCol="count", maxIter=100, tol=5e-3, seed=1)
     model = clustering.fit(cells.select(array_to_vector(F.col("cell")).alias("features"), "count"))
@@ -82,13 +79,15 @@ def member_segments(
     store_dir: str | None = None,
     segments: int = 5,
     policy: Policy = DEFAULT_POLICY,
+    grid_steps: int = 20,
 ) -> DataFrame:
     """Sort borrowers into segments by how much, how recently and how punctually they borrow.
 
-    Publishes each segment's centre and size as ``member_segment_centres``.
+    The centres are fitted on a grid of ``grid_steps`` per standard deviation. They are published, with
+    each segment's size, as ``member_segment_centres``.
     """
     store = Store(spark, data_dir, store_dir)
-    segmented = with_segments(materialise(borrowing_habits(store.read(LOANS), policy.today)), segments)
+    segmented = with_segments(materialise(borrowing_habits(store.read(LOANS), policy.today)), segments, grid_steps)
     store.replace(CENTRES, segment_centres(segmented))
     store.publish()
     return segmented
