@@ -15,7 +15,7 @@ from decimal import Decimal
 
 from duedesk import schemas
 from duedesk.schemas import Table
-from tests.rows import SALT
+from tests.rows import SALT, insert
 
 MOON = "\U0001f319"
 BASE_KEY = 2**40
@@ -148,6 +148,15 @@ class _Maker:
         rows = [{**make(), table.key: BASE_KEY + number} for number in range(count)]
         return self.random.sample(rows, count)
 
+    def inserts(self, count: int, make: Callable[[], dict]) -> list[dict]:
+        """Interleaved statements of about two rows, some with nulls."""
+        rows = ({name: value for name, value in make().items() if self.random.random() > 0.01} for _ in range(count))
+        return [insert(BASE_KEY + number, self.random.randrange(count // 2), row) for number, row in enumerate(rows)]
+
+    def person_inserts(self, count: int) -> list[dict]:
+        rows = self.inserts(count, lambda: {**self.member(), **self.person(9 * NAMES + LONG_NAMES, BAD_EMAILS[:1])})
+        return [insert(0, 0, row, to_archive=row["statement_id"] % 2 == 0) for row in rows]
+
     def feed(self, table: Table, count: int, make: Callable[[], dict]) -> list[dict]:
         """Calls in id order, some with nulls, and some delivered again further on."""
         rows = []
@@ -184,4 +193,10 @@ def awkward_tables(seed: int) -> dict[Table, list[dict]]:
         schemas.REQUESTS: (300, make.request),
     }
     tables = {table: make.stored(table, *recipe) for table, recipe in stored.items()}
-    return tables | {table: make.feed(table, *recipe) for table, recipe in feeds.items()}
+    tables |= {table: make.feed(table, *recipe) for table, recipe in feeds.items()}
+    return tables | {
+        schemas.PERSON_INSERTS: make.person_inserts(160),
+        schemas.CATALOGUE_INSERTS: make.inserts(100, make.intake),
+        schemas.LOAN_INSERTS: make.inserts(100, make.loan),
+        schemas.FINE_INSERTS: make.inserts(100, make.fine),
+    }

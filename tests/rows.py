@@ -118,3 +118,9 @@ def item_return(return_id: int, item_id: int, back: str | None, **values: object
 def posting(posting_id: int, loan_id: int, owed: str | None, repaid: str | None = None, **values: object) -> dict:
     amounts = {"fine_owed": _money(owed), "amount_repaid": _money(repaid)}
     return {**_call("posting_id", posting_id), "loan_id": loan_id, **amounts, **values}
+
+
+def insert(insert_id: int, statement_id: int, row: dict, **values: object) -> dict:
+    """A row of a direct insert. A person's dates are given as text."""
+    texts = {name: str(value) for name, value in row.items() if isinstance(value, date) and "to_archive" in values}
+    return {"insert_id": insert_id, "statement_id": statement_id, **row, **texts, **values}

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import io
 import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -120,9 +119,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; after an action on the frame, the one that ran."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def run_selected(request: pytest.FixtureRequest, check: Callable[[str], object]) -> dict[str, Future]:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from duedesk.jobs import JOBS
 from duedesk.plain_sql import plain_sql
-from duedesk.plans.changes import catalogue, checkouts, deletions, member_updates, postings, registration
+from duedesk.plans.changes import catalogue, checkouts, deletions, member_updates, pending, postings, registration
 from duedesk.plans.changes.pending import apply_pending_changes
 from duedesk.schemas import (
     ARCHIVE,
@@ -18,11 +20,14 @@ from duedesk.schemas import (
     MEMBER_CHANGES,
     MEMBERS,
     POSTINGS,
+    RETURNS,
+    STORED_TABLES,
 )
 from duedesk.sources import store as store_module
 from duedesk.sources.manifest import load_manifest
 from duedesk.sources.store import Store
 from tests.awkward import awkward_tables
+from tests.rows import item, item_return, loan, member, update
 from tests.support import assert_matches_sql, deliver, in_order, in_parts, query, rows_of, run_selected, write_export
 
 # For each job, what its tables must hold afterwards. `result` is the job's plain SQL.
@@ -64,6 +69,9 @@ EXPECTED_TABLES = {
             for table in (MEMBERS, LOANS, FINES)
         },
     },
+    "register_after_delete": {
+        LOANS: f"FROM loans ANTI JOIN ({plain_sql('deleted_members')}) USING (member_id)",
+    },
     "quarantine_orphans": {
         LOANS: "FROM loans SEMI JOIN members USING (member_id) SEMI JOIN catalogue USING (item_id)",
         FINES: """FROM fine_repayments SEMI JOIN (
@@ -146,6 +154,71 @@ def test_a_growing_feed_gives_what_one_run_gives(spark, tmp_path, job, feed):
     assert_matches_sql(result, job, export)
 
 
+@pytest.mark.parametrize(
+    ("job", "feed"),
+    [
+        ("update_member_details", MEMBER_CHANGES),
+        ("member_detail_history", MEMBER_CHANGES),
+        ("merge_catalogue_updates", INTAKE),
+        ("record_returns", RETURNS),
+        ("release_returned_items", RETURNS),
+    ],
+)
+def test_shuffled_deliveries_and_a_rerun_give_what_one_run_gives(spark, tmp_path, job, feed):
+    tables = awkward_tables(seed=4)
+    export = write_export(tmp_path / "export", tables, live=[feed])
+    # New items are keyed as they arrive, so of the intake only the corrections can come in any order.
+    calls = [call for call in tables[feed] if feed != INTAKE or call.get("item_id")]
+    for part in [*in_parts(random.Random(0).sample(calls, len(calls)), 3), []]:
+        deliver(export, feed, part)
+        result = JOBS[job](spark, export, str(tmp_path / "store"))
+    assert_matches_sql(result, job, export)
+
+
+def test_a_late_call_changes_no_date_but_can_make_or_take_back_a_release(spark, tmp_path):
+    items = [item(key, current_status="ON LOAN") for key in (1, 2)]
+    loans = [loan(1, 1, 1, back="2023-02-01"), loan(2, 1, 2)]
+    export = write_export(tmp_path / "export", {CATALOGUE: items, LOANS: loans}, live=[RETURNS])
+
+    def after(*calls):
+        deliver(export, RETURNS, calls)
+        result = JOBS["stream_item_returns"](spark, export, str(tmp_path / "store"))
+        return [(str(row[3]), row[4]) for row in rows_of(result)]
+
+    day = "2023-03-09"
+    assert after(item_return(8, 1, day), item_return(9, 2, day)) == [(day, "Available"), (day, "ON LOAN")]
+    assert after(item_return(3, 1, None), item_return(4, 2, "2023-03-01")) == [(day, "ON LOAN"), (day, "Available")]
+
+
+def test_the_nightly_run_is_the_same_whichever_thread_goes_first(spark, awkward_export, tmp_path, monkeypatch):
+    outcomes = []
+    for order in (list, reversed):
+        monkeypatch.setattr(pending, "run_concurrently", lambda _, *steps: [step() for step in order(steps)])
+        apply_pending_changes(spark, awkward_export, str(tmp_path / order.__name__))
+        store = Store(spark, awkward_export, str(tmp_path / order.__name__))
+        outcomes.append([rows_of(rows) for rows in store.read_all(*STORED_TABLES, postings.POSTING_CALLS.outcomes)])
+    assert outcomes[0] == outcomes[1]
+
+
+def test_a_second_export_adds_to_the_detail_history(spark, tmp_path):
+    first = {MEMBERS: [member(1, last_name="A")], MEMBER_CHANGES: [update(1, 1, "B")]}
+    second = {MEMBERS: [member(1, last_name="B"), member(2, last_name="N")], MEMBER_CHANGES: [update(2, 1, "C")]}
+    for number, tables in enumerate([first, second]):
+        export = write_export(tmp_path / str(number), tables)
+        history = JOBS["member_detail_history"](spark, export, str(tmp_path / "store"))
+    assert [row[:3] for row in rows_of(history)] == [(1, 1, "A"), (1, 2, "B"), (1, 3, "C"), (2, 1, "N")]
+
+
+def test_the_refreshed_history_equals_a_rebuild_after_other_jobs(spark, awkward_export, tmp_path):
+    JOBS["refresh_loan_history"](spark, awkward_export, str(tmp_path))
+    for job in ("insert_all", "cascade_delete", "merge_catalogue_updates"):
+        JOBS[job](spark, awkward_export, str(tmp_path))
+        JOBS["refresh_loan_history"](spark, awkward_export, str(tmp_path))
+        rebuilt = JOBS["loan_history"](spark, str(tmp_path))
+        history = Store(spark, awkward_export, str(tmp_path)).read("loan_history_by_month")
+        assert rows_of(history, *rebuilt.columns) == rows_of(rebuilt), job
+
+
 def test_a_call_that_arrives_after_later_ones_is_still_applied(spark, tmp_path):
     tables = awkward_tables(seed=2)
     export = write_export(tmp_path / "export", tables, live=[CHECKOUTS])

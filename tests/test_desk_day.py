@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from duedesk.plans.changes.inserts import InsertRefused, insert_all
+from duedesk.plans.changes.inserts import InsertRefused, insert_batch
 from duedesk.plans.changes.loading import assign_identity
 from duedesk.plans.changes.member_updates import update_members
 from duedesk.plans.changes.purge import DeleteRefused, delete_all, purge_impact_report
@@ -223,7 +223,7 @@ def test_a_batch_of_text_is_typed_keyed_and_assessed(spark, export):
     store = Store(spark, export)
     schema = "line int, member_id string, item_id int, loan_date string, due_date string"
     batch = frame(spark, schema, [(2, "1", 3, "2023-03-01", "2023-04-01"), (1, " 4", 9, "2023-04-01", "2023-04-29")])
-    insert_all(store, LOANS, batch, order=["line"])
+    insert_batch(store, LOANS, batch, order=["line"])
     store.publish()
     assert rows_of(store.read(LOANS).where("loan_id > 6")) == [
         (7, 4, 9, date(2023, 4, 1), date(2023, 4, 29), None, None, None),
@@ -239,12 +239,12 @@ def test_a_batch_of_text_is_typed_keyed_and_assessed(spark, export):
         (FINES, fine(0, 1, "1"), {"repayment_method": "Voucher"}, "too long"),
         (ARCHIVE, archived(0), {"email_address": "a@b"}, "malformed"),
         (MEMBERS, member(0), {"email_address": "M1@example.org"}, "is taken"),
-        (LOANS, loan(0, 1, 1), {"item_id": 99}, "not in catalogue"),
+        (LOANS, loan(0, 1, 1), {"item_id": 99}, "not in its parent table"),
     ],
 )
 def test_a_broken_constraint_refuses_an_insert(spark, export, table, valid_row, flaw, problem):
     store = Store(spark, export)
     batch = calls(spark, table, valid_row).withColumnRenamed(table.key, "line")
     with pytest.raises(InsertRefused, match=problem):
-        insert_all(store, table, batch.withColumns({name: F.lit(value) for name, value in flaw.items()}), ["line"])
+        insert_batch(store, table, batch.withColumns({name: F.lit(value) for name, value in flaw.items()}), ["line"])
     assert not store.holds(table)

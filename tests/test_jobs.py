@@ -1,10 +1,11 @@
-"""Every job, on realistic, awkward and empty data: its result and the shape of its plan."""
+"""Every job, on realistic, awkward and empty data: its result and the shape of every plan it runs."""
 
 from __future__ import annotations
 
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from duedesk.jobs import JOBS
 from duedesk.plain_sql import has_plain_sql
@@ -26,7 +27,14 @@ def checks(request, spark):
         else:
             assert bool(result.collect()) == (request.param != "empty_export")
 
-    return run_selected(request, check)
+    def checked_write(writer, *arguments, **options):
+        assert not UNSCALABLE.search(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    write = DataFrameWriter.parquet
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", checked_write)
+        return run_selected(request, check)
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
 
 from duedesk.plans.linking.people import fuzzy_member_matching
 from duedesk.plans.readership.communities import reading_communities
+from duedesk.plans.readership.recommendations import item_recommendations
 from duedesk.schemas import APPLICATIONS, ARCHIVE, CATALOGUE, LOANS, MEMBERS
 from tests.rows import application, archived, item, loan, member
-from tests.support import write_export
+from tests.support import rows_of, write_export
 
 
 def test_one_person_is_found_across_typos_moves_and_a_new_name(spark, tmp_path):
@@ -38,6 +43,47 @@ def test_one_person_is_found_across_typos_moves_and_a_new_name(spark, tmp_path):
     assert all(0.5 < row.match_score < 1 for row in found.values())
 
 
+def test_scores_decide_about_swapped_birth_dates_and_similar_first_names(spark, tmp_path):
+    home = {"first_name": "Ines", "last_name": "Vale", "address_line1": "1 Mill Lane", "telephone_number": "5550101"}
+    members = [
+        member(1, **home, date_of_birth=date(1980, 5, 6)),
+        member(2, **home, date_of_birth=date(1980, 6, 5)),
+        member(3, first_name="Maria", last_name="Stone", telephone_number="555 010 0003"),
+        member(4, first_name="Mario", last_name="Stone", telephone_number="555 010 0004"),
+    ]
+    found = fuzzy_member_matching(spark, write_export(tmp_path, {MEMBERS: members}))
+    assert rows_of(found, "record_id", "person_id") == [(1, 1), (2, 1)]
+
+
+def test_planted_typos_are_found_with_high_precision_and_recall(spark, tmp_path):
+    draw = random.Random(0)
+    names = ["".join(draw.choices("aeioulmnrst", k=6)) for _ in range(80)]
+
+    def slip(name):
+        at = draw.randrange(len(name))
+        return name[:at] + draw.choice(["", "x", name[at] + "x"]) + name[at + 1 :]
+
+    people = []
+    for household in range(500):
+        home = {"address_line1": f"{household} Lane", "telephone_number": f"555{household:05}"}
+        home["last_name"] = draw.choice(names)
+        for born in draw.sample(range(20_000), 3):
+            own = {"first_name": draw.choice(names), "date_of_birth": date(1950, 1, 1) + timedelta(born)}
+            people.append(home | own)
+    # Every archived copy has another email and one slip, and every fifth has also moved and changed phones.
+    copies = []
+    for key, person in enumerate(people[:600]):
+        detail, born = draw.choice(["first_name", "last_name", "date_of_birth"]), person["date_of_birth"]
+        wrong = born + timedelta(1 if born.day % 10 == 0 else -1) if detail == "date_of_birth" else slip(person[detail])
+        moved = {"address_line1": f"{key} Close", "telephone_number": f"777{key:05}"} if key % 5 == 0 else {}
+        copies.append(archived(key, **{**person, detail: wrong, **moved}))
+    export = write_export(tmp_path, {MEMBERS: [member(key, **one) for key, one in enumerate(people)], ARCHIVE: copies})
+    found = rows_of(fuzzy_member_matching(spark, export).where("source = 'members'"), "record_id", "matched_id")
+    right = sum(ours == theirs for ours, theirs in found)
+    print(f"precision {right / len(found):.3f}, recall {right / len(copies):.3f}")
+    assert right >= 0.99 * len(found) and right >= 0.8 * len(copies)
+
+
 def test_thousands_of_copies_of_one_person_stay_one_row_each(spark, tmp_path):
     copies = [member(key, first_name="Walk", last_name="In") for key in range(3000)]
     rows = fuzzy_member_matching(spark, write_export(tmp_path, {MEMBERS: copies})).collect()
@@ -66,12 +112,25 @@ def test_planted_communities_are_found_despite_noise_and_a_bulk_borrower(spark,
     assert len(community) == len(rows) == 2 * len(nodes) + 4
     assert sorted(map(sorted, planted.values())) == [[group] for group in range(groups)]
     assert community["item", 700] == community["member", 0]
-    assert community["member", loner] is None and community["item", loner] is None
-    assert all(row.leading_title and row.community_items >= size for row in rows if row.community_id is not None)
+    alone = {node for node, label in community.items() if label == community["member", loner]}
+    assert alone == {("member", loner), ("item", loner)}
+    assert all(row.leading_title and row.community_items >= size for row in rows if row.node_id != loner)
 
 
-def test_an_item_that_everybody_borrows_founds_no_community(spark, tmp_path):
+def test_an_item_that_everybody_borrows_merges_no_groups(spark, tmp_path):
     pairs = [(reader, book) for reader in range(300) for book in (0, 1 + reader // 5)]
     loans = [loan(key, *pair) for key, pair in enumerate(pairs)]
     rows = reading_communities(spark, write_export(tmp_path, {LOANS: loans})).collect()
-    assert len(rows) == 361 and {row.community_id for row in rows} == {None}
+    groups = {(row.node_id // 5, row.community_id) for row in rows if row.node_kind == "member"}
+    assert len(rows) == 361 and len(groups) == len({row.community_id for row in rows}) == 60
+
+
+@pytest.mark.parametrize("job", [reading_communities, item_recommendations])
+def test_the_work_for_six_bulk_borrowers_grows_linearly(spark, tmp_path, job):
+    shared, written = Path(spark.conf.get("spark.checkpoint.dir")), []
+    for size in (500, 1000):
+        loans = [loan(6 * book + reader, reader, book, "2020-01-01") for book in range(size) for reader in range(6)]
+        before = set(shared.rglob("*.parquet"))
+        job(spark, write_export(tmp_path / str(size), {LOANS: loans, CATALOGUE: map(item, range(size))})).collect()
+        written.append(sum(pq.read_metadata(path).num_rows for path in set(shared.rglob("*.parquet")) - before))
+    assert written[1] <= 2.1 * written[0]

@@ -11,14 +11,17 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from duedesk.plans.changes.catalogue import merge_catalogue_updates
+from duedesk.plans.changes.deletions import cascade_delete
 from duedesk.plans.changes.loading import publish_tables, table_scan
-from duedesk.schemas import CATALOGUE, FINES, LOANS
-from duedesk.sources.exports import SchemaMismatch
+from duedesk.schemas import CATALOGUE, FINES, INTAKE, LOANS, MEMBER_CHANGES, MEMBERS, PERSON_INSERTS
+from duedesk.sources import store as store_module
+from duedesk.sources.exports import SchemaMismatch, read_export
 from duedesk.sources.manifest import ConcurrentPublish, load_manifest
 from duedesk.sources.scratch import clear_scratch, materialise, shared_folder
 from duedesk.sources.store import Store
 from duedesk.sources.tables import read_tables
-from tests.rows import fine, item, loan
+from tests.rows import deletion, fine, insert, intake, item, loan, member
 from tests.support import frame, rows_of, to_arrow, write_export
 
 
@@ -45,13 +48,42 @@ def test_a_missing_or_mistyped_column_is_refused(spark, tmp_path):
         table_scan(spark, str(tmp_path), "checkouts")
 
 
-def test_one_bad_file_among_several_is_refused(spark, tmp_path):
-    folder, fines = tmp_path / "fine_repayments.parquet", to_arrow(FINES, [fine(1, 1, "0.5")])
-    folder.mkdir()
-    for number in range(5):
-        pq.write_table(fines.drop_columns(["amount_repaid"] if number == 3 else []), folder / f"{number}.parquet")
-    with pytest.raises(SchemaMismatch, match="3.parquet .* amount_repaid is missing"):
-        table_scan(spark, str(tmp_path))
+def in_many_files(folder, table, rows, spoil):
+    """An export in which one table has twenty files, of which the twelfth is spoilt."""
+    export, rows = write_export(folder, {}, live=[table]), to_arrow(table, rows)
+    for number in range(20):
+        pq.write_table(spoil(rows) if number == 11 else rows, folder / f"{table.name}.parquet" / f"{number}.parquet")
+    return export
+
+
+@pytest.mark.parametrize(
+    ("table", "row", "column"),
+    [
+        *((FINES, fine(1, 1, "0.5"), name) for name in ("loan_id", *FINES.input_columns[3:])),
+        *((CATALOGUE, item(1), name) for name in ("year_of_publication", "lost_or_removed_date")),
+        *((PERSON_INSERTS, insert(1, 1, member(1), to_archive=True), name) for name in ("password_hash", "to_archive")),
+    ],
+)
+def test_a_column_of_any_type_may_not_be_missing_from_any_file(spark, tmp_path, table, row, column):
+    export = in_many_files(tmp_path, table, [row], lambda rows: rows.drop_columns(column))
+    with pytest.raises(SchemaMismatch, match=f"11.parquet .* {column} is missing"):
+        read_export(spark, export, table)
+
+
+@pytest.mark.parametrize("job", [table_scan, publish_tables])
+def test_one_bad_file_among_many_stops_the_job(spark, tmp_path, job):
+    spoilers = {
+        "missing": lambda rows: rows.drop_columns("amount_repaid"),
+        "different types|is double": lambda rows: rows.set_column(2, "fine_owed", pa.array([0.5])),
+    }
+    for number, (problem, spoil) in enumerate(spoilers.items()):
+        with pytest.raises(SchemaMismatch, match=problem):
+            job(spark, in_many_files(tmp_path / str(number), FINES, [fine(1, 1, "0.5")], spoil))
+
+
+def test_extreme_values_and_empty_columns_are_no_mismatch(spark, tmp_path):
+    export = in_many_files(tmp_path, FINES, [fine(1, 1 - 2**63, "0.5")], lambda rows: rows)
+    assert table_scan(spark, export).count() == 20
 
 
 def test_an_export_may_be_partitioned_and_have_any_name(spark, tmp_path):
@@ -100,16 +132,26 @@ def test_the_second_of_two_writers_is_refused(spark, export, store_dir):
     assert second.read("numbers").count() == 1
 
 
-def test_only_files_with_a_changed_row_are_written_again(spark, export, store_dir):
-    store = Store(spark, export, store_dir)
-    store.replace("numbers", spark.range(0, 40, 1, 4).withColumn("value", F.lit(0)))
+def test_changes_are_written_on_their_own_and_merged_now_and_then(spark, export, store_dir, monkeypatch):
+    store, expected = Store(spark, export, store_dir), dict.fromkeys(range(40), 0)
+    store.replace("numbers", spark.range(0, 40, 1, 16).withColumn("value", F.lit(0).cast("long")))
     store.publish()
     before = set(store.read("numbers").inputFiles())
-    store.upsert("numbers", keys(spark, "id", 15, 99).withColumn("value", F.lit(1)), "id")
+    for turn in range(1, 9):
+        store.upsert("numbers", keys(spark, "id", turn, 15, 99).withColumn("value", F.lit(turn).cast("long")), "id")
+        store.remove("numbers", keys(spark, "value", 2))
+        store.publish()
+        expected = {key: value for key, value in (expected | dict.fromkeys([turn, 15, 99], turn)).items() if value != 2}
+        assert rows_of(store.read("numbers")) == sorted(expected.items())
+    assert before < set(store.read("numbers").inputFiles()) and len(store.paths("numbers")) <= 10
+
+    monkeypatch.setattr(store_module, "MAX_REMOVED_BYTES", 0)
+    store.remove("numbers", keys(spark, "id", 99))
     store.publish()
-    assert len(before & set(store.read("numbers").inputFiles())) == 3
-    assert rows_of(store.read("numbers")) == [(number, int(number in (15, 99))) for number in [*range(40), 99]]
+    assert len(store.paths("numbers")) == 1 and rows_of(store.read("numbers")) == sorted(expected.items())[:-1]
 
+    store.append("numbers", keys(spark, "id", 7).withColumn("value", F.col("id")))
+    store.publish()
     before_compacting = rows_of(store.read("numbers"))
     store.compact()
     store.publish()
@@ -128,6 +170,29 @@ def test_publishing_again_moves_the_names_and_keeps_the_last_key(spark, export,
     assert spark.sql("SHOW TBLPROPERTIES branch.catalogue ('last_key')").first().value == "9"
 
 
+def test_all_ten_names_follow_later_jobs_in_another_session(spark, tmp_path, store_dir):
+    tables = {
+        MEMBERS: [member(1), member(2)],
+        CATALOGUE: [item(1)],
+        LOANS: [loan(1, 1, 1), loan(2, 2, 1)],
+        FINES: [fine(1, 1, "1"), fine(2, 2, "2")],
+        MEMBER_CHANGES: [deletion(1, 1)],
+        INTAKE: [intake(1, 1, item_title="Corrected")],
+    }
+    export, reader = write_export(tmp_path / "export", tables), spark.newSession()
+    sql = """SELECT loan_id, item_title, desk.loans_on_date(loan_date), desk.overdue_days(loan_date, due_date),
+                    desk.fine_owed(loan_date, due_date, 1), (SELECT count(*) FROM search_catalogue('corr')),
+                    (SELECT count(*) FROM desk.members), (SELECT count(*) FROM desk.archived_members)
+             FROM desk.loan_history"""
+    publish_tables(spark, export, store_dir, "desk")
+    reader.sql("USE desk")
+    assert rows_of(reader.sql(sql)) == [(key, "Title 1", 2, 65, 65, 0, 2, 0) for key in (1, 2)]
+    cascade_delete(spark, export, store_dir)
+    merge_catalogue_updates(spark, export, store_dir)
+    Store(spark, export, store_dir).remove(MEMBERS, keys(spark, "member_id", 2))
+    assert rows_of(reader.sql(sql)) == [(2, "Corrected", 1, 65, 65, 1, 1, 1)]
+
+
 def test_a_trial_run_has_its_own_namespace_and_outlasts_the_clearing_of_an_earlier_one(spark, export):
     first = rows_of(publish_tables(spark, export))
     clear_scratch(spark)

@@ -4,27 +4,32 @@ from __future__ import annotations
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from duedesk.functions.columns import local_time
 from duedesk.jobs import JOBS
-from duedesk.schemas import CHECKOUTS, MEMBER_CHANGES, POSTINGS, RETURNS
+from duedesk.operators.joins import rows_reached_by
+from duedesk.schemas import CHECKOUTS, LOANS, MEMBER_CHANGES, POSTINGS, RETURNS
 from duedesk.sources import store as store_module
 from duedesk.streaming.runner import Pace
 from duedesk.streaming.visits import stream_desk_visits
 from tests.awkward import awkward_tables
-from tests.rows import CALL_TIME, checkout
-from tests.support import assert_matches_sql, deliver, in_parts, rows_of, run_selected, write_export
+from tests.rows import CALL_TIME, checkout, item_return, loan, update
+from tests.support import assert_matches_sql, deliver, frame, in_parts, rows_of, run_selected, write_export
 
 ONE_FILE = Pace(files_per_batch=1)
 
 IN_CALL_ORDER = {
     "stream_member_archive": [MEMBER_CHANGES],
-    "stream_item_returns": [RETURNS],
     "stream_checkout_intake": [CHECKOUTS],
 }
 IN_ANY_ORDER = {
+    "stream_item_returns": [RETURNS],
     "stream_member_changes": [MEMBER_CHANGES],
     "stream_daily_loan_counts": [CHECKOUTS],
     "stream_fine_balances": [POSTINGS],
@@ -86,3 +91,38 @@ def test_a_late_checkout_unites_two_visits(spark, tmp_path):
     assert rows_of(stream_desk_visits(spark, export, store_dir)) == [(7, start, start, 1), (7, end, end, 1)]
     deliver(export, CHECKOUTS, [checkout(3, 7, 1, entered_at=middle)])
     assert rows_of(stream_desk_visits(spark, export, store_dir)) == [(7, start, end, 3)]
+
+
+def test_a_small_batch_writes_only_the_loans_it_changes(spark, tmp_path):
+    export, store_dir = write_export(tmp_path / "export", {}, live=[LOANS, RETURNS]), tmp_path / "store"
+    for part in in_parts([loan(key, 1, key % 100) for key in range(1600)], 16):
+        deliver(export, LOANS, part)
+    files = []
+    for number in range(2):
+        deliver(export, RETURNS, [item_return(number, number, "2023-03-01")])
+        JOBS["stream_item_returns"](spark, export, str(store_dir))
+        files.append(set(store_dir.glob("tables/loans/*/*.parquet")))
+    # The item's sixteen loans, and its key to remove their old state.
+    assert sum(pq.read_metadata(path).num_rows for path in files[1] - files[0]) == 17
+
+
+def test_scratch_does_not_grow_with_the_batches(spark, tmp_path):
+    export = write_export(tmp_path / "export", {}, live=[MEMBER_CHANGES])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    for number in range(10):
+        deliver(export, MEMBER_CHANGES, [update(number, 1, "Name")])
+    before = set(shared.rglob("*.parquet"))
+    JOBS["stream_member_changes"](spark, export, str(tmp_path / "store"), pace=ONE_FILE)
+    assert len(list((tmp_path / "store" / "versions").glob("*.json"))) == 10
+    assert set(shared.rglob("*.parquet")) == before
+
+
+def test_only_rows_within_the_time_bound_are_reopened(spark):
+    def at(minutes):
+        return local_time(CALL_TIME) + F.make_dt_interval(mins=minutes)
+
+    spans = [(1, -90, -31), (1, -80, -30), (1, 10, 10), (1, 11, 12), (1, 300, 900), (2, 0, 0)]
+    table = frame(spark, "key int, a int, b int", spans).withColumns({"since": at("a"), "until": at("b")})
+    events = frame(spark, "key int, time int", [(1, 0), (1, 600), (1, 700)]).withColumn("time", at("time"))
+    reached = rows_reached_by(table, events, "key", ("since", "until"), timedelta(minutes=10), timedelta(minutes=30))
+    assert rows_of(reached, "key", "a") == [(1, -80), (1, 10), (1, 300)]
