@@ -29,8 +29,8 @@ from duedesk.sources.scratch import clear_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
-    return drop_low_quality(docs, quality_model(docs, data_dir), MIN_QUALITY)
+    """Drop the documents that the quality classifier, fitted on the labelled documents in ``data_dir``, rejects."""
+    return drop_low_quality(docs, quality_model(spark, data_dir), MIN_QUALITY)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,8 @@ MAX_BROADCAST_KEYS = 1_000_000
 KEY = ["key", "checksum"]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_earlier_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_settings_lock = Lock()
 
 
 def document_key() -> list[Column]:
@@ -53,12 +58,20 @@ def settled(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
     The step's scratch tables and shuffle files are freed, so a job's disk use is that of its largest step.
     """
     path = new_scratch_path(spark)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with scratch_scope(spark), _freeing_shuffles(spark):
+        rows = step()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each query delete its shuffle files when it ends. The last step to finish restores the setting."""
+    with _settings_lock:
+        _earlier_settings.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        with scratch_scope(spark):
-            rows = step()
-            rows.write.parquet(path)
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        with _settings_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, _earlier_settings[spark].pop())

@@ -75,7 +75,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, having learnt from the labelled ones that aren't held out."""
     docs = read_table(spark, data_dir, "documents")
-    return _predictions(score_quality(docs, quality_model(docs, data_dir)), MIN_QUALITY)
+    return _predictions(score_quality(docs, quality_model(spark, data_dir)), MIN_QUALITY)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 200) -> DataFrame:
@@ -127,8 +127,8 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
-    return fit_quality(docs, _training_labels(docs.sparkSession, data_dir))
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    return fit_quality(read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir))
 
 
 def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -17,27 +18,33 @@ from pyspark.sql.types import StructType
 
 from duedesk.functions.columns import ColumnOrName, as_column
 from duedesk.llm.arrays import chunks, flatten
-from duedesk.sources.filesystem import OwnedFolder, create_whole
+from duedesk.sources.filesystem import OwnedFolder, absolute, create_whole
 from duedesk.sources.scratch import shared_folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped_to: WeakSet[SparkContext] = WeakSet()
+_shipping = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make duedesk importable on the executors, whether or not it is installed there."""
-    # A package that was imported from an archive came through --py-files, and is there already.
-    if spark.sparkContext in _shipped_to or not _PACKAGE.is_dir():
-        return
+    with _shipping:
+        # A package that was imported from an archive came through --py-files, and is there already.
+        if spark.sparkContext in _shipped_to or not _PACKAGE.is_dir():
+            return
+        # The archive has a folder of its own, because executors that start after scratch is cleared need it too.
+        folder = OwnedFolder(spark, shared_folder(spark)).path
+        create_whole(spark, folder, "duedesk-code.zip", _zipped_package())
+        spark.sparkContext.addPyFile(absolute(spark, f"{folder}/duedesk-code.zip"))
+        _shipped_to.add(spark.sparkContext)
+
+
+def _zipped_package() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    # The archive has a folder of its own, because executors that start after scratch is cleared need it too.
-    folder = OwnedFolder(spark, shared_folder(spark)).path
-    create_whole(spark, folder, "duedesk-code.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder}/duedesk-code.zip")
-    _shipped_to.add(spark.sparkContext)
+    return content.getvalue()
 
 
 def mounted_path(path: str) -> str | None:
