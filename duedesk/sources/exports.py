@@ -17,11 +17,11 @@ _STAND_INS = {
     KEY: "-9223372036854775807L",
     INT: "-2147483647",
     TEXT: "'\U0010ffff'",
-    BYTES: "''",
     DATE: "DATE '9999-12-29'",
-    TIME: "TIMESTAMP_NTZ '9999-12-29 00:00:00'",
     MONEY: "-899999999999999.9998BD",
 }
+# Spark doesn't use Parquet's statistics for these types, so they are searched apart from the others.
+_SCANNED_STAND_INS = {BYTES: "''", TIME: "TIMESTAMP_NTZ '9999-12-29 00:00:00'"}
 
 
 class SchemaMismatch(ValueError):
@@ -42,7 +42,7 @@ def read_export(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     if len(files) > 1:
         in_files = Table(table.name, tuple(field for field in table.fields if f"/{field.name}=" not in files[0]))
         _check_all_types(spark, path, in_files)
-        for suspect in _files_that_may_lack_a_column(spark, path, in_files).collect():
+        for suspect in _files_that_may_lack_a_column(spark, path, in_files).toLocalIterator():
             _check_file(spark, suspect.file, table)
     return rows
 
@@ -78,7 +78,7 @@ def _files_that_may_lack_a_column(spark: SparkSession, path: str, table: Table)
 
     A merged schema hides such a file. But Spark fills a column that a file lacks with the column's
     default, so a search for the stand-ins finds it. Sound files are ruled out by the statistics in
-    their footers, and their rows aren't read.
+    their footers; only their times, hashes and flags are read.
     """
 
     def holding(defaults: dict) -> DataFrame:
@@ -92,7 +92,7 @@ def _files_that_may_lack_a_column(spark: SparkSession, path: str, table: Table)
         rows = spark.read.schema(StructType(schema)).parquet(path).where(defaulted)
         return rows.select(F.col("_metadata.file_path").alias("file"))
 
-    suspects = holding(_STAND_INS)
+    suspects = holding(_STAND_INS).union(holding(_SCANNED_STAND_INS))
     if any(field.type == FLAG for field in table.fields):
         # A flag has no value to spare, but only a missing one follows its default both ways.
         filled = [holding({FLAG: value}).groupBy("file").count() for value in ("true", "false")]
