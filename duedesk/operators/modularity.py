@@ -18,6 +18,9 @@ def bipartite_communities(edges: DataFrame, one: str, other: str) -> tuple[DataF
     label, so the labels always settle. A turn is linear in the edges, and no pair of nodes is formed.
     """
     n_edges = edges.count()
+    for side in (one, other):
+        degrees = edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
+        edges = materialise(join_summary(edges, degrees, side, "inner"))
     ones, others = _seeds(edges, one, other, n_edges), None
     while True:
         earlier, others = others, _best_labels(edges, other, ones, n_edges)
@@ -32,10 +35,9 @@ def _seeds(edges: DataFrame, node: str, neighbour: str, n_edges: int) -> DataFra
     Labels merge but never split. So a neighbour whose degree exceeds the square root of the edges,
     where ties to it are expected by chance, seeds only the nodes that have no other.
     """
-    degree = F.col("count")
+    degree = F.col(f"{neighbour}_degree")
     appeal = F.when(degree <= n_edges**0.5, degree).otherwise(-degree)
-    heard = join_summary(edges, edges.groupBy(neighbour).count(), neighbour, "inner")
-    seeds = heard.groupBy(node).agg(F.max(F.struct(appeal, neighbour))[neighbour], F.count("*"))
+    seeds = edges.groupBy(node).agg(F.max(F.struct(appeal, neighbour))[neighbour], F.count("*"))
     return materialise(seeds.toDF(node, "label", "degree"))
 
 
@@ -43,9 +45,7 @@ def _best_labels(edges: DataFrame, node: str, neighbours: DataFrame, n_edges: in
     neighbour = neighbours.columns[0]
     shares = neighbours.groupBy("label").agg((F.sum("degree") / max(n_edges, 1)).alias("share"))
     heard = edges.join(neighbours.select(neighbour, "label"), neighbour)
-    votes = heard.groupBy(node, "label").agg(F.count("*").alias("ties"))
-    degrees = edges.groupBy(node).agg(F.count("*").alias("degree"))
-    judged = join_summary(join_summary(votes, shares, "label", "inner"), degrees, node, "inner")
-    shortfall = F.col("degree") * F.col("share") - F.col("ties")
-    best = judged.groupBy(node).agg(F.min(F.struct(shortfall, "label", "ties", "degree")).alias("best"))
+    votes = heard.groupBy(node, "label").agg(F.count("*").alias("ties"), F.max(f"{node}_degree").alias("degree"))
+    offer = F.struct(F.col("degree") * F.col("share") - F.col("ties"), "label", "ties", "degree")
+    best = join_summary(votes, shares, "label", "inner").groupBy(node).agg(F.min(offer).alias("best"))
     return materialise(best.select(node, "best.label", "best.ties", "best.degree"))
