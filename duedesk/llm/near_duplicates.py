@@ -89,7 +89,7 @@ def _components(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     spokes = settled(spark, lambda: _spokes(nodes))
     stars = materialise(spokes.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
     candidates = materialise(stars.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-    texts = materialise(docs.toDF("node", "text").join(broadcast_if_few(candidates), "node", "left_semi"))
+    texts = materialise(docs.toDF("node", "text").join(broadcast_if_few(candidates), "node", "left_semi").distinct())
     roots = settled(spark, lambda: component_roots(_confirmed(stars, texts, resemblance)))
 
     undecided = materialise(texts.join(_in_mixed_buckets(spokes, roots), "node").dropDuplicates(["node"]))

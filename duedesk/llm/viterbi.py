@@ -52,7 +52,8 @@ class Segmenter:
     The scores of a BPE model are priorities of merges, and their best sum is not what the model was
     trained on. With ``merging``, a piece may therefore follow another only if merging their characters
     gives back exactly those two. Just one sequence has that property at every joint, and it is the one
-    that merging the whole word gives (Berglund and van der Merwe, 2023), so the same search finds it.
+    that merging the whole word gives: the first merge across a joint would also happen between its two
+    pieces alone. So the same search finds it.
     """
 
     def __init__(self, scores: Mapping[str, float], merging: bool = False) -> None:
