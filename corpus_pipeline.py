@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from duedesk.llm.decontamination import drop_contaminated
 from duedesk.llm.frames import settled
-from duedesk.llm.jobs import MIN_QUALITY, encoded_documents, quality_model, read_table
+from duedesk.llm.jobs import MIN_QUALITY, encoded_documents, quality_model, read_table, read_texts
 from duedesk.llm.near_duplicates import drop_near_duplicates
 from duedesk.llm.quality import drop_low_quality
 from duedesk.llm.repeats import remove_repeats
@@ -65,7 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``data_dir``."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     for _, stage in STAGES:
         docs = settled(spark, partial(stage, spark, docs, data_dir))
     return docs

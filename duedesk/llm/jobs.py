@@ -40,7 +40,7 @@ SITE_RULES = (
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, having learnt from the confirmed toxic ones that aren't held out."""
-    docs, labels = read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir)
+    docs, labels = read_texts(spark, data_dir), _training_labels(spark, data_dir)
     # Labels of harmless documents only tell how common toxic ones are. Smoothing keeps the prior off 0 and 1.
     (prior,) = labels.agg((F.count_if(F.col("toxic") == 1) + 0.1) / (F.count("toxic") + 1)).first()
     model = fit_toxicity(docs.where(~held_out()), labels.where(F.col("toxic") == 1), prior)
@@ -49,7 +49,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document as SentencePiece ids, and say whether they decode to its text again."""
-    return encoded_documents(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return encoded_documents(read_texts(spark, data_dir), tokenizer_dir)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, every: int = 100, k: int = 10) -> DataFrame:
@@ -61,7 +61,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, every: int = 100, k:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every document which benchmark items it holds, as they are or with other numbers and names."""
-    found = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = find_leaks(read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
@@ -74,13 +74,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, having learnt from the labelled ones that aren't held out."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     return _predictions(score_quality(docs, quality_model(spark, data_dir)), MIN_QUALITY)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 200) -> DataFrame:
     """Say how much of every document is repeated anywhere in the corpus, and give a digest of the rest."""
-    return find_repeats(read_table(spark, data_dir, "documents"), min_bytes).select(
+    return find_repeats(read_texts(spark, data_dir), min_bytes).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -91,7 +91,7 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 200)
 
 def near_duplicate_components(spark: SparkSession, data_dir: str, shingle_words: int = 2) -> DataFrame:
     """Group documents that resemble each other through any chain, and keep the first of each group."""
-    groups = group_near_duplicates(read_table(spark, data_dir, "documents"), Resemblance(shingle_words))
+    groups = group_near_duplicates(read_texts(spark, data_dir), Resemblance(shingle_words))
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -106,14 +106,14 @@ def token_file_digests(
 ) -> DataFrame:
     """Write all documents as token files, by default to scratch, and read back each one's place and checksum."""
     folder = folder or new_scratch_path(spark)
-    write_token_files(read_table(spark, data_dir, "documents"), folder, _tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+    write_token_files(read_texts(spark, data_dir), folder, _tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
     stored = read_token_files(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page."""
-    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    extracted = extract_main_text(read_texts(spark, data_dir, "pages"))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "n_template_subtrees")
 
@@ -122,13 +122,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table whose rows cost much CPU. One too small for its scan to use every core is spread over them."""
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def held_out() -> Column:
     """The fixed fifth of the documents whose labels no model learns from. A null doc_id isn't among them."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
-    return fit_quality(read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir))
+    return fit_quality(read_texts(spark, data_dir), _training_labels(spark, data_dir))
 
 
 def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
