@@ -11,7 +11,7 @@ import inspect
 import logging
 import sys
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -48,13 +48,14 @@ def _add_option(parser: argparse.ArgumentParser, name: str, hint: object, defaul
     parser.add_argument(flag, type=convert, nargs=count, default=default, help="default: '%(default)s'")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="duedesk", description="Circulation jobs for a lending library.")
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="duedesk", description="Run a job on a folder of Parquet tables.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     now = datetime.now().replace(microsecond=0)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.set_defaults(function=job)
         command.add_argument("data_dir", help="the export to read; jobs without --store-dir also read a store")
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         for option in _options(job):
@@ -69,7 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the parsed command on a session."""
-    job, given = JOBS[arguments.job], vars(arguments)
+    job, given = arguments.function, vars(arguments)
     options = {}
     for option in _options(job):
         if dataclasses.is_dataclass(option.default):
@@ -84,8 +85,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("duedesk").setLevel(logging.INFO)
     spark = build_session()
