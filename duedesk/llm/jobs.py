@@ -118,6 +118,23 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", n_chars, "n_template_subtrees")
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        page_texts,
+        url_verdicts,
+        quality_scores,
+        toxicity_scores,
+        near_duplicate_components,
+        repeated_passages,
+        benchmark_leaks,
+        piece_encoding,
+        token_file_digests,
+        nearest_embeddings,
+    )
+}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

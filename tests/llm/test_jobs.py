@@ -16,6 +16,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from duedesk import cli
 from duedesk.llm import jobs
 from duedesk.plain_sql import plain_sql
 from tests.llm.corpus import tokenizer_file
@@ -107,3 +108,10 @@ def test_page_texts(spark, medium_export):
     pages = read(medium_export, "pages", "page_id", "html")
     expected = [(key, text := article(page), len(text)) for key, page in pages]
     assert rows_of(jobs.page_texts(spark, medium_export), "page_id", "text", "n_chars") == expected
+
+
+def test_a_job_runs_from_the_command_line(spark, small_export, tmp_path):
+    words = ["nearest_embeddings", small_export, "--every", "250", "--k", "3", "--output", str(tmp_path / "found")]
+    cli.run(spark, cli.build_parser(jobs.JOBS).parse_args(words))
+    found = rows_of(spark.read.parquet(str(tmp_path / "found")), "query_id", "rank")
+    assert found == [(query, rank) for query in (0, 250) for rank in (1, 2, 3)]
