@@ -79,7 +79,8 @@ def _matched_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching)
 
     widths = [width for (width,) in items.select(F.size("item_slots")).distinct().collect()]
     wanted = TemplateWindows(widths, matching.min_words, _filter_of(items.select("template")))
-    passed = docs.select(*document_key(), windows(wanted)).select(*KEY, F.inline("cut.windows"))
+    # For a plain inline, Spark would cut every document a second time, just to filter out the empty lists.
+    passed = docs.select(*document_key(), windows(wanted)).select(*KEY, F.inline_outer("cut.windows"))
     return passed.join(items, "template")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
@@ -57,6 +58,22 @@ def utf8(text: ColumnOrName) -> Column:
     return F.coalesce(as_column(text).cast("binary"), F.lit(b""))
 
 
+class _Unpacked:
+    """Unpickles as its content, once the worker has freed the caches of the operator that it ran before."""
+
+    def __init__(self, content: object) -> None:
+        self._content = content
+
+    def __reduce__(self) -> tuple:
+        return _after_freeing_memory, (self._content,)
+
+
+def _after_freeing_memory(content: object) -> object:
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    return content
+
+
 def per_chunk(spark: SparkSession, compute: Callable[..., Sequence], schema: str, *columns: Column) -> Column:
     """A struct column with the given fields, computed from non-null binary or array columns.
 
@@ -66,7 +83,7 @@ def per_chunk(spark: SparkSession, compute: Callable[..., Sequence], schema: str
     ship_package(spark)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
-    shared = spark.sparkContext.broadcast(compute)
+    shared = spark.sparkContext.broadcast(_Unpacked(compute))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from itertools import islice
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from duedesk.llm.arrays import as_bytes, flatten, split_at
 
-# A full cache of ordinary words takes about 170 MB.
-_MAX_WORDS = 1_250_000
-_MAX_WORD_BYTES = 32
+# Together these bound a cache at 72 MB.
+_MAX_WORDS = 1_500_000
+_MAX_BYTES = 32 << 20
+_SLOTS = 1 << 22
+_MAX_WORD_BYTES = 48
 
 # The last but one byte of each white-space character outside ASCII.
 _IN_WIDE_SPACE = np.zeros(256, bool)
@@ -29,15 +32,13 @@ class WordCache:
 
     def __init__(self, convert: Callable[[list[str]], Iterable[bytes]], dtype: np.dtype, joints: np.ndarray) -> None:
         self._convert, self._dtype, self._joints = convert, np.dtype(dtype), joints.T.ravel()
-        self._known: dict[bytes, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all texts end to end, and the offsets that bound each text's."""
         data, bounds = flatten(texts)
         edges = self._word_edges(data, bounds)
         words = split_at(data, edges).dictionary_encode()
-        converted = pa.array(self._look_up(as_bytes(words.dictionary)), pa.large_binary())
-        values, offsets = flatten(converted.take(words.indices))
+        values, offsets = flatten(self._look_up(words.dictionary).take(words.indices))
         return values.view(self._dtype), offsets[np.searchsorted(edges, bounds)] // self._dtype.itemsize
 
     def _word_edges(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -49,15 +50,48 @@ class WordCache:
         cuts[bounds] = True
         return np.flatnonzero(cuts)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        # The words that were met first are mostly the common ones, so room is made at the other end.
-        if len(self._known) > _MAX_WORDS:
-            self._known = dict(islice(self._known.items(), _MAX_WORDS // 2))
-        found = list(map(self._known.get, words))
-        missing = [at for at, packed in enumerate(found) if packed is None]
-        converted = self._convert([words[at].decode(errors="replace") for at in missing])
-        for at, packed in zip(missing, converted, strict=True):
-            found[at] = packed
-            if len(words[at]) <= _MAX_WORD_BYTES:
-                self._known[words[at]] = packed
-        return found
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        spelt = as_bytes(words)
+        slots = np.fromiter(map(hash, spelt), np.int64, len(spelt)) % _SLOTS
+        holders, values = self._table.at(slots)
+        is_new = pc.not_equal(holders, words)
+        new = np.flatnonzero(is_new.to_numpy(zero_copy_only=False))
+        new_words = [spelt[at].decode(errors="replace") for at in new.tolist()]
+        converted = pa.array(list(self._convert(new_words)), pa.large_binary())
+        self._table.add(slots[new], words.take(new), converted)
+        return pc.replace_with_mask(values, is_new, converted)
+
+    @cached_property
+    def _table(self) -> _Table:
+        return _Table()
+
+
+class _Table:
+    """Words and their values, alternating in one buffer, which takes a third of the memory of a dict.
+
+    A slot points to the first word that asked for it, or to entry 0, which is empty.
+    """
+
+    def __init__(self) -> None:
+        self._entries = np.zeros(_SLOTS, np.int32)
+        self._data, self._bounds = np.zeros(_MAX_BYTES, np.uint8), np.zeros(2 * _MAX_WORDS + 1, np.int64)
+        self._count = 1
+
+    def at(self, slots: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        stored, entries = split_at(self._data, self._bounds[: 2 * self._count + 1]), self._entries[slots]
+        return stored.take(2 * entries), stored.take(2 * entries + 1)
+
+    def add(self, slots: np.ndarray, words: pa.Array, values: pa.Array) -> None:
+        chosen = np.flatnonzero((self._entries[slots] == 0) & (np.diff(flatten(words)[1]) <= _MAX_WORD_BYTES))
+        alternating = np.column_stack((chosen, chosen + len(words))).ravel()
+        data, bounds = flatten(pa.concat_arrays([words, values]).take(alternating))
+        used, count = self._bounds[2 * self._count], self._count + len(chosen)
+        if 2 * count >= len(self._bounds) or used + len(data) > len(self._data):
+            # The words that were met first are mostly the common ones, so room is made at the other end.
+            self._count = (self._count + 1) // 2
+            self._entries[self._entries >= self._count] = 0
+            return
+        self._data[used : used + len(data)] = data
+        self._bounds[2 * self._count : 2 * count + 1] = used + bounds
+        self._entries[slots[chosen]] = np.arange(self._count, count)
+        self._count = count

@@ -33,7 +33,9 @@ def encoders(request):
 def test_encoding_word_by_word_gives_what_the_library_gives_for_the_whole(encoders, texts):
     ours, library = encoders
     with pytest.MonkeyPatch.context() as patched:
+        # A tiny cache, in which words clash and are thrown out all the time.
         patched.setattr(words, "_MAX_WORDS", 20)
+        patched.setattr(words, "_SLOTS", 64)
         ids, stops = ours(pa.array([text.encode() for text in texts]))
     expected = [[*library.encode(text, add_special_tokens=False).ids, 0] for text in texts]
     assert [ids[start:stop].tolist() for start, stop in pairwise([0, *stops])] == expected
