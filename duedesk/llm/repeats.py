@@ -35,6 +35,7 @@ from duedesk.llm.induced_sorting import suffix_array
 from duedesk.llm.spill import Workspace
 from duedesk.llm.tasks import mounted_path, ship_package, utf8
 from duedesk.operators.joins import join_summary
+from duedesk.session import shuffle_partitions
 from duedesk.sources.filesystem import OwnedFolder, absolute
 from duedesk.sources.scratch import materialise, new_scratch_path
 
@@ -145,8 +146,9 @@ def _repeated_windows(segments: DataFrame, choices: int, sharding: Sharding) ->
     spark, window = segments.sparkSession, choices - 1 + _HASH_BYTES
     folder = sharding.spill_dir or mounted_path(absolute(spark, OwnedFolder(spark, new_scratch_path(spark)).path))
     search = partial(_search_shards, window, sharding.shard_bytes, Workspace(folder, sharding.memory_bytes))
-    sharded = segments.where(~F.col("crowded")).repartition("anchor").sortWithinPartitions("anchor")
-    found = sharded.mapInArrow(search, "anchor long, content long, first int, last int")
+    # Left to itself, Spark would merge the partitions by their bytes, but sorting costs far more than reading.
+    sharded = segments.where(~F.col("crowded")).repartition(shuffle_partitions(spark), "anchor")
+    found = sharded.sortWithinPartitions("anchor").mapInArrow(search, "anchor long, content long, first int, last int")
     if segments.where("crowded").isEmpty():
         return found
     # Each crowded segment becomes a text of its own, twice if it has copies.
