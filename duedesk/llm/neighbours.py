@@ -23,7 +23,7 @@ from pyspark.sql.types import FloatType
 from duedesk.llm.arrays import run_edges
 from duedesk.llm.dimension_scan import DimensionScan
 from duedesk.llm.frames import bounded_sample
-from duedesk.llm.tasks import ship_package
+from duedesk.llm.tasks import prepare_workers
 from duedesk.sources.scratch import materialise
 
 _VALUES_AT_ONCE = 1 << 22
@@ -77,7 +77,7 @@ def build_index(vectors: DataFrame, k: int = 10, indexing: Indexing = Indexing()
     a table without usable rows gives an index that finds nothing.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     single = getattr(vectors.select("embedding").schema[0].dataType, "elementType", None) == FloatType()
     dtype = "float32" if single else "float64"
     lengths = _usable(vectors, dtype).groupBy(F.size("embedding").alias("size")).count()

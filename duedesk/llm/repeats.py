@@ -33,7 +33,7 @@ from duedesk.llm.arrays import GOLDEN_RATIO, flatten, run_edges
 from duedesk.llm.frames import KEY, document_key, keyed, settled
 from duedesk.llm.induced_sorting import suffix_array
 from duedesk.llm.spill import Workspace
-from duedesk.llm.tasks import mounted_path, ship_package, utf8
+from duedesk.llm.tasks import mounted_path, prepare_workers, utf8
 from duedesk.operators.joins import join_summary
 from duedesk.session import shuffle_partitions
 from duedesk.sources.filesystem import OwnedFolder, absolute
@@ -96,7 +96,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, sharding: Sharding = S
 def _with_spans(docs: DataFrame, min_bytes: int, sharding: Sharding) -> DataFrame:
     if min_bytes < _GRAM_BYTES:
         raise ValueError(f"min_bytes must be at least {_GRAM_BYTES}")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(*document_key(), utf8("text").alias("bytes"))
     choices = (min_bytes - _GRAM_BYTES) // 2 + 1
     spans = settled(docs.sparkSession, lambda: _merged(_covered_ranges(texts, min_bytes, choices, sharding)))

@@ -18,16 +18,26 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from duedesk.functions.columns import ColumnOrName, as_column
-from duedesk.llm.arrays import chunks, flatten
+from duedesk.llm.arrays import CHUNK_BYTES, chunks, flatten
 from duedesk.sources.filesystem import OwnedFolder, absolute, create_whole
 from duedesk.sources.scratch import shared_folder
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 _shipping = Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the code, and have Spark send small batches unless the session has chosen their size.
+
+    The JVM and the Python workers each keep buffers for the largest batch they have seen, outside the heap.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, None) or CHUNK_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make duedesk importable on the executors, whether or not it is installed there."""
     with _shipping:
         # A package that was imported from an archive came through --py-files, and is there already.
@@ -80,7 +90,7 @@ def per_chunk(spark: SparkSession, compute: Callable[..., Sequence], schema: str
     ``compute`` gets one Arrow array per column and returns one sequence per field. It is broadcast,
     so a worker unpickles it once and keeps what it has cached from task to task.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
     shared = spark.sparkContext.broadcast(_Unpacked(compute))

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duedesk.llm.arrays import chunks, flatten, split_at
-from duedesk.llm.tasks import mounted_path, ship_package, utf8
+from duedesk.llm.tasks import mounted_path, prepare_workers, utf8
 from duedesk.llm.token_encoder import DocumentEncoder
 from duedesk.sources.filesystem import absolute, create_whole, exists, read_text
 
@@ -55,7 +55,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | Path,
     spark = docs.sparkSession
     if exists(spark, f"{folder}/{MANIFEST}"):
         raise FileExistsError(f"{folder}/{MANIFEST}")
-    ship_package(spark)
+    prepare_workers(spark)
     encoder = DocumentEncoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
     # The checksum orders rows that share an id, and lets a range boundary fall among them.
     order = ["doc_id", F.crc32("text")]
@@ -76,7 +76,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 
     ``ids`` ends with the end id. It is an array, or if ``packed``, the bytes of little-endian uint32 values.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     manifest = json.loads(read_text(spark, f"{folder}/{MANIFEST}"))
     shards = [Shard(**shard) for shard in manifest["shards"]]
     listed = spark.sparkContext.broadcast(shards)
