@@ -5,9 +5,12 @@ length, its *anchor*, by its content alone, so equal windows have equal anchors.
 that pick the same occurrence form a *segment*. Segments are sharded by anchor, and so the suffix
 array of a shard sees all occurrences of its windows. Nothing is sampled.
 
+The search lists the windows that occur once, and all others are repeats. So no finding has to be
+sent back to the millions of places where a popular passage occurs.
+
 The shards are kept small and even in four ways, which rely on 64-bit hashes not colliding:
 
-* A segment whose anchor occurs nowhere else cannot hold a repeat, and is never shipped.
+* A segment whose anchor occurs nowhere else cannot hold a repeat, and its bytes are never shipped.
 * Equal segments are counted and enter their shard once. If all segments of an anchor have copies,
   all their windows repeat, and there is nothing left to sort.
 * Every window of a segment holds the whole anchor, so in a shard the anchor is written as its hash.
@@ -30,7 +33,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from duedesk.llm.arrays import GOLDEN_RATIO, flatten, run_edges
-from duedesk.llm.frames import KEY, document_key, keyed, settled
+from duedesk.llm.frames import KEY, broadcast_if_few, document_key, keyed, settled
 from duedesk.llm.induced_sorting import suffix_array
 from duedesk.llm.spill import Workspace
 from duedesk.llm.tasks import mounted_path, prepare_workers, utf8
@@ -99,8 +102,21 @@ def _with_spans(docs: DataFrame, min_bytes: int, sharding: Sharding) -> DataFram
     prepare_workers(docs.sparkSession)
     texts = docs.select(*document_key(), utf8("text").alias("bytes"))
     choices = (min_bytes - _GRAM_BYTES) // 2 + 1
-    spans = settled(docs.sparkSession, lambda: _merged(_covered_ranges(texts, min_bytes, choices, sharding)))
-    return keyed(docs).join(spans, KEY, "left").withColumn("spans", F.coalesce("spans", F.array()))
+    runs = settled(docs.sparkSession, lambda: _merged(_unique_windows(texts, min_bytes, choices, sharding)))
+    joined = keyed(docs).join(runs, KEY, "left").withColumn("size", F.coalesce(F.octet_length("doc.text"), F.lit(0)))
+    size = F.col("size")
+
+    def uncovered(run: Column) -> Column:
+        """The bytes that only the windows of one unique run hold."""
+        start = F.when(run["start"] > 0, run["start"] + min_bytes - 1).otherwise(0)
+        stop = F.when(run["stop"] + min_bytes <= size, run["stop"]).otherwise(size)
+        return F.when(start < stop, F.struct(start.alias("start"), stop.alias("stop")))
+
+    kept = F.array_compact(F.transform(F.coalesce("runs", F.array()), uncovered))
+    starts, stops = F.array_prepend("kept.stop", 0), F.array_append("kept.start", size)
+    gaps = F.zip_with(starts, stops, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
+    spans = F.filter(gaps, lambda gap: gap["stop"] - gap["start"] >= min_bytes)
+    return joined.withColumn("kept", kept).select("doc", spans.alias("spans"))
 
 
 def _pieces_between_spans(text: Column) -> Column:
@@ -115,61 +131,63 @@ def _pieces_between_spans(text: Column) -> Column:
 
 
 def _merged(ranges: DataFrame) -> DataFrame:
+    """(key, checksum, runs): each text's ranges in order, with those that touch made one."""
     in_order = Window.partitionBy(*KEY).orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = ranges.withColumn("after_gap", F.col("start") > reached)
-    numbered = marked.withColumn("span", F.count_if("after_gap").over(in_order))
-    spans = numbered.groupBy(*KEY, "span").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-    return spans.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    numbered = marked.withColumn("run", F.count_if("after_gap").over(in_order))
+    runs = numbered.groupBy(*KEY, "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+    return runs.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("runs"))
 
 
-def _covered_ranges(texts: DataFrame, window: int, choices: int, sharding: Sharding) -> DataFrame:
-    """(key, checksum, start, stop): byte ranges, which may overlap, of the repeated windows of (key, checksum, bytes).
+def _unique_windows(texts: DataFrame, window: int, choices: int, sharding: Sharding) -> DataFrame:
+    """(key, checksum, start, stop): the ranges of (key, checksum, bytes) in which windows start that occur only once.
 
     A window has ``choices`` places for its anchor; the fewer, the longer the anchor.
     """
     spark = texts.sparkSession
-    occurrences = settled(spark, lambda: _segments_with_shared_anchors(texts, window, choices))
-    segments = materialise(_distinct_segments(occurrences))
-    undecided = settled(spark, lambda: _with_bytes(_undecided(segments, sharding.crowd), texts, window - choices + 1))
-    last = (F.col("length") - window).alias("last")
-    copied = segments.where(F.col("copies") > 1).select(*_SEGMENT, F.lit(0).alias("first"), last)
-    found = copied.union(_repeated_windows(undecided, choices, sharding))
-    start = F.col("start")
-    return occurrences.join(materialise(found), _SEGMENT).select(
-        *KEY, (start + F.col("first")).alias("start"), (start + F.col("last") + window).alias("stop")
-    )
+    schema = "key long, checksum long, start int, length int, lead int, anchor long, content long"
+    occurrences = materialise(texts.mapInArrow(partial(_cut_into_segments, window, choices), schema))
+    anchors = settled(spark, lambda: _lone_and_mixed_anchors(occurrences))
+    lone = anchors.where(F.isnull("anchor")).withColumn("stop", F.col("start") + F.col("length") - window + 1)
+
+    def undecided() -> DataFrame:
+        mixed = occurrences.join(broadcast_if_few(anchors.select("anchor").dropna()), "anchor", "left_semi")
+        segments = materialise(mixed.groupBy(*_SEGMENT).agg(F.count("*").alias("copies"), *_any_place("lead")))
+        return _with_bytes(_undecided(segments, sharding.crowd), texts, window - choices + 1)
+
+    return lone.select(*KEY, "start", "stop").union(_sorted_out(settled(spark, undecided), choices, sharding))
 
 
-def _repeated_windows(segments: DataFrame, choices: int, sharding: Sharding) -> DataFrame:
-    """(anchor, content, first, last) for each run of repeated windows, by where they start in their segment."""
+def _sorted_out(segments: DataFrame, choices: int, sharding: Sharding) -> DataFrame:
+    """``_unique_windows`` for the segments that have to be compared with others."""
     spark, window = segments.sparkSession, choices - 1 + _HASH_BYTES
     folder = sharding.spill_dir or mounted_path(absolute(spark, OwnedFolder(spark, new_scratch_path(spark)).path))
     search = partial(_search_shards, window, sharding.shard_bytes, Workspace(folder, sharding.memory_bytes))
     # Left to itself, Spark would merge the partitions by their bytes, but sorting costs far more than reading.
     sharded = segments.where(~F.col("crowded")).repartition(shuffle_partitions(spark), "anchor")
-    found = sharded.sortWithinPartitions("anchor").mapInArrow(search, "anchor long, content long, first int, last int")
-    if segments.where("crowded").isEmpty():
+    found = sharded.sortWithinPartitions("anchor").mapInArrow(search, "key long, checksum long, start int, stop int")
+    crowd = segments.where("crowded")
+    if crowd.isEmpty():
         return found
     # Each crowded segment becomes a text of its own, twice if it has copies.
     copies = F.explode(F.array_repeat("bytes", F.least("copies", F.lit(2)).cast("int")))
-    crowd = segments.where("crowded").select(*_SEGMENT, copies).toDF(*KEY, "bytes")
-    ranges = _covered_ranges(crowd, window, max(1, choices // 16), sharding)
-    return found.union(ranges.withColumn("stop", F.col("stop") - window))
+    inner = _unique_windows(crowd.select(*_SEGMENT, copies).toDF(*KEY, "bytes"), window, choices // 16 or 1, sharding)
+    placed, start = crowd.join(inner.toDF(*_SEGMENT, "from", "to"), _SEGMENT), F.col("start")
+    return found.union(placed.select(*KEY, start + F.col("from"), start + F.col("to")))
 
 
-def _segments_with_shared_anchors(texts: DataFrame, window: int, choices: int) -> DataFrame:
-    schema = "key long, checksum long, start int, length int, lead int, anchor long, content long"
-    occurrences = materialise(texts.mapInArrow(partial(_cut_into_segments, window, choices), schema))
-    shared = occurrences.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    return join_summary(occurrences, shared, "anchor", "left_semi")
+def _any_place(*more: str) -> list[Column]:
+    """Aggregates for where one of a group's rows lies. All take the same row, because none is ever null."""
+    return [F.first(name).alias(name) for name in (*KEY, "start", "length", *more)]
 
 
-def _distinct_segments(occurrences: DataFrame) -> DataFrame:
-    """One occurrence of each segment, with the number of its ``copies``."""
-    # All values come from the same row, because none of them is ever null.
-    place = [F.first(name).alias(name) for name in (*KEY, "start", "length", "lead")]
-    return occurrences.groupBy(*_SEGMENT).agg(F.count("*").alias("copies"), *place)
+def _lone_and_mixed_anchors(occurrences: DataFrame) -> DataFrame:
+    """Each ``anchor`` that has different segments, and under a null anchor, the place of each that occurs once."""
+    is_mixed = F.min("content") < F.max("content")
+    anchors = occurrences.groupBy("anchor").agg(F.count("*").alias("count"), is_mixed.alias("mixed"), *_any_place())
+    telling = anchors.where((F.col("count") == 1) | F.col("mixed"))
+    return telling.withColumn("anchor", F.when(F.col("mixed"), F.col("anchor"))).drop("count", "mixed")
 
 
 def _undecided(segments: DataFrame, crowd: int) -> DataFrame:
@@ -179,12 +197,12 @@ def _undecided(segments: DataFrame, crowd: int) -> DataFrame:
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame, anchor_bytes: int) -> DataFrame:
-    """(anchor, content, copies, crowded, bytes), where the anchor, after ``lead`` bytes, is written as its hash."""
+    """Add each segment's ``bytes``, in which the anchor, after ``lead`` bytes, is written as its hash."""
     wanted = segments.groupBy(*KEY).agg(F.collect_list(F.struct(*segments.drop(*KEY).columns)).alias("all"))
     whole = F.substring("bytes", F.col("start") + 1, "length")
     short = F.overlay(whole, F.unhex(F.lpad(F.hex("anchor"), 2 * _HASH_BYTES, "0")), F.col("lead") + 1, anchor_bytes)
-    fetched = texts.join(wanted, KEY).select("bytes", F.inline("all"))
-    return fetched.select(*_SEGMENT, "copies", "crowded", short.alias("bytes"))
+    fetched = texts.join(wanted, KEY).select(*KEY, "bytes", F.inline("all"))
+    return fetched.select(*KEY, "start", *_SEGMENT, "copies", "crowded", short.alias("bytes"))
 
 
 def _cut_into_segments(window: int, choices: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,7 +273,7 @@ def _numbered_by_shard(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> I
 
 
 def _search_shard(batches: Iterable[pa.RecordBatch], window: int, workspace: Workspace) -> Iterator[pa.RecordBatch]:
-    """Stream one shard's segments to disk, sort their suffixes, and report the runs of repeated windows."""
+    """Stream one shard's segments to disk, sort their suffixes, and report the runs of unique windows."""
     with workspace.file() as text, workspace.file() as tallies, workspace.file() as directory:
         n_batches = 0
         for n_batches, batch in enumerate(batches, 1):
@@ -265,18 +283,18 @@ def _search_shard(batches: Iterable[pa.RecordBatch], window: int, workspace: Wor
             # Per byte, how often the window that starts there is known to occur: 1, 2 for more, 0 if none starts.
             tally = np.column_stack((np.minimum(batch["copies"].to_numpy(), 2), 0 * lengths)).astype(np.uint8)
             tallies.write(tally.repeat(np.column_stack((lengths - window + 1, 0 * lengths + window - 1)).ravel()))
-            np.save(directory, np.stack((batch["anchor"].to_numpy(), batch["content"].to_numpy(), lengths)))
+            np.save(directory, np.stack([*(batch[name].to_numpy() for name in (*KEY, "start")), lengths]))
 
         occurs = workspace.mapped(tallies, np.uint8)
         _tally_equal_windows(workspace.mapped(text, np.uint8), occurs, window, workspace)
         directory.seek(0)
         for _ in range(n_batches):
-            anchors, contents, lengths = np.load(directory)
+            keys, checksums, starts, lengths = np.load(directory)
             bounds = np.append(0, lengths.cumsum())
-            edges = np.flatnonzero(np.diff(occurs[: bounds[-1]] > 1, prepend=False, append=False))
+            edges = np.flatnonzero(np.diff(occurs[: bounds[-1]] == 1, prepend=False, append=False))
             rows = bounds.searchsorted(edges[::2], side="right") - 1
-            first, last = (np.stack((edges[::2], edges[1::2] - 1)) - bounds[rows]).astype(np.int32)
-            yield pa.record_batch({"anchor": anchors[rows], "content": contents[rows], "first": first, "last": last})
+            start, stop = (edges.reshape(-1, 2).T - bounds[rows] + starts[rows]).astype(np.int32, order="C")
+            yield pa.record_batch({"key": keys[rows], "checksum": checksums[rows], "start": start, "stop": stop})
             occurs = occurs[bounds[-1] :]
 
 
