@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -44,7 +44,8 @@ from duedesk.sources.scratch import materialise, new_scratch_path
 
 _SEGMENT = ["anchor", "content"]
 _GRAM_BYTES = _HASH_BYTES = 8
-_WINDOWS_AT_ONCE = 1 << 16
+_WINDOWS_PER_SLAB = 1 << 16
+_SLABS_COUNTED_TOGETHER = 128
 
 
 @dataclass(frozen=True)
@@ -146,14 +147,14 @@ def _unique_windows(texts: DataFrame, window: int, choices: int, sharding: Shard
     A window has ``choices`` places for its anchor; the fewer, the longer the anchor.
     """
     spark = texts.sparkSession
-    schema = "key long, checksum long, start int, length int, lead int, anchor long, content long"
-    occurrences = materialise(texts.mapInArrow(partial(_cut_into_segments, window, choices), schema))
+    schema = "key long, checksum long, start int, length int, lead int, anchor long, content long, copies long"
+    occurrences = materialise(texts.mapInArrow(partial(_counted_segments, window, choices), schema))
     anchors = settled(spark, lambda: _lone_and_mixed_anchors(occurrences))
     lone = anchors.where(F.isnull("anchor")).withColumn("stop", F.col("start") + F.col("length") - window + 1)
 
     def undecided() -> DataFrame:
         mixed = occurrences.join(broadcast_if_few(anchors.select("anchor").dropna()), "anchor", "left_semi")
-        segments = materialise(mixed.groupBy(*_SEGMENT).agg(F.count("*").alias("copies"), *_any_place("lead")))
+        segments = materialise(mixed.groupBy(*_SEGMENT).agg(F.sum("copies").alias("copies"), *_any_place("lead")))
         return _with_bytes(_undecided(segments, sharding.crowd), texts, window - choices + 1)
 
     return lone.select(*KEY, "start", "stop").union(_sorted_out(settled(spark, undecided), choices, sharding))
@@ -184,8 +185,8 @@ def _any_place(*more: str) -> list[Column]:
 
 def _lone_and_mixed_anchors(occurrences: DataFrame) -> DataFrame:
     """Each ``anchor`` that has different segments, and under a null anchor, the place of each that occurs once."""
-    is_mixed = F.min("content") < F.max("content")
-    anchors = occurrences.groupBy("anchor").agg(F.count("*").alias("count"), is_mixed.alias("mixed"), *_any_place())
+    mixed = (F.min("content") < F.max("content")).alias("mixed")
+    anchors = occurrences.groupBy("anchor").agg(F.sum("copies").alias("count"), mixed, *_any_place())
     telling = anchors.where((F.col("count") == 1) | F.col("mixed"))
     return telling.withColumn("anchor", F.when(F.col("mixed"), F.col("anchor"))).drop("count", "mixed")
 
@@ -205,11 +206,24 @@ def _with_bytes(segments: DataFrame, texts: DataFrame, anchor_bytes: int) -> Dat
     return fetched.select(*KEY, "start", *_SEGMENT, "copies", "crowded", short.alias("bytes"))
 
 
+def _counted_segments(window: int, choices: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Equal segments within a few megabytes leave their task as one row, with the number of their ``copies``."""
+    slabs = _cut_into_segments(window, choices, batches)
+    while some := list(islice(slabs, _SLABS_COUNTED_TOGETHER)):
+        segments = pa.Table.from_batches(some)
+        contents = segments["content"].to_numpy()
+        order = np.lexsort((contents, segments["anchor"].to_numpy()))
+        edges = run_edges(contents[order])
+        copies = np.zeros(len(segments), np.int64)
+        copies[order[edges[:-1]]] = np.diff(edges)
+        yield from segments.append_column("copies", [copies]).filter(copies > 0).to_batches()
+
+
 def _cut_into_segments(window: int, choices: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, bounds = flatten(batch["bytes"])
-        for offset in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
-            slab = data[offset : offset + _WINDOWS_AT_ONCE + window - 1].tobytes()
+        for offset in range(0, len(data) - window + 1, _WINDOWS_PER_SLAB):
+            slab = data[offset : offset + _WINDOWS_PER_SLAB + window - 1].tobytes()
             anchors = _anchor_positions(slab, window, choices)
             ends = bounds[slice(*bounds.searchsorted([offset + 1, offset + len(slab)]))] - offset
             for end in ends.tolist():
