@@ -53,8 +53,8 @@ def group_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblanc
     """Per row of (doc_id, text): doc_id, n_shingles, and component_id, the smallest doc_id that links reach.
 
     A text that is null or has no word is linked with nothing, and neither is a row without a doc_id,
-    whose component_id is null. Rows that share a doc_id are one document and get the same component.
-    Other columns are ignored, and an empty table gives an empty result.
+    whose component_id is null. Other rows that share a doc_id are one document, which has the links of
+    all their texts. Other columns are ignored, and an empty table gives an empty result.
     """
     return settled(docs.sparkSession, lambda: _components(docs.select("doc_id", "text"), resemblance))
 
@@ -90,9 +90,10 @@ def _components(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     stars = materialise(spokes.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
     candidates = materialise(stars.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     texts = materialise(docs.toDF("node", "text").join(broadcast_if_few(candidates), "node", "left_semi").distinct())
-    roots = settled(spark, lambda: component_roots(_confirmed(stars, texts, resemblance)))
+    ties = _ties_by_id(sketches, nodes)
+    roots = settled(spark, lambda: component_roots(_confirmed(stars, texts, resemblance).unionByName(ties)))
 
-    undecided = materialise(texts.join(_in_mixed_buckets(spokes, roots), "node").dropDuplicates(["node"]))
+    undecided = materialise(texts.join(_in_mixed_buckets(spokes, roots), "node"))
     if not undecided.isEmpty():
         links = _confirmed(_prefix_candidates(undecided, resemblance), undecided, resemblance)
         roots = materialise(_merged(roots, component_roots(links.select("root_a", "root_b").toDF("a", "b"))))
@@ -114,6 +115,15 @@ def _spokes(nodes: DataFrame) -> DataFrame:
     return join_summary(members, hubs, "bucket", "inner").where(F.col("node") != F.col("hub"))
 
 
+def _ties_by_id(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(a, b): each repeated doc_id with the nodes of its texts, which a smaller id may have named."""
+    sets = sketches.select("doc_id", "digest").dropna()
+    repeated = materialise(sets.groupBy("doc_id").count().where(F.col("count") > 1).drop("count"))
+    held = sets.join(broadcast_if_few(repeated), "doc_id", "left_semi").distinct()
+    ties = join_summary(held, nodes.select("digest", "node"), "digest", "inner")
+    return ties.where(F.col("doc_id") != F.col("node")).select("doc_id", "node").toDF("a", "b")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The pairs (a, b, ...) whose full shingle sets are similar enough."""
     # Hubs are b ends and go second: by then their rows carry a text, and show as a hot key by their size.
@@ -170,6 +180,7 @@ def _prefixes(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     uses = sets.select("node", "root", F.size("all").cast("long").alias("size"), F.explode("all").alias("shingle"))
     shared = join_summary(uses, uses.groupBy("shingle").count().where(F.col("count") > 1), "shingle", "inner")
     # Counting from the commonest gives what is left; the shingles of one set alone would come last.
+    # A node with several texts counts too much, which adds candidates but loses none.
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle")).cast("long")
     ranked = shared.withColumn("left", left).drop("count")
     return ranked.where(resemblance.reached(F.col("left"), F.col("size") + F.col("left")))

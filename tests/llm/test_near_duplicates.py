@@ -52,6 +52,18 @@ def test_components_equal_those_of_all_pairs(spark, size):
     assert rows_of(groups) == in_order(compared_in_pairs(rows, size))
 
 
+def test_a_repeated_id_has_the_links_of_all_its_texts(spark):
+    writer = Writer(4)
+    rows = [(key, text) for key, text in planted_rows() if key in range(1000)]
+    rows = [*((key, writer.prose(20)) for key, _ in rows), *rows]
+    # Only the repeated id connects these, and a smaller id has each of its texts too.
+    one, other = writer.prose(40), writer.prose(40)
+    rows += [(1001, one), (1002, other), (1003, one), (1003, other)]
+    groups = rows_of(group_near_duplicates(documents(spark, rows), Resemblance(2)))
+    assert groups == in_order(compared_in_pairs(rows, 2))
+    assert [component for *_, component in groups[-4:]] == 4 * [1001]
+
+
 def test_one_row_of_each_group_stays(spark):
     writer = Writer()
     one, other = writer.prose(200), writer.prose(200)
