@@ -89,8 +89,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, sharding: Sharding = S
     A character that a cut runs through goes whole, and so does a document of which nothing is left.
     Texts without a repeat, null and empty ones included, stay as they are.
     """
-    pieces = _pieces_between_spans(utf8("doc.text"))
-    rest = F.array_join(F.transform(pieces, lambda piece: F.btrim(F.make_valid_utf8(piece), F.lit("�"))), "")
+    rest = F.array_join(_pieces_between_spans(utf8("doc.text"), whole_characters=True), "")
     untouched = F.size("spans") == 0
     cut = _with_spans(docs, min_bytes, sharding).where(untouched | (rest != ""))
     text = F.when(untouched, F.col("doc.text")).otherwise(rest)
@@ -120,17 +119,29 @@ def _with_spans(docs: DataFrame, min_bytes: int, sharding: Sharding) -> DataFram
     return joined.withColumn("kept", kept).select("doc", spans.alias("spans"))
 
 
-def _pieces_between_spans(text: Column) -> Column:
-    """The pieces as strings, which at their ends need not be valid UTF-8."""
+def _pieces_between_spans(text: Column, whole_characters: bool = False) -> Column:
+    """The pieces as strings. Unless narrowed to ``whole_characters``, their ends need not be valid UTF-8."""
+
+    def piece(data: Column, start: Column, stop: Column) -> Column:
+        if whole_characters:
+            start, stop = _character_edge(data, start, 1), _character_edge(data, stop, -1)
+        return data.substr(start + 1, stop - start).cast("string")
+
     starts = F.concat(F.array(F.lit(0)), F.col("spans.stop"))
     stops = F.concat(F.col("spans.start"), F.array(F.length(text)))
     # Binding the bytes to a variable converts the text once, instead of once per piece.
     return F.transform(
-        F.array(text),
-        lambda data: F.zip_with(starts, stops, lambda start, stop: data.substr(start + 1, stop - start).cast("string")),
+        F.array(text), lambda data: F.zip_with(starts, stops, lambda start, stop: piece(data, start, stop))
     )[0]
 
 
+def _character_edge(data: Column, offset: Column, direction: int) -> Column:
+    """The first offset, going forwards (1) or backwards (-1), that isn't inside a character of up to four bytes."""
+    *nearer, farthest = (offset + step * direction for step in range(4))
+    continuation = F.lit(b"\x80"), F.lit(b"\xbf")
+    return F.coalesce(*(F.when(~F.substring(data, at + 1, 1).between(*continuation), at) for at in nearer), farthest)
+
+
 def _merged(ranges: DataFrame) -> DataFrame:
     """(key, checksum, runs): each text's ranges in order, with those that touch made one."""
     in_order = Window.partitionBy(*KEY).orderBy("start", "stop")

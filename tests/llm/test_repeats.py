@@ -101,5 +101,13 @@ def test_removal_keeps_whole_characters_and_the_other_columns(spark):
     assert {row.key for row in cut.collect()} == {"key"}
 
 
+def test_removal_takes_no_character_that_a_cut_does_not_touch(spark):
+    passage = Writer().prose(80)
+    # The replacement characters are made up for the test. The four-byte characters differ in one byte only.
+    ends = [("\ufffda\ufffd", "\ufffdb\ufffd"), ("字\U0001f600", "😀字"), ("é\U0005f600", "😁é")]
+    docs = documents(spark, enumerate(map(passage.join, ends)))
+    assert rows_of(remove_repeats(docs)) == list(enumerate(["".join(ends[0]), "字字", "éé"]))
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert not find_repeats(documents(spark, [])).collect()
