@@ -39,6 +39,9 @@ _ENDS_SIBLING = {
     "a": (("a",), ()),
 }
 _LETTERS = re.compile("[a-z]+")
+# Class names that say what an element holds or is about, rather than what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|category|tag)[-_]\S*")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 @dataclass(eq=False, slots=True)
@@ -81,8 +84,9 @@ class Page(HTMLParser):
                 self._close_from(sibling)
         element = Element(tag, self._open[-1], _FURNITURE_TAGS & {tag}, self._open[-1].unseen or tag in _UNSEEN)
         for name, value in attrs:
-            if name in ("class", "id", "role"):
-                element.labels |= _FURNITURE_WORDS.intersection(_LETTERS.findall((value or "").lower()))
+            if name in ("class", "id", "role") and value and self._tells_purpose(tag, name):
+                names = _DESCRIPTIVE_NAME.sub("", value.lower())
+                element.labels |= _FURNITURE_WORDS.intersection(_LETTERS.findall(names))
             elif name == "hidden" or name == "style" and "display:none" in (value or "").replace(" ", ""):
                 element.unseen = True
         self._depths[tag].append(len(self._open))
@@ -102,6 +106,10 @@ class Page(HTMLParser):
                 element.parts.append(text)
                 element.n_chars += len(text)
 
+    def _tells_purpose(self, tag: str, attribute: str) -> bool:
+        """A heading's id merely repeats its words, and the classes in a code listing only colour its syntax."""
+        return not (attribute == "id" and tag in _HEADINGS or self._depths["pre"][-1] or self._depths["code"][-1])
+
     def _close_from(self, depth: int) -> None:
         """End the element that is open at a depth, and all inside it. Depth 0 stands for none."""
         while len(self._open) > depth > 0:

@@ -25,6 +25,9 @@ SINGLE_PAGES = {
     "<p>A &amp; B&#33;\n &eacute;<b>x</b>y <i>z</i><br>next</b></div><p> </p>": "A & B! éxy z\nnext",
     "<div><a href=1>One</a> | <a href=2>Two more</a></div><div><p>See <a href=3>this</a> page.</div>": "See this page.",
     "<form><div><h1>Title</h1><p hidden>No</p><p>Wrapped whole</p></div></form>": "Title\nWrapped whole",
+    "<article><h2 id=related-work>Related work</h2><p>Mine<div id=related>Theirs</div>": "Related work\nMine",
+    "<article><pre>x = 1 <i class=comment># one</i></pre><p class=comment>Nice!</article>": "x = 1 # one",
+    '<article class="post tag-social has-comments"><p>Filed<div class="no-print ad">Buy</div></article>': "Filed",
     "<![bogus]><p>kept<script>never closed": "kept",
     "<div>" * 5000 + "deep": "deep",
     "<p>" + "long " * 100_000: " ".join(["long"] * 100_000),
