@@ -29,7 +29,8 @@ _FILTER_BITS_PER_WINDOW = 256
 class Matching:
     """An instance must cover ``min_tokens`` of an item, or all of a shorter one, with windows.
 
-    A window is ``window`` tokens, or a whole shorter item, of which ``min_words`` aren't placeholders.
+    A window is ``window`` tokens, or a whole shorter item. One with fewer than ``min_words`` plain words
+    matches verbatim, or as part of ``min_tokens`` tokens, or a whole shorter item, that have so many.
     Insertions and deletions of up to ``max_drift`` tokens don't split an instance. At least the share
     ``min_consistency`` of the slots must be consistent, unless enough tokens are copied verbatim.
     """
@@ -48,7 +49,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     slots and the count of ``changed_slots``, which is 0 for a plain copy. Of several instances of an
     item, the one that covers most is given.
 
-    Null and empty texts hold nothing and are held by nothing, like items with too few plain words.
+    Null and empty texts hold nothing and are held by nothing, like items of under ``min_words`` tokens.
     Rows with a null or repeated doc_id are judged like any other. A repeated item_id, null included,
     is reported once. Other columns are ignored. An empty benchmark leaves every list empty.
     """
@@ -71,14 +72,14 @@ def _matched_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching)
     def windows(cutter: TemplateWindows) -> Column:
         return per_chunk(docs.sparkSession, cutter, cutter.schema, utf8("text")).alias("cut")
 
-    every_width = range(matching.window, matching.min_words - 1, -1)
+    every_width = range(max(matching.window, matching.min_tokens), matching.min_words - 1, -1)
     distinct = benchmark.select("item_id", "text").distinct()
-    cut = distinct.select("*", windows(TemplateWindows(every_width, matching.min_words)))
+    cut = distinct.select("*", windows(TemplateWindows(every_width, matching.window, matching.min_words)))
     item = F.struct("item_id", "cut.n_tokens", F.xxhash64("text").alias("wording")).alias("item")
     items = materialise(cut.select(item, F.inline("cut.windows")).toDF("item", "item_at", "template", "item_slots"))
 
     widths = [width for (width,) in items.select(F.size("item_slots")).distinct().collect()]
-    wanted = TemplateWindows(widths, matching.min_words, _filter_of(items.select("template")))
+    wanted = TemplateWindows(widths, matching.window, matching.min_words, _filter_of(items.select("template")))
     # For a plain inline, Spark would cut every document a second time, just to filter out the empty lists.
     passed = docs.select(*document_key(), windows(wanted)).select(*KEY, F.inline_outer("cut.windows"))
     return passed.join(items, "template")
@@ -101,6 +102,7 @@ def _judged(matches: DataFrame, matching: Matching) -> DataFrame:
     instances = _covered_tokens(matches, matching).groupBy(*KEY, "item", "instance").agg(
         F.count("*").alias("covered"),
         F.count_if("verbatim").alias("copied"),
+        (F.max("last_at") - F.min("first_at") + 1).alias("span"),
         F.collect_list(F.when(F.col("slot.item_slots") != 0, F.col("slot"))).alias("slots"),
     )
 
@@ -112,6 +114,8 @@ def _judged(matches: DataFrame, matching: Matching) -> DataFrame:
     consistency = 1 - conflicts / F.greatest(F.size("slots"), F.lit(1))
     needed = F.least("item.n_tokens", F.lit(matching.min_tokens))
     passes = (F.col("copied") >= needed) | (F.col("covered") >= needed) & (consistency >= matching.min_consistency)
+    # One window of zeros fits every place of a longer row of zeros, but is no copy of it.
+    passes &= F.col("span") >= needed
     leak = F.struct(
         F.col("item.item_id").alias("item_id"),
         (F.col("covered") / F.col("item.n_tokens")).alias("coverage"),
@@ -131,8 +135,12 @@ def _covered_tokens(matches: DataFrame, matching: Matching) -> DataFrame:
     numbered = marked.withColumn("instance", F.count_if("apart").over(by_shift))
     verbatim = (F.col("slots") == F.col("item_slots")).alias("verbatim")
     each = F.posexplode(F.arrays_zip("item_slots", "slots")).alias("offset", "slot")
-    tokens = numbered.select(*KEY, "item", "instance", "item_at", verbatim, each)
+    # The template of a list also fits a few tokens off, so values are read at the shift that most windows share.
+    support = F.count("*").over(by_shift.rangeBetween(Window.currentRow, Window.currentRow)).alias("support")
+    tokens = numbered.select("*", support).select(*KEY, "item", "instance", "at", "item_at", "support", verbatim, each)
     return tokens.groupBy(*KEY, "item", "instance", F.col("item_at") + F.col("offset")).agg(
         F.bool_or("verbatim").alias("verbatim"),
-        F.max(F.when(F.col("slot.item_slots") != 0, F.col("slot"))).alias("slot"),
+        F.max(F.when(F.col("slot.item_slots") != 0, F.struct("support", "slot")))["slot"].alias("slot"),
+        F.min(F.col("at") + F.col("offset")).alias("first_at"),
+        F.max(F.col("at") + F.col("offset")).alias("last_at"),
     )

@@ -12,7 +12,7 @@ import pyarrow as pa
 import regex
 from xxhash import xxh3_64_intdigest
 
-from duedesk.llm.arrays import window_hashes
+from duedesk.llm.arrays import chained_hash, window_hashes
 from duedesk.llm.words import WordCache
 
 WORD, NUMBER, NAME, UNIT = range(4)
@@ -83,42 +83,77 @@ class TemplateWindows:
     A window has its position, the hash of its template, and its ``slots``: per token, the hash of
     what a placeholder stands for, or 0. Only capitals mark a name, so a window with a name comes
     twice: once with the placeholder, and once with the plain word, which a copy in another case has.
+
+    A window with too few plain words is *dense*: its template would fit any row of numbers. It is
+    hashed on its literal values instead, which finds a plain copy. To find one with other values, the
+    wider windows around it that do have enough plain words are given as templates too.
     """
 
     schema = "n_tokens int, windows array<struct<at: int, template: long, slots: array<long>>>"
 
-    def __init__(self, widths: Sequence[int], min_words: int, wanted: HashFilter | None = None) -> None:
-        """A window is ``widths[0]`` wide and has ``min_words`` plain words.
+    def __init__(self, widths: Sequence[int], window: int, min_words: int, wanted: HashFilter | None = None) -> None:
+        """A window is ``window`` wide, or ``widths[0]`` around a dense one. A template has ``min_words`` plain words.
 
         With ``wanted``, the windows of all ``widths`` that pass it are given. Without, the other
         widths are only used for a text that is exactly as long.
         """
-        self._widths, self._min_words, self._wanted = widths, min_words, wanted
+        self._widths, self._window, self._min_words, self._wanted = widths, window, min_words, wanted
         self._tokens = WordCache(_token_records, _RECORD, _token_joints())
 
     def __call__(self, texts: pa.Array) -> list:
         records, bounds = self._tokens(texts)
         values, kinds = records["value"].copy(), records["kind"].copy()
         windows = [set() for _ in texts]
-        for is_slot in (kinds != WORD, (kinds != WORD) & (kinds != NAME)):
+        # With names as plain words, the same windows are dense in any case, so literal ones are taken there.
+        for is_slot, literals in ((kinds != WORD, None), ((kinds != WORD) & (kinds != NAME), values)):
             template, slots = np.where(is_slot, kinds, values), (values * is_slot).view(np.int64)
             for width in self._widths:
-                for row, *window in self._windows(template, slots, bounds, width):
-                    windows[row].add(tuple(window))
+                for starts, hashes in self._hashes(template, literals, ~is_slot, width):
+                    for row, *window in self._windows(starts, hashes, slots, bounds, width):
+                        windows[row].add(tuple(window))
         return [np.diff(bounds).astype(np.int32), list(map(sorted, windows))]
 
-    def _windows(self, template: np.ndarray, slots: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[tuple]:
-        hashes = window_hashes(template, width)
-        starts = self._wanted.passing(hashes) if self._wanted else np.arange(len(hashes))
+    def _hashes(
+        self, template: np.ndarray, literals: np.ndarray | None, is_word: np.ndarray, width: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The starts and hashes of the template windows of one width, and then of the literal ones."""
+
+        def hashed(values: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            starts = np.flatnonzero(chosen)
+            return starts, chained_hash(values[starts + shift] for shift in range(width))
+
+        worded = _window_counts(is_word, width) >= self._min_words
+        if width > self._window:
+            dense = _window_counts(is_word, self._window) < self._min_words
+            yield hashed(template, worded & (_window_counts(dense, width - self._window + 1) > 0))
+        else:
+            yield np.flatnonzero(worded), window_hashes(template, width)[worded]
+            if literals is not None:
+                yield hashed(literals, ~worded)
+
+    def _windows(
+        self, starts: np.ndarray, hashes: np.ndarray, slots: np.ndarray, bounds: np.ndarray, width: int
+    ) -> Iterator[tuple]:
+        if self._wanted:
+            passing = self._wanted.passing(hashes)
+            starts, hashes = starts[passing], hashes[passing]
         rows = bounds.searchsorted(starts, side="right") - 1
         filled = slots[starts[:, None] + np.arange(width)]
-        usable = (starts + width <= bounds[rows + 1]) & ((filled == 0).sum(axis=1) >= self._min_words)
-        if not self._wanted and width != self._widths[0]:
+        usable = starts + width <= bounds[rows + 1]
+        if not self._wanted and width not in (self._window, self._widths[0]):
             usable &= np.diff(bounds)[rows] == width
-        columns = rows, starts - bounds[rows], hashes[starts].view(np.int64)
+        columns = rows, starts - bounds[rows], hashes.view(np.int64)
         return zip(*(column[usable].tolist() for column in columns), map(tuple, filled[usable].tolist()))
 
 
+def _window_counts(flags: np.ndarray, width: int) -> np.ndarray:
+    """How many of every ``width`` consecutive flags are set."""
+    counts = np.zeros(max(len(flags) - width + 1, 0), np.min_scalar_type(width))
+    for shift in range(width):
+        counts += flags[shift : shift + len(counts)].view(np.uint8)
+    return counts
+
+
 def _token_joints() -> np.ndarray:
     """No token holds white space, or a punctuation mark after anything but a digit."""
     joints = np.zeros((256, 256), bool)

@@ -68,6 +68,36 @@ def test_exactly_the_contaminated_rows_are_dropped(spark, rows, found, benchmark
     assert rows_of(kept, "doc_id", "text") == in_order(row for row in rows[:-1] if row[0] not in leaking)
 
 
+def test_items_dense_in_numbers_are_found_verbatim_and_with_other_numbers(spark):
+    def listed(numbers):
+        return ", ".join(map(str, numbers))
+
+    mean = "What is the mean of {}, {}, {}, {}, {}, {} and {}?"
+    points = "Plot " + " and ".join(5 * ["({}, {}, {})"])
+    items = [
+        mean.format(*range(12, 31, 3)),
+        f"Sort {listed(range(100, 120))}",
+        "Convert 12 km to miles.",
+        f"Add up {listed(20 * [0])}",
+        points.format(*range(200, 215)),
+    ]
+    # Each text, and the item, coverage, consistency and changed slots of its leaks.
+    cases = {
+        **{item: [(key, 1.0, 1.0, 0)] for key, item in enumerate(items)},
+        **{item.upper(): [(key, 1.0, 1.0, 0)] for key, item in enumerate(items)},
+        mean.format(*range(41, 48)): [(0, 1.0, 1.0, 7)],
+        points.format(*range(300, 315)): [(4, 1.0, 1.0, 15)],
+        items[1].replace("110", "then 110"): [(1, 1.0, 1.0, 0)],
+        mean.format(*7 * [5]): [],
+        "What is the mean of 1, 2, 3, 4?": [],
+        f"Sort {listed(range(500, 520))}": [],
+        listed(7 * [0]): [],
+    }
+    docs = documents(spark, enumerate(f"some words before. {text} some words after." for text in cases))
+    found = find_leaks(docs, frame(spark, "item_id bigint, text string", enumerate(items)))
+    assert dict(zip(cases, (row.leaks for row in found.orderBy("doc_id").collect()))) == cases
+
+
 def test_either_table_may_be_empty(spark, benchmark_items):
     assert not find_leaks(documents(spark, []), benchmark_items).collect()
     assert rows_of(find_leaks(documents(spark, [(1, ORIGINAL)]), benchmark_items.limit(0))) == [(1, [])]
