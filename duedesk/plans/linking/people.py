@@ -2,12 +2,15 @@
 
 Records that agree on one of the match keys below are candidates. Each key leaves out what may have
 changed or been mistyped, and ties its records to one of them instead of pairing them all. Every
-candidate link is then scored on all details, and only those whose score passes make a person.
+candidate link is then scored on all details, and only those whose score passes make a person. Where
+that leaves a key's records with several people, a second pass finds the links between them, so the
+people are those that scoring every pair of candidates would give.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +55,10 @@ EVEN_ODDS = 18.0
 _MIN_LENGTH_FOR_TYPO = 4
 _MAX_TYPO_EDITS = 2
 
+_DETAILS = (*EVIDENCE, "born_either_way")
+# The details that either agree or differ, with no slip in between.
+_CONTACTS = tuple(detail for detail in EVIDENCE if detail not in SLIP_EVIDENCE)
+
 
 def _bare(text: Column | str) -> Column:
     """Lower-cased letters and digits only, or null if there are none."""
@@ -96,13 +103,15 @@ def _spellings(records: DataFrame, details: Sequence[str], name: str) -> DataFra
 
 
 def _match_keys(records: DataFrame) -> DataFrame:
-    """(node, kind, value) for every match key that a record has all the details for."""
+    """(node, kind, value) for every match key that a record has all the details for and doesn't hold alone."""
     keys = []
     for kind, (details, name) in enumerate(MATCH_KEYS):
         rows, parts = (_spellings(records, details, name), [*details, "spelling"]) if name else (records, details)
         value = F.concat_ws("\n", *parts).alias("value")
         keys.append(rows.dropna(subset=parts).select("node", F.lit(kind).alias("kind"), value))
-    return union_all(keys)
+    held = materialise(union_all(keys))
+    shared = held.groupBy("kind", "value").count().where(F.col("count") > 1)
+    return join_summary(held, shared, ["kind", "value"], "left_semi")
 
 
 def _evidence(detail: str) -> Column:
@@ -117,15 +126,45 @@ def _evidence(detail: str) -> Column:
     return evidence.otherwise(differing)
 
 
-def _scored(links: DataFrame, records: DataFrame) -> DataFrame:
-    """(a, b, score, agreeing) for each link."""
-    details = F.struct(*EVIDENCE, "born_either_way")
+def _with_details(links: DataFrame, records: DataFrame) -> DataFrame:
+    details = F.struct(*_DETAILS)
     for end in ("a", "b"):
         links = links.join(records.select(F.col("node").alias(end), details.alias(f"details_{end}")), end)
+    return links
+
+
+def _passing(links: DataFrame, min_score: float) -> DataFrame:
+    """(a, b, score, agreeing) for each link (a, b, details_a, details_b) that scores above ``min_score``."""
     score = 1 / (1 + F.pow(2.0, EVEN_ODDS - sum(map(_evidence, EVIDENCE))))
     ours, theirs = F.col("details_a"), F.col("details_b")
     agreeing = F.concat_ws(",", *(F.when(ours[name] == theirs[name], name) for name in EVIDENCE))
-    return links.select("a", "b", score.alias("score"), agreeing.alias("agreeing"))
+    return links.select("a", "b", score.alias("score"), agreeing.alias("agreeing")).where(F.col("score") > min_score)
+
+
+def _open_candidates(keys: DataFrame, roots: DataFrame, records: DataFrame) -> DataFrame:
+    """(a, b, details_a, details_b): links that can still join the people who share a match key.
+
+    A key's records are grouped by every choice of their contact details, none included. A group has
+    one hub per *profile*: the names, the birth date and which contact details are missing. If two
+    records pass, then in the group of the contacts they share, so does any pair with their profiles,
+    and the hubs connect them. The work is therefore records times profiles, not records squared.
+    """
+    key, group = ["kind", "value"], ["kind", "value", "contacts"]
+    placed = keys.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    spans = placed.groupBy(*key).agg((F.min("root") != F.max("root")).alias("divided"))
+    members = materialise(join_summary(placed, spans.where("divided"), key, "left_semi").join(records, "node"))
+
+    choices = product(*((F.col(detail), F.lit(None).cast(TEXT)) for detail in _CONTACTS))
+    grouped = members.select(
+        *key,
+        F.explode(F.array_distinct(F.array(*(F.array(*choice) for choice in choices)))).alias("contacts"),
+        F.struct(*SLIP_EVIDENCE, *map(F.isnull, _CONTACTS)).alias("profile"),
+        F.struct("node", "root", F.struct(*_DETAILS).alias("details")).alias("record"),
+    )
+    hubs = grouped.groupBy(*group, "profile").agg(F.min("record").alias("hub")).drop("profile")
+    pairs = join_summary(grouped, hubs, group, "inner").where(F.col("record.root") != F.col("hub.root"))
+    ends = pairs.select("record.node", "hub.node", "record.details", "hub.details")
+    return ends.toDF("a", "b", "details_a", "details_b")
 
 
 def _best_links(links: DataFrame) -> DataFrame:
@@ -147,9 +186,14 @@ def match_people(records: DataFrame, min_score: float) -> DataFrame:
     the matched record is, and ``agreeing_details`` what the two have in common.
     """
     records = materialise(records)
-    candidates = materialise(star_edges(materialise(_match_keys(records)), ["kind", "value"]).distinct())
-    links = materialise(_scored(candidates, records).where(F.col("score") > min_score))
+    keys = materialise(_match_keys(records))
+    candidates = materialise(star_edges(keys, ["kind", "value"]).distinct())
+    links = materialise(_passing(_with_details(candidates, records), min_score))
     roots = materialise(component_roots(links))
+    missed = materialise(_passing(_open_candidates(keys, roots, records), min_score).distinct())
+    if not missed.isEmpty():
+        links = links.union(missed)
+        roots = materialise(component_roots(links))
     people = roots.groupBy("root").agg(F.min("node").alias("person"), F.count("*").alias("person_records"))
     return (
         join_summary(roots, people, "root")

@@ -55,6 +55,25 @@ def test_scores_decide_about_swapped_birth_dates_and_similar_first_names(spark,
     assert rows_of(found, "record_id", "person_id") == [(1, 1), (2, 1)]
 
 
+def test_matches_are_found_in_a_crowd_of_strangers_with_the_same_key(spark, tmp_path):
+    def person(key, first_name, born, **details):
+        own = {"address_line1": f"{key} Lane", "telephone_number": f"555{key:05}", "date_of_birth": born}
+        return member(key, first_name=first_name, last_name="Stone", **own | details)
+
+    # A Maria and a Marie pass by a shared detail, or because too few details are known to differ.
+    home = {"address_line1": "1 Mill Lane", "telephone_number": "555 010 1234"}
+    shared = [(home, home), *(({name: value}, {name: value}) for name, value in home.items())]
+    members, expected = [], []
+    for case, (maria, marie) in enumerate([*shared, ({"telephone_number": None}, {"email_address": None})]):
+        first, born = 100 * case, date(1950 + 11 * case, 1 + case, 20)
+        strangers = range(first + 2, first + 60)
+        members += [person(first, "Maria", born, **maria), person(first + 1, "Marie", born, **marie)]
+        members += [person(key, "Mario", born) for key in strangers]
+        expected += [(first, first), (first + 1, first), *((key, strangers[0]) for key in strangers)]
+    found = fuzzy_member_matching(spark, write_export(tmp_path, {MEMBERS: members}))
+    assert rows_of(found, "record_id", "person_id") == expected
+
+
 def test_planted_typos_are_found_with_high_precision_and_recall(spark, tmp_path):
     draw = random.Random(0)
     names = ["".join(draw.choices("aeioulmnrst", k=6)) for _ in range(80)]
