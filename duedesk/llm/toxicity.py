@@ -10,7 +10,9 @@ non-negative estimator of Kiryo, Niu, du Plessis and Sugiyama (2017).
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from math import fsum
 
 import numpy as np
@@ -27,6 +29,8 @@ from duedesk.sources.scratch import materialise
 _WORD = re.compile(r"\w+")
 _STEM_LENGTH = 5
 _TERMS_OF_A_SHORT_TEXT = 300
+# Two blocks, with their stems, have about the terms of a short text.
+_WORDS_OF_A_BLOCK = 100
 
 
 @dataclass(frozen=True)
@@ -48,8 +52,9 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-odds of toxicity: the bias, plus the weights of a text's different terms, damped for a long text.
+    """Log-odds of toxicity: the bias, plus the weights of a passage's different terms, damped for a long passage.
 
+    A text scores as its worst passage, which may be all of it, so harmless text around an insult doesn't hide it.
     The terms are the words and their stems, which carry over to forms that no example had.
     """
 
@@ -57,12 +62,12 @@ class ToxicityModel:
     bias: float
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
-        evidence = [
-            _damping(len(terms)) * fsum(map(self.weights.get, self.weights.keys() & terms))
-            for terms in map(_terms, as_strings(texts))
-        ]
+        evidence = [max(map(self._evidence, _passages(text))) for text in as_strings(texts)]
         return [logistic(self.bias + np.array(evidence))]
 
+    def _evidence(self, terms: set[str]) -> float:
+        return _damping(len(terms)) * fsum(map(self.weights.get, self.weights.keys() & terms))
+
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, for each row's whole ``text``. It replaces a column of that name.
@@ -104,18 +109,33 @@ def risk_slopes(log_odds: np.ndarray, toxic: np.ndarray, unlabelled: np.ndarray,
     return weights * scores * (1 - scores)
 
 
-def _terms(text: str) -> set[str]:
-    words = set(_WORD.findall(text.casefold()))
+def _words(text: str) -> list[str]:
+    return _WORD.findall(text.casefold())
+
+
+def _terms(words: Iterable[str]) -> set[str]:
+    words = set(words)
     return words | {f"{word[:_STEM_LENGTH]}-" for word in words if len(word) > _STEM_LENGTH}
 
 
+def _passages(text: str) -> Iterator[set[str]]:
+    """The terms of passages of 2, 4, 8... blocks, up to the whole text. Each length covers it, overlapping by half."""
+    words = _words(text)
+    parts = [_terms(words[at : at + _WORDS_OF_A_BLOCK]) for at in range(0, len(words), _WORDS_OF_A_BLOCK)]
+    while len(parts) > 2:
+        passages = [left | right for left, right in pairwise(parts)]
+        yield from passages
+        parts = passages[::2] + (parts[-1:] if len(parts) % 2 else [])
+    yield set().union(*parts)
+
+
 def _damping(n_terms: int | np.ndarray) -> float | np.ndarray:
     """A long text holds more telling terms by chance."""
     return (1 + n_terms / _TERMS_OF_A_SHORT_TEXT) ** -0.5
 
 
 def _term_lists(texts: pa.Array) -> list[list[list[str]]]:
-    return [[list(_terms(text)) for text in as_strings(texts)]]
+    return [[list(_terms(_words(text))) for text in as_strings(texts)]]
 
 
 def _examples(docs: DataFrame, confirmed: DataFrame, training: Training) -> DataFrame:

@@ -47,6 +47,13 @@ def test_odd_rows_are_scored_and_the_end_of_a_long_text_counts(spark, model):
     assert all(0 <= score <= 1 and (score >= 0.5) == (key == 1) for key, score in scores)
 
 
+def test_varied_prose_around_a_toxic_passage_does_not_hide_it(spark, model):
+    words, insult = Writer(3).prose(20_050).split(), INSULTS[:4]
+    texts = [words, insult, *(words[:at] + insult + words[at:] for at in (0, 198, 12_798, len(words)))]
+    scored = score_toxicity(documents(spark, enumerate(map(" ".join, texts))), model)
+    assert [score >= 0.5 for _, score in rows_of(scored, "doc_id", "score")] == [False, *5 * [True]]
+
+
 def test_without_examples_every_text_gets_the_prior(spark):
     model = fit_toxicity(documents(spark, []), ids(spark, []), 0.2)
     assert model == ToxicityModel({}, pytest.approx(np.log(0.25)))
