@@ -41,15 +41,17 @@ _RESULT = "text string, n_template_subtrees int"
 class Recurrence:
     """A subtree is template if it is on ``min_pages`` pages of a host, and on the share ``min_share`` of them.
 
-    The share is low because sites rotate their menus and adverts. A box inside the article has to be
-    on the share ``sitewide_share``. Up to ``max_broadcast`` template hashes are broadcast, so that no
-    page is shuffled; more are joined to the pages, with the same result.
+    The share is low because sites rotate their menus and adverts, and ``ample_pages`` pages suffice on a
+    host of any size. A box inside the article has to be on the share ``sitewide_share``. Up to
+    ``max_broadcast`` template hashes are broadcast, so that no page is shuffled; more are joined to the
+    pages, with the same result.
     """
 
     min_pages: int = 3
     min_share: float = 0.01
     sitewide_share: float = 0.5
     max_broadcast: int = MAX_BROADCAST_KEYS
+    ample_pages: int = 50
 
 
 class Template(NamedTuple):
@@ -100,7 +102,8 @@ def _templates(hashed: DataFrame, recurrence: Recurrence) -> DataFrame:
     recurring = join_summary(counts.where(F.col("count") >= recurrence.min_pages), hosts, "host", "inner")
     share = F.col("count") / F.col("pages")
     sitewide = (share >= recurrence.sitewide_share).alias("sitewide")
-    return recurring.where(share >= recurrence.min_share).select("digest", F.col("count").alias("pages"), sitewide)
+    is_template = (share >= recurrence.min_share) | (F.col("count") >= recurrence.ample_pages)
+    return recurring.where(is_template).select("digest", F.col("count").alias("pages"), sitewide)
 
 
 def _parsed(htmls: pa.Array, hosts: pa.Array) -> Iterator[Page]:

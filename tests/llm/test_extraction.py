@@ -61,5 +61,17 @@ def test_exactly_the_articles_are_left(spark, recurrence):
     assert all((deleted > 0) == ("Plain" in str(url) or "labelled" in str(url)) for url, *_, deleted in found)
 
 
+def test_a_notice_goes_from_a_small_section_of_a_large_host(spark):
+    writer, pages = Writer(), []
+    for number in range(7000):
+        notice, quote = ("This section has moved", "A line that its articles quote") if number < 60 else ("", "")
+        own = writer.prose(20)
+        html = f"<body><div>{notice}</div><div><p>{own}<p>{quote}</div>"
+        pages.append((f"http://large.example/{number}", html, f"{own}\n{quote}".strip()))
+    extracted = extract_main_text(frame(spark, "url string, html string", (page[:2] for page in pages)))
+    found = rows_of(extracted, "url", "html", "text")
+    assert sum(row != page for row, page in zip(found, in_order(pages), strict=True)) == 0
+
+
 def test_an_empty_table_stays_empty(spark):
     assert not extract_main_text(frame(spark, "url string, html string", [])).collect()
