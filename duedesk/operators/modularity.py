@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duedesk.operators.joins import join_summary
+from duedesk.session import tasks_for
 from duedesk.sources.scratch import materialise
 
+# A node with more edges than this is a hub. Its neighbours are dealt over lists of about this length.
+_EDGES_PER_LIST = 5_000
+# Up to this many labels, at two numbers each, are broadcast. More are joined like any other table.
+_MAX_BROADCAST_LABELS = 2_000_000
+# Votes are counted afresh in the first turn, and again whenever the number of turns has grown by this factor.
+_RECOUNT_FACTOR = 3
+
 
 def bipartite_communities(edges: DataFrame, one: str, other: str) -> tuple[DataFrame, DataFrame]:
     """For each side, (node, label, ties, degree): its community, its edges into it, and all its edges.
@@ -15,18 +25,20 @@ def bipartite_communities(edges: DataFrame, one: str, other: str) -> tuple[DataF
     ``edges`` has one materialised row per pair. The sides take turns, and every node takes the label
     that most exceeds, among its neighbours, the share that chance would give it. So a node that is
     tied to everybody pulls nobody along. No turn lowers the modularity and ties go to the lowest
-    label, so the labels always settle. A turn is linear in the edges, and no pair of nodes is formed.
+    label, so the labels always settle. No pair of nodes is formed. Edges and counted votes stay
+    put between turns, so most turns shuffle just the labels and the votes of the nodes that moved.
     """
     n_edges = edges.count()
     for side in (one, other):
         degrees = edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
         edges = materialise(join_summary(edges, degrees, side, "inner"))
     ones, others = _seeds(edges, one, other, n_edges), None
-    while True:
-        earlier, others = others, _best_labels(edges, other, ones, n_edges)
-        if earlier and others.join(earlier, [other, "label"], "left_anti").isEmpty():
-            return ones, others
-        ones = _best_labels(edges, one, others, n_edges)
+    with closing(_Side(edges, one, other, n_edges)) as first, closing(_Side(edges, other, one, n_edges)) as second:
+        while True:
+            earlier, others = others, second.best_labels(ones)
+            if earlier and _same_labels(earlier, others, other):
+                return ones, others
+            ones = first.best_labels(others)
 
 
 def _seeds(edges: DataFrame, node: str, neighbour: str, n_edges: int) -> DataFrame:
@@ -41,11 +53,100 @@ def _seeds(edges: DataFrame, node: str, neighbour: str, n_edges: int) -> DataFra
     return materialise(seeds.toDF(node, "label", "degree"))
 
 
-def _best_labels(edges: DataFrame, node: str, neighbours: DataFrame, n_edges: int) -> DataFrame:
-    neighbour = neighbours.columns[0]
-    shares = neighbours.groupBy("label").agg((F.sum("degree") / max(n_edges, 1)).alias("share"))
-    heard = edges.join(neighbours.select(neighbour, "label"), neighbour)
-    votes = heard.groupBy(node, "label").agg(F.count("*").alias("ties"), F.max(f"{node}_degree").alias("degree"))
-    offer = F.struct(F.col("degree") * F.col("share") - F.col("ties"), "label", "ties", "degree")
-    best = join_summary(votes, shares, "label", "inner").groupBy(node).agg(F.min(offer).alias("best"))
-    return materialise(best.select(node, "best.label", "best.ties", "best.degree"))
+class _Side:
+    """The nodes of one side, with the caches from which they choose their labels turn after turn."""
+
+    def __init__(self, edges: DataFrame, node: str, neighbour: str, n_edges: int) -> None:
+        self._node, self._neighbour, self._n_edges = node, neighbour, n_edges
+        self._tasks = tasks_for(edges.sparkSession, n_edges)
+        self._turn, self._next_recount, self._few_labels = 0, 1, False
+        self._kept: dict[str, DataFrame] = {}
+
+        is_hub = F.col(f"{node}_degree") > _EDGES_PER_LIST
+        self._has_hubs = not edges.where(is_hub).isEmpty()
+        lane = F.pmod(F.xxhash64(node), F.ceil(F.col(f"{neighbour}_degree") / _EDGES_PER_LIST))
+        self._audiences = (
+            edges.select(neighbour, lane.alias("lane"), node, is_hub.alias("is_hub"))
+            .repartition(self._tasks, neighbour, "lane")
+            .groupBy(neighbour, "lane")
+            .agg(
+                F.collect_list(F.when(~F.col("is_hub"), F.col(node))).alias("ordinary"),
+                F.collect_list(F.when(F.col("is_hub"), F.col(node))).alias("hubs"),
+            )
+            .sortWithinPartitions(neighbour, "lane")
+        )
+        degrees = edges.select(node, F.col(f"{node}_degree").alias("degree")).distinct()
+        self._degrees = degrees.repartition(self._tasks, node).sortWithinPartitions(node)
+
+    def best_labels(self, neighbours: DataFrame) -> DataFrame:
+        """(node, label, ties, degree), given the ``label`` and ``degree`` of every neighbour; materialised."""
+        votes = self._votes(neighbours).join(self._degrees.hint("merge"), self._node)
+        shares = neighbours.groupBy("label").agg((F.sum("degree") / max(self._n_edges, 1)).alias("share"))
+        # No label ever comes back, so once they are few they stay few.
+        self._few_labels = self._few_labels or shares.count() <= _MAX_BROADCAST_LABELS
+        if self._few_labels:
+            offers = votes.join(F.broadcast(shares), "label")
+        else:
+            offers = join_summary(votes, shares, "label", "inner")
+        offer = F.struct(F.col("degree") * F.col("share") - F.col("ties"), "label", "ties", "degree")
+        best = offers.groupBy(self._node).agg(F.min(offer).alias("best"))
+        return materialise(best.select(self._node, "best.label", "best.ties", "best.degree"))
+
+    def close(self) -> None:
+        self._release(*reversed(self._kept))
+
+    def _votes(self, neighbours: DataFrame) -> DataFrame:
+        """(node, label, ties) for each label among a node's neighbours, partitioned by node."""
+        self._turn += 1
+        if self._turn == 1:
+            self._keep(audiences=self._audiences, degrees=self._degrees)
+        speaker = [self._neighbour, "lane"]
+        lanes = F.sequence(F.lit(0), F.floor(F.col("degree") / _EDGES_PER_LIST))
+        labels = neighbours.select(self._neighbour, F.explode(lanes).alias("lane"), "label")
+        labels = labels.repartition(self._tasks, *speaker)
+
+        if self._turn == self._next_recount:
+            self._next_recount *= _RECOUNT_FACTOR
+            self._release("votes", "labels")
+            self._keep(labels=labels, votes=self._added_up(self._heard(labels.withColumn("ties", F.lit(1)))))
+            return self._kept["votes"]
+
+        compared = labels.join(self._kept["labels"].withColumnRenamed("label", "counted").hint("merge"), speaker)
+        moved = compared.where(F.col("label") != F.col("counted"))
+        corrections = moved.select(*speaker, F.expr("stack(2, label, 1, counted, -1)").alias("label", "ties"))
+        return self._added_up(self._heard(corrections).union(self._kept["votes"]))
+
+    def _heard(self, calls: DataFrame) -> DataFrame:
+        """Pass each (neighbour, lane, label, ties) along that lane's edges, to the task of the node at their end."""
+        told = self._audiences.join(calls.hint("merge"), [self._neighbour, "lane"])
+
+        def heard_by(audience: str) -> DataFrame:
+            # In label order, successive votes differ only in their node, and so compress well.
+            listed = told.select(audience, "label", F.col("ties").cast("bigint")).sortWithinPartitions("label")
+            return listed.select(F.explode(audience).alias(self._node), "label", "ties")
+
+        heard = heard_by("ordinary")
+        if self._has_hubs:
+            # A hub's votes are added up on the way, so that its task gets one row per label and not per edge.
+            heard = heard.union(self._added_up(heard_by("hubs")))
+        return heard.repartition(self._tasks, self._node)
+
+    def _added_up(self, votes: DataFrame) -> DataFrame:
+        return votes.groupBy(self._node, "label").agg(F.sum("ties").alias("ties")).where(F.col("ties") != 0)
+
+    def _keep(self, **frames: DataFrame) -> None:
+        for name, rows in frames.items():
+            self._kept[name] = rows.persist()
+            # Spark relies on the partitioning of a cache only once it is filled.
+            rows.write.format("noop").mode("append").save()
+
+    def _release(self, *names: str) -> None:
+        for name in names:
+            if name in self._kept:
+                self._kept.pop(name).unpersist()
+
+
+def _same_labels(earlier: DataFrame, later: DataFrame, node: str) -> bool:
+    # The hashes of unchanged labels cancel out, so nearly every change shows without a join.
+    (changed,) = earlier.union(later).agg(F.bit_xor(F.xxhash64(node, "label"))).first()
+    return not changed and later.join(earlier, [node, "label"], "left_anti").isEmpty()

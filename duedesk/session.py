@@ -31,6 +31,8 @@ SETTINGS = {
 }
 
 _MAX_CONCURRENT_ACTIONS = 8
+_MIN_ROWS_PER_TASK = 50_000
+_MAX_ROWS_PER_TASK = 1_000_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -44,6 +46,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks to spread narrow rows over: one per core if they are worth it, and more to keep each small."""
+    cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return max(min(cores, rows // _MIN_ROWS_PER_TASK), 2 + rows // _MAX_ROWS_PER_TASK)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

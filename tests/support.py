@@ -13,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -122,6 +122,35 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffle_sizes(spark: SparkSession, job: Callable[[], DataFrame]) -> list[int]:
+    """The rows of every shuffle behind a job's writes and its result, when no table is small enough to broadcast."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def visit(step) -> None:
+        kind = step.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            sizes.append(step.metrics().apply("shuffleRecordsWritten").value())
+        if kind == "AdaptiveSparkPlanExec":
+            visit(step.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            visit(step.plan())
+        for number in range(step.children().size()):
+            visit(step.children().apply(number))
+
+    def measure(rows: DataFrame) -> None:
+        rows.collect()
+        visit(rows._jdf.queryExecution().executedPlan())
+
+    def measured_write(writer, *arguments, **options) -> None:
+        measure(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patched, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        patched.setattr(DataFrameWriter, "parquet", measured_write)
+        measure(job())
+    return sizes
+
+
 def run_selected(request: pytest.FixtureRequest, check: Callable[[str], object]) -> dict[str, Future]:
     """Run ``check(name)`` for the selected tests of a module that have a ``name`` parameter.
 
