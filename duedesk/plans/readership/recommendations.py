@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duedesk.operators.identity import assign_keys
@@ -19,7 +19,7 @@ from duedesk.operators.ranking import top_per_group
 from duedesk.operators.running import total, with_running
 from duedesk.plans.readership.borrowing import borrowings
 from duedesk.schemas import CATALOGUE, LOANS
-from duedesk.session import run_concurrently, shuffle_partitions
+from duedesk.session import run_concurrently, tasks_for
 from duedesk.sources.scratch import materialise
 from duedesk.sources.store import Store
 
@@ -30,34 +30,46 @@ _PAIR = ["member_id", "item_id"]
 _RANKS_PER_ROW = 1000
 
 
-def _best(offers: DataFrame, count: int) -> DataFrame:
-    return top_per_group(offers, ["member_id"], [F.desc("score"), "item_id"], count).select(
-        "member_id", "place", "item_id", "score"
-    )
-
-
-def _ranks_to_try(members: DataFrame, count: int) -> DataFrame:
-    """Each member, who has a ``degree``, once per ``rank`` of a list that could be among their picks.
+def _first_unborrowed(
+    members: DataFrame, borrowed: DataFrame, lists: DataFrame, by: list[str], count: int
+) -> DataFrame:
+    """(member_id, place, item_id, score): the first ``count`` items of each member's list that are new to them.
 
-    A member who has borrowed n items finds ``count`` others among the first n + ``count``. The ranks
-    are listed in short runs, which spreads a bulk borrower's over tasks.
+    ``lists`` gives items a ``rank`` from 1 and a ``score``, apart for each value of the columns ``by``.
+    A member whose ``degree`` is n finds ``count`` new items among the first n + ``count``. Those ranks
+    are taken in short runs, which spreads a bulk borrower's over tasks. The borrowed ranks are struck
+    from each run, so only those that are picked ever become rows.
     """
-    first, last = F.col("first_rank"), F.col("degree") + count
-    return (
+    rank, first, last = F.col("rank"), F.col("first_rank"), F.col("degree") + count
+    members, lists = members.select("member_id", "degree", *by), materialise(lists).hint("merge")
+    struck = (
+        borrowed.join(members, "member_id")
+        .join(lists, [*by, "item_id"])
+        .where(rank <= last)
+        .groupBy("member_id", (rank - (rank - 1) % _RANKS_PER_ROW).alias("first_rank"))
+        .agg(F.collect_list("rank").alias("struck"))
+    )
+    run = F.sequence(first, F.least(first + (_RANKS_PER_ROW - 1), last))
+    free = (
         members.withColumn("first_rank", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
-        .repartition(shuffle_partitions(members.sparkSession), "member_id", "first_rank")
-        .withColumn("rank", F.explode(F.sequence(first, F.least(first + (_RANKS_PER_ROW - 1), last))))
+        .join(struck.hint("merge"), ["member_id", "first_rank"], "left")
+        .select("member_id", *by, F.slice(F.array_except(run, F.coalesce("struck", F.array())), 1, count).alias("free"))
+        .repartition(tasks_for(members.sparkSession, count * members.count()), "member_id")
+        .select("member_id", *by, F.explode("free").alias("rank"))
     )
+    picked = top_per_group(free, ["member_id"], ["rank"], count)
+    return picked.join(lists, [*by, "rank"]).select("member_id", "place", "item_id", "score")
 
 
 def community_picks(borrowed: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
     """Each member's unborrowed items with the most borrowers in their community; the score is that number plus 1."""
     members, _ = bipartite_communities(borrowed, "member_id", "item_id")
-    stocked = borrowed.join(catalogue, "item_id", "left_semi").join(members, "member_id")
-    demand = materialise(stocked.groupBy("label", "item_id").agg((-F.count("*")).alias("fewer_borrowers")))
-    rankings = with_running(demand, "label", ["fewer_borrowers", "item_id"], rank=total(F.lit(1)))
-    offers = _ranks_to_try(members, count).join(rankings.hint("merge"), ["label", "rank"])
-    return _best(offers.withColumn("score", 1.0 - F.col("fewer_borrowers")).join(borrowed, _PAIR, "left_anti"), count)
+    labelled = borrowed.join(members, "member_id")
+    demand = labelled.groupBy("label", "item_id").agg((-F.count("*")).alias("fewer_borrowers"))
+    stocked = materialise(demand.join(catalogue, "item_id", "left_semi"))
+    rankings = with_running(stocked, "label", ["fewer_borrowers", "item_id"], rank=total(F.lit(1)))
+    lists = rankings.select("label", "rank", "item_id", (1.0 - F.col("fewer_borrowers")).alias("score"))
+    return _first_unborrowed(members, borrowed, lists, ["label"], count)
 
 
 def popular_picks(borrowed: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
@@ -65,9 +77,21 @@ def popular_picks(borrowed: DataFrame, catalogue: DataFrame, count: int) -> Data
     demand = catalogue.select("item_id").join(borrowed.groupBy("item_id").count(), "item_id", "left")
     demand = materialise(demand.select("item_id", (-F.coalesce("count", F.lit(0))).alias("fewer_borrowers")))
     ranking = assign_keys(demand, "rank", ["fewer_borrowers", "item_id"]).rows
-    members = borrowed.groupBy("member_id").agg(F.count("*").alias("degree"))
-    offers = _ranks_to_try(members, count).join(ranking.hint("merge"), "rank").withColumn("score", 1 / F.col("rank"))
-    return _best(offers.join(borrowed, _PAIR, "left_anti"), count)
+    ranking = ranking.select("rank", "item_id", (1 / F.col("rank")).alias("score"))
+    members = materialise(borrowed.groupBy("member_id").agg(F.count("*").alias("degree")))
+    return _first_unborrowed(members, borrowed, ranking, [], count)
+
+
+def _filled_up(personal: DataFrame, popular: DataFrame, count: int) -> DataFrame:
+    """Each member's personal picks, followed by the popular ones that aren't among them; both are materialised."""
+    picks = union_all([personal.withColumn("own", F.lit(True)), popular.withColumn("own", F.lit(False))])
+    offers = (
+        picks.drop("place")
+        .repartition(tasks_for(picks.sparkSession, picks.count()), "member_id")
+        .withColumn("is_personal", F.max("own").over(Window.partitionBy(*_PAIR)))
+        .where(F.col("own") | ~F.col("is_personal"))
+    )
+    return top_per_group(offers, ["member_id"], [F.desc("score"), "item_id"], count).select(personal.columns)
 
 
 def count_hits(recommended: DataFrame, baseline: DataFrame, later_loans: DataFrame) -> DataFrame:
@@ -105,7 +129,7 @@ def item_recommendations(
         lambda: materialise(community_picks(borrowed, catalogue, count)),
         lambda: materialise(popular_picks(borrowed, catalogue, count)),
     )
-    store.replace(RECOMMENDATIONS, _best(personal.unionByName(popular.join(personal, _PAIR, "left_anti")), count))
+    store.replace(RECOMMENDATIONS, _filled_up(personal, popular, count))
     store.publish()
     store.replace(QUALITY, count_hits(store.read(RECOMMENDATIONS), popular, loans.where(~is_earlier)))
     store.publish()
