@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from duedesk.functions.columns import any_of
 from duedesk.functions.conversion import from_text
 from duedesk.functions.text import cut_to_width, folded, malformed_email, utf16_length, wider_than
-from duedesk.schemas import TEXT, Table
+from duedesk.schemas import KEY, TEXT, Table
+from duedesk.sources.scratch import materialise
+
+# Keys are compared 64 at a time, as the bits of one number. Spark sizes tasks by compressed bytes, and
+# bare keys that lie close together compress so well that one task would hold many millions of them.
+_PAGE_BITS = 6
 
 
 def lacks_required(table: Table) -> Column:
@@ -62,6 +67,31 @@ def _one_row_per_finding(rows: DataFrame, table: Table, findings: Iterable[Colum
     return listed.where(F.isnotnull("column_name"))
 
 
+def _page(key: str) -> Column:
+    """Which run of 64 consecutive values an integer key lies in."""
+    return F.shiftright(F.col(key).cast(KEY), _PAGE_BITS)
+
+
+def _bit(key: str) -> Column:
+    """The bit that stands for an integer key on its page."""
+    return F.call_function("shiftleft", F.lit(1).cast(KEY), F.pmod(key, F.lit(2**_PAGE_BITS)).cast("int"))
+
+
+def _missing_keys(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    """The distinct non-null values of ``column`` that no parent has; materialised."""
+    page, bit, no_bit = _page(column), _bit(column), F.lit(0).cast(KEY)
+    marks = rows.select(page, bit, no_bit).union(parents.select(page, no_bit, bit)).toDF("page", "wanted", "held")
+    missing = F.bit_or("wanted").bitwiseAND(F.bitwise_not(F.bit_or("held")))
+    return materialise(
+        marks.groupBy("page")
+        .agg(missing.alias("missing"))
+        .where(F.col("missing") != 0)
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(2**_PAGE_BITS - 1))))
+        .where(F.bit_get("missing", "position") == 1)
+        .select((F.shiftleft("page", _PAGE_BITS) + F.col("position")).alias(column))
+    )
+
+
 def find_nulls(rows: DataFrame, table: Table) -> DataFrame:
     """(table_name, row_key, column_name) for every null in a required column."""
     findings = (F.when(F.isnull(name), F.struct(F.lit(name).alias("column_name"))) for name in table.required)
@@ -104,5 +134,5 @@ def find_malformed_emails(rows: DataFrame, table: Table) -> DataFrame:
 def find_orphans(rows: DataFrame, table: Table, column: str, parents: DataFrame) -> DataFrame:
     """(table_name, column_name, row_key, missing_key) for every non-null foreign key without a parent."""
     table_name, row_key = _origin(table)
-    orphans = rows.where(F.isnotnull(column)).join(parents.select(column), column, "left_anti")
+    orphans = rows.join(_missing_keys(rows, column, parents), column, "left_semi")
     return orphans.select(table_name, F.lit(column).alias("column_name"), row_key, F.col(column).alias("missing_key"))

@@ -26,6 +26,7 @@ from duedesk.schemas import (
     STORED_TABLES,
     Table,
 )
+from duedesk.session import map_concurrently
 from duedesk.sources.store import Store
 from duedesk.sources.tables import read_tables
 
@@ -45,7 +46,8 @@ class Audit:
 
     def findings(self, frames: Frames) -> DataFrame:
         """The findings in all audited tables. Their first column names the table."""
-        return union_all(self.find(frames, table) for table in self.audited)
+        spark = frames[self.audited[0]].sparkSession
+        return union_all(map_concurrently(spark, lambda table: self.find(frames, table), self.audited))
 
     def run(self, spark: SparkSession, data_dir: str) -> DataFrame:
         tables = (*self.audited, *self.consulted)
