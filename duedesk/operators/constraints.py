@@ -116,7 +116,11 @@ def find_overlong(rows: DataFrame, table: Table) -> DataFrame:
 
 def find_bad_keys(rows: DataFrame, table: Table) -> DataFrame:
     """(table_name, row_key, row_count) for every key that is repeated or null."""
-    counts = rows.groupBy(table.key).agg(F.count("*").alias("row_count"))
+    keys = rows.select(table.key, _page(table.key).alias("page"))
+    # Only a page with more rows than different keys has to be counted key by key.
+    pages = keys.groupBy("page").agg((F.count("*") > F.bit_count(F.bit_or(_bit(table.key)))).alias("repeats"))
+    suspects = keys.join(materialise(pages.where("repeats")), "page", "left_semi")
+    counts = suspects.union(keys.where(F.isnull(table.key))).groupBy(table.key).agg(F.count("*").alias("row_count"))
     return counts.where((F.col("row_count") > 1) | F.isnull(table.key)).select(*_origin(table), "row_count")
 
 

@@ -21,3 +21,17 @@ def test_orphans_are_exact_for_negative_huge_repeated_and_null_keys(spark):
 def test_parent_keys_are_not_shuffled_one_by_one(spark):
     fines, loans = frame(spark, "fine_id bigint, loan_id bigint", [(1, 5), (2, -5)]), spark.range(6400).toDF("loan_id")
     assert max(shuffle_sizes(spark, lambda: constraints.find_orphans(fines, FINES, "loan_id", loans))) < 200
+
+
+def test_bad_keys_are_exact_for_negative_huge_and_null_keys(spark):
+    for twice in (EDGE_KEYS[::2], EDGE_KEYS[1::2]):
+        fines = frame(spark, "fine_id bigint", [(key,) for key in [*EDGE_KEYS, *twice, None]])
+        found = rows_of(constraints.find_bad_keys(fines, FINES), "row_key", "row_count")
+        assert found == [(None, 1), *((key, 2) for key in twice)]
+
+
+def test_sound_keys_are_not_counted_one_by_one(spark):
+    fines = spark.range(6400).union(spark.range(1)).toDF("fine_id")
+    found = constraints.find_bad_keys(fines, FINES)
+    assert rows_of(found) == [(FINES.name, 0, 2)]
+    assert max(shuffle_sizes(spark, lambda: found)) < 200
