@@ -6,15 +6,18 @@ from collections.abc import Iterable
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duedesk.functions.columns import local_time
 from duedesk.operators.running import following, with_running
-from duedesk.session import shuffle_partitions
+from duedesk.session import shuffle_partitions, tasks_for
 from duedesk.sources.scratch import materialise
 
 _LANES_PER_TASK = 8
+# A key is crowded if it is drawn this often when one row in so many is drawn.
+_CROWDED_DRAWS = 100
+_ROWS_PER_DRAW = 1000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -50,6 +53,22 @@ def join_in_lanes(rows: DataFrame, summary: DataFrame, key: str, size: str, row_
     return dealt.join(copies, [key, "_lane"]).drop("_lane", "_lanes")
 
 
+def rows_sharing(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Of materialised rows, those whose non-null ``key`` occurs more than once.
+
+    Keys are counted in tasks of bounded size, however many rows a file holds. Crowded keys would
+    overfill a task but need no counting, so they go around. The draw that finds them never decides a result.
+    """
+    drawn = rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(_ROWS_PER_DRAW)) == 0)
+    crowded = F.broadcast(materialise(drawn.groupBy(*key).count().where(F.col("count") >= _CROWDED_DRAWS)))
+    counted = (
+        rows.join(crowded, key, "left_anti")
+        .repartition(tasks_for(rows.sparkSession, rows.count()), *key)
+        .withColumn("_holders", F.count("*").over(Window.partitionBy(*key)))
+    )
+    return counted.where(F.col("_holders") > 1).select(rows.columns).unionByName(rows.join(crowded, key, "left_semi"))
+
+
 def time_slot(time: Column, length: timedelta) -> Column:
     """The number of the slot that a zoneless time falls in."""
     # Plain subtraction stays zoneless, whereas timestamp_diff would apply the session's summer time.

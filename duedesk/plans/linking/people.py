@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from duedesk.functions.text import malformed_email, phone_key
 from duedesk.operators.components import component_roots, star_edges
-from duedesk.operators.joins import join_summary, union_all
+from duedesk.operators.joins import join_summary, rows_sharing, union_all
 from duedesk.schemas import APPLICATIONS, ARCHIVE, MEMBERS, TEXT, Table
 from duedesk.sources.scratch import materialise
 from duedesk.sources.tables import read_tables
@@ -89,14 +89,17 @@ def _spellings(records: DataFrame, details: Sequence[str], name: str) -> DataFra
     """Each record that shares its ``details`` with another, once per ``spelling`` of its name.
 
     Two names one slip apart (a letter added, dropped, changed or swapped) become equal when at most
-    one letter is dropped from each.
+    one letter is dropped from each. Where all who share the details have the same name, every spelling
+    would gather the same records, so the name itself is enough.
     """
-    shared = records.groupBy(*details).count().where(F.col("count") > 1)
+    groups = records.groupBy(*details).agg(F.count("*").alias("count"), (F.min(name) != F.max(name)).alias("varied"))
+    shared = groups.where(F.col("count") > 1).drop("count")
     length = F.length(name)
+    may_slip = F.col("varied") & (length >= _MIN_LENGTH_FOR_TYPO)
     # The position after the last letter drops nothing.
-    positions = F.sequence(F.when(length >= _MIN_LENGTH_FOR_TYPO, 1).otherwise(length + 1), length + 1)
+    positions = F.sequence(F.when(may_slip, 1).otherwise(length + 1), length + 1)
     return (
-        join_summary(records, shared, list(details), "left_semi")
+        join_summary(records, shared, list(details), "inner")
         .withColumn("dropped", F.explode(positions))
         .withColumn("spelling", F.overlay(name, F.lit(""), "dropped", 1))
     )
@@ -109,9 +112,7 @@ def _match_keys(records: DataFrame) -> DataFrame:
         rows, parts = (_spellings(records, details, name), [*details, "spelling"]) if name else (records, details)
         value = F.concat_ws("\n", *parts).alias("value")
         keys.append(rows.dropna(subset=parts).select("node", F.lit(kind).alias("kind"), value))
-    held = materialise(union_all(keys))
-    shared = held.groupBy("kind", "value").count().where(F.col("count") > 1)
-    return join_summary(held, shared, ["kind", "value"], "left_semi")
+    return rows_sharing(materialise(union_all(keys)), ["kind", "value"])
 
 
 def _evidence(detail: str) -> Column:

@@ -10,12 +10,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from duedesk.plans.linking.people import fuzzy_member_matching
+from duedesk.operators import joins
+from duedesk.plans.linking.people import MATCH_KEYS, _match_keys, fuzzy_member_matching, person_records
 from duedesk.plans.readership.communities import reading_communities
 from duedesk.plans.readership.recommendations import item_recommendations
 from duedesk.schemas import APPLICATIONS, ARCHIVE, CATALOGUE, LOANS, MEMBERS
+from duedesk.sources.tables import read_table
 from tests.rows import application, archived, item, loan, member
-from tests.support import rows_of, write_export
+from tests.support import frame, rows_of, write_export
 
 
 def test_one_person_is_found_across_typos_moves_and_a_new_name(spark, tmp_path):
@@ -109,6 +111,20 @@ def test_thousands_of_copies_of_one_person_stay_one_row_each(spark, tmp_path):
     assert len(rows) == 3000 and {(row.person_id, row.person_records) for row in rows} == {(0, 3000)}
 
 
+def test_records_that_spell_their_names_alike_hold_each_match_key_once(spark, tmp_path):
+    person = member(1, last_name="Featherstonehaugh", telephone_number="555 010 1234")
+    export = write_export(tmp_path, {MEMBERS: [person, {**person, "member_id": 2}]})
+    keys = _match_keys(person_records(read_table(spark, export, MEMBERS), MEMBERS))
+    assert rows_of(keys, "kind", "node.record_id") == [(kind, key) for kind in range(len(MATCH_KEYS)) for key in (1, 2)]
+
+
+def test_shared_keys_are_kept_whether_crowded_or_not(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_DRAW", 2)
+    shared = [(number, "crowded") for number in range(500)] + [(500, "pair"), (501, "pair")]
+    rows = frame(spark, "number bigint, value string", [*shared, (502, "alone")])
+    assert rows_of(joins.rows_sharing(rows, ["value"])) == shared
+
+
 def test_planted_communities_are_found_despite_noise_and_a_bulk_borrower(spark, tmp_path):
     draw = random.Random(0)
     groups, size, institution, loner = 6, 20, 500, 600
