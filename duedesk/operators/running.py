@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duedesk.functions.columns import ColumnOrName, as_column
+from duedesk.functions.columns import ColumnOrName, as_column, zero_if_null
 from duedesk.operators.blocks import BLOCK, BLOCKS_PER_TASK, sample_cuts, with_block
 
 
@@ -58,22 +58,27 @@ def following(value: ColumnOrName) -> Running:
     return Running(as_column(value), backwards=True)
 
 
-def with_running(rows: DataFrame, group: str, order: Sequence[str], **columns: Running) -> DataFrame:
+def with_running(
+    rows: DataFrame, group: str, order: Sequence[str], details: DataFrame | None = None, **columns: Running
+) -> DataFrame:
     """Add running values per ``group``, an integer or text column, by ascending ``order``.
 
     Ordinary groups get a plain window. A hot group is cut into blocks that are windowed apart, and
-    each block is then told what the blocks before it accumulated.
+    each block is then told what the blocks before it accumulated. ``details`` of the groups, if given,
+    are left joined in the window's own tasks.
 
     The rows are shuffled once but read up to three times, so materialise a costly input.
     """
     position = [group, *order]
     hot_groups, cuts = _hot_groups(rows, position)
     if not hot_groups:
-        return rows.withColumns(
+        windowed = rows.withColumns(
             {name: spec.result(spec.along(spec.value, [group], order)) for name, spec in columns.items()}
         )
+        return windowed.join(details, group, "left") if details else windowed
 
-    blocked = with_block(rows, position, cuts)
+    block = F.when(F.col(group).isin(hot_groups), F.col(BLOCK)).otherwise(0)
+    blocked = with_block(rows, position, cuts).withColumn(BLOCK, block)
     summaries = (
         blocked.where(F.col(group).isin(hot_groups))
         .groupBy(group, BLOCK)
@@ -90,7 +95,11 @@ def with_running(rows: DataFrame, group: str, order: Sequence[str], **columns: R
     }
     # There are at most two carried rows per cut, and the number of cuts is bounded.
     joined = blocked.join(F.broadcast(carried), [group, BLOCK], "left")
-    return joined.select(*rows.columns, *(value.alias(name) for name, value in results.items()))
+    windowed = joined.select(*rows.columns, BLOCK, *(value.alias(name) for name, value in results.items()))
+    if details:
+        per_block = details.join(F.broadcast(carried.select(group, BLOCK)), group, "left")
+        windowed = windowed.join(per_block.withColumns(zero_if_null(BLOCK)), [group, BLOCK], "left")
+    return windowed.drop(BLOCK)
 
 
 def _hot_groups(rows: DataFrame, position: Sequence[str]) -> tuple[list, list[str]]:

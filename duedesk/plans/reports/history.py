@@ -41,18 +41,23 @@ def history_report(loans: DataFrame, catalogue: DataFrame, fines: DataFrame) ->
 
 def borrowing_histories(loans: DataFrame, members: DataFrame, catalogue: DataFrame, fines: DataFrame) -> DataFrame:
     """One row per loan, numbered within its member's history, with the totals of its fines."""
-    fine_totals = fines.groupBy("loan_id").agg(
-        money_sum("fine_owed").alias("fines_owed"), money_sum(balance()).alias("fines_outstanding")
-    )
+    # As one struct, the totals take up next to no room in the many loans that have no fine.
+    totals = F.struct(money_sum("fine_owed").alias("fines_owed"), money_sum(balance()).alias("fines_outstanding"))
+    fine_totals = fines.groupBy("loan_id").agg(totals.alias("totals"))
+    # The narrow totals are joined first and the long titles last, so that texts are shuffled least.
     in_order = with_running(
-        loans, "member_id", ["loan_date", "loan_id"], loan_number=total(F.lit(1)), lent_before=previous("loan_date")
+        loans.join(fine_totals, "loan_id", "left"),
+        "member_id",
+        ["loan_date", "loan_id"],
+        details=members.select("member_id", "last_name"),
+        loan_number=total(F.lit(1)),
+        lent_before=previous("loan_date"),
     )
-    # The narrow totals are joined first and the long titles last, so that titles are shuffled least.
     return (
-        in_order.join(fine_totals, "loan_id", "left")
-        .withColumns(zero_if_null("fines_owed", "fines_outstanding"))
-        .join(members, "member_id", "left")
+        in_order.withColumn("days_since_previous", F.datediff("loan_date", "lent_before"))
         .join(catalogue, "item_id", "left")
+        .select("*", "totals.*")
+        .withColumns(zero_if_null("fines_owed", "fines_outstanding"))
         .select(
             "loan_id",
             "member_id",
@@ -61,7 +66,7 @@ def borrowing_histories(loans: DataFrame, members: DataFrame, catalogue: DataFra
             "loan_date",
             "return_date",
             "loan_number",
-            F.datediff("loan_date", "lent_before").alias("days_since_previous"),
+            "days_since_previous",
             "fines_owed",
             "fines_outstanding",
         )
