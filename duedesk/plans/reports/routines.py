@@ -26,11 +26,25 @@ from duedesk.session import map_concurrently
 from duedesk.sources.namespace import quoted
 from duedesk.sources.tables import read_tables
 
+# Most loans have no fine, and a bit per fined loan keeps them out of every reader's shuffle. The bits wrap
+# around after this many words, which bounds the broadcast; the join drops a loan that only shares a bit.
+_FINED_WORDS = 2**21
+
 _HISTORY = """
+    WITH fined AS (
+        SELECT pmod(shiftright(loan_id, 6), {words}) AS word,
+               bit_or(shiftleft(1L, CAST(pmod(loan_id, 64) AS INT))) AS bits
+        FROM {prefix}fine_repayments
+        GROUP BY ALL
+    ), marked_loans AS (
+        SELECT /*+ BROADCAST(fined) */ loan_id, item_id, loan_date, due_date
+        FROM {prefix}loans LEFT SEMI JOIN fined
+        ON pmod(shiftright(loan_id, 6), {words}) = word AND bit_get(bits, CAST(pmod(loan_id, 64) AS INT)) = 1
+    )
     SELECT loan_id, item_id, item_type, item_title, loan_date, due_date,
            fine_owed, amount_repaid, date_of_repayment, repayment_method,
            CAST(fine_owed - coalesce(amount_repaid, 0) AS DECIMAL(19, 4)) AS outstanding_balance
-    FROM {prefix}fine_repayments JOIN {prefix}loans USING (loan_id) JOIN {prefix}catalogue USING (item_id)
+    FROM {prefix}fine_repayments JOIN marked_loans USING (loan_id) JOIN {prefix}catalogue USING (item_id)
     ORDER BY loan_id, fine_id
 """
 
@@ -80,7 +94,7 @@ def publish_routines(spark: SparkSession, namespace: str, today: date) -> None:
     Spark finds a table function only in the current database, so the search needs ``USE <namespace>``.
     """
     prefix = f"{quoted(namespace)}."
-    statements = [f"VIEW {prefix}{HISTORY_VIEW} AS {_HISTORY.format(prefix=prefix)}"]
+    statements = [f"VIEW {prefix}{HISTORY_VIEW} AS {_HISTORY.format(prefix=prefix, words=_FINED_WORDS)}"]
     statements += [f"FUNCTION {prefix}{definition}" for definition in _definitions(prefix, today)]
     map_concurrently(spark, lambda statement: spark.sql(f"CREATE OR REPLACE {statement}"), statements)
 
